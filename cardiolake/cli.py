@@ -1,0 +1,272 @@
+"""The command line. Each command is one job of the service, with its locations as settings.
+
+A command's result is printed as JSON lines, or written as Parquet where ``--output`` is given.
+"""
+
+import argparse
+import inspect
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
+
+from cardiolake.catalog import AREAS, all_queries, area_queries
+from cardiolake.dashboard.cohorts import select_cohort
+from cardiolake.dashboard.refresh import refresh_datasets
+from cardiolake.functions.strict_json import json_line
+from cardiolake.intake.lines import open_delivery
+from cardiolake.intake.records import publish_delivery, training_records
+from cardiolake.operators.layout import collect_bounded
+from cardiolake.plans.service import Deployment
+from cardiolake.reports.arguments import PATIENTS, PREDICTIONS, RISK_SUMMARY, Endpoint
+from cardiolake.reports.listings import patient_listing, prediction_listing, summarize_risk
+from cardiolake.reports.statistics import store_statistics
+from cardiolake.risk.evaluation import train_and_evaluate
+from cardiolake.risk.model import logistic_regression, random_forest
+from cardiolake.schema import LINE_KEY
+from cardiolake.session import build_session
+from cardiolake.sources.csv_files import read_csv_lines
+from cardiolake.sources.models import save_model
+from cardiolake.sources.scratch import checkpoint
+from cardiolake.sources.tables import read_documents
+from cardiolake.sources.topics import open_topic
+from cardiolake.store.maintenance import compact_store, export_documents, latest_predictions_table, merge_increment
+from cardiolake.streaming import live_tables, sessions
+from cardiolake.streaming.archive import start_archive, start_resend_filter
+from cardiolake.streaming.runs import StreamRun, wait_for
+from cardiolake.streaming.scoring import start_scoring
+from cardiolake.text.classifier import fit_classifier
+from cardiolake.text.terms import distinct_texts, stop_list
+
+MAX_PRINTED_ROWS = 10_000
+CLASSIFIERS = {"forest": random_forest, "logistic": logistic_regression}
+
+Option = tuple[str, dict]
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
+_COMMANDS: dict[Command, Sequence[Option]] = {}
+
+
+def _command(*options: Option) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[run] = options
+        return run
+
+    return register
+
+
+def _needs(flag: str, meaning: str) -> Option:
+    return flag, {"required": True, "help": meaning}
+
+
+def _takes(flag: str, meaning: str, **details) -> Option:
+    return flag, {"help": meaning, **details}
+
+
+def _limit(endpoint: Endpoint) -> Option:
+    return _takes("--limit", f"default {endpoint.default_limit}, at most {endpoint.max_limit}", type=endpoint.limit)
+
+
+_CSV = _needs("--csv", "a CSV file, a folder of them or a pattern")
+_TOPIC = _needs("--topic", "kafka://host:port/name or a folder")
+_MODEL = _needs("--model", "the model's folder")
+_STORE = _needs("--store", "the prediction store")
+_TARGET = _needs("--target", "the folder to write")
+_OUTPUT = _takes("--output", "write the result to this new Parquet folder instead of printing it")
+_SEX = _takes("--sex", "M or F, in either case")
+_RISK = _takes("--risk", "alto for high risk, bajo for low risk")
+_STREAM = (
+    _TOPIC,
+    _needs("--progress", "the folder in which the stream keeps its progress"),
+    _takes("--interval", "keep running and look for input this often, such as '10 seconds'; default: stop when done"),
+    _takes("--batch-limit", "the most that a micro-batch takes: messages from Kafka, files from a folder", type=int),
+)
+
+
+@_command(_CSV, _TOPIC, _needs("--rejects", "the quarantine table for rejected lines"))
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the records of delivered CSV files as JSON messages."""
+    publish_delivery(open_delivery(read_csv_lines(spark, args.csv)), open_topic(args.topic), args.rejects)
+
+
+@_command(
+    _CSV,
+    _MODEL,
+    _needs("--metrics", "the folder for the metrics as JSON"),
+    _takes("--classifier", "default: forest", choices=CLASSIFIERS, default="forest"),
+)
+def train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train the risk model on labelled CSV files, and save it with its held-out metrics."""
+    records = checkpoint(training_records(open_delivery(read_csv_lines(spark, args.csv))))
+    return train_and_evaluate(records, LINE_KEY, args.model, args.metrics, CLASSIFIERS[args.classifier]())
+
+
+@_command(*_STREAM, _MODEL, _STORE)
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Score the topic into the store; without a loadable model, by each record's own outcome."""
+    messages, run = _open_stream(spark, args)
+    wait_for(start_scoring(messages, args.model, args.store, run))
+
+
+@_command(_CSV, _needs("--home", "the folder with the service's topic, rejects, model, store and progress"))
+def process(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run all stages on a delivery: publish it, score it and report the store's statistics."""
+    return Deployment(spark, args.home).process_delivery(read_csv_lines(spark, args.csv))
+
+
+@_command(_STORE, _RISK, _SEX, _limit(PATIENTS))
+def patients(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the newest documents with all their clinical fields."""
+    return patient_listing(read_documents(spark, args.store), args.risk, args.sex, args.limit)
+
+
+@_command(_STORE, _RISK, _SEX, _limit(PREDICTIONS))
+def predictions(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the newest predictions."""
+    return prediction_listing(read_documents(spark, args.store), args.risk, args.sex, args.limit)
+
+
+@_command(_STORE)
+def stats(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report the store's global statistics."""
+    return store_statistics(read_documents(spark, args.store))
+
+
+@_command(_STORE, _limit(RISK_SUMMARY))
+def risk_summary(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Summarise the newest alerts for the medical team."""
+    return summarize_risk(read_documents(spark, args.store), args.limit)
+
+
+@_command(
+    _STORE,
+    _SEX,
+    _takes("--ages", "the lowest and the highest age", type=int, nargs=2),
+    _takes("--chest-pain", "one or more chest pain types", nargs="+"),
+    _OUTPUT,
+)
+def cohort(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Extract the documents that pass the dashboard's filters."""
+    return select_cohort(read_documents(spark, args.store), args.sex, args.ages, args.chest_pain)
+
+
+@_command(_STORE, _TARGET)
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Replace the dashboard's four datasets."""
+    refresh_datasets(read_documents(spark, args.store), args.target)
+
+
+@_command(_STORE, _TARGET)
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Write the store by day and without copies."""
+    compact_store(read_documents(spark, args.store), args.target)
+
+
+@_command(_STORE, _TARGET)
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Export the store as JSON lines."""
+    export_documents(read_documents(spark, args.store), args.target)
+
+
+@_command(_needs("--increment", "Parquet files of documents"), _needs("--name", "the increment's name"), _TARGET)
+def merge_latest(spark: SparkSession, args: Namespace) -> None:
+    """Merge an increment of documents, once, into the table of each record's current prediction."""
+    merge_increment(latest_predictions_table(spark, args.target), read_documents(spark, args.increment), args.name)
+
+
+@_command(*_STREAM, _TARGET)
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Archive the topic's new messages by day."""
+    messages, run = _open_stream(spark, args)
+    wait_for(start_archive(messages, args.target, run))
+
+
+@_command(*_STREAM, _TARGET)
+def drop_resends(spark: SparkSession, args: Namespace) -> None:
+    """Copy the topic without its retries, to a folder that can be scored as a topic in turn."""
+    messages, run = _open_stream(spark, args)
+    wait_for(start_resend_filter(messages, args.target, run))
+
+
+@_command(*_STREAM, _TARGET)
+def watch_devices(spark: SparkSession, args: Namespace) -> None:
+    """Keep the tables status, sessions, windows and late current from the topic."""
+    messages, run = _open_stream(spark, args)
+    status = live_tables.device_status_table(spark, f"{args.target}/status")
+    runs = sessions.sessions_table(spark, f"{args.target}/sessions")
+    windows = live_tables.alert_windows_table(spark, f"{args.target}/windows")
+    wait_for(
+        live_tables.start_device_status(messages, status, run.branch("status")),
+        sessions.start_sessions(messages, runs, run.branch("sessions")),
+        *live_tables.start_alert_windows(messages, windows, f"{args.target}/late", run),
+    )
+
+
+@_command(
+    _needs("--texts", "Parquet files with text_id, body and sentiment"),
+    _takes("--stop-words", "Parquet files with a column word; default: Spark's Spanish list"),
+    _MODEL,
+)
+def train_text(spark: SparkSession, args: Namespace) -> None:
+    """Train and save the sentiment classifier."""
+    if args.stop_words:
+        stop_words = stop_list(spark.read.parquet(args.stop_words))
+    else:
+        stop_words = StopWordsRemover.loadDefaultStopWords("spanish")
+    model = fit_classifier(distinct_texts(spark.read.parquet(args.texts)), stop_words)
+    if model is None:
+        raise ValueError(f"{args.texts} has no labelled text")
+    save_model(model, args.model)
+
+
+@_command(
+    _takes("name", "one of the jobs that 'jobs' lists", choices=all_queries(), metavar="name"),
+    _needs("--data", "the folder with the tables"),
+    _OUTPUT,
+)
+def job(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a named job over a data folder."""
+    return all_queries()[args.name](spark, args.data)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser(prog="cardiolake", description=__doc__)
+    parser.add_argument("--master", help="the Spark master; default: that of spark-submit, or local")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    commands.add_parser("jobs", help="List the named jobs.").set_defaults(run=None)
+    for run, options in _COMMANDS.items():
+        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run, output=None)
+        for flag, details in options:
+            command.add_argument(flag, **details)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    args = build_parser().parse_args(argv)
+    if args.run is None:
+        _list_jobs()
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cardiolake").setLevel(logging.INFO)
+    result = args.run(build_session(args.master), args)
+    if args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        for (line,) in collect_bounded(result.select(json_line("*")), MAX_PRINTED_ROWS, "rows to print; use --output"):
+            print(line)
+
+
+def _list_jobs() -> None:
+    for area in AREAS:
+        print(area)
+        for name, query in area_queries(area).items():
+            print(f"  {name:28}{inspect.getdoc(query)}")
+
+
+def _open_stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, StreamRun]:
+    return open_topic(args.topic, args.batch_limit).stream(spark), StreamRun(args.progress, args.interval)

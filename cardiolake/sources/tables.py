@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardiolake.schema import TABLE_SCHEMAS
+from cardiolake.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +20,11 @@ def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_predictions")
 
 
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """A prediction store at any path: as the scoring stream writes it, compacted, or as plain Parquet files."""
+    return spark.read.schema(DOCUMENT_SCHEMA).parquet(path).select(*DOCUMENT_COLUMNS)
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows in place of any earlier table at the path, and return the written table.
 
