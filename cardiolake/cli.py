@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardiolake.catalog import AREAS, all_queries, area_queries
 from cardiolake.dashboard.cohorts import select_cohort
@@ -257,7 +258,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        for (line,) in collect_bounded(result.select(json_line("*")), MAX_PRINTED_ROWS, "rows to print; use --output"):
+        for (line,) in collect_bounded(result.select(json_line(F.struct("*"))), MAX_PRINTED_ROWS, "rows to print; use --output"):
             print(line)
 
 

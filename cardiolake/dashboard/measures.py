@@ -11,7 +11,8 @@ from cardiolake.functions.labels import document_counts, has_risk_label, risk_in
 from cardiolake.functions.numbers import finite, floor_to, pearson
 from cardiolake.operators.ordered import running_totals
 from cardiolake.operators.ranking import top_ranked_per_group
-from cardiolake.operators.reshape import small_table, melt
+from cardiolake.operators.reshape import melt, small_table
+from cardiolake.operators.sketches import estimate_quantiles
 from cardiolake.schema import MEASURES, RISK_LABELS
 
 RISK = "risk"
@@ -19,7 +20,6 @@ ALL_PAIRS = tuple(combinations((*MEASURES, RISK), 2))
 # The measures on the scatter charts, with the width of a grid cell.
 SCATTER_CELLS = {"age": 5, "cholesterol": 20, "max_hr": 10}
 RANGE_PERCENTS = (5, 25, 50, 75, 95)
-RANGE_ACCURACY = 1000
 
 
 def correlations(store: DataFrame, pairs: Sequence[tuple[str, str]] = ALL_PAIRS) -> DataFrame:
@@ -67,16 +67,11 @@ def measures_by_label(store: DataFrame) -> DataFrame:
 
 
 def measure_ranges(store: DataFrame) -> DataFrame:
-    """Percentiles of each measure under each label, their rank off by at most ``1 / RANGE_ACCURACY``."""
-    estimates = F.percentile_approx("value", [percent / 100 for percent in RANGE_PERCENTS], RANGE_ACCURACY)
-    percentiles = F.inline(F.arrays_zip(F.lit(list(RANGE_PERCENTS)), "estimates")).alias("percent", "estimate")
-    return (
-        _measure_values(store)
-        .groupBy("prediction_label", "measure")
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
-        .select("*", percentiles)
-        .select("prediction_label", "measure", "percent", "value_count", "estimate")
-    )
+    """Percentiles of each measure under each label, from a quantile sketch."""
+    group = ["prediction_label", "measure"]
+    sketched = estimate_quantiles(_measure_values(store), group, "value", [percent / 100 for percent in RANGE_PERCENTS])
+    percentiles = F.inline(F.arrays_zip(F.lit(list(RANGE_PERCENTS)), "quantiles")).alias("percent", "estimate")
+    return sketched.select("*", percentiles).select(*group, "percent", "value_count", "estimate")
 
 
 def scatter_grids(store: DataFrame) -> DataFrame:

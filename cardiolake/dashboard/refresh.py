@@ -1,6 +1,6 @@
 """The four datasets that the dashboard loads on each refresh."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ def refresh_datasets(store: DataFrame, path: str) -> dict[str, DataFrame]:
         "correlation": correlations(labelled, [(name, RISK) for name in SCATTER_CELLS]),
         "alerts": top_ranked(store.where(is_alert()), newest_first(), RISK_SUMMARY.default_limit, "alert_rank"),
     }
-    written = concurrently(store.sparkSession, lambda name: replace_table(datasets[name], f"{path}/{name}"), datasets)
-    return dict(zip(datasets, written, strict=True))
+    writes = (partial(replace_table, rows, f"{path}/{name}") for name, rows in datasets.items())
+    return dict(zip(datasets, concurrently(store.sparkSession, writes), strict=True))
 
 
 def chart_points(datasets: dict[str, DataFrame]) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiolake.functions.labels import document_counts, finite_probability, scored_day
+from cardiolake.functions.times import period_start
 
 
 def label_timeline(store: DataFrame, period: str = "1 hour") -> DataFrame:
     """Documents and mean probability per period and label. Documents without a time or a label are left out."""
     return (
         store.dropna(subset=["scored_at", "prediction_label"])
-        .groupBy(F.window("scored_at", period)["start"].alias("period_start"), "prediction_label")
+        .groupBy(period_start("scored_at", period).alias("period_start"), "prediction_label")
         .agg(F.count("*").alias("documents"), F.avg(finite_probability()).alias("mean_probability"))
     )
 

@@ -34,7 +34,7 @@ def floor_to(value: Column, width: int) -> Column:
 
 
 def decimal_mean(value: Column, digits: int) -> Column:
-    """Aggregate: the mean of the finite values to ``digits`` decimals, halves away from zero.
+    """Aggregate: the mean of the finite doubles to ``digits`` decimals, halves away from zero.
 
     Summing as decimals keeps a mean such as 1.005 from slipping below the half. A group with a value too large
     for a decimal is averaged in floating point.

@@ -5,43 +5,32 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardiolake.functions.numbers import finite
-
+FAULT = "_fault"
 STRING_MARK = " "
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": FAULT}
+_SPACE = r" \t\r\n"
 _UNICODE_LINE_BREAKS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
 
-def parse_struct(text: Column, kinds: Mapping[str, str]) -> Column:
-    """A struct with the given keys; null unless the text is exactly one JSON object whose values fit their kinds."""
-    fields = "".join(f"`{name}`: {kind}, " for name, kind in kinds.items())
-    return _parse_sealed(text, f"struct<{fields}seal: string>")
-
+def ends_with_its_object(text: Column) -> Column:
+    """Whether only white space follows the JSON object that a text starts with; ``from_json`` ignores the rest.
 
-def parse_map(text: Column) -> Column:
-    """All top-level keys, repeats included, with their values as text; null unless the text is exactly one object."""
-    return _parse_sealed(text, "map<string, string>")
+    An object that fills its text is broken by dropping the last character. That second parse is needed only for
+    the rare text that goes on after its first closing brace.
+    """
+    after_brace = F.get(F.split(text, r"\}", 2), 1)
+    shortened = F.regexp_replace(text, rf"[^{_SPACE}][{_SPACE}]*+\z", "")
+    return F.when(after_brace.rlike(f"[^{_SPACE}]"), F.json_object_keys(shortened).isNull()).otherwise(True)
 
 
-def _parse_sealed(text: Column, data_type: str) -> Column:
-    """Parse text as the middle of a three-element array, between two seals made from its hash.
+def parse_object(text: Column, kinds: Mapping[str, str]) -> Column:
+    """A struct with the given keys and ``FAULT``; null for a null or blank text.
 
-    ``from_json`` ignores whatever follows the first value. Both seals are found in their places only if exactly
-    one value stands between them.
+    ``FAULT`` holds the text if it is no JSON object or a value does not fit its kind, and is null otherwise.
     """
-    digest = F.xxhash64(text).cast("string")
-    seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
-    envelope = F.concat(F.lit('{"body":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    parsed = F.from_json(envelope, f"body array<{data_type}>, fault string", _STRICT)
-
-    def middle_if_sealed(found: Column) -> Column:
-        body = found["body"]
-        sealed = (F.size(body) == 3) & (F.get(body, 0)["seal"] == digest) & (F.get(body, 2)["seal"] == digest)
-        return F.when(found["fault"].isNull() & sealed, F.get(body, 1))
-
-    # Mapping over a one-element array gives the parse result a name, so that it is evaluated once.
-    return F.transform(F.array(parsed), middle_if_sealed)[0]
+    fields = "".join(f"`{name}` {kind}, " for name, kind in kinds.items())
+    return F.from_json(text, f"{fields}{FAULT} string", _STRICT)
 
 
 def mark_strings(text: Column) -> Column:
@@ -53,14 +42,9 @@ def mark_strings(text: Column) -> Column:
     return F.replace(text, F.lit('"'), F.lit('"' + STRING_MARK))
 
 
-def marked_number(value: Column, kind: str) -> Column:
-    """A value of marked JSON as an ``int`` or a finite ``double``; null unless it was sent as such a number."""
-    return F.when(~value.startswith(STRING_MARK), finite(value.try_cast(kind)))
-
-
-def json_line(*columns: Column | str) -> Column:
-    """The columns as one JSON object on one line, keeping the keys of null values."""
-    text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+def json_line(record: Column) -> Column:
+    """A struct as one JSON object on one line, keeping the keys of null values."""
+    text = F.to_json(record, {"ignoreNullFields": "false"})
     for character in _UNICODE_LINE_BREAKS:
         text = F.replace(text, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
     return text

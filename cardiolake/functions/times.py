@@ -25,6 +25,11 @@ def week_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "week")
 
 
+def period_start(time: str, length: str) -> Column:
+    """The start of the period, such as ``1 hour``, that holds a time. Rows without a time are dropped."""
+    return F.window(time, length)["start"]
+
+
 def duration(text: str) -> Column:
     """An interval literal from text such as ``5 minutes``."""
     return F.expr(f"INTERVAL {text}")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiolake.functions.csv_cells import split_cells
-from cardiolake.operators.layout import spread, with_columns_once
+from cardiolake.operators.layout import broadcast_if_small, spread, with_column_once
 from cardiolake.schema import LINE_KEY, RECORD
 from cardiolake.sources.scratch import checkpoint
 
@@ -60,15 +60,14 @@ def open_delivery(
         F.size("header").alias("width"),
         F.struct(*(_last_place(F.col("header"), f.source_name).alias(f.name) for f in RECORD)).alias("column_of"),
     )
-    layouts = F.broadcast(layouts) if stretches.count() <= max_broadcast else layouts.hint("shuffle_hash")
     data = (
         filled(spread(lines, *LINE_KEY))
-        .join(layouts, ["file_id", "stretch"])
+        .join(broadcast_if_small(layouts, max_broadcast), ["file_id", "stretch"])
         .where(F.col("line_no") > F.col("header_no"))
         .drop("stretch", "header_no")
     )
     headers = stretches.where(F.col("stretch") == F.shiftright("header_no", stretch_bits)).select("file_id", "header")
-    return Delivery(headers, with_columns_once(data, {"cells": split_cells(F.col("line_text"))}))
+    return Delivery(headers, with_column_once(data, "cells", split_cells(F.col("line_text"))))
 
 
 def _last_place(header: Column, name: str) -> Column:

@@ -1,6 +1,7 @@
 """Typed records from CSV lines, and the lines that cannot become one."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from cardiolake.functions.labels import has_outcome
 from cardiolake.functions.numbers import parse_number
 from cardiolake.intake.lines import Delivery
 from cardiolake.messages.codec import encode_records
-from cardiolake.operators.layout import with_columns_once
+from cardiolake.operators.layout import with_column_once
 from cardiolake.schema import CATEGORIES, FIELDS, LINE_KEY, NUMERIC_FIELDS, RECORD, Field
 from cardiolake.session import concurrently
 from cardiolake.sources.topics import Topic
@@ -22,7 +23,9 @@ def typed_lines(delivery: Delivery) -> DataFrame:
 
     A column that the file lacks takes the field's default. Categories stay as written.
     """
-    typed = with_columns_once(delivery.data, {field.name: _value(field) for field in RECORD})
+    values = {field.name: _value(field).alias(field.name) for field in RECORD}
+    parsed = with_column_once(delivery.data, "numbers", F.struct(*(values[name] for name in NUMERIC_FIELDS)))
+    typed = parsed.select(*delivery.data.columns, "numbers.*", *(values[name] for name in CATEGORIES))
     failures = (F.when(F.col(name).isNull(), name) for name in NUMERIC_FIELDS)
     return typed.withColumn("failed_field", F.coalesce(*failures))
 
@@ -62,11 +65,9 @@ def quarantine_lines(delivery: Delivery, path: str) -> DataFrame:
 
 def publish_delivery(delivery: Delivery, topic: Topic, rejects_path: str) -> None:
     """Publish each accepted line as a JSON message. Rejected lines go to quarantine and never stop the job."""
-    outputs = (
-        lambda: topic.publish(encode_records(accepted_records(delivery))),
-        lambda: quarantine_lines(delivery, rejects_path),
-    )
-    concurrently(delivery.data.sparkSession, lambda write: write(), outputs)
+    messages = encode_records(accepted_records(delivery))
+    outputs = [partial(topic.publish, messages), partial(quarantine_lines, delivery, rejects_path)]
+    concurrently(messages.sparkSession, outputs)
 
 
 def _cell(name: str) -> Column:

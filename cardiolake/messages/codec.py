@@ -5,51 +5,57 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardiolake.functions import strict_json
 from cardiolake.functions.numbers import finite
-from cardiolake.functions.strict_json import STRING_MARK, json_line, mark_strings, marked_number, parse_struct
-from cardiolake.operators.layout import with_columns_once
+from cardiolake.functions.strict_json import FAULT, STRING_MARK
+from cardiolake.operators.layout import with_column_once
 from cardiolake.schema import CATEGORIES, FIELDS, KINDS
 
 
 def encode_records(records: DataFrame) -> DataFrame:
     """Replace the twelve fields by ``payload``, a UTF-8 JSON object with all twelve keys."""
-    return records.withColumn("payload", json_line(*FIELDS).cast("binary")).drop(*FIELDS)
-
-
-def payload_text() -> Column:
-    """A message's payload as text; null if it is not UTF-8."""
-    return F.try_validate_utf8(F.col("payload").cast("string"))
+    payload = F.to_json(F.struct(*FIELDS), {"ignoreNullFields": "false"}).cast("binary")
+    return records.withColumn("payload", payload).drop(*FIELDS)
 
 
 def decode_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """Add the given ``fields`` of each ``payload``, and the flags ``readable`` and ``mistyped``.
+    """Add the given ``fields`` of each ``payload``, the flag ``readable`` and the array ``mistyped_fields``.
 
     A payload is readable if it is exactly one JSON object in UTF-8; otherwise its fields are null. Of a repeated
     key the last counts. A numeric field that holds anything but a JSON number of its type is mistyped and reads as
     null, without harm to the other fields. A category that is no JSON string reads as its JSON text.
 
-    Nearly all payloads fit the declared types and are parsed once. Only the others are parsed again as text, to
-    tell a mistyped value from broken JSON.
+    Nearly all payloads fit the declared types and are parsed once. Only the others are parsed again, with their
+    numbers as text, to tell a mistyped value from broken JSON.
     """
-    categories = [name for name in fields if name in CATEGORIES]
     numbers = [name for name in fields if name not in CATEGORIES]
-    text, typed, marked, plain = map(F.col, ("_text", "_typed", "_marked", "_plain"))
-    parsed = (
-        messages.withColumn("_text", payload_text())
-        .withColumn("_typed", parse_struct(text, {name: KINDS[name] for name in fields}))
-        .withColumn("_text", F.when(typed.isNull(), text))
-        .withColumns(
-            {
-                "_marked": parse_struct(mark_strings(text), {STRING_MARK + name: "string" for name in numbers}),
-                "_plain": parse_struct(text, dict.fromkeys(categories, "string")),
-            }
-        )
+    typed, as_sent, readable = F.col("_typed"), F.col("_as_sent"), F.col("readable")
+    parsed = with_column_once(messages, "_typed", _parse_typed(F.col("payload").cast("string"), fields))
+    parsed = with_column_once(parsed, "_as_sent", _parse_as_sent(typed[FAULT], numbers))
+    judged = parsed.withColumn("readable", typed.isNotNull() & as_sent[FAULT].isNull()).withColumns(
+        {f"_mistyped_{name}": readable & _is_mistyped(name, typed, as_sent) for name in numbers}
     )
-    values = {name: F.coalesce(typed[name], plain[name]) for name in categories}
-    mistyped = F.lit(False)
-    for name in numbers:
-        as_sent = marked[STRING_MARK + name]
-        values[name] = F.coalesce(finite(typed[name]), marked_number(as_sent, KINDS[name]))
-        mistyped |= values[name].isNull() & (typed[name].isNotNull() | as_sent.isNotNull())
-    flags = {"readable": typed.isNotNull() | marked.isNotNull(), "mistyped": mistyped}
-    return with_columns_once(parsed, flags | values).select(*messages.columns, *flags, *fields)
+
+    mistyped = {name: F.col(f"_mistyped_{name}") for name in numbers}
+    listed = F.array_compact(F.array(*(F.when(flag, name) for name, flag in mistyped.items())))
+    values = (F.when(readable & ~mistyped.get(name, F.lit(False)), typed[name]).alias(name) for name in fields)
+    return judged.select(*messages.columns, readable, listed.cast("array<string>").alias("mistyped_fields"), *values)
+
+
+def _parse_typed(text: Column, fields: Sequence[str]) -> Column:
+    whole = F.when(F.is_valid_utf8(text) & strict_json.ends_with_its_object(text), text)
+    return strict_json.parse_object(whole, {name: KINDS[name] for name in fields})
+
+
+def _parse_as_sent(text: Column, numbers: Sequence[str]) -> Column:
+    return strict_json.parse_object(strict_json.mark_strings(text), {STRING_MARK + name: "string" for name in numbers})
+
+
+def _is_mistyped(name: str, typed: Column, as_sent: Column) -> Column:
+    """Whether a numeric field was sent as a string or as something else that its type does not take. Never null."""
+    text = as_sent[STRING_MARK + name]
+    unfit = text.isNotNull() & (text.startswith(STRING_MARK) | text.try_cast(KINDS[name]).isNull())
+    if KINDS[name] == "double":
+        # A number beyond the range of a double is read as infinity.
+        return unfit | (typed[name].isNotNull() & finite(typed[name]).isNull())
+    return unfit

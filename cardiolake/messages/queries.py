@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolake.messages.traffic import delivery_delays, flooding_payloads, offset_gaps
+from cardiolake.messages.traffic import delivery_delays, flooding_payloads, offset_gaps, partition_load
 from cardiolake.messages.validation import audit_fields, find_unseen_categories, sort_messages
 from cardiolake.operators.layout import spread
 from cardiolake.schema import MESSAGE_KEY
@@ -35,6 +35,11 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return offset_gaps(_messages(spark, data_dir))
 
 
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour how evenly the messages spread over the topic's partitions."""
+    return partition_load(_messages(spark, data_dir))
+
+
 def approx_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate hour by hour how long records take from the device to the topic."""
     return delivery_delays(_messages(spark, data_dir))

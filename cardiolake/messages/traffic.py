@@ -1,16 +1,15 @@
 """The health of the topic itself: lost messages, slow deliveries and floods."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardiolake.functions.times import in_microseconds
-from cardiolake.operators.ordered import with_previous
+from cardiolake.functions.times import in_microseconds, period_start
+from cardiolake.operators.ordered import with_previous_in_blocks
+from cardiolake.operators.sketches import estimate_quantiles, in_lanes
 
 OFFSET_BLOCK_BITS = 20
 DELAY_PERCENTS = (50, 95, 99)
-DELAY_ACCURACY = 2000
 FLOOD_SHARE = 0.001
-SKETCH_LANES = 1024
 
 
 def offset_gaps(messages: DataFrame, block_bits: int = OFFSET_BLOCK_BITS) -> DataFrame:
@@ -20,7 +19,7 @@ def offset_gaps(messages: DataFrame, block_bits: int = OFFSET_BLOCK_BITS) -> Dat
     """
     block = F.shiftright("topic_offset", block_bits)
     places = messages.select("topic_partition", "topic_offset", "received_at")
-    pairs = with_previous(places, ["topic_partition"], ["topic_offset"], ["received_at"], block)
+    pairs = with_previous_in_blocks(places, ["topic_partition"], ["topic_offset"], ["received_at"], block)
     first_missing = F.col("previous.topic_offset") + 1
     return pairs.where(first_missing < F.col("topic_offset")).select(
         "topic_partition",
@@ -33,38 +32,44 @@ def offset_gaps(messages: DataFrame, block_bits: int = OFFSET_BLOCK_BITS) -> Dat
 
 
 def delivery_delays(messages: DataFrame) -> DataFrame:
-    """Per hour of arrival: the longest delay and percentiles whose rank is off by at most ``1 / DELAY_ACCURACY``."""
-    delay = F.col("received_at") - F.col("sent_at")
-    hours = (
-        messages.where(F.col("sent_at").isNotNull())
-        .groupBy(F.window("received_at", "1 hour"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.max(delay).alias("longest"),
-            F.percentile_approx(delay, [p / 100 for p in DELAY_PERCENTS], DELAY_ACCURACY).alias("delays"),
-        )
+    """Per hour of arrival: the exact longest delay, and percentiles of the delay from a quantile sketch."""
+    delay = in_microseconds(F.col("received_at") - F.col("sent_at"))
+    delays = messages.select(period_start("received_at", "1 hour").alias("hour_start"), delay.alias("delay"))
+    return estimate_quantiles(delays, ["hour_start"], "delay", [percent / 100 for percent in DELAY_PERCENTS]).select(
+        "hour_start",
+        F.col("value_count").alias("messages"),
+        F.col("highest").alias("max_delay_us"),
+        *(F.col("quantiles")[place].alias(f"p{percent}_delay_us") for place, percent in enumerate(DELAY_PERCENTS)),
     )
-    return hours.select(
-        F.col("window.start").alias("hour_start"),
-        "messages",
-        in_microseconds(F.col("longest")).alias("max_delay_us"),
-        *(in_microseconds(F.col("delays")[at]).alias(f"p{p}_delay_us") for at, p in enumerate(DELAY_PERCENTS)),
+
+
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Per hour of arrival and partition: its messages and bytes, its busiest second and its share of the hour.
+
+    A partition has one reader, so the busiest partition sets the pace that the scoring stream must keep.
+    """
+    seconds = messages.groupBy("topic_partition", period_start("received_at", "1 second").alias("second")).agg(
+        F.count("*").alias("messages"), F.sum(F.octet_length("payload")).alias("payload_bytes")
+    )
+    hours = seconds.groupBy(period_start("second", "1 hour").alias("hour_start"), "topic_partition").agg(
+        F.sum("messages").alias("messages"),
+        F.coalesce(F.sum("payload_bytes"), F.lit(0)).alias("payload_bytes"),
+        F.max("messages").alias("peak_per_second"),
     )
+    return hours.withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy("hour_start")))
 
 
 def flooding_payloads(messages: DataFrame, share: float = FLOOD_SHARE) -> DataFrame:
     """The payloads that make up at least ``share`` of the messages, and none below half of it.
 
-    One pass fills frequent-item sketches of fixed size, so no payload or digest is shuffled. They are merged in
-    two levels, which keeps the sketches of very many tasks from meeting in one. A sketch of ``n`` items miscounts
-    by at most ``3.5 / n`` of the messages: less than the quarter of ``share`` on either side of the cut.
+    One pass fills frequent-item sketches of fixed size, so no payload or digest is shuffled. A sketch of ``n``
+    items miscounts by at most ``3.5 / n`` of the messages: less than the quarter of ``share`` on either side of
+    the cut.
     """
     tracked, reported = round(16 / share), round(2 / share)
-    lanes = (
-        messages.where(F.col("payload").isNotNull())
-        .select(F.sha2("payload", 256).alias("digest"), (F.spark_partition_id() % SKETCH_LANES).alias("lane"))
-        .groupBy("lane")
-        .agg(F.count("*").alias("messages"), F.expr(f"approx_top_k_accumulate(digest, {tracked})").alias("sketch"))
+    digests = messages.where(F.col("payload").isNotNull()).select(F.sha2("payload", 256).alias("digest"))
+    lanes = in_lanes(digests).agg(
+        F.count("*").alias("messages"), F.expr(f"approx_top_k_accumulate(digest, {tracked})").alias("sketch")
     )
     merged = lanes.agg(
         F.sum("messages").alias("total_messages"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")

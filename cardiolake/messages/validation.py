@@ -3,25 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardiolake.functions.strict_json import mark_strings, marked_number, parse_map
-from cardiolake.messages.codec import decode_messages, payload_text
-from cardiolake.operators.layout import with_columns_once
+from cardiolake.messages.codec import decode_messages
+from cardiolake.operators.layout import with_column_once
 from cardiolake.operators.reshape import small_table
-from cardiolake.schema import CATEGORIES, FIELDS, KINDS
+from cardiolake.risk.encoding import category_values, commonest_values
+from cardiolake.schema import CATEGORIES, FIELDS, NUMERIC_FIELDS
 from cardiolake.sources import files
 from cardiolake.sources.scratch import checkpoint
+from cardiolake.sources.tables import replacing
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Decode the messages and add ``bad_fields`` and ``reason``, which is null for a complete record."""
     reason = (
         F.when(~F.col("readable"), "unreadable")
-        .when(F.col("mistyped"), "mistyped")
+        .when(F.size("mistyped_fields") > 0, "mistyped")
         .when(F.size("bad_fields") > 0, "incomplete")
     )
     bad_fields = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in FIELDS)))
     decoded = decode_messages(messages).withColumn("bad_fields", bad_fields)
-    return decoded.withColumn("reason", reason).drop("readable", "mistyped")
+    return decoded.withColumn("reason", reason).drop("readable", "mistyped_fields")
 
 
 def sort_messages(messages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -40,7 +41,7 @@ def sort_messages(messages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]
             **{name: F.when(complete, F.col(name)) for name in FIELDS},
         }
     )
-    routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").parquet(path)
+    replacing(routed, path).parquet(path, partitionBy="verdict")
 
     def table(verdict: str, *unused: str) -> DataFrame:
         folder = f"{path}/verdict={verdict}"
@@ -52,16 +53,17 @@ def sort_messages(messages: DataFrame, path: str) -> tuple[DataFrame, DataFrame]
 
 def audit_fields(messages: DataFrame) -> DataFrame:
     """Per declared field and other top-level key: how many readable messages have it, and with what value."""
-    readable = with_columns_once(messages, {"values": F.map_values(parse_map(mark_strings(payload_text())))}).where(
-        F.col("values").isNotNull()
-    )
-    keyed = with_columns_once(readable, {"keys": F.json_object_keys(payload_text())})
     # A null key stands for the message itself, so that the same aggregation counts the readable messages.
-    entries = keyed.select("device_id", F.inline(F.array_append(_last_entries(), None)).alias("field_name", "value"))
+    entry = F.inline(F.array_append(_last_entries(), None)).alias("field_name", "is_null")
+    entries = _payload_shapes(messages).select("device_id", "mistyped_fields", "count", entry)
+
+    def messages_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")))
+
     tallies = {
-        "present": F.count("*"),
-        "null_values": F.count_if(F.col("value").isNull()),
-        "mistyped": F.count_if(_is_mistyped(F.col("field_name"), F.col("value"))),
+        "present": F.sum("count"),
+        "null_values": messages_where(F.col("is_null")),
+        "mistyped": messages_where(F.array_contains("mistyped_fields", F.col("field_name"))),
     }
     per_device = entries.groupBy("field_name", "device_id").agg(*(tally.alias(n) for n, tally in tallies.items()))
     declared = small_table(messages.sparkSession, "field_name string", ([name] for name in FIELDS))
@@ -82,11 +84,15 @@ def audit_fields(messages: DataFrame) -> DataFrame:
 
 
 def find_unseen_categories(messages: DataFrame, study: DataFrame) -> DataFrame:
-    """The category values in messages that the study never had, with who sent them and when."""
+    """The category values in messages that the study never had, with who sent them and when.
+
+    The study's commonest values are dropped as the messages are read. Only the rest is shuffled, and compared
+    with the study's whole vocabulary.
+    """
+    uncommon = {name: F.when(~F.col(name).isin(common), F.col(name)) for name, common in commonest_values(study).items()}
     value = ["field_name", "category"]
     sent = (
-        decode_messages(messages, CATEGORIES)
-        .unpivot(["device_id", "received_at"], list(CATEGORIES), *value)
+        category_values(decode_messages(messages, CATEGORIES).withColumns(uncommon), keep=["device_id", "received_at"])
         .where(F.col("category").isNotNull())
         .groupBy(*value)
         .agg(
@@ -96,19 +102,21 @@ def find_unseen_categories(messages: DataFrame, study: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_received_at"),
         )
     )
-    return sent.join(study.unpivot([], list(CATEGORIES), *value).distinct(), value, "left_anti")
+    return sent.join(category_values(study).distinct(), value, "left_anti")
 
 
-def _last_entries() -> Column:
-    """The ``keys`` paired with their ``values``, keeping only the last of a repeated key."""
-    keys = F.col("keys")
-    entries = F.arrays_zip("keys", "values")
-    last = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["keys"]))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
-
+def _payload_shapes(messages: DataFrame) -> DataFrame:
+    """The ``count`` of readable messages per device and shape: ``keys``, ``nulls`` and ``mistyped_fields``."""
+    readable = decode_messages(messages, NUMERIC_FIELDS).where("readable")
+    keyed = with_column_once(readable, "sent", F.from_json(F.col("payload").cast("string"), "map<string, string>"))
+    shape = {"keys": F.map_keys("sent"), "nulls": F.transform(F.map_values("sent"), lambda value: value.isNull())}
+    return keyed.withColumns(shape).groupBy("device_id", *shape, "mistyped_fields").count()
 
-def _is_mistyped(name: Column, value: Column) -> Column:
-    def misfit(kind: str) -> Column:
-        return name.isin(*(field for field in FIELDS if KINDS[field] == kind)) & marked_number(value, kind).isNull()
 
-    return value.isNotNull() & (misfit("int") | misfit("double"))
+def _last_entries() -> Column:
+    """A shape's keys paired with whether they are null, keeping only the last of a repeated key."""
+    keys = F.col("keys")
+    return F.filter(
+        F.arrays_zip("keys", "nulls"),
+        lambda entry, place: ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["keys"]),
+    )

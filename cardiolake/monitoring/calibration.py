@@ -1,8 +1,8 @@
 """Whether reported probabilities match observed outcomes, and the correction that would make them match."""
 
-import json
 import math
 from dataclasses import dataclass
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from cardiolake.functions.labels import has_outcome, is_diseased
 from cardiolake.functions.times import week_start
 from cardiolake.operators.layout import collect_bounded
+from cardiolake.operators.reshape import small_table
 from cardiolake.schema import OUTCOME
 from cardiolake.sources.scratch import checkpoint
 
 CALIBRATION_BINS = 10
+CORRECTIONS_SCHEMA = (
+    "week_start date, documents bigint, slope double, odds_factor double, loss_before double, loss_after double"
+)
 # The calendar, from year 1 to year 9999, has no more.
 MAX_WEEKS = 522_000
 MAX_PASSES = 200
@@ -46,34 +50,39 @@ def weekly_corrections(store: DataFrame) -> DataFrame:
     so a week of any size is summed by all executors. Where the outcomes' probabilities do not overlap there is no
     best correction, and it is null.
     """
-    probability, logit = F.col("probability"), F.col("logit")
-    usable = F.col("scored_at").isNotNull() & has_outcome() & (probability > 0) & (probability < 1)
-    points = checkpoint(
-        store.where(usable)
-        .groupBy(F.unix_date(week_start(F.col("scored_at"))).alias("week"), probability)
-        .agg(F.count_if(is_diseased()).alias("diseased"), F.count_if(~is_diseased()).alias("healthy"))
-        .withColumns({"logit": F.log(probability) - F.log1p(-probability), "n": F.col("diseased") + F.col("healthy")})
+    points = checkpoint(_weekly_points(store))
+    weeks = collect_bounded(_weekly_summaries(points), MAX_WEEKS, "weeks")
+    searches = {week.week_start: _Search.begin(week) for week in weeks if week.overlap}
+    _minimise(points, searches)
+
+    def correction(week: Row) -> tuple:
+        slope, odds_factor, loss = searches[week.week_start].result(week) if week.overlap else (None, None, None)
+        return week.week_start, week.documents, slope, odds_factor, week.loss_before, loss
+
+    return small_table(store.sparkSession, CORRECTIONS_SCHEMA, map(correction, weeks))
+
+
+def _weekly_points(store: DataFrame) -> DataFrame:
+    """Per week and probability: its ``logit``, the number ``n`` of documents, and the ``diseased`` among them."""
+    probability = F.col("probability")
+    return (
+        store.where(F.col("scored_at").isNotNull() & has_outcome() & (probability > 0) & (probability < 1))
+        .groupBy(week_start(F.col("scored_at")).alias("week_start"), probability)
+        .agg(F.count("*").alias("n"), F.count_if(is_diseased()).alias("diseased"))
+        .withColumn("logit", F.log(probability) - F.log1p(-probability))
     )
-    of_diseased, of_healthy = (F.when(F.col(name) > 0, probability) for name in ("diseased", "healthy"))
-    weeks = points.groupBy("week").agg(
+
+
+def _weekly_summaries(points: DataFrame) -> DataFrame:
+    of_diseased = F.when(F.col("diseased") > 0, F.col("probability"))
+    of_healthy = F.when(F.col("diseased") < F.col("n"), F.col("probability"))
+    return points.groupBy("week_start").agg(
         F.sum("n").alias("documents"),
-        _per_document(_loss(logit)).alias("loss_before"),
+        _per_document(_loss(F.col("logit"))).alias("loss_before"),
         _per_document(F.col("diseased")).alias("disease_rate"),
-        _per_document(F.col("n") * logit).alias("centre"),
+        _per_document(F.col("n") * F.col("logit")).alias("centre"),
         ((F.min(of_diseased) < F.max(of_healthy)) & (F.min(of_healthy) < F.max(of_diseased))).alias("overlap"),
     )
-    searches = {row.week: _Search.begin(row) for row in collect_bounded(weeks.where("overlap"), MAX_WEEKS, "weeks")}
-    _minimise(points, searches)
-
-    fit = _by_week({week: search.result() for week, search in searches.items()})
-    return weeks.select(
-        F.date_from_unix_date("week").alias("week_start"),
-        "documents",
-        fit[0].alias("slope"),
-        F.exp(fit[1]).alias("odds_factor"),
-        "loss_before",
-        F.when(fit.isNotNull(), F.least(fit[2], "loss_before")).alias("loss_after"),
-    )
 
 
 @dataclass
@@ -108,44 +117,38 @@ class _Search:
         self.step = -np.linalg.solve(hessian, gradient)
         self.done = -gradient @ self.step < NEGLIGIBLE_GAIN
 
-    def result(self) -> list[float]:
-        """The slope, the logarithm of the odds factor, and the loss."""
+    def result(self, week: Row) -> tuple[float, float, float]:
+        """The slope, the odds factor and the loss."""
         level, slope = self.point + self.step
-        return [slope, level - slope * self.centre, self.loss]
+        return slope, np.exp(level - slope * self.centre), min(self.loss, week.loss_before)
 
 
-def _minimise(points: DataFrame, searches: dict[int, _Search]) -> None:
-    line, x, z, chance = map(F.col, ("line", "x", "z", "chance"))
-    residual, weight = F.col("n") * chance - F.col("diseased"), F.col("n") * chance * (1 - chance)
+def _minimise(points: DataFrame, searches: dict[date, _Search]) -> None:
+    x, z, chance, n = map(F.col, ("x", "z", "chance", "n"))
+    residual, weight = n * chance - F.col("diseased"), n * chance * (1 - chance)
     measures = (
         _per_document(_loss(z)).alias("loss"),
         F.array(*map(_per_document, (residual, residual * x))).alias("gradient"),
         F.array(*map(_per_document, (weight, weight * x, weight * x * x))).alias("curvature"),
     )
     for _ in range(MAX_PASSES):
-        trials = {week: search.trial() for week, search in searches.items() if not search.done}
+        trials = [(week, *search.trial()) for week, search in searches.items() if not search.done]
         if not trials:
             return
+        lines = small_table(points.sparkSession, "week_start date, level double, slope double, centre double", trials)
         measured = (
-            points.withColumn("line", _by_week(trials))
-            .where(line.isNotNull())
-            .withColumn("x", F.col("logit") - line[2])
-            .withColumn("z", line[0] + line[1] * x)
+            points.join(F.broadcast(lines), "week_start")
+            .withColumn("x", F.col("logit") - F.col("centre"))
+            .withColumn("z", F.col("level") + F.col("slope") * x)
             .withColumn("chance", 1 / (1 + F.exp(-z)))
-            .groupBy("week")
+            .groupBy("week_start")
             .agg(*measures)
         )
         for row in collect_bounded(measured, len(trials), "weeks"):
-            searches[row.week].advance(row)
+            searches[row.week_start].advance(row)
     raise RuntimeError(f"the weekly corrections did not converge in {MAX_PASSES} passes")
 
 
-def _by_week(numbers: dict[int, list[float]]) -> Column:
-    """The numbers of a row's week, from a constant map; null for any other week."""
-    constant = F.from_json(F.lit(json.dumps(numbers)), "map<string, array<double>>").cast("map<int, array<double>>")
-    return constant[F.col("week")]
-
-
 def _per_document(amount: Column) -> Column:
     return F.sum(amount) / F.sum("n")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiolake.functions.labels import has_risk_label, is_alert, is_diseased
+from cardiolake.functions.labels import has_risk_label, is_diseased
 from cardiolake.operators.ordered import with_previous
 from cardiolake.operators.ranking import top_ranked
 from cardiolake.schema import FEATURES, LOW_RISK, SCORE_COLUMNS
@@ -29,23 +29,13 @@ def worst_misses(store: DataFrame, limit: int = 100) -> DataFrame:
 def find_label_flips(store: DataFrame) -> DataFrame:
     """The scorings whose label differs from that of the same record's scoring just before.
 
-    Only a record that has had both labels can flip. A narrow aggregation on a hash of the features finds those;
-    a collision merely lets a few more rows through. Their scorings are compared in ranges, so a record that a
-    sender loops over is shared among tasks.
+    The scorings of a record that a sender loops over are shared among tasks.
     """
-    scorings = (
-        store.where(F.col("scored_at").isNotNull() & has_risk_label())
-        .where(F.greatest(*(F.col(name).isNotNull() for name in FEATURES)))
-        .select("prediction_id", *FEATURES, *SCORE_COLUMNS, F.xxhash64(*FEATURES).alias("record_hash"))
-    )
-    unsettled = (
-        scorings.groupBy("record_hash")
-        .agg((F.bool_or(is_alert()) & ~F.bool_and(is_alert())).alias("both_labels"))
-        .where("both_labels")
-    )
+    has_features = F.greatest(*(F.col(name).isNotNull() for name in FEATURES))
+    scorings = store.where(F.col("scored_at").isNotNull() & has_risk_label() & has_features)
     pairs = with_previous(
-        scorings.join(unsettled, "record_hash", "left_semi"),
-        group=["record_hash", *FEATURES],
+        scorings.select("prediction_id", *FEATURES, *SCORE_COLUMNS),
+        group=FEATURES,
         order=["scored_at", "prediction_id"],
         carried=["prediction_label", "probability"],
     )

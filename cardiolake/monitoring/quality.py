@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiolake.functions.labels import age_band, finite_probability, has_outcome, is_alert, is_diseased, scored_day
 from cardiolake.operators.metrics import CONFUSION, RATIOS, classifier_metrics, confusion_counts, with_ratios
 from cardiolake.operators.ordered import running_totals
 from cardiolake.operators.reshape import melt
+from cardiolake.operators.sketches import estimate_quantiles
 from cardiolake.schema import OUTCOME
 
 RECALL_TARGETS = (80, 90, 95, 99)
 AUC_QUANTILES = 1000
-AUC_ACCURACY = 5000
 
 
 def overall_quality(store: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +28,7 @@ def daily_quality(store: DataFrame) -> DataFrame:
 
 def subgroup_quality(store: DataFrame) -> DataFrame:
     """Confusion counts and ratios for each sex, age band and chest pain type. Null is a subgroup too."""
-    dimensions = {"sex": F.col("sex"), "age_band": age_band().cast("string"), "chest_pain_type": F.col("chest_pain_type")}
+    dimensions = {name: F.col(name) for name in ("sex", "chest_pain_type")} | {"age_band": age_band().cast("string")}
     counts = (
         melt(store.where(has_outcome()), [OUTCOME, "prediction_label"], dimensions, "dimension", "subgroup")
         .groupBy("dimension", "subgroup")
@@ -69,25 +69,21 @@ def thresholds_for_recall(store: DataFrame, targets: Sequence[int] = RECALL_TARG
 def estimate_auc(store: DataFrame) -> DataFrame:
     """The ROC area to within 0.002, from one pass that shuffles nothing but two quantile sketches per task.
 
-    Each outcome's probabilities are stood in for by evenly spaced quantiles. That moves its distribution by at most
-    ``1 / (2 * AUC_QUANTILES) + 1 / AUC_ACCURACY`` and the area by twice that, however closely the values lie.
+    Each outcome's probabilities are stood in for by ``AUC_QUANTILES`` evenly spaced quantiles, which are all that
+    the window sees. That moves the area by at most ``1 / AUC_QUANTILES`` plus the sketches' rank errors, however
+    closely the values lie.
     """
-    levels = F.expr(f"array({', '.join(f'{(n + 0.5) / AUC_QUANTILES}D' for n in range(AUC_QUANTILES))})")
-
-    def quantiles(condition: Column) -> Column:
-        return F.percentile_approx(F.when(condition, F.col("probability")), levels, AUC_ACCURACY)
-
-    def wins(score: Column) -> Column:
-        return F.aggregate("of_healthy", F.lit(0.0), lambda won, other: won + (F.signum(score - other) + 1) / 2)
-
-    summary = _scored_outcomes(store).agg(
-        F.count_if(is_diseased()).alias("diseased"),
-        F.count_if(~is_diseased()).alias("healthy"),
-        quantiles(is_diseased()).alias("of_diseased"),
-        quantiles(~is_diseased()).alias("of_healthy"),
+    levels = [(number + 0.5) / AUC_QUANTILES for number in range(AUC_QUANTILES)]
+    sketched = estimate_quantiles(_scored_outcomes(store), [OUTCOME], "probability", levels)
+    stand_ins = sketched.withColumn("score", F.explode("quantiles"))
+
+    by_score, healthy = Window.orderBy("score"), F.count_if(~is_diseased())
+    beaten = healthy.over(by_score) - healthy.over(by_score.rangeBetween(Window.currentRow, Window.currentRow)) / 2
+    return stand_ins.withColumn("share_beaten", beaten / AUC_QUANTILES).agg(
+        F.coalesce(F.max(F.when(is_diseased(), F.col("value_count"))), F.lit(0)).alias("diseased"),
+        F.coalesce(F.max(F.when(~is_diseased(), F.col("value_count"))), F.lit(0)).alias("healthy"),
+        F.avg(F.when(is_diseased(), F.col("share_beaten"))).alias("auc_roc"),
     )
-    area = F.aggregate("of_diseased", F.lit(0.0), lambda won, score: won + wins(score)) / AUC_QUANTILES**2
-    return summary.select("diseased", "healthy", area.alias("auc_roc"))
 
 
 def _scored_outcomes(store: DataFrame) -> DataFrame:

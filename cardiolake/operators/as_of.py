@@ -1,40 +1,81 @@
-"""A top-k as-of join: for each request, the newest entries that existed at its time."""
+"""A top-k as-of join: for each request, the newest entries that existed at its time.
+
+No request is ever compared with an entry. Both are sorted into one timeline, which numbers the entries and tells
+each request at which of them its page starts. The entries are then packed into shelves as long as the longest
+page, so a page is a slice of two neighbouring shelves, and these are fetched by an equi-join.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardiolake.operators.ordered import running_totals
+from cardiolake.operators.layout import place_in_task
+from cardiolake.operators.ordered import BLOCK, in_blocks, sum_before
+from cardiolake.sources.scratch import checkpoint
+
+REQUESTS_PER_LANE = 1000
 
 
 def newest_as_of(requests: DataFrame, entries: DataFrame, view: Sequence[str], max_limit: int) -> DataFrame:
     """Add to each request the array ``page``: its view's newest items at or before its time, newest first.
 
-    Both sides have the non-null ``view`` columns and a time ``at``. Entries also have an ``item`` and a non-null
-    ``tie``, the lower of which comes first at equal times. Requests have a ``page_limit`` of at most
-    ``max_limit``; where it is null, so is the page.
-
-    No request is ever compared with an entry. One running count over both numbers the entries of a view and
-    tells each request where its page starts. The entries are then packed into overlapping shelves of twice
-    ``max_limit``, so every page is a slice of a single shelf, fetched by an equi-join.
+    Both sides have the non-null ``view`` columns, a time ``at`` and an ``id``. Entries have an ``item``, and at
+    equal times the one with the lower id comes first. Requests have a ``page_limit`` of at most ``max_limit``;
+    where it is null, so is the page.
     """
-    timeline = entries.withColumn("entries", F.lit(1)).unionByName(
-        requests.withColumn("entries", F.lit(0)), allowMissingColumns=True
+    placed_requests, placed_entries = _place_on_timeline(requests, entries, view)
+    shelf = F.expr(f"place div {max_limit}")
+    shelves = placed_entries.groupBy(*view, shelf.alias("source")).agg(
+        F.min("place").alias("first_place"),
+        F.sort_array(F.collect_list(F.struct("place", "item")))["item"].alias("items"),
     )
-    counted = running_totals(timeline, view, [F.desc("at"), F.asc_nulls_first("tie")], ["entries"])
-    placed = counted.withColumn("place", F.col("entries_through") - F.col("entries"))
-    placed = placed.withColumn("shelf", F.expr(f"place div {max_limit}"))
-
-    shelves = (
-        placed.where(F.col("entries") == 1)
-        .select(*view, "place", "item", F.explode(F.array("shelf", F.col("shelf") - 1)).alias("shelf"))
-        .where(F.col("shelf") >= 0)
-        .groupBy(*view, "shelf")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "item")))["item"].alias("items"))
+
+    # A burst of requests for one shelf is divided into lanes, each with its own copy of the shelves.
+    asking = placed_requests.withColumns({"shelf": shelf, "lane": F.expr(f"turn div {REQUESTS_PER_LANE}")})
+    key = [*view, "shelf", "lane"]
+    fetched = (
+        asking.select(*key)
+        .distinct()
+        .withColumn("source", F.explode(F.array("shelf", F.col("shelf") + 1)))
+        .join(shelves, [*view, "source"])
+        .groupBy(*key)
+        .agg(
+            F.min("first_place").alias("first_place"),
+            F.flatten(F.sort_array(F.collect_list(F.struct("source", "items")))["items"]).alias("items"),
+        )
     )
-    start = (F.col("place") % max_limit + 1).cast("int")
+    start = F.coalesce(F.col("place") - F.col("first_place"), F.lit(0)).cast("int") + 1
     page = F.slice(F.coalesce("items", F.array()), start, F.col("page_limit"))
-    asking = placed.where(F.col("entries") == 0).select(*requests.columns, "place", "shelf")
-    # A burst of requests for one shelf skews only the left side of this join, which adaptive execution splits.
-    return asking.join(shelves, [*view, "shelf"], "left").select(*requests.columns, page.alias("page"))
+    return asking.join(fetched, key, "left").select(*requests.columns, page.alias("page"))
+
+
+def _place_on_timeline(requests: DataFrame, entries: DataFrame, view: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with ``place``, the number of entries before a row. Requests also get their ``turn``.
+
+    The timeline is shuffled once. Its blocks are saved in order, so each is numbered as it is read back.
+    """
+    is_entry = F.col("is_entry")
+    order = [F.desc("at"), is_entry, "id"]
+    both = entries.withColumn("is_entry", F.lit(True)).unionByName(
+        requests.withColumn("is_entry", F.lit(False)), allowMissingColumns=True
+    )
+    timeline = checkpoint(
+        in_blocks(both, view, order).sortWithinPartitions(*view, *order).withColumn("rows_before", place_in_task())
+    )
+    # One row per shuffle partition, however large the input is.
+    sizes = timeline.groupBy(BLOCK).agg(F.count_if(is_entry).alias("entries"), F.count_if(~is_entry).alias("requests"))
+    earlier = (sum_before(name, Window.orderBy(BLOCK)).alias(f"earlier_{name}") for name in ("entries", "requests"))
+    starts = F.broadcast(sizes.select(BLOCK, *earlier))
+
+    def numbered(side: DataFrame) -> DataFrame:
+        return side.withColumn("alike_before", place_in_task()).join(starts, BLOCK)
+
+    rows_before, alike_before = F.col("rows_before"), F.col("alike_before")
+    placed_requests = numbered(timeline.where(~is_entry)).select(
+        *requests.columns,
+        (F.col("earlier_entries") + rows_before - alike_before).alias("place"),
+        (F.col("earlier_requests") + alike_before).alias("turn"),
+    )
+    placed_entries = numbered(timeline.where(is_entry)).withColumn("place", F.col("earlier_entries") + alike_before)
+    return placed_requests, placed_entries

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+# The lower bits of ``monotonically_increasing_id`` count the rows of a task.
+_ROWS_PER_TASK = 2**33
+
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan has fewer splits than the cluster has cores. This only plans the scan; nothing is read."""
@@ -19,13 +22,26 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     return scan
 
 
-def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+def place_in_task() -> Column:
+    """The number of rows that have passed this point of the same task before."""
+    return F.monotonically_increasing_id() % _ROWS_PER_TASK
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is evaluated once per row.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once for each use.
+    It does not push a filter below the generator that makes its input.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def broadcast_if_small(saved: DataFrame, max_rows: int) -> DataFrame:
+    """A join's lookup side: broadcast if it has at most ``max_rows`` rows, else hashed partition by partition.
 
-    Spark pushes a filter below a projection by copying the projected expressions into it, once for each use.
-    It does not push a filter below the generator that makes its inputs.
+    The rows are counted, so they should come from a checkpoint, and each should be of a fixed size.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return F.broadcast(saved) if saved.count() <= max_rows else saved.hint("shuffle_hash")
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:

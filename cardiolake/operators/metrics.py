@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiolake.functions.numbers import ratio_or_zero
-from cardiolake.operators.ordered import BLOCK, in_blocks
+from cardiolake.operators.ordered import BLOCK, in_blocks, sum_before
 
 CONFUSION = ("tp", "tn", "fp", "fn")
 RATIOS = ("accuracy", "precision", "recall", "f1")
@@ -67,8 +67,7 @@ def classifier_metrics(
 
 def _merge_ranges(ranges: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     """Merge disjoint score ranges: the positives of each also win against the negatives of all lower ones."""
-    lower = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    wins = F.col("wins") + F.col("positives") * F.coalesce(F.sum("negatives").over(lower), F.lit(0.0))
+    wins = F.col("wins") + F.col("positives") * sum_before("negatives", Window.partitionBy(*group).orderBy(order))
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*CONFUSION, "positives", "negatives", "wins"))
     return ranges.withColumn("wins", wins).groupBy(*group).agg(*sums)
 

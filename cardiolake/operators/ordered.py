@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from cardiolake.sources.scratch import checkpoint
 
 BLOCK = "_block"
+HOT_GROUP_ROWS = 100_000
+MAX_LISTED_HOT_GROUPS = 10_000
+
 _OPENING = "_opening"
 
 
@@ -24,19 +27,23 @@ def in_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[Column | st
     return rows.repartitionByRange(*group, *order).withColumn(BLOCK, F.spark_partition_id())
 
 
+def sum_before(amount: str, window: WindowSpec) -> Column:
+    """The sum of an amount over the earlier rows of an ordered window; 0 on its first row."""
+    return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
     """For each amount add ``<amount>_through``, its sum up to and including the row, and ``<amount>_total``."""
     blocks = checkpoint(in_blocks(rows, group, order))
     across = Window.partitionBy(*group).orderBy(BLOCK)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = blocks.groupBy(*group, BLOCK).agg(*(F.sum(name).alias(name) for name in amounts))
     openings = sums.select(
         *group,
         BLOCK,
-        *(F.sum(name).over(earlier).alias(name) for name in amounts),
+        *(sum_before(name, across).alias(name) for name in amounts),
         *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
     )
     so_far = _within_block(group, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -46,15 +53,31 @@ def running_totals(
 
 
 def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], carried: Sequence[str], block: Column | None = None
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], carried: Sequence[str], hot_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:
     """Add ``previous``: a struct of the ``order`` and ``carried`` columns of the row before, null for the first.
 
-    ``order`` is ascending and must tell a group's rows apart. Where the data itself bounds a range of the order,
-    pass a ``block`` expression that never falls along it; that saves a shuffle and a checkpoint.
+    ``order`` is ascending and must tell a group's rows apart. Groups of up to ``hot_rows`` rows take a plain
+    window. Larger ones are cut into blocks; if they are too many to list, all groups are.
     """
-    blocks = checkpoint(in_blocks(rows, group, order)) if block is None else rows.withColumn(BLOCK, block)
-    blocks = blocks.withColumn("previous", F.struct(*order, *carried))
+    digest = F.xxhash64(*group)
+    sizes = rows.groupBy(digest.alias("digest")).count()
+    hot = [size.digest for size in sizes.where(F.col("count") > hot_rows).head(MAX_LISTED_HOT_GROUPS + 1)]
+    is_hot = digest.isin(hot) if len(hot) <= MAX_LISTED_HOT_GROUPS else F.lit(True)
+
+    previous = F.lag(F.struct(*order, *carried)).over(Window.partitionBy(*group).orderBy(*order))
+    ordinary = rows.where(~is_hot).withColumn("previous", previous)
+    if not hot:
+        return ordinary
+    blocks = checkpoint(in_blocks(rows.where(is_hot), group, order))
+    return ordinary.unionByName(with_previous_in_blocks(blocks, group, order, carried, F.col(BLOCK)))
+
+
+def with_previous_in_blocks(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], carried: Sequence[str], block: Column
+) -> DataFrame:
+    """``with_previous`` for data that bounds its own blocks. ``block`` must never fall along the order."""
+    blocks = rows.withColumns({BLOCK: block, "previous": F.struct(*order, *carried)})
     last_rows = blocks.groupBy(*group, BLOCK).agg(F.max("previous").alias("previous"))
     openings = last_rows.withColumn("previous", F.lag("previous").over(Window.partitionBy(*group).orderBy(BLOCK)))
     return _after_openings(

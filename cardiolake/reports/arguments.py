@@ -42,3 +42,4 @@ class Endpoint:
 PATIENTS = Endpoint("/patients", 100, 500)
 PREDICTIONS = Endpoint("/predictions", 200, 1000)
 RISK_SUMMARY = Endpoint("/risk-summary", 20, 100)
+STATS_PATH = "/stats"

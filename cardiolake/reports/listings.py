@@ -8,7 +8,7 @@ from cardiolake.functions.numbers import decimal_mean
 from cardiolake.functions.times import iso_timestamp
 from cardiolake.operators.ranking import top_ranked
 from cardiolake.reports.arguments import PATIENTS, PREDICTIONS, RISK_ARGUMENTS, RISK_SUMMARY
-from cardiolake.schema import FIELDS, HIGH_RISK, MEASURES
+from cardiolake.schema import FIELDS, HIGH_RISK, KINDS, MEASURES
 
 PATIENT_COLUMNS = ("list_rank", "id", *FIELDS, "prediction_label", "probability", "scored_at_iso")
 PREDICTION_COLUMNS = ("list_rank", "id", "prediction_label", "probability", "scored_at_iso", "age", "sex")
@@ -44,8 +44,19 @@ def summarize_risk(store: DataFrame, limit: int | str | None = None) -> DataFram
 
 
 def clinical_means() -> list[Column]:
-    """Aggregates ``mean_<measure>``, as the risk summary shows them."""
-    return [decimal_mean(F.col(name), MEAN_DIGITS).alias(f"mean_{name}") for name in MEASURES]
+    """Aggregates ``mean_<measure>``, as the risk summary shows them. Sums of integers are exact as they are."""
+
+    def mean(name: str) -> Column:
+        return F.round(F.avg(name), MEAN_DIGITS) if KINDS[name] == "int" else decimal_mean(F.col(name), MEAN_DIGITS)
+
+    return [mean(name).alias(f"mean_{name}") for name in MEASURES]
+
+
+def with_client_keys(documents: DataFrame) -> DataFrame:
+    """Add ``id`` and ``scored_at_iso``: a document's id and time as the text that clients get."""
+    return documents.withColumns(
+        {"id": F.col("prediction_id").cast("string"), "scored_at_iso": iso_timestamp(F.col("scored_at"))}
+    )
 
 
 def _page(store: DataFrame, label: str | None, sex: str | None, limit: int) -> DataFrame:
@@ -53,10 +64,5 @@ def _page(store: DataFrame, label: str | None, sex: str | None, limit: int) -> D
         store = store.where(F.col("prediction_label") == label)
     if sex:
         store = store.where(F.col("sex") == sex.upper())
-    return top_ranked(store, newest_first(), limit, "list_rank").withColumns(
-        {
-            "id": F.col("prediction_id").cast("string"),
-            "scored_at_iso": iso_timestamp(F.col("scored_at")),
-            "total": F.count("*").over(Window.partitionBy()).cast("int"),
-        }
-    )
+    page = top_ranked(store, newest_first(), limit, "list_rank")
+    return with_client_keys(page).withColumn("total", F.count("*").over(Window.partitionBy()).cast("int"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiolake.reports.listings import patient_listing, prediction_listing, summarize_risk
-from cardiolake.reports.request_log import answer_listings, answer_summaries
+from cardiolake.reports.request_log import answer_listings, answer_statistics, answer_summaries, audit_arguments
+from cardiolake.reports.responses import default_responses
 from cardiolake.reports.statistics import label_distribution, store_statistics
 from cardiolake.sources.tables import read_table, stored_documents
 
@@ -38,6 +39,11 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_risk(stored_documents(spark, data_dir))
 
 
+def report_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render the four reports as the JSON bodies that the service's clients read."""
+    return default_responses(stored_documents(spark, data_dir))
+
+
 def answer_listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out which documents every logged listing request was shown."""
     return answer_listings(read_table(spark, data_dir, "report_requests"), stored_documents(spark, data_dir))
@@ -46,3 +52,13 @@ def answer_listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the risk summary that every logged summary request was shown."""
     return answer_summaries(read_table(spark, data_dir, "report_requests"), stored_documents(spark, data_dir))
+
+
+def answer_stats_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out the totals that every logged statistics request was shown."""
+    return answer_statistics(read_table(spark, data_dir, "report_requests"), stored_documents(spark, data_dir))
+
+
+def request_argument_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per day and report, the calls whose arguments were refused, capped or silently ignored."""
+    return audit_arguments(read_table(spark, data_dir, "report_requests"))

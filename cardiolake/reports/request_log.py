@@ -1,13 +1,15 @@
-"""What each logged call to the reporting service saw, from the store as it stood at that time."""
+"""What each logged call to the reporting service asked for, and what it saw in the store as it stood at that time."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardiolake.functions.labels import has_risk_label, is_alert
+from cardiolake.functions.labels import finite_probability, has_risk_label, is_alert
 from cardiolake.operators.as_of import newest_as_of
-from cardiolake.reports.arguments import PATIENTS, PREDICTIONS, RISK_ARGUMENTS, RISK_SUMMARY
+from cardiolake.operators.ordered import running_totals
+from cardiolake.reports.arguments import PATIENTS, PREDICTIONS, RISK_ARGUMENTS, RISK_SUMMARY, STATS_PATH, Endpoint
 from cardiolake.reports.listings import clinical_means
-from cardiolake.schema import MEASURES
+from cardiolake.reports.statistics import reported_mean
+from cardiolake.schema import LOW_RISK, MEASURES
 
 LISTINGS = (PATIENTS, PREDICTIONS)
 
@@ -20,27 +22,23 @@ def answer_listings(requests: DataFrame, store: DataFrame) -> DataFrame:
 
     A document can show up under at most four combinations of filters, and is entered once under each.
     """
-    endpoint = F.col("endpoint")
-    limits = (F.when(endpoint == listing.path, listing.logged_limit(F.col("limit_arg"))) for listing in LISTINGS)
     labels = (F.when(F.col("risk_arg") == argument, label) for argument, label in RISK_ARGUMENTS.items())
-    asked = requests.where(endpoint.isin(*(listing.path for listing in LISTINGS))).select(
-        "request_id",
+    asked = _calls_to(requests, *LISTINGS).select(
+        *_request_moment(),
         "endpoint",
-        F.col("requested_at").alias("at"),
-        F.coalesce(*limits).alias("page_limit"),
+        "page_limit",
         F.coalesce(*labels, F.lit(_ANY)).alias("label_filter"),
         F.coalesce(F.upper("sex_arg"), F.lit(_ANY)).alias("sex_filter"),
     )
     entries = (
-        store.where(F.col("scored_at").isNotNull())
+        _timed(store)
         .withColumn("label_filter", F.explode(_filters_passed(F.col("prediction_label"), has_risk_label())))
         .withColumn("sex_filter", F.explode(_filters_passed(F.col("sex"), F.col("sex") != _ANY)))
-        .select("label_filter", "sex_filter", *_place_in_time(), F.col("prediction_id").alias("item"))
+        .select("label_filter", "sex_filter", *_document_moment(), F.col("prediction_id").alias("item"))
     )
     max_limit = max(listing.max_limit for listing in LISTINGS)
-    answered = newest_as_of(asked.distinct(), entries, ["label_filter", "sex_filter"], max_limit)
-    return answered.select(
-        "request_id",
+    return newest_as_of(asked.distinct(), entries, ["label_filter", "sex_filter"], max_limit).select(
+        F.col("id").alias("request_id"),
         "endpoint",
         "page_limit",
         F.array_size("page").alias("total"),
@@ -54,26 +52,21 @@ def answer_summaries(requests: DataFrame, store: DataFrame) -> DataFrame:
     Each request reads two views of the store: a page of the alerts, and the single newest of all scoring times.
     """
     asked = (
-        requests.where(F.col("endpoint") == RISK_SUMMARY.path)
-        .select(
-            "request_id",
-            F.col("requested_at").alias("at"),
-            RISK_SUMMARY.logged_limit(F.col("limit_arg")).alias("page_limit"),
-        )
+        _calls_to(requests, RISK_SUMMARY)
         .where(F.col("page_limit").isNotNull())
+        .select(*_request_moment(), "page_limit")
         .distinct()
         .withColumn("of_alerts", F.explode(F.lit([True, False])))
         .withColumn("page_limit", F.when(F.col("of_alerts"), F.col("page_limit")).otherwise(1))
     )
-    timed = store.where(F.col("scored_at").isNotNull())
-    alerts = timed.where(is_alert()).select("scored_at", "prediction_id", *MEASURES, F.lit(True).alias("of_alerts"))
-    times = timed.groupBy("scored_at").agg(F.lit(0).alias("prediction_id"), F.lit(False).alias("of_alerts"))
+    alerts = _timed(store).where(is_alert()).withColumn("of_alerts", F.lit(True))
+    times = _timed(store).groupBy("scored_at").agg(F.lit(0).alias("prediction_id"), F.lit(False).alias("of_alerts"))
     entries = alerts.unionByName(times, allowMissingColumns=True).select(
-        "of_alerts", *_place_in_time(), F.struct("scored_at", *MEASURES).alias("item")
+        "of_alerts", *_document_moment(), F.struct("scored_at", *MEASURES).alias("item")
     )
     return (
         newest_as_of(asked, entries, ["of_alerts"], RISK_SUMMARY.max_limit)
-        .select("request_id", "of_alerts", F.inline_outer("page"))
+        .select(F.col("id").alias("request_id"), "of_alerts", F.inline_outer("page"))
         .groupBy("request_id")
         .agg(
             F.count(F.when(F.col("of_alerts"), F.col("scored_at"))).cast("int").alias("active_alerts"),
@@ -83,9 +76,70 @@ def answer_summaries(requests: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def answer_statistics(requests: DataFrame, store: DataFrame) -> DataFrame:
+    """Per statistics request: the documents stored by then, those under each label, and their mean probability.
+
+    The store is reduced to one row per scoring time. The requests are sorted in among those and read the running
+    totals.
+    """
+    amounts = {
+        "total_patients": F.count("*"),
+        "high_risk": F.count_if(is_alert()),
+        "low_risk": F.count_if(F.col("prediction_label") == LOW_RISK),
+        "probability_sum": F.sum(finite_probability()),
+        "with_probability": F.count(finite_probability()),
+    }
+    batches = _timed(store).groupBy(F.col("scored_at").alias("at")).agg(*(a.alias(name) for name, a in amounts.items()))
+    asked = requests.where(F.col("endpoint") == STATS_PATH).select(*_request_moment()).distinct()
+    timeline = batches.unionByName(asked, allowMissingColumns=True)
+    totals = running_totals(timeline, [], ["at", F.asc_nulls_first("id")], list(amounts))
+    return totals.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("request_id"),
+        *(F.col(f"{name}_through").alias(name) for name in ("total_patients", "high_risk", "low_risk")),
+        reported_mean(F.col("probability_sum_through"), F.col("with_probability_through")),
+    )
+
+
+def audit_arguments(requests: DataFrame) -> DataFrame:
+    """Per day and report that takes arguments: the calls, and those that did not get what they asked for.
+
+    A limit is refused or capped. A risk filter is ignored if it is misspelt, and the risk summary ignores all filters.
+    """
+    is_listing = F.col("endpoint") != RISK_SUMMARY.path
+    ignored_risk = (F.col("risk_arg") != "") & ~(is_listing & F.col("risk_arg").isin(*RISK_ARGUMENTS))
+    ignored_sex = (F.col("sex_arg") != "") & ~is_listing
+    return (
+        _calls_to(requests.distinct(), *LISTINGS, RISK_SUMMARY)
+        .groupBy(F.col("requested_at").cast("date").alias("requested_day"), "endpoint")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col("page_limit").isNull()).alias("refused_limits"),
+            F.count_if(F.col("limit_arg").try_cast("double") > F.col("page_limit")).alias("capped_limits"),
+            F.count_if(ignored_risk | ignored_sex).alias("ignored_filters"),
+        )
+    )
+
+
+def _calls_to(requests: DataFrame, *endpoints: Endpoint) -> DataFrame:
+    """The requests to the given endpoints, with the ``page_limit`` that applies to each."""
+    path = F.col("endpoint")
+    limits = (F.when(path == endpoint.path, endpoint.logged_limit(F.col("limit_arg"))) for endpoint in endpoints)
+    calls = requests.where(path.isin(*(endpoint.path for endpoint in endpoints)))
+    return calls.withColumn("page_limit", F.coalesce(*limits))
+
+
+def _timed(store: DataFrame) -> DataFrame:
+    """A document without a time is seen by no request."""
+    return store.where(F.col("scored_at").isNotNull())
+
+
 def _filters_passed(value: Column, can_be_asked_for: Column) -> Column:
     return F.when(can_be_asked_for, F.array(F.lit(_ANY), value)).otherwise(F.array(F.lit(_ANY)))
 
 
-def _place_in_time() -> list[Column]:
-    return [F.col("scored_at").alias("at"), F.col("prediction_id").alias("tie")]
+def _request_moment() -> list[Column]:
+    return [F.col("requested_at").alias("at"), F.col("request_id").alias("id")]
+
+
+def _document_moment() -> list[Column]:
+    return [F.col("scored_at").alias("at"), F.col("prediction_id").alias("id")]

@@ -1,6 +1,6 @@
 """Global statistics of the store."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiolake.functions.labels import finite_probability
@@ -29,15 +29,19 @@ def store_statistics(store: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in amounts), F.collect_list(by_sex).alias("by_sex"))
     )
     distribution = F.collect_list(F.when(label.isNotNull(), F.struct(label, "documents")))
-    mean = ratio_or_zero(F.sum("probability_sum"), F.sum("with_probability"))
     return labels.agg(
         F.coalesce(F.sum("documents"), F.lit(0)).alias("total_patients"),
         F.sort_array(distribution).alias("risk_distribution"),
-        F.round(mean, PROBABILITY_DIGITS).alias("mean_probability"),
+        reported_mean(F.sum("probability_sum"), F.sum("with_probability")),
         F.sort_array(F.flatten(F.collect_list("by_sex"))).alias("by_sex"),
     )
 
 
+def reported_mean(probability_sum: Column, with_probability: Column) -> Column:
+    """``mean_probability`` as the statistics show it: short, and 0 if no document has a probability."""
+    return F.round(ratio_or_zero(probability_sum, with_probability), PROBABILITY_DIGITS).alias("mean_probability")
+
+
 def label_distribution(store: DataFrame) -> DataFrame:
     """The documents under each label, null included, and their share of the store."""
     counts = store.groupBy("prediction_label").agg(F.count("*").alias("documents"))

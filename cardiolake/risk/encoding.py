@@ -1,17 +1,26 @@
 """The feature vector: six numbers, then one block per category with a slot for each known value and one for others."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardiolake.operators.layout import collect_bounded
 from cardiolake.operators.ordered import running_totals
+from cardiolake.operators.ranking import top_ranked_per_group
 from cardiolake.operators.reshape import small_table
 from cardiolake.schema import CATEGORIES, NUMERIC_FEATURES
 
+logger = logging.getLogger(__name__)
+
 VECTOR = "features"
 # Every known value is a slot of the vector, so the vocabulary is part of the model and travels with it.
-MAX_VOCABULARY = 50_000
+MAX_VALUES = 20_000
+# The clinical categories have a few values each. This many leave room for their misspellings, but not for free text.
+COMMON_VALUES = 100
 
 
 def index_categories(records: DataFrame) -> DataFrame:
@@ -22,7 +31,7 @@ def index_categories(records: DataFrame) -> DataFrame:
     """
     unknown = small_table(records.sparkSession, "field_name string, records int", ((name, 0) for name in CATEGORIES))
     counts = (
-        _category_values(records)
+        category_values(records)
         .withColumn("records", F.lit(1))
         .unionByName(unknown, allowMissingColumns=True)
         .groupBy("field_name", "category")
@@ -34,14 +43,21 @@ def index_categories(records: DataFrame) -> DataFrame:
     )
 
 
-def fit_encoder(records: DataFrame, max_vocabulary: int = MAX_VOCABULARY) -> PipelineModel:
+def fit_encoder(records: DataFrame, pool_rare: bool = False) -> PipelineModel:
     """The stages that add ``VECTOR`` to any record, its slots in the order of ``index_categories``.
 
-    A null number becomes NaN.
+    A null number becomes NaN. With ``pool_rare``, a category of more than ``COMMON_VALUES`` values has slots only
+    for the commonest, and the others share the slot for unknown values.
     """
-    vocabulary = _category_values(records).dropna().distinct().count()
-    if vocabulary > max_vocabulary:
-        raise ValueError(f"{vocabulary} different category values are too many to encode; clean up free text first")
+    sizes = category_values(records).dropna().distinct().groupBy("field_name").count()
+    widest = max((size["count"] for size in collect_bounded(sizes, len(CATEGORIES), "categories")), default=0)
+    if pool_rare and widest > COMMON_VALUES:
+        logger.warning("A category has %d values; all but the %d commonest count as unknown", widest, COMMON_VALUES)
+        common = commonest_values(records)
+        records = records.withColumns({name: F.when(F.col(name).isin(common[name]), F.col(name)) for name in common})
+    elif widest > MAX_VALUES:
+        raise ValueError(f"a category with {widest} values is too varied for a slot each; pool the rare ones")
+
     named, indexed, blocks = ([f"{name}_{step}" for name in CATEGORIES] for step in ("slot", "index", "block"))
     # One-hot slots are named after their values, and Spark refuses an empty name; hence names like 'sex=M'.
     naming = ", ".join(f"concat('{name}=', {name}) AS {name}_slot" for name in CATEGORIES)
@@ -61,5 +77,14 @@ def vector_slots(model: PipelineModel) -> list[tuple[str, str | None]]:
     return [(name, name) for name in NUMERIC_FEATURES] + [(field, n) for field, known in blocks for n in (*known, None)]
 
 
-def _category_values(records: DataFrame) -> DataFrame:
-    return records.unpivot([], list(CATEGORIES), "field_name", "category")
+def commonest_values(records: DataFrame, limit: int = COMMON_VALUES) -> dict[str, list[str]]:
+    """Each category's most frequent non-null values, at most ``limit`` of them."""
+    counts = category_values(records).dropna().groupBy("field_name", "category").count()
+    ranked = top_ranked_per_group(counts, ["field_name"], [F.desc("count"), "category"], limit, "rank")
+    found = collect_bounded(ranked, limit * len(CATEGORIES), "common values")
+    return {name: [value.category for value in found if value.field_name == name] for name in CATEGORIES}
+
+
+def category_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per record and category: the ``keep`` columns, ``field_name`` and ``category``."""
+    return records.unpivot(list(keep), list(CATEGORIES), "field_name", "category")

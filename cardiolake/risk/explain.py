@@ -11,7 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolake.operators.layout import with_columns_once
+from cardiolake.operators.layout import with_column_once
 from cardiolake.operators.reshape import small_table
 from cardiolake.risk.encoding import VECTOR, vector_slots
 from cardiolake.risk.model import TrainingSet, alike_together, is_high_risk, logistic_regression, with_probability
@@ -41,7 +41,7 @@ def odds_ratios(records: DataFrame, key: Sequence[str]) -> DataFrame:
     spark = records.sparkSession
     if records.select(OUTCOME).distinct().count() < 2:
         return small_table(spark, WEIGHTS_SCHEMA, [])
-    training = TrainingSet.of(records, key)
+    training = TrainingSet.of(records, key, pool_rare=False)
     terms = {place: name for place, (_, name) in enumerate(vector_slots(training.encoder)) if name}
     named_slots = VectorSlicer(inputCol="all_slots", outputCol=VECTOR, indices=list(terms))
     examples = named_slots.transform(training.examples.withColumnRenamed(VECTOR, "all_slots"))
@@ -71,7 +71,7 @@ def explain_high_risk(store: DataFrame, model_path: str, reasons: int = 3) -> Da
         return pd.Series(list(sum(shared.value[in_tree] for in_tree in reached.T)))
 
     encoded = encoder.transform(alike_together(store.select("prediction_id", *FEATURES)))
-    scored = with_columns_once(with_probability(encoded, forest, "chance"), {"probability": F.col("chance")})
+    scored = with_column_once(with_probability(encoded, forest, "chance"), "probability", F.col("chance"))
     alerts = forest.transform(scored.where(is_high_risk("probability")), {forest.leafCol: "leaves"})
     credited = alerts.withColumn("credits", sum_credits(vector_to_array("leaves", "float32")))
     candidates = (
@@ -104,7 +104,8 @@ def _leaf_credits(spark: SparkSession, model: PipelineModel, model_path: str) ->
     healthy, diseased = F.col("impurityStats")[0], F.col("impurityStats")[1]
     chance = (diseased / (healthy + diseased)).alias("chance")
     nodes = saved.select("treeID", "id", "leftChild", "rightChild", "split.featureIndex", chance).toArrow()
-    tree, number, left, right, slot, chance = map(np.asarray, nodes.sort_by([("treeID", "ascending"), ("id", "ascending")]))
+    in_order = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    tree, number, left, right, slot, chance = map(np.asarray, in_order.columns)
 
     field_of_slot = np.array([FEATURES.index(field) for field, _ in vector_slots(model)])
     roots, is_leaf = np.flatnonzero(number == 0), left < 0

@@ -19,7 +19,7 @@ def score_messages(messages: DataFrame, model: PipelineModel | None) -> DataFram
     Without a model the record's own outcome stands in for the prediction, so that the service keeps running. The
     id follows from the message's place in the topic and is the same when a message is replayed.
     """
-    records = decode_messages(messages).drop("payload", "mistyped")
+    records = decode_messages(messages).drop("payload", "mistyped_fields")
     if model is None:
         scored = records.withColumn("probability", F.col(OUTCOME).cast("double"))
         scorer, high = "fallback", is_diseased()

@@ -8,9 +8,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
 R = TypeVar("R")
+Settings = Mapping[str, str]
 
+CONCURRENT_JOBS = 5
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,14 +22,14 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Settings | None = None) -> SparkSession:
     """A session with the library's defaults. Sizing is left to the cluster's own configuration."""
     builder = SparkSession.builder.appName("cardiolake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
     """Apply SQL settings inside a block and give the session back as it was."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
@@ -43,8 +44,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T], threads: int = 5) -> list[R]:
-    """Submit the Spark jobs of several items side by side, so that one's pauses leave no executor idle."""
-    with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], R]]) -> list[R]:
+    """Run independent Spark jobs side by side, so that one's pauses leave no executor idle; results in order."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

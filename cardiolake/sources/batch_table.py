@@ -4,12 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiolake.operators.reshape import small_table
 from cardiolake.sources import files
-from cardiolake.sources.tables import replace_table
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Store a micro-batch and return the stored rows. Replayed after a crash, it replaces its own first attempt."""
-    return replace_table(rows, f"{path}/batch_id={batch_id}")
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a micro-batch once. Replayed after a crash, it replaces its first attempt only if that did not finish.
+
+    So finished files never change, and another stream can follow the table.
+    """
+    folder = _folder(path, batch_id)
+    if not files.exists(rows.sparkSession, f"{folder}/{files.SUCCESS_MARKER}"):
+        rows.write.mode("overwrite").options(**files.MARK_SUCCESS).parquet(folder)
+
+
+def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """The rows of one stored micro-batch."""
+    return spark.read.schema(schema).parquet(_folder(path, batch_id))
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -17,3 +26,7 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not files.exists(spark, path):
         return small_table(spark, schema, [])
     return spark.read.schema(schema).parquet(path).drop("batch_id")
+
+
+def _folder(path: str, batch_id: int) -> str:
+    return f"{path}/batch_id={batch_id}"

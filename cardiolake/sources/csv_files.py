@@ -1,29 +1,43 @@
 """CSV files as they are delivered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardiolake.operators.ordered import running_totals
+from cardiolake.operators.layout import broadcast_if_small, place_in_task
+from cardiolake.operators.ordered import sum_before
 from cardiolake.schema import RECORD
 from cardiolake.sources.scratch import checkpoint
 
+# A split is three numbers, so this many take about 100 MB as a hash table and cover over 100 TB of large files.
+MAX_BROADCAST_SPLITS = 1_000_000
+
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the files at a path: ``file_id``, ``line_no`` from 1, ``line_text`` and ``file_path``.
 
     Spark's CSV reader applies one header to all files, whereas deliveries differ in their columns. So the lines
-    are read as text, and intake reads each file by its own header. A large file is still split among tasks.
+    are read as text, and intake reads each file by its own header. A large file is still split among tasks: each
+    counts its own lines, and then adds those of the file's earlier splits.
     """
-    lines = spark.read.text(path).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.lit(1).alias("lines"),
+    split = ["file_id", "split_start"]
+    lines = checkpoint(
+        spark.read.text(path).select(
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            place_in_task().alias("place"),
+            F.col("value").alias("line_text"),
+            F.col("_metadata.file_path").alias("file_path"),
+        )
+    )
+    earlier_lines = sum_before("lines", Window.partitionBy("file_id").orderBy("split_start"))
+    shifts = checkpoint(
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
+        .select(*split, (earlier_lines + 1 - F.col("first_place")).alias("shift"))
+    )
+    return lines.join(broadcast_if_small(shifts, MAX_BROADCAST_SPLITS), split).select(
+        "file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line_text", "file_path"
     )
-    numbered = running_totals(lines, ["file_id"], ["split_start", "read_order"], ["lines"])
-    return checkpoint(numbered.select("file_id", F.col("lines_through").alias("line_no"), "line_text", "file_path"))
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:

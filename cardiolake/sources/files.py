@@ -1,11 +1,14 @@
 """Questions about paths, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+SUCCESS_MARKER = "_SUCCESS"
+# Some clusters turn the marker off, but here it tells a finished write from one that was cut short.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+# What a finished write, an unfinished write and a saved model leave in their folder.
+_OUTPUT_TRACES = (SUCCESS_MARKER, "_temporary", "metadata/part-*")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -20,6 +23,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
+def is_unused(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at the path, or only an empty folder."""
+    file_system, located = _locate(spark, path)
+    return not (file_system.exists(located) and file_system.listStatusIterator(located).hasNext())
+
+
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths are the same, or one lies inside the other."""
+    one, other = (f"{_qualified(spark, path).rstrip('/')}/" for path in (first, second))
+    return one.startswith(other) or other.startswith(one)
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier output, so that a mistyped setting costs nobody's files."""
+    if not is_unused(spark, path) and not any(matching(spark, f"{path}/{trace}") for trace in _OUTPUT_TRACES):
+        raise ValueError(f"{path} is in use and holds no earlier output, so it is not replaced")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, located = _locate(spark, path)
@@ -30,3 +51,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, located = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

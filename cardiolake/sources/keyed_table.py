@@ -38,8 +38,8 @@ class KeyedTable:
         self._schema = schema
         self._columns = StructType.fromDDL(schema).fieldNames()
         self._snapshot_every = snapshot_every
-        finished = files.matching(spark, f"{path}/*/_SUCCESS")
-        names = (re.search(rf"/(\d+)-(snapshot|changes)-({_TAG})/_SUCCESS$", marker) for marker in finished)
+        finished = (marker.split("/")[-2] for marker in files.matching(spark, f"{path}/*/{files.SUCCESS_MARKER}"))
+        names = (re.fullmatch(rf"(\d+)-(snapshot|changes)-({_TAG})", folder) for folder in finished)
         self._commits = sorted(_Commit(int(name[1]), name[2], name[3]) for name in names if name)
 
     def has(self, tag: str) -> bool:
@@ -57,7 +57,9 @@ class KeyedTable:
             (reader.parquet(self._folder(commit)).withColumn("_version", F.lit(commit.version)) for commit in live),
         )
         if among is not None:
-            rows = rows.join(among, [rows[name].eqNullSafe(among[name]) for name in among.columns], "left_semi")
+            # As a struct, a key with nulls in it is equal to itself.
+            wanted = F.struct(*among.columns).alias("_wanted")
+            rows = rows.select("*", wanted).join(among.select(wanted), "_wanted", "left_semi")
         if len(live) > 1:
             rows = self._newest(rows)
         return rows.where(~F.col(_REMOVED)).select(*self._columns)
@@ -86,8 +88,7 @@ class KeyedTable:
         if self.has(tag):
             return
         commit = _Commit(len(self._commits), kind, tag)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(commit))
+        rows.write.mode("overwrite").options(**files.MARK_SUCCESS).parquet(self._folder(commit))
         self._commits.append(commit)
 
     def _newest(self, versions: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
 """Fitted pipelines on disk."""
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+from cardiolake.sources import files
 
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Save all stages of a model in place of any older one. ``PipelineModel.load`` reads it back."""
+    files.check_replaceable(SparkSession.active(), path)
     model.write().overwrite().save(path)

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiolake.operators.layout import leaves_cores_idle
-from cardiolake.schema import TABLE_SCHEMAS
+from cardiolake.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, TABLE_SCHEMAS
 from cardiolake.sources import files
 from cardiolake.sources.scratch import scratch_path
 from cardiolake.sources.tables import read_table, table_path
 
-DEFAULT_BATCH_BYTES = 64 * 2**30
+DEFAULT_BATCH_BYTES = 256 * 2**30
+MAX_FILES_PER_SLICE = 2000
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,6 +28,13 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
     return spark.readStream.schema(schema).options(**bound).parquet(path)
 
 
+def stream_documents(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A prediction store as a stream, also one that the scoring stream has yet to fill."""
+    if not files.exists(spark, path):
+        files.make_folder(spark, path)
+    return stream_parquet(spark, path, f"{DOCUMENT_SCHEMA}, batch_id bigint", files_per_batch).select(*DOCUMENT_COLUMNS)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """A table of a data folder as a stream, read where it lies.
 
@@ -51,4 +59,4 @@ def stream_table_in_slices(spark: SparkSession, data_dir: str, name: str, slices
         path = scratch_path(spark, name)
         file_count = slices * max(math.ceil(table.rdd.getNumPartitions() / slices), 1)
         table.repartition(file_count).write.parquet(path)
-    return stream_parquet(spark, path, TABLE_SCHEMAS[name], files_per_batch=file_count // slices)
+    return stream_parquet(spark, path, TABLE_SCHEMAS[name], min(file_count // slices, MAX_FILES_PER_SLICE))

@@ -1,8 +1,9 @@
 """The service's Parquet tables, and small reports as JSON."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cardiolake.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, TABLE_SCHEMAS
+from cardiolake.sources import files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,18 +26,24 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(path).select(*DOCUMENT_COLUMNS)
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that puts the rows in place of an earlier output at the path. Anything else there is refused."""
+    files.check_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", **files.MARK_SUCCESS)
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows in place of any earlier table at the path, and return the written table.
 
     With ``partition_by`` the rows are rebalanced first: a small partition becomes one file, and a hot one is
     shared among many tasks.
     """
-    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    laid_out = rows.hint("rebalance", partition_by) if partition_by else rows
+    replacing(laid_out, path).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def replace_json(report: DataFrame, path: str) -> DataFrame:
     """Write a report as JSON lines in place of any earlier one, nulls included, and return what was written."""
-    report.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    replacing(report, path).json(path, ignoreNullFields=False)
     return report.sparkSession.read.schema(report.schema).json(path)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolake.functions.times import as_utc, utc_now
+from cardiolake.operators.layout import place_in_task
 from cardiolake.schema import MESSAGE_SCHEMA
 from cardiolake.sources import files
 from cardiolake.sources.streams import stream_parquet
 
 KAFKA_SCHEME = "kafka://"
 
-_ROWS_PER_TASK = 2**33
 _KAFKA_CREATE_TIME = 0
 
 
@@ -33,7 +33,7 @@ class FolderTopic:
         first_offset = self.read(spark).agg(F.coalesce(F.max("topic_offset") + 1, F.lit(0))).first()[0]
         place = {
             "topic_partition": F.spark_partition_id().cast("bigint"),
-            "topic_offset": first_offset + F.monotonically_increasing_id() % _ROWS_PER_TASK,
+            "topic_offset": first_offset + place_in_task(),
             "received_at": utc_now(),
         }
         self.replay(messages.withColumns(place))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cardiolake.functions.labels import document_counts, scored_day
 from cardiolake.functions.numbers import finite
-from cardiolake.functions.times import duration, in_microseconds
-from cardiolake.operators.ordered import with_previous
+from cardiolake.functions.times import duration, in_microseconds, period_start
+from cardiolake.operators.ordered import with_previous_in_blocks
 from cardiolake.operators.reshape import small_table
 from cardiolake.schema import CATEGORIES, FIELDS
 
@@ -67,7 +67,7 @@ def find_pauses(store: DataFrame, longer_than: str = DASHBOARD_REFRESH) -> DataF
     )
     paused_at, resumed_at = F.col("previous.last_at"), F.col("first.scored_at")
     return (
-        with_previous(slots, [], ["last_at"], [], block=F.col("last_at").cast("date"))
+        with_previous_in_blocks(slots, [], ["last_at"], [], block=F.col("last_at").cast("date"))
         .where(resumed_at - paused_at > duration(longer_than))
         .select(
             paused_at.alias("paused_at"),
@@ -79,6 +79,30 @@ def find_pauses(store: DataFrame, longer_than: str = DASHBOARD_REFRESH) -> DataF
     )
 
 
+def daily_throughput(store: DataFrame) -> DataFrame:
+    """Per day of scoring: the micro-batches, their size and spacing, and the documents of the busiest minute."""
+    first_at, last_at, batches = F.min("first_at"), F.max("last_at"), F.sum("batches")
+    minutes = (
+        store.groupBy("scored_at")
+        .count()
+        .groupBy(period_start("scored_at", "1 minute").alias("minute"))
+        .agg(
+            F.count("*").alias("batches"),
+            F.sum("count").alias("documents"),
+            F.max("count").alias("largest_batch"),
+            F.min("scored_at").alias("first_at"),
+            F.max("scored_at").alias("last_at"),
+        )
+    )
+    return minutes.groupBy(F.col("minute").cast("date").alias("scored_day")).agg(
+        batches.alias("batches"),
+        F.sum("documents").alias("documents"),
+        F.max("largest_batch").alias("largest_batch"),
+        F.max("documents").alias("peak_per_minute"),
+        F.try_divide(in_microseconds(last_at - first_at) / 1_000_000, batches - 1).alias("mean_spacing_seconds"),
+    )
+
+
 def estimate_distinct_records(store: DataFrame) -> DataFrame:
     """Per day: the documents, and estimates of the different records behind them on that day and up to it.
 

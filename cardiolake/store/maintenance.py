@@ -1,16 +1,16 @@
 """Tables derived from the store: without copies, with one row per record, or as JSON."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolake.functions.labels import finite_probability, scored_day
-from cardiolake.functions.numbers import finite
+from cardiolake.functions.labels import scored_day
 from cardiolake.functions.strict_json import json_line
-from cardiolake.functions.times import iso_timestamp
-from cardiolake.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, FIELDS, KINDS, SCORE_COLUMNS
+from cardiolake.reports.listings import with_client_keys
+from cardiolake.reports.responses import client_document
+from cardiolake.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, FIELDS, SCORE_COLUMNS
 from cardiolake.sources.keyed_table import KeyedTable
 from cardiolake.sources.scratch import checkpoint
-from cardiolake.sources.tables import replace_table
+from cardiolake.sources.tables import replace_table, replacing
 
 LATEST_SCHEMA = f"{DOCUMENT_SCHEMA}, first_scored_at timestamp_ntz, times_scored bigint"
 
@@ -31,6 +31,19 @@ def latest_predictions_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, FIELDS, LATEST_SCHEMA)
 
 
+def arrival_increments(store: DataFrame, count: int) -> dict[str, DataFrame]:
+    """The whole store as up to ``count`` named increments, in the order in which it handed out their ids.
+
+    Each is a range of ids, so Parquet's statistics spare its scan the files of the others.
+    """
+    lowest, highest = store.agg(F.min("prediction_id"), F.max("prediction_id")).first()
+    if lowest is None:
+        return {}
+    width = (highest - lowest) // count + 1
+    ranges = ((first, min(first + width - 1, highest)) for first in range(lowest, highest + 1, width))
+    return {f"{first}_to_{last}": store.where(F.col("prediction_id").between(first, last)) for first, last in ranges}
+
+
 def merge_increment(table: KeyedTable, documents: DataFrame, name: str) -> None:
     """Insert the new records of an increment and update the known ones.
 
@@ -59,14 +72,4 @@ def _latest_per_record(rows: DataFrame) -> DataFrame:
 
 def export_documents(store: DataFrame, path: str) -> None:
     """Write every document as a line of JSON, in the form that clients get, in place of any earlier export."""
-    store.select(_client_document()).write.mode("overwrite").text(path)
-
-
-def _client_document() -> Column:
-    return json_line(
-        F.col("prediction_id").cast("string").alias("_id"),
-        *(finite(F.col(name)).alias(name) if KINDS[name] == "double" else name for name in FIELDS),
-        "prediction_label",
-        finite_probability().alias("probability"),
-        iso_timestamp(F.col("scored_at")).alias("timestamp"),
-    )
+    replacing(with_client_keys(store).select(json_line(client_document())), path).text(path)

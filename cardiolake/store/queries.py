@@ -3,48 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolake.functions.draws import fold_number
 from cardiolake.operators.layout import spread
 from cardiolake.sources.scratch import scratch_path
 from cardiolake.sources.tables import stored_documents
-from cardiolake.store.health import estimate_distinct_records, find_pauses, profile_fields
-from cardiolake.store.maintenance import compact_store, export_documents, latest_predictions_table, merge_increment
+from cardiolake.store import health, maintenance
 
 INCREMENTS = 3
 
 
 def compact_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store by day, without the copies that replays after a crash left in it."""
-    return compact_store(stored_documents(spark, data_dir), scratch_path(spark, "compacted-store"))
+    return maintenance.compact_store(stored_documents(spark, data_dir), scratch_path(spark, "compacted-store"))
 
 
 def upsert_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole store, one increment after another, into a table of each record's current prediction."""
-    store = stored_documents(spark, data_dir)
-    table = latest_predictions_table(spark, scratch_path(spark, "latest-predictions"))
-    for number in range(INCREMENTS):
-        merge_increment(table, store.where(fold_number(["prediction_id"], INCREMENTS) == number), f"part{number}")
+    table = maintenance.latest_predictions_table(spark, scratch_path(spark, "latest-predictions"))
+    for name, increment in maintenance.arrival_increments(stored_documents(spark, data_dir), INCREMENTS).items():
+        maintenance.merge_increment(table, increment, name)
     return table.read()
 
 
 def export_predictions_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the store as JSON lines, and show each exported line with its id and time."""
     path = scratch_path(spark, "export")
-    export_documents(spread(stored_documents(spark, data_dir), "prediction_id"), path)
+    maintenance.export_documents(spread(stored_documents(spark, data_dir), "prediction_id"), path)
     identity = F.json_tuple("value", "_id", "timestamp").alias("id", "scored_at_iso")
     return spark.read.text(path).select(identity, F.col("value").alias("document"))
 
 
 def store_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every clinical and score field for nulls, placeholders, spellings and impossible values."""
-    return profile_fields(stored_documents(spark, data_dir))
+    return health.profile_fields(stored_documents(spark, data_dir))
 
 
 def scoring_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find when nothing was scored for more than five minutes, and the size of the catch-up batch."""
-    return find_pauses(stored_documents(spark, data_dir))
+    return health.find_pauses(stored_documents(spark, data_dir))
+
+
+def scoring_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show day by day how large and how frequent the scoring stream's micro-batches were."""
+    return health.daily_throughput(stored_documents(spark, data_dir))
 
 
 def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different records lie behind the documents, per day and to date."""
-    return estimate_distinct_records(stored_documents(spark, data_dir))
+    return health.estimate_distinct_records(stored_documents(spark, data_dir))

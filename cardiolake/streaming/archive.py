@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardiolake.schema import MESSAGE_SCHEMA, TABLE_SCHEMAS
-from cardiolake.streaming.runs import StreamRun
+from cardiolake.streaming.runs import LARGE_STATE, StreamRun
 from cardiolake.text.classifier import classify
 
 SENDING_KEY = ("device_id", "sent_at", "payload_sha256")
@@ -26,13 +26,13 @@ def start_archive(messages: DataFrame, path: str, run: StreamRun) -> StreamingQu
 def start_resend_filter(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append one message of each sending: those with the same device, sending time and payload are retries."""
     fingerprinted = messages.withColumn("payload_sha256", F.sha2("payload", 256))
-    return run.append(first_of_each(fingerprinted, SENDING_KEY), path, large_state=True)
+    return run.append(first_of_each(fingerprinted, SENDING_KEY), path, state=LARGE_STATE)
 
 
 def start_text_classification(texts: DataFrame, model_path: str, path: str, run: StreamRun) -> StreamingQuery:
     """Classify each text once with the saved model, and append it to a table."""
     classified = classify(first_of_each(texts, ["text_id"]), PipelineModel.load(model_path))
-    return run.append(classified, path, large_state=True)
+    return run.append(classified, path, state=LARGE_STATE)
 
 
 def first_of_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:

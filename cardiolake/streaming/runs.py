@@ -6,10 +6,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cardiolake.session import session_settings
+from cardiolake.session import Settings, session_settings
 from cardiolake.sources import files
 from cardiolake.sources.keyed_table import KeyedTable
 
+# State with an entry per group or time window is summed up before its shuffle. Each of its partitions writes files in
+# every micro-batch, so it gets few.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 # State with an entry per message or device is kept on the executors' disks, and only its changes are uploaded.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,13 +38,13 @@ class StreamRun:
         return replace(self, progress_path=f"{self.progress_path}/{name}")
 
     def append(
-        self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), large_state: bool = False
+        self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), state: Settings | None = None
     ) -> StreamingQuery:
         """Append to a Parquet table. Its log of finished files hides whatever a failed micro-batch left behind."""
         writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-        return self._start(rows, writer, path, large_state)
+        return self._start(rows, writer, path, state)
 
-    def upsert(self, aggregates: DataFrame, table: KeyedTable, large_state: bool = False) -> StreamingQuery:
+    def upsert(self, aggregates: DataFrame, table: KeyedTable, state: Settings) -> StreamingQuery:
         """Write the groups that each micro-batch changed to a keyed table."""
 
         def store(changed: DataFrame, batch_id: int) -> None:
@@ -52,7 +55,7 @@ class StreamRun:
                 table.upsert(changed, batch_tag(batch_id))
 
         writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
-        return self._start(aggregates, writer, table.path, large_state)
+        return self._start(aggregates, writer, table.path, state)
 
     def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], None], path: str) -> StreamingQuery:
         """Hand each non-empty micro-batch to ``store``, which writes under ``path`` and may get a batch twice.
@@ -64,17 +67,17 @@ class StreamRun:
             if not batch.isEmpty():
                 store(batch, batch_id)
 
-        return self._start(rows, rows.writeStream.foreachBatch(store_unless_empty), path, large_state=False)
+        return self._start(rows, rows.writeStream.foreachBatch(store_unless_empty), path, state=None)
 
-    def _start(self, rows: DataFrame, writer: DataStreamWriter, path: str, large_state: bool) -> StreamingQuery:
+    def _start(self, rows: DataFrame, writer: DataStreamWriter, path: str, state: Settings | None) -> StreamingQuery:
         spark = rows.sparkSession
-        if not files.exists(spark, f"{self.progress_path}/metadata") and files.matching(spark, f"{path}/*"):
+        if not files.exists(spark, f"{self.progress_path}/metadata") and not files.is_unused(spark, path):
             raise ValueError(
                 f"{path} holds the output of another stream: {self.progress_path} has no progress to go on from, "
                 "and new micro-batches would be mistaken for the old ones"
             )
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(spark, LARGE_STATE if large_state else {}):
+        with session_settings(spark, state or {}):
             return writer.option("checkpointLocation", self.progress_path).trigger(**trigger).start()
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardiolake.functions.times import duration
-from cardiolake.sources.batch_table import append_batch, read_batches
+from cardiolake.functions.times import duration, period_start
+from cardiolake.sources.batch_table import append_batch, read_batch, read_batches
 from cardiolake.sources.keyed_table import KeyedTable
 from cardiolake.sources.scratch import checkpoint
 from cardiolake.streaming.runs import StreamRun, batch_tag
@@ -39,9 +39,10 @@ def start_sessions(messages: DataFrame, table: KeyedTable, run: StreamRun) -> St
     def store(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_tag(batch_id)):
             return
-        sighted = append_batch(_sightings(batch), sightings_path, batch_id)
+        append_batch(_sightings(batch), sightings_path, batch_id)
+        sighted = read_batch(table.spark, sightings_path, _SIGHTING_SCHEMA, batch_id)
         spans = checkpoint(_spans_of_changed_sessions(sighted, table))
-        sessions = _summarize(spans, read_batches(batch.sparkSession, sightings_path, _SIGHTING_SCHEMA))
+        sessions = _summarize(spans, read_batches(table.spark, sightings_path, _SIGHTING_SCHEMA))
         absorbed = spans.where(F.col("stored") & (F.col("first_sent_at") != F.col("session_start")))
         changes = sessions.withColumn("gone", F.lit(False)).unionByName(
             absorbed.select(*SESSION_KEY, F.lit(True).alias("gone")), allowMissingColumns=True
@@ -54,7 +55,7 @@ def start_sessions(messages: DataFrame, table: KeyedTable, run: StreamRun) -> St
 
 def _sightings(batch: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2("payload", 256))
-    return batch.groupBy("device_id", _slot("sent_at").alias("slot"), digest.alias("digest")).agg(
+    return batch.groupBy("device_id", period_start("sent_at", SESSION_GAP).alias("slot"), digest.alias("digest")).agg(
         F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"), F.count("*").alias("messages")
     )
 
@@ -84,7 +85,7 @@ def _summarize(spans: DataFrame, sightings: DataFrame) -> DataFrame:
     in_range = sightings.where(F.col("first_sent_at") >= F.lit(earliest).cast("timestamp_ntz"))
     slots = F.sequence("first_slot", "last_sent_at", duration(SESSION_GAP))
     return (
-        sessions.withColumn("first_slot", _slot("first_sent_at"))
+        sessions.withColumn("first_slot", period_start("first_sent_at", SESSION_GAP))
         .withColumn("slot", F.explode(slots))
         .join(in_range.select("device_id", "slot", "digest"), ["device_id", "slot"])
         .groupBy(*sessions.columns)
@@ -92,10 +93,6 @@ def _summarize(spans: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
-def _slot(time: str) -> Column:
-    return F.window(time, SESSION_GAP)["start"]
-
-
 def _merged_span() -> list[Column]:
     return [
         F.min("first_sent_at").alias("first_sent_at"),

@@ -47,7 +47,8 @@ def classify(texts: DataFrame, model: PipelineModel | None) -> DataFrame:
         return texts.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
     # The label index is skipped when its input is absent; a text's own sentiment may be null or new.
     classified = model.transform(texts.withColumnRenamed("sentiment", "given")).withColumnRenamed("given", "sentiment")
-    return classified.select(*texts.columns, "predicted", F.array_max(vector_to_array("posteriors")).alias("confidence"))
+    confidence = F.array_max(vector_to_array("posteriors")).alias("confidence")
+    return classified.select(*texts.columns, "predicted", confidence)
 
 
 def learned_weights(spark: SparkSession, model: PipelineModel | None) -> DataFrame:
@@ -74,7 +75,8 @@ def holdout_predictions(texts: DataFrame, stop_words: Sequence[str]) -> DataFram
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:
     """One row over the tested texts: their number, the accuracy, and the counts by true and predicted class."""
-    cells = predictions.where(F.col("split") == "test").groupBy("sentiment", "predicted").agg(F.count("*").alias("texts"))
+    tested = predictions.where(F.col("split") == "test")
+    cells = tested.groupBy("sentiment", "predicted").agg(F.count("*").alias("texts"))
     right = F.sum(F.when(F.col("sentiment") == F.col("predicted"), F.col("texts")))
     return cells.agg(
         F.coalesce(F.sum("texts"), F.lit(0)).alias("test_texts"),

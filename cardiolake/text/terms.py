@@ -58,11 +58,12 @@ def bucket_report(terms: DataFrame) -> DataFrame:
     used, _ = _sparse_parts("term_counts")
     texts = terms.select(F.explode(used).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("texts"))
     vocabulary = terms.select(F.explode("kept_tokens").alias("token")).groupBy("token").count()
+    commonest = F.min(F.struct(-F.col("count"), "token"))["token"]
     collisions = (
         _hashing()
         .transform(vocabulary.withColumn("kept_tokens", F.array("token")))
         .groupBy(used[0].alias("bucket"))
-        .agg(F.count("*").alias("distinct_tokens"), F.min(F.struct(-F.col("count"), "token"))["token"].alias("top_token"))
+        .agg(F.count("*").alias("distinct_tokens"), commonest.alias("top_token"))
     )
     buckets = terms.sparkSession.range(BUCKETS, numPartitions=1).select(F.col("id").cast("int").alias("bucket"))
     return (
