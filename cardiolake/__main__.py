@@ -1,6 +1,6 @@
 """Runs the command line, with ``python -m cardiolake`` or as the script of ``spark-submit``."""
 
-from cardiolake.cli import main
+from cardiolake.cli.main import main
 
 if __name__ == "__main__":
     main()

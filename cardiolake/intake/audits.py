@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiolake.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
-from cardiolake.intake.lines import Delivery
+from cardiolake.intake.lines import Delivery, missing_columns
 from cardiolake.intake.records import typed_lines
 from cardiolake.schema import SOURCE_NAMES
 
@@ -23,7 +23,7 @@ def audit_files(delivery: Delivery) -> DataFrame:
     counts = typed_lines(delivery).groupBy("file_id").agg(*(tally.alias(name) for name, tally in tallies.items()))
     return delivery.headers.join(counts, "file_id", "left").select(
         "file_id",
-        F.array_except(F.lit(list(SOURCE_NAMES)), "header").alias("missing_columns"),
+        missing_columns().alias("missing_columns"),
         F.filter("header", lambda cell: ~cell.isin(*SOURCE_NAMES)).alias("extra_columns"),
         *(F.coalesce(name, F.lit(0)).alias(name) for name in tallies),
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cardiolake.functions.csv_cells import split_cells
 from cardiolake.operators.layout import broadcast_if_small, spread, with_column_once
-from cardiolake.schema import LINE_KEY, RECORD
+from cardiolake.schema import LINE_KEY, RECORD, SOURCE_NAMES
 from cardiolake.sources.scratch import checkpoint
 
 STRETCH_BITS = 18
-# A layout is sixteen numbers, so this many take about 30 MB.
+# A layout is seventeen numbers, so this many take about 30 MB.
 MAX_BROADCAST_LAYOUTS = 200_000
 
 
@@ -21,8 +21,9 @@ class Delivery:
 
     ``headers`` has one row per file with a non-empty line: ``file_id`` and the array ``header``.
 
-    ``data`` has one row per later non-empty line: the input columns, the array ``cells``, the header's ``width``
-    and the struct ``column_of``, which holds each field's place among the cells, or null if the file lacks it.
+    ``data`` has one row per later non-empty line: the input columns, the array ``cells``, the header's ``width``,
+    the flag ``has_all_columns`` and the struct ``column_of``, which holds each field's place among the cells, or
+    null if the file lacks it.
     """
 
     headers: DataFrame
@@ -58,6 +59,7 @@ def open_delivery(
         "stretch",
         "header_no",
         F.size("header").alias("width"),
+        (F.size(missing_columns()) == 0).alias("has_all_columns"),
         F.struct(*(_last_place(F.col("header"), f.source_name).alias(f.name) for f in RECORD)).alias("column_of"),
     )
     data = (
@@ -70,6 +72,11 @@ def open_delivery(
     return Delivery(headers, with_column_once(data, "cells", split_cells(F.col("line_text"))))
 
 
+def missing_columns() -> Column:
+    """The source names that a ``header`` lacks, in record order."""
+    return F.array_except(F.lit(list(SOURCE_NAMES)), "header")
+
+
 def _last_place(header: Column, name: str) -> Column:
     from_end = F.nullif(F.array_position(F.reverse(header), name), F.lit(0))
     return (F.size(header) - from_end).cast("int")

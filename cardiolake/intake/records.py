@@ -37,7 +37,7 @@ def accepted_records(delivery: Delivery) -> DataFrame:
 
 def training_records(delivery: Delivery) -> DataFrame:
     """The accepted records with a known outcome, from files that have all twelve columns and need no default."""
-    complete = delivery.data.dropna(subset=[f"column_of.{name}" for name in FIELDS])
+    complete = delivery.data.where("has_all_columns")
     return accepted_records(Delivery(delivery.headers, complete)).where(has_outcome())
 
 

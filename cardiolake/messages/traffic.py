@@ -71,7 +71,8 @@ def flooding_payloads(messages: DataFrame, share: float = FLOOD_SHARE) -> DataFr
     lanes = in_lanes(digests).agg(
         F.count("*").alias("messages"), F.expr(f"approx_top_k_accumulate(digest, {tracked})").alias("sketch")
     )
-    merged = lanes.agg(
+    # Without a key, a task that has no sketch would send an empty merge, which Spark cannot serialise.
+    merged = lanes.groupBy(F.lit("topic")).agg(
         F.sum("messages").alias("total_messages"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
     frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiolake.functions.labels import age_band, finite_probability, has_outcome, is_alert, is_diseased, scored_day
-from cardiolake.operators.metrics import CONFUSION, RATIOS, classifier_metrics, confusion_counts, with_ratios
+from cardiolake.operators.metrics import (
+    CONFUSION,
+    RATIOS,
+    classifier_metrics,
+    confusion_counts,
+    metrics_record,
+    with_ratios,
+)
 from cardiolake.operators.ordered import running_totals
 from cardiolake.operators.reshape import melt
 from cardiolake.operators.sketches import estimate_quantiles
 from cardiolake.schema import OUTCOME
+from cardiolake.sources.tables import replace_json
 
 RECALL_TARGETS = (80, 90, 95, 99)
 AUC_QUANTILES = 1000
@@ -21,6 +29,11 @@ def overall_quality(store: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return classifier_metrics(store.where(has_outcome()), is_diseased(), is_alert(), finite_probability(), group)
 
 
+def publish_quality(store: DataFrame, path: str) -> DataFrame:
+    """Write ``overall_quality`` as JSON, in the form of the training job's metrics, and return that record."""
+    return replace_json(metrics_record(overall_quality(store), "total"), path)
+
+
 def daily_quality(store: DataFrame) -> DataFrame:
     """``overall_quality`` for each day of scoring."""
     return overall_quality(store.where(F.col("scored_at").isNotNull()).select("*", scored_day()), ["scored_day"])
@@ -79,10 +92,11 @@ def estimate_auc(store: DataFrame) -> DataFrame:
 
     by_score, healthy = Window.orderBy("score"), F.count_if(~is_diseased())
     beaten = healthy.over(by_score) - healthy.over(by_score.rangeBetween(Window.currentRow, Window.currentRow)) / 2
-    return stand_ins.withColumn("share_beaten", beaten / AUC_QUANTILES).agg(
+    wins, pairs = F.sum(F.when(is_diseased(), F.col("beaten"))), F.count_if(is_diseased()) * healthy
+    return stand_ins.withColumn("beaten", beaten).agg(
         F.coalesce(F.max(F.when(is_diseased(), F.col("value_count"))), F.lit(0)).alias("diseased"),
         F.coalesce(F.max(F.when(~is_diseased(), F.col("value_count"))), F.lit(0)).alias("healthy"),
-        F.avg(F.when(is_diseased(), F.col("share_beaten"))).alias("auc_roc"),
+        F.try_divide(wins, pairs).alias("auc_roc"),
     )
 
 

@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiolake.monitoring import calibration, cases, drift, quality
-from cardiolake.operators.metrics import metrics_record
 from cardiolake.sources.scratch import scratch_path
-from cardiolake.sources.tables import read_table, replace_json, stored_documents
+from cardiolake.sources.tables import read_table, stored_documents
 
 
 def live_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure all stored predictions against their outcomes, and write the metrics record as JSON."""
-    record = metrics_record(quality.overall_quality(stored_documents(spark, data_dir)), "total")
-    return replace_json(record, scratch_path(spark, "live-metrics"))
+    return quality.publish_quality(stored_documents(spark, data_dir), scratch_path(spark, "live-metrics"))
 
 
 def daily_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardiolake.intake.lines import open_delivery
 from cardiolake.intake.records import publish_delivery
 from cardiolake.reports.statistics import store_statistics
+from cardiolake.sources.tables import table_path
 from cardiolake.sources.topics import FolderTopic
 from cardiolake.streaming.runs import StreamRun, wait_for
 from cardiolake.streaming.scoring import read_store, start_scoring
@@ -23,28 +24,36 @@ class PlannedStop(Exception):
 
 @dataclass(frozen=True)
 class Deployment:
-    """The topic, rejects, model, store and stream progress of one service, all under ``home``."""
+    """The topic, rejects, model, store and stream progress of one service, all under ``home``.
+
+    Topic and store lie there as ``record_messages`` and ``stored_predictions``, so the home is a data folder on
+    which the named jobs run.
+    """
 
     spark: SparkSession
     home: str
 
     @property
     def topic(self) -> FolderTopic:
-        return FolderTopic(f"{self.home}/topic")
+        return FolderTopic(table_path(self.home, "record_messages"))
 
     @property
     def model_path(self) -> str:
         return f"{self.home}/model"
 
+    @property
+    def store_path(self) -> str:
+        return table_path(self.home, "stored_predictions")
+
     def store(self) -> DataFrame:
         """The documents stored so far."""
-        return read_store(self.spark, f"{self.home}/store")
+        return read_store(self.spark, self.store_path)
 
     def score_backlog(self, messages: DataFrame | None = None, on_stored: Callable[[int], None] | None = None) -> None:
         """Score the messages that are new, by default those of the own topic, with the model that is saved now."""
         messages = self.topic.stream(self.spark) if messages is None else messages
         run = StreamRun(f"{self.home}/progress")
-        wait_for(start_scoring(messages, self.model_path, f"{self.home}/store", run, on_stored))
+        wait_for(start_scoring(messages, self.model_path, self.store_path, run, on_stored))
 
     def process_delivery(self, lines: DataFrame) -> DataFrame:
         """Publish delivered CSV lines, score them into the store, and report the statistics of the whole store."""

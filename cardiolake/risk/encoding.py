@@ -58,18 +58,29 @@ def fit_encoder(records: DataFrame, pool_rare: bool = False) -> PipelineModel:
     elif widest > MAX_VALUES:
         raise ValueError(f"a category with {widest} values is too varied for a slot each; pool the rare ones")
 
-    named, indexed, blocks = ([f"{name}_{step}" for name in CATEGORIES] for step in ("slot", "index", "block"))
     # One-hot slots are named after their values, and Spark refuses an empty name; hence names like 'sex=M'.
-    naming = ", ".join(f"concat('{name}=', {name}) AS {name}_slot" for name in CATEGORIES)
+    named = {f"{name}_slot": f"concat('{name}=', {name})" for name in CATEGORIES}
+    indexed, blocks = ([f"{name}_{step}" for name in CATEGORIES] for step in ("index", "block"))
     stages = [
-        SQLTransformer(statement=f"SELECT *, {naming} FROM __THIS__"),
-        StringIndexer(inputCols=named, outputCols=indexed, stringOrderType="frequencyDesc", handleInvalid="keep"),
+        _adding(named),
+        StringIndexer(inputCols=list(named), outputCols=indexed, stringOrderType="frequencyDesc", handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=blocks, dropLast=False),
-        VectorAssembler(inputCols=[*NUMERIC_FEATURES, *blocks], outputCol=VECTOR, handleInvalid="keep"),
+        _assembler([*NUMERIC_FEATURES, *blocks]),
     ]
     return Pipeline(stages=stages).fit(records)
 
 
+def with_filled_numbers(encoder: PipelineModel, means: Sequence[float]) -> PipelineModel:
+    """The same encoding, except that a number which is null or not finite takes its feature's mean."""
+    *indexing, assembler = encoder.stages
+    filled = {
+        f"{name}_filled": f"if(abs(double({name})) < double('inf'), {name}, {mean!r}D)"
+        for name, mean in zip(NUMERIC_FEATURES, means, strict=True)
+    }
+    blocks = assembler.getInputCols()[len(filled) :]
+    return PipelineModel([*indexing, _adding(filled), _assembler([*filled, *blocks])])
+
+
 def vector_slots(model: PipelineModel) -> list[tuple[str, str | None]]:
     """The field and name of each slot of a model's vector. The slot for unknown values has no name."""
     indexer = next(stage for stage in model.stages if isinstance(stage, StringIndexerModel))
@@ -88,3 +99,12 @@ def commonest_values(records: DataFrame, limit: int = COMMON_VALUES) -> dict[str
 def category_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record and category: the ``keep`` columns, ``field_name`` and ``category``."""
     return records.unpivot(list(keep), list(CATEGORIES), "field_name", "category")
+
+
+def _adding(expressions: dict[str, str]) -> SQLTransformer:
+    columns = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+
+
+def _assembler(columns: list[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=columns, outputCol=VECTOR, handleInvalid="keep")

@@ -1,23 +1,18 @@
 """What the risk models rely on, overall and for a single alert."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolake.operators.layout import with_column_once
 from cardiolake.operators.reshape import small_table
-from cardiolake.risk.encoding import VECTOR, vector_slots
-from cardiolake.risk.model import TrainingSet, alike_together, is_high_risk, logistic_regression, with_probability
-from cardiolake.schema import FEATURES, OUTCOME
+from cardiolake.risk.encoding import vector_slots
+from cardiolake.risk.model import alike_together, is_high_risk, with_probability
+from cardiolake.schema import FEATURES
 
-WEIGHTS_SCHEMA = "term string, spread double, odds_ratio double"
 # The standard forest has at most 76,650 nodes. At this bound the table of credits takes 44 MB.
 MAX_FOREST_NODES = 1_000_000
 
@@ -32,26 +27,6 @@ def field_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return small_table(spark, "feature string, importance double, importance_rank int", rows)
 
 
-def odds_ratios(records: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The odds ratio per standard deviation (``spread``) of each term of a ridge logistic regression.
-
-    The terms are the numbers and the known category values, and the intercept has a row too. There are no rows
-    unless both outcomes occur.
-    """
-    spark = records.sparkSession
-    if records.select(OUTCOME).distinct().count() < 2:
-        return small_table(spark, WEIGHTS_SCHEMA, [])
-    training = TrainingSet.of(records, key, pool_rare=False)
-    terms = {place: name for place, (_, name) in enumerate(vector_slots(training.encoder)) if name}
-    named_slots = VectorSlicer(inputCol="all_slots", outputCol=VECTOR, indices=list(terms))
-    examples = named_slots.transform(training.examples.withColumnRenamed(VECTOR, "all_slots"))
-    spreads = examples.select(Summarizer.std(F.col(VECTOR))).first()[0].toArray()
-    fitted = logistic_regression(tolerance=1e-12).fit(examples)
-    ratios = np.exp(fitted.coefficients.toArray() * spreads)
-    rows = zip(terms.values(), spreads.tolist(), ratios.tolist(), strict=True)
-    return small_table(spark, WEIGHTS_SCHEMA, [*rows, ("intercept", None, float(np.exp(fitted.intercept)))])
-
-
 def explain_high_risk(store: DataFrame, model_path: str, reasons: int = 3) -> DataFrame:
     """For each document that the saved forest calls high risk: the fields that raised its probability most.
 

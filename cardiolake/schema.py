@@ -70,3 +70,8 @@ TABLE_SCHEMAS = {
     "sentiment_texts": "text_id bigint, posted_at timestamp_ntz, body string, sentiment string",
     "stop_words": "word string",
 }
+
+
+def column_names(schema: str) -> list[str]:
+    """The columns of a flat schema that is written like those above."""
+    return [column.split()[0] for column in schema.split(", ")]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiolake.operators.reshape import small_table
 from cardiolake.sources import files
+from cardiolake.sources.tables import read_parquet
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -18,14 +19,12 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
     """The rows of one stored micro-batch."""
-    return spark.read.schema(schema).parquet(_folder(path, batch_id))
+    return read_parquet(spark, _folder(path, batch_id), schema)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Everything stored so far; no rows before the first micro-batch."""
-    if not files.exists(spark, path):
-        return small_table(spark, schema, [])
-    return spark.read.schema(schema).parquet(path).drop("batch_id")
+    return read_parquet(spark, path, schema) if files.exists(spark, path) else small_table(spark, schema, [])
 
 
 def _folder(path: str, batch_id: int) -> str:

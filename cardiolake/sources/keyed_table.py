@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cardiolake.operators.reshape import small_table
+from cardiolake.schema import column_names
 from cardiolake.sources import files
 
 _REMOVED = "_removed"
@@ -36,7 +36,7 @@ class KeyedTable:
         self.path = path
         self.key = list(key)
         self._schema = schema
-        self._columns = StructType.fromDDL(schema).fieldNames()
+        self._columns = column_names(schema)
         self._snapshot_every = snapshot_every
         finished = (marker.split("/")[-2] for marker in files.matching(spark, f"{path}/*/{files.SUCCESS_MARKER}"))
         names = (re.fullmatch(rf"(\d+)-(snapshot|changes)-({_TAG})", folder) for folder in finished)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cardiolake.operators.layout import leaves_cores_idle
-from cardiolake.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, TABLE_SCHEMAS
+from cardiolake.schema import DOCUMENT_SCHEMA, TABLE_SCHEMAS, column_names
 from cardiolake.sources import files
 from cardiolake.sources.scratch import scratch_path
 from cardiolake.sources.tables import read_table, table_path
@@ -25,14 +25,14 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": DEFAULT_BATCH_BYTES}
-    return spark.readStream.schema(schema).options(**bound).parquet(path)
+    return spark.readStream.schema(schema).options(**bound).parquet(path).selectExpr(*column_names(schema))
 
 
 def stream_documents(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A prediction store as a stream, also one that the scoring stream has yet to fill."""
     if not files.exists(spark, path):
         files.make_folder(spark, path)
-    return stream_parquet(spark, path, f"{DOCUMENT_SCHEMA}, batch_id bigint", files_per_batch).select(*DOCUMENT_COLUMNS)
+    return stream_parquet(spark, path, f"{DOCUMENT_SCHEMA}, batch_id bigint", files_per_batch).drop("batch_id")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:

@@ -2,18 +2,23 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from cardiolake.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, TABLE_SCHEMAS
+from cardiolake.schema import DOCUMENT_SCHEMA, TABLE_SCHEMAS, column_names
 from cardiolake.sources import files
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Exactly the declared columns, whichever folders the files are divided into. Nothing is inferred."""
+    return spark.read.schema(schema).parquet(path).selectExpr(*column_names(schema))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder. It may be one Parquet file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder, read by its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A table of a data folder."""
+    return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +28,7 @@ def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """A prediction store at any path: as the scoring stream writes it, compacted, or as plain Parquet files."""
-    return spark.read.schema(DOCUMENT_SCHEMA).parquet(path).select(*DOCUMENT_COLUMNS)
+    return read_parquet(spark, path, DOCUMENT_SCHEMA)
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:

@@ -10,6 +10,7 @@ from cardiolake.operators.layout import place_in_task
 from cardiolake.schema import MESSAGE_SCHEMA
 from cardiolake.sources import files
 from cardiolake.sources.streams import stream_parquet
+from cardiolake.sources.tables import read_parquet
 
 KAFKA_SCHEME = "kafka://"
 
@@ -44,7 +45,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession, schema: str = MESSAGE_SCHEMA) -> DataFrame:
         """The messages published so far."""
-        return spark.read.schema(schema).parquet(self.path)
+        return read_parquet(spark, self.path, schema)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on."""

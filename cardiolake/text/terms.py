@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardiolake.operators.layout import collect_bounded
 from cardiolake.operators.ranking import top_ranked_per_group
+from cardiolake.operators.reshape import small_table
 
 BUCKETS = 2048
 MAX_STOP_WORDS = 100_000
@@ -56,22 +57,23 @@ def bucket_counts(terms: DataFrame) -> DataFrame:
 def bucket_report(terms: DataFrame) -> DataFrame:
     """Per bucket, used or not: its texts and IDF, the number of tokens that collide in it and the commonest."""
     used, _ = _sparse_parts("term_counts")
-    texts = terms.select(F.explode(used).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("texts"))
-    vocabulary = terms.select(F.explode("kept_tokens").alias("token")).groupBy("token").count()
-    commonest = F.min(F.struct(-F.col("count"), "token"))["token"]
-    collisions = (
-        _hashing()
-        .transform(vocabulary.withColumn("kept_tokens", F.array("token")))
-        .groupBy(used[0].alias("bucket"))
-        .agg(F.count("*").alias("distinct_tokens"), commonest.alias("top_token"))
-    )
-    buckets = terms.sparkSession.range(BUCKETS, numPartitions=1).select(F.col("id").cast("int").alias("bucket"))
-    return (
-        buckets.join(texts, "bucket", "left")
-        .join(collisions, "bucket", "left")
-        .fillna(0, ["texts", "distinct_tokens"])
-        .select("bucket", "texts", _idf(terms, F.col("texts")).alias("idf"), "distinct_tokens", "top_token")
+    uses = terms.select(F.explode(used).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("texts"))
+    # Ahead of a plain explode, Spark would filter out the empty lists, and tokenise every text again to do so.
+    vocabulary = terms.select(F.explode_outer("kept_tokens").alias("token")).dropna().groupBy("token").count()
+    hashed = _hashing().transform(vocabulary.withColumn("kept_tokens", F.array("token")))
+    tokens = hashed.select(used[0].alias("bucket"), F.struct(-F.col("count"), "token").alias("ranked"))
+    unused = small_table(terms.sparkSession, "bucket int, texts bigint", ((bucket, 0) for bucket in range(BUCKETS)))
+    buckets = (
+        uses.union(unused)
+        .unionByName(tokens, allowMissingColumns=True)
+        .groupBy("bucket")
+        .agg(
+            F.sum("texts").alias("texts"),
+            F.count("ranked").alias("distinct_tokens"),
+            F.min("ranked")["token"].alias("top_token"),
+        )
     )
+    return buckets.select("bucket", "texts", _idf(terms, F.col("texts")).alias("idf"), "distinct_tokens", "top_token")
 
 
 def tfidf_vectors(terms: DataFrame) -> DataFrame:

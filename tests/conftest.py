@@ -14,8 +14,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
-        # Many short queries run faster without the optimising compiler and without call-site capture.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -36,6 +35,13 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture
+def without_adaptive_execution(spark):
+    """Plan queries in full before they run, so that their generated code can be inspected."""
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

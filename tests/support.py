@@ -1,13 +1,18 @@
 """Building small tables and comparing results."""
 
+import io
+import json
 import math
 from bisect import bisect_left, bisect_right
+from contextlib import redirect_stdout
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from cardiolake.schema import TABLE_SCHEMAS
+from cardiolake.schema import FIELDS, TABLE_SCHEMAS
 
 ARROW_TYPES = {
     "int": pa.int32(),
@@ -52,6 +57,10 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def table_rows(data_dir, name):
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def rows_of(result):
     return result.toArrow().to_pylist()
 
@@ -85,8 +94,53 @@ def exact_auc(outcomes_and_scores):
     return wins / (len(healthy) * len(diseased))
 
 
-def physical_plan(result):
-    return result._jdf.queryExecution().executedPlan().toString()
+def fit_logistic(design, outcomes, penalty=0.0):
+    """The intercept and weights with the least mean logistic loss plus half the penalty times the squared weights."""
+    design = np.column_stack([np.ones(len(design)), design])
+    ridge = np.diag([0.0] + [penalty] * (design.shape[1] - 1))
+    weights = np.zeros(design.shape[1])
+    for _ in range(200):
+        chances = (1 + np.tanh(design @ weights / 2)) / 2
+        gradient = design.T @ (chances - outcomes) / len(design) + ridge @ weights
+        hessian = (design.T * chances * (1 - chances)) @ design / len(design) + ridge
+        weights -= np.linalg.solve(hessian, gradient) / 2
+    return weights.tolist()
+
+
+def is_finite(value):
+    return value is not None and math.isfinite(value)
+
+
+def strict_loads(text):
+    """Parse JSON, which has no NaN or Infinity."""
+
+    def refuse(constant):
+        raise ValueError(f"{constant} is not JSON")
+
+    return json.loads(text, parse_constant=refuse)
+
+
+def json_lines(folder):
+    return [strict_loads(line) for part in folder.glob("part-*") for line in part.read_bytes().splitlines()]
+
+
+def as_client_document(row):
+    """A row with ``id`` and ``scored_at_iso`` as the reporting service's clients get it."""
+    values = {name: row[name] for name in (*FIELDS, "prediction_label", "probability") if name in row}
+    not_finite = [name for name, value in values.items() if isinstance(value, float) and not math.isfinite(value)]
+    return {"_id": row["id"], **values, **dict.fromkeys(not_finite), "timestamp": row["scored_at_iso"]}
+
+
+def physical_plan(result, mode="formatted"):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+def largest_task_share(result):
+    """The share of a result's rows that its busiest last task computes."""
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_numpy()
+    return np.bincount(tasks).max() / len(tasks)
 
 
 def _sort_key(row):
