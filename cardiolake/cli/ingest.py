@@ -16,9 +16,10 @@ from cardiolake.store.maintenance import compact_store, export_documents, latest
 
 
 @command(CSV, TOPIC, location("--rejects", "the quarantine table for rejected lines"))
-def publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish the records of delivered CSV files as JSON messages."""
-    publish_delivery(open_delivery(read_csv_lines(spark, args.csv)), open_topic(args.topic), args.rejects)
+def publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the records of delivered CSV files as JSON messages, and count the lines in quarantine."""
+    quarantine = publish_delivery(open_delivery(read_csv_lines(spark, args.csv)), open_topic(args.topic), args.rejects)
+    return quarantine.groupBy("failed_field", "reason").count()
 
 
 @command(CSV, location("--home", "the folder with the service's topic, rejects, model, store and progress"))

@@ -1,10 +1,12 @@
 """Commands that train models and apply them to the store."""
 
 from argparse import Namespace
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardiolake.cli.command import CSV, METRICS, OUTPUT, SAVED_MODEL, STORE, TARGET, TEXTS, command, location, setting
 from cardiolake.intake.lines import open_delivery
@@ -12,9 +14,9 @@ from cardiolake.intake.records import training_records
 from cardiolake.risk import scoring
 from cardiolake.risk.evaluation import choose_forest, train_and_evaluate
 from cardiolake.risk.explain import explain_high_risk
-from cardiolake.risk.model import logistic_regression, random_forest
-from cardiolake.schema import LINE_KEY
-from cardiolake.sources.csv_files import read_csv_lines
+from cardiolake.risk.model import logistic_regression, random_forest, trainable
+from cardiolake.schema import FIELDS, LINE_KEY, STUDY_KEY
+from cardiolake.sources.csv_files import read_csv_lines, read_inferred_csv
 from cardiolake.sources.models import save_model
 from cardiolake.sources.scratch import checkpoint
 from cardiolake.sources.tables import read_documents, replace_json, replace_table
@@ -24,20 +26,22 @@ from cardiolake.text.terms import distinct_texts, stop_list
 CLASSIFIERS = {"forest": random_forest, "logistic": logistic_regression}
 
 _NEW_MODEL = location("--model", "the folder for the model; an older one there is replaced", replaced=True)
+_INFER_TYPES = setting("--infer-types", "infer the types of clean files that share one header", action="store_true")
+_CLASSIFIER = setting("--classifier", "default: forest", choices=CLASSIFIERS, default="forest")
 _STOP_WORDS = setting("--stop-words", "Parquet files with a column word; default: Spark's Spanish list")
 
 
-@command(CSV, _NEW_MODEL, METRICS, setting("--classifier", "default: forest", choices=CLASSIFIERS, default="forest"))
+@command(CSV, _NEW_MODEL, METRICS, _CLASSIFIER, _INFER_TYPES)
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the risk model on labelled CSV files, and save it with its held-out metrics."""
     classifier = CLASSIFIERS[args.classifier]()
-    return train_and_evaluate(_labelled_records(spark, args), LINE_KEY, args.model, args.metrics, classifier)
+    return train_and_evaluate(*_labelled_records(spark, args), args.model, args.metrics, classifier)
 
 
-@command(CSV, _NEW_MODEL)
+@command(CSV, _NEW_MODEL, _INFER_TYPES)
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Try forests of several sizes on labelled CSV files, and save the best."""
-    return choose_forest(_labelled_records(spark, args), LINE_KEY, args.model)
+    return choose_forest(*_labelled_records(spark, args), args.model)
 
 
 @command(STORE, SAVED_MODEL, TARGET)
@@ -67,8 +71,12 @@ def evaluate_text(spark: SparkSession, args: Namespace) -> DataFrame:
     return replace_json(accuracy_report(holdout_predictions(*_corpus(spark, args))), args.metrics)
 
 
-def _labelled_records(spark: SparkSession, args: Namespace) -> DataFrame:
-    return checkpoint(training_records(open_delivery(read_csv_lines(spark, args.csv))))
+def _labelled_records(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Sequence[str]]:
+    """The records to train on, and the key that tells them apart."""
+    if args.infer_types:
+        numbered = read_inferred_csv(spark, args.csv).withColumn("record_id", F.monotonically_increasing_id())
+        return checkpoint(trainable(numbered).select(*STUDY_KEY, *FIELDS)), STUDY_KEY
+    return checkpoint(training_records(open_delivery(read_csv_lines(spark, args.csv)))), LINE_KEY
 
 
 def _corpus(spark: SparkSession, args: Namespace) -> tuple[DataFrame, list[str]]:

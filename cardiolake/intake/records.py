@@ -1,9 +1,8 @@
 """Typed records from CSV lines, and the lines that cannot become one."""
 
-import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiolake.functions.labels import has_outcome
@@ -15,8 +14,6 @@ from cardiolake.schema import CATEGORIES, FIELDS, LINE_KEY, NUMERIC_FIELDS, RECO
 from cardiolake.session import concurrently
 from cardiolake.sources.topics import Topic
 
-logger = logging.getLogger(__name__)
-
 
 def typed_lines(delivery: Delivery) -> DataFrame:
     """The data lines with their twelve fields and ``failed_field``, the first numeric field that did not parse.
@@ -55,19 +52,18 @@ def rejected_lines(delivery: Delivery) -> DataFrame:
 
 
 def quarantine_lines(delivery: Delivery, path: str) -> DataFrame:
-    """Append the rejected lines to a quarantine table, log their number and return that table."""
+    """Append the rejected lines to a quarantine table, and return that table."""
     rejects = rejected_lines(delivery)
-    written = Observation()
-    rejects.observe(written, F.count("*").alias("lines")).write.mode("append").parquet(path)
-    logger.info("%d rejected lines were added to %s", written.get.get("lines", 0), path)
+    rejects.write.mode("append").parquet(path)
     return rejects.sparkSession.read.schema(rejects.schema).parquet(path)
 
 
-def publish_delivery(delivery: Delivery, topic: Topic, rejects_path: str) -> None:
-    """Publish each accepted line as a JSON message. Rejected lines go to quarantine and never stop the job."""
+def publish_delivery(delivery: Delivery, topic: Topic, rejects_path: str) -> DataFrame:
+    """Publish each accepted line as a JSON message. Rejected lines go to the quarantine table, which is returned."""
     messages = encode_records(accepted_records(delivery))
     outputs = [partial(topic.publish, messages), partial(quarantine_lines, delivery, rejects_path)]
-    concurrently(messages.sparkSession, outputs)
+    _, quarantine = concurrently(messages.sparkSession, outputs)
+    return quarantine
 
 
 def _cell(name: str) -> Column:

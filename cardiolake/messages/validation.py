@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiolake.messages.codec import decode_messages
+from cardiolake.operators.categories import category_values, commonest_values
 from cardiolake.operators.layout import with_column_once
 from cardiolake.operators.reshape import small_table
-from cardiolake.risk.encoding import category_values, commonest_values
 from cardiolake.schema import CATEGORIES, FIELDS, NUMERIC_FIELDS
 from cardiolake.sources import files
 from cardiolake.sources.scratch import checkpoint
@@ -89,7 +89,8 @@ def find_unseen_categories(messages: DataFrame, study: DataFrame) -> DataFrame:
     The study's commonest values are dropped as the messages are read. Only the rest is shuffled, and compared
     with the study's whole vocabulary.
     """
-    uncommon = {name: F.when(~F.col(name).isin(common), F.col(name)) for name, common in commonest_values(study).items()}
+    common = commonest_values(study)
+    uncommon = {name: F.when(~F.col(name).isin(common[name]), F.col(name)) for name in CATEGORIES}
     value = ["field_name", "category"]
     sent = (
         category_values(decode_messages(messages, CATEGORIES).withColumns(uncommon), keep=["device_id", "received_at"])

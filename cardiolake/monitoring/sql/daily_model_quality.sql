@@ -1,7 +1,8 @@
 WITH ranked AS (
     SELECT scored_at::DATE AS scored_day, cell, heart_disease, score,
         CASE WHEN heart_disease = 0 THEN score END AS rival,
-        (count(rival) OVER (PARTITION BY scored_day ORDER BY score) - count(rival) OVER (PARTITION BY scored_day, score) / 2)
+        (count(rival) OVER (PARTITION BY scored_day ORDER BY score)
+            - count(rival) OVER (PARTITION BY scored_day, score) / 2)
             / nullif(count(rival) OVER (PARTITION BY scored_day), 0) AS share_beaten
     FROM {{judged_documents}}
     WHERE scored_at IS NOT NULL

@@ -34,7 +34,8 @@ WITH records AS (
     FROM numbers
     LEFT JOIN deciles USING (feature)
     UNION ALL
-    SELECT week_start, feature, CASE WHEN bool_or(week_start IS NULL) OVER (PARTITION BY feature, category) THEN category END
+    SELECT week_start, feature,
+        CASE WHEN bool_or(week_start IS NULL) OVER (PARTITION BY feature, category) THEN category END
     FROM categories
 ), shares AS (
     SELECT week_start, feature, bin, (sum(count(*)) OVER (PARTITION BY week_start, feature))::BIGINT AS documents,
@@ -46,7 +47,8 @@ WITH records AS (
     FROM (SELECT DISTINCT week_start, feature, documents FROM shares WHERE week_start IS NOT NULL) AS weeks
     JOIN (SELECT DISTINCT feature, bin FROM shares) AS bins USING (feature)
     LEFT JOIN shares AS scored
-        ON scored.week_start = weeks.week_start AND scored.feature = bins.feature AND scored.bin IS NOT DISTINCT FROM bins.bin
+        ON scored.week_start = weeks.week_start AND scored.feature = bins.feature
+        AND scored.bin IS NOT DISTINCT FROM bins.bin
     LEFT JOIN shares AS studied
         ON studied.week_start IS NULL AND studied.feature = bins.feature AND studied.bin IS NOT DISTINCT FROM bins.bin
 )

@@ -66,7 +66,7 @@ def _place_on_timeline(requests: DataFrame, entries: DataFrame, view: Sequence[s
     # One row per shuffle partition, however large the input is.
     sizes = timeline.groupBy(BLOCK).agg(F.count_if(is_entry).alias("entries"), F.count_if(~is_entry).alias("requests"))
     earlier = (sum_before(name, Window.orderBy(BLOCK)).alias(f"earlier_{name}") for name in ("entries", "requests"))
-    starts = F.broadcast(sizes.select(BLOCK, *earlier))
+    starts = F.broadcast(checkpoint(sizes.select(BLOCK, *earlier)))
 
     def numbered(side: DataFrame) -> DataFrame:
         return side.withColumn("alike_before", place_in_task()).join(starts, BLOCK)
@@ -78,4 +78,4 @@ def _place_on_timeline(requests: DataFrame, entries: DataFrame, view: Sequence[s
         (F.col("earlier_requests") + alike_before).alias("turn"),
     )
     placed_entries = numbered(timeline.where(is_entry)).withColumn("place", F.col("earlier_entries") + alike_before)
-    return placed_requests, placed_entries
+    return checkpoint(placed_requests), placed_entries

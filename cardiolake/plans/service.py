@@ -71,7 +71,7 @@ class Deployment:
 
         def stop(batch_id: int) -> None:
             nonlocal stopped
-            if batch_id == stop_in_batch:
+            if batch_id >= stop_in_batch:
                 stopped = True
                 raise PlannedStop(f"recovery drill: stopping after batch {batch_id} was stored")
 
@@ -80,7 +80,7 @@ class Deployment:
         except StreamingQueryException:
             if not stopped:
                 raise
-            logger.info("Stopped in batch %d as planned; restarting", stop_in_batch)
+            logger.info("The stream stopped as planned; restarting it")
             self.score_backlog(messages)
         self.score_backlog(messages)
         return stopped

@@ -1,5 +1,8 @@
 WITH by_label AS (
-    SELECT prediction_label, count(*) AS documents FROM stored_predictions WHERE prediction_label IS NOT NULL GROUP BY ALL
+    SELECT prediction_label, count(*) AS documents
+    FROM stored_predictions
+    WHERE prediction_label IS NOT NULL
+    GROUP BY ALL
 ), sex_counts AS (
     SELECT sex, prediction_label, count(*) AS documents
     FROM stored_predictions

@@ -8,9 +8,9 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, Str
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardiolake.operators.categories import COMMON_VALUES, category_values, commonest_values
 from cardiolake.operators.layout import collect_bounded
 from cardiolake.operators.ordered import running_totals
-from cardiolake.operators.ranking import top_ranked_per_group
 from cardiolake.operators.reshape import small_table
 from cardiolake.schema import CATEGORIES, NUMERIC_FEATURES
 
@@ -19,8 +19,6 @@ logger = logging.getLogger(__name__)
 VECTOR = "features"
 # Every known value is a slot of the vector, so the vocabulary is part of the model and travels with it.
 MAX_VALUES = 20_000
-# The clinical categories have a few values each. This many leave room for their misspellings, but not for free text.
-COMMON_VALUES = 100
 
 
 def index_categories(records: DataFrame) -> DataFrame:
@@ -88,19 +86,6 @@ def vector_slots(model: PipelineModel) -> list[tuple[str, str | None]]:
     return [(name, name) for name in NUMERIC_FEATURES] + [(field, n) for field, known in blocks for n in (*known, None)]
 
 
-def commonest_values(records: DataFrame, limit: int = COMMON_VALUES) -> dict[str, list[str]]:
-    """Each category's most frequent non-null values, at most ``limit`` of them."""
-    counts = category_values(records).dropna().groupBy("field_name", "category").count()
-    ranked = top_ranked_per_group(counts, ["field_name"], [F.desc("count"), "category"], limit, "rank")
-    found = collect_bounded(ranked, limit * len(CATEGORIES), "common values")
-    return {name: [value.category for value in found if value.field_name == name] for name in CATEGORIES}
-
-
-def category_values(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record and category: the ``keep`` columns, ``field_name`` and ``category``."""
-    return records.unpivot(list(keep), list(CATEGORIES), "field_name", "category")
-
-
 def _adding(expressions: dict[str, str]) -> SQLTransformer:
     columns = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
     return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")

@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 from cardiolake.functions.labels import is_diseased, risk_label
 from cardiolake.messages.codec import decode_messages
 from cardiolake.risk.model import alike_together, is_high_risk, with_probability
-from cardiolake.schema import OUTCOME
-
-# An id holds the partition above the offset: room for a million partitions of 8.8 trillion messages each.
-OFFSET_BITS = 43
+from cardiolake.schema import OUTCOME, PARTITION_BITS
 
 
 def score_messages(messages: DataFrame, model: PipelineModel | None) -> DataFrame:
     """One document per message, readable or not, with its fields, probability, label and ``scorer``.
 
     Without a model the record's own outcome stands in for the prediction, so that the service keeps running. The
-    id follows from the message's place in the topic and is the same when a message is replayed.
+    id follows from the message's place in the topic: it rises with arrival, and is the same after a replay.
     """
     records = decode_messages(messages).drop("payload", "mistyped_fields")
     if model is None:
@@ -30,7 +27,7 @@ def score_messages(messages: DataFrame, model: PipelineModel | None) -> DataFram
         {
             "prediction_label": risk_label(high),
             "scorer": F.lit(scorer),
-            "prediction_id": F.shiftleft("topic_partition", OFFSET_BITS).bitwiseXOR(F.col("topic_offset")),
+            "prediction_id": F.shiftleft("topic_offset", PARTITION_BITS).bitwiseXOR(F.col("topic_partition")),
         }
     )
 

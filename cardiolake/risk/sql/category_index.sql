@@ -5,9 +5,6 @@ WITH found AS (
     UNION ALL
     SELECT field_name, NULL, NULL FROM {{record_layout}} WHERE kind = 'string'
 )
-SELECT field_name,
-    (row_number() OVER (PARTITION BY field_name ORDER BY category IS NULL, count(record_id) DESC, category) - 1)::INTEGER
-        AS category_no,
-    category, count(record_id) AS records
-FROM found
-GROUP BY field_name, category
+SELECT field_name, (row_number() OVER commonest_first - 1)::INTEGER AS category_no, category, records
+FROM (SELECT field_name, category, count(record_id) AS records FROM found GROUP BY ALL)
+WINDOW commonest_first AS (PARTITION BY field_name ORDER BY category IS NULL, records DESC, category)

@@ -43,6 +43,9 @@ HIGH_RISK = "riesgo"
 LOW_RISK = "sin_riesgo"
 RISK_LABELS = (HIGH_RISK, LOW_RISK)
 
+# A document's id holds its offset above its partition: room for a million partitions of 8.8 trillion messages each.
+PARTITION_BITS = 20
+
 LINE_KEY = ("file_id", "line_no")
 STUDY_KEY = ("record_id",)
 MESSAGE_KEY = ("topic_partition", "topic_offset")

@@ -28,7 +28,7 @@ class KeyedTable:
     A commit is a folder that holds the changed rows, so its cost follows the change and not the table. Reading
     takes each key's newest row. Every ``snapshot_every`` commits the whole table is written instead, which bounds
     the number of folders to read. A commit counts only once its write has finished, and a tag is committed only
-    once: work that is repeated after a crash changes nothing.
+    once: work that is repeated after a crash changes nothing. A reader sees the table as it was when opened.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str, snapshot_every: int = 16):
@@ -79,7 +79,7 @@ class KeyedTable:
         self._commit(rows.select(*self._columns, F.lit(False).alias(_REMOVED)), "snapshot", tag)
 
     def superseded(self) -> list[str]:
-        """Folders that are no longer read. Retention may expire their data files but must keep ``_SUCCESS``."""
+        """Folders that are no longer read. Retention may expire them once their work can no longer be repeated."""
         return [self._folder(commit) for commit in self._commits[: -len(self._live_commits())]]
 
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
@@ -87,7 +87,7 @@ class KeyedTable:
             raise ValueError(f"a tag consists of letters, digits, '_', '.' and '-', unlike {tag!r}")
         if self.has(tag):
             return
-        commit = _Commit(len(self._commits), kind, tag)
+        commit = _Commit(self._commits[-1].version + 1 if self._commits else 0, kind, tag)
         rows.write.mode("overwrite").options(**files.MARK_SUCCESS).parquet(self._folder(commit))
         self._commits.append(commit)
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiolake.functions.times import as_utc, utc_now
-from cardiolake.operators.layout import place_in_task
-from cardiolake.schema import MESSAGE_SCHEMA
+from cardiolake.operators.layout import broadcast_if_small, place_in_task
+from cardiolake.schema import MESSAGE_SCHEMA, PARTITION_BITS
 from cardiolake.sources import files
+from cardiolake.sources.scratch import checkpoint
 from cardiolake.sources.streams import stream_parquet
 from cardiolake.sources.tables import read_parquet
 
@@ -27,17 +28,19 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         """Append rows with a ``payload``. Their other columns are stored too, to trace where a message came from.
 
-        Each task writes a partition of its own, with offsets above all that the topic has so far.
+        Each task writes a partition of its own, and goes on from that partition's last offset.
         """
-        spark = messages.sparkSession
-        files.make_folder(spark, self.path)
-        first_offset = self.read(spark).agg(F.coalesce(F.max("topic_offset") + 1, F.lit(0))).first()[0]
-        place = {
-            "topic_partition": F.spark_partition_id().cast("bigint"),
-            "topic_offset": first_offset + place_in_task(),
-            "received_at": utc_now(),
-        }
-        self.replay(messages.withColumns(place))
+        place = {"topic_partition": F.spark_partition_id().cast("bigint"), "topic_offset": place_in_task()}
+        placed = messages.withColumns(place | {"received_at": utc_now()})
+        if not files.is_unused(messages.sparkSession, self.path):
+            published = self.read(messages.sparkSession)
+            ends = checkpoint(published.groupBy("topic_partition").agg(F.max("topic_offset").alias("last_offset")))
+            placed = (
+                placed.join(broadcast_if_small(ends, 2**PARTITION_BITS), "topic_partition", "left")
+                .withColumn("topic_offset", F.col("topic_offset") + F.coalesce(F.col("last_offset") + 1, F.lit(0)))
+                .drop("last_offset")
+            )
+        self.replay(placed)
 
     def replay(self, messages: DataFrame) -> None:
         """Append messages that have their partition and offset already, such as those of an archive."""

@@ -15,7 +15,7 @@ from cardiolake.operators.ranking import top_ranked
 from cardiolake.reports.arguments import RISK_SUMMARY
 from cardiolake.schema import FIELDS, OUTCOME, RECORD_SCHEMA
 from cardiolake.sources.keyed_table import KeyedTable
-from cardiolake.streaming.runs import LARGE_STATE, SMALL_STATE, StreamRun, batch_tag
+from cardiolake.streaming.runs import LARGE_STATE, StreamRun, batch_tag
 
 WINDOW_STEP = "5 minutes"
 RATE_WINDOW = "60 minutes"
@@ -37,7 +37,7 @@ def start_running_stats(documents: DataFrame, table: KeyedTable, run: StreamRun)
         F.count(finite_probability()).alias("with_probability"),
         F.avg(finite_probability()).alias("mean_probability"),
     )
-    return run.upsert(stats, table, SMALL_STATE)
+    return run.upsert(stats, table)
 
 
 def alert_rate_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -49,7 +49,7 @@ def alert_rate_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_alert_rate(documents: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Keep an ``alert_rate_table`` current."""
     counts = _per_window(documents, F.window("scored_at", RATE_WINDOW, WINDOW_STEP), *document_counts())
-    return run.upsert(counts.withColumn("alert_rate", F.col("alerts") / F.col("documents")), table, SMALL_STATE)
+    return run.upsert(counts.withColumn("alert_rate", F.col("alerts") / F.col("documents")), table)
 
 
 def alert_windows_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -72,10 +72,7 @@ def start_alert_windows(
         F.count("*").alias("messages"),
         F.count_if(is_diseased()).alias("alerts"),
     )
-    return (
-        run.branch("windows").upsert(counts, table, SMALL_STATE),
-        run.branch("late").append(messages.where(late), late_path),
-    )
+    return run.branch("windows").upsert(counts, table), run.branch("late").append(messages.where(late), late_path)
 
 
 def device_status_table(spark: SparkSession, path: str) -> KeyedTable:

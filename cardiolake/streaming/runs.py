@@ -1,18 +1,18 @@
 """How a stream is run, and the three ways in which it reaches a table exactly once."""
 
+import math
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardiolake.session import Settings, session_settings
 from cardiolake.sources import files
 from cardiolake.sources.keyed_table import KeyedTable
 
-# State with an entry per group or time window is summed up before its shuffle. Each of its partitions writes files in
-# every micro-batch, so it gets few.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+MAX_SMALL_STATE_PARTITIONS = 64
 # State with an entry per message or device is kept on the executors' disks, and only its changes are uploaded.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,6 +21,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so two must not start at once.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -44,8 +47,8 @@ class StreamRun:
         writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
         return self._start(rows, writer, path, state)
 
-    def upsert(self, aggregates: DataFrame, table: KeyedTable, state: Settings) -> StreamingQuery:
-        """Write the groups that each micro-batch changed to a keyed table."""
+    def upsert(self, aggregates: DataFrame, table: KeyedTable, state: Settings | None = None) -> StreamingQuery:
+        """Write the groups that each micro-batch changed to a keyed table. By default their state is small."""
 
         def store(changed: DataFrame, batch_id: int) -> None:
             if table.has(batch_tag(batch_id)):
@@ -55,7 +58,7 @@ class StreamRun:
                 table.upsert(changed, batch_tag(batch_id))
 
         writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
-        return self._start(aggregates, writer, table.path, state)
+        return self._start(aggregates, writer, table.path, state or _small_state(aggregates.sparkSession))
 
     def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], None], path: str) -> StreamingQuery:
         """Hand each non-empty micro-batch to ``store``, which writes under ``path`` and may get a batch twice.
@@ -77,7 +80,7 @@ class StreamRun:
                 "and new micro-batches would be mistaken for the old ones"
             )
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(spark, state or {}):
+        with _STARTING, session_settings(spark, state or {}):
             return writer.option("checkpointLocation", self.progress_path).trigger(**trigger).start()
 
 
@@ -88,9 +91,16 @@ def batch_tag(batch_id: int) -> str:
 
 def wait_for(*streams: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
     try:
-        while not all([stream.awaitTermination(1) for stream in streams]):
-            continue
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
     finally:
-        for stream in streams:
+        for stream in running:
             stream.stop()
+
+
+def _small_state(spark: SparkSession) -> Settings:
+    """Few partitions for state that is summed up before its shuffle, since each writes files in every micro-batch."""
+    partitions = min(math.ceil(spark.sparkContext.defaultParallelism / 2), MAX_SMALL_STATE_PARTITIONS)
+    return {"spark.sql.shuffle.partitions": str(partitions)}

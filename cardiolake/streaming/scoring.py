@@ -1,5 +1,6 @@
 """The scoring stream: from the message topic to the prediction store."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from cardiolake.schema import DOCUMENT_SCHEMA, MESSAGE_KEY
 from cardiolake.sources.batch_table import append_batch, read_batches
 from cardiolake.streaming.runs import StreamRun
 
+logger = logging.getLogger(__name__)
+
 STORE_SCHEMA = f"{DOCUMENT_SCHEMA}, topic_partition bigint, topic_offset bigint, readable boolean, scorer string"
 
 
@@ -32,6 +35,7 @@ def start_scoring(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         append_batch(score_messages(spread(batch, *MESSAGE_KEY), model), store_path, batch_id)
+        logger.info("Stored micro-batch %d in %s", batch_id, store_path)
         if on_stored:
             on_stored(batch_id)
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardiolake.functions.times import duration, period_start
+from cardiolake.functions.times import duration
 from cardiolake.sources.batch_table import append_batch, read_batch, read_batches
 from cardiolake.sources.keyed_table import KeyedTable
 from cardiolake.sources.scratch import checkpoint
@@ -20,7 +20,7 @@ SESSION_GAP = "5 minutes"
 SESSION_KEY = ("device_id", "first_sent_at")
 
 _SPAN_SCHEMA = "device_id bigint, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz, messages bigint"
-_SIGHTING_SCHEMA = f"{_SPAN_SCHEMA}, slot timestamp_ntz, digest binary"
+_SIGHTING_SCHEMA = f"{_SPAN_SCHEMA}, slot bigint, digest binary"
 
 
 def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -55,7 +55,7 @@ def start_sessions(messages: DataFrame, table: KeyedTable, run: StreamRun) -> St
 
 def _sightings(batch: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2("payload", 256))
-    return batch.groupBy("device_id", period_start("sent_at", SESSION_GAP).alias("slot"), digest.alias("digest")).agg(
+    return batch.groupBy("device_id", _slot("sent_at").alias("slot"), digest.alias("digest")).agg(
         F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"), F.count("*").alias("messages")
     )
 
@@ -79,20 +79,33 @@ def _spans_of_changed_sessions(sighted: DataFrame, table: KeyedTable) -> DataFra
 
 
 def _summarize(spans: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Merge the spans into sessions and count their payloads, reading only the sightings in their time range."""
+    """Merge the spans into sessions and count their payloads. Files of sightings older than all spans are skipped.
+
+    A payload counts where its device had not sent it before, or last sent it in an earlier session. So sightings
+    are tallied by that earlier slot before they meet the sessions, and even a flooded slot joins as a few rows.
+    """
     sessions = spans.groupBy("device_id", "session_start").agg(*_merged_span()).drop("session_start")
-    earliest = spans.agg(F.min("first_sent_at").cast("string")).first()[0]
-    in_range = sightings.where(F.col("first_sent_at") >= F.lit(earliest).cast("timestamp_ntz"))
-    slots = F.sequence("first_slot", "last_sent_at", duration(SESSION_GAP))
+    first_slot = _slot("first_sent_at")
+    tallies = (
+        sightings.where(F.col("slot") >= spans.agg(F.min(first_slot)).first()[0])
+        .withColumn("earlier_slot", F.lag("slot").over(Window.partitionBy("digest", "device_id").orderBy("slot")))
+        .groupBy("device_id", "slot", "earlier_slot")
+        .agg(F.count("digest").alias("payloads"))
+    )
+    new_payloads = F.when(F.col("earlier_slot") >= first_slot, 0).otherwise(F.col("payloads"))
     return (
-        sessions.withColumn("first_slot", period_start("first_sent_at", SESSION_GAP))
-        .withColumn("slot", F.explode(slots))
-        .join(in_range.select("device_id", "slot", "digest"), ["device_id", "slot"])
+        sessions.withColumn("slot", F.explode(F.sequence(first_slot, _slot("last_sent_at"))))
+        .join(tallies, ["device_id", "slot"])
         .groupBy(*sessions.columns)
-        .agg(F.count_distinct("digest").alias("distinct_payloads"))
+        .agg(F.sum(new_payloads).alias("distinct_payloads"))
     )
 
 
+def _slot(time: str) -> Column:
+    """The number of a time's slot. Spark prunes Parquet files by numbers, but not by times without a zone."""
+    return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01') div INTERVAL {SESSION_GAP}")
+
+
 def _merged_span() -> list[Column]:
     return [
         F.min("first_sent_at").alias("first_sent_at"),

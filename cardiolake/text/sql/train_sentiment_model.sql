@@ -1,5 +1,8 @@
 WITH classes AS (
-    SELECT sentiment, count(DISTINCT text_id) AS texts FROM sentiment_texts WHERE sentiment IS NOT NULL GROUP BY sentiment
+    SELECT sentiment, count(DISTINCT text_id) AS texts
+    FROM sentiment_texts
+    WHERE sentiment IS NOT NULL
+    GROUP BY sentiment
 ), priors AS (
     SELECT sentiment, (row_number() OVER (ORDER BY texts DESC, sentiment) - 1)::INTEGER AS label_index,
         ln((texts + 1) / sum(texts + 1) OVER ()) AS log_prior

@@ -5,7 +5,7 @@ import math
 import random
 from datetime import datetime, timedelta
 
-from cardiolake.schema import CATEGORIES, FIELDS, SOURCE_NAMES
+from cardiolake.schema import FIELDS, KINDS, SOURCE_NAMES
 from tests.support import PATIENT, write_tables
 
 # The clocks of New York skip the hour after this time.
@@ -15,13 +15,18 @@ HEADER = ",".join(SOURCE_NAMES)
 GOOD_LINE = ",".join(str(value) for value in PATIENT.values())
 GOOD_JSON = json.dumps(PATIENT)
 
-ODD_TEXTS = [None, "", " ", "m", " M", "varón", 'a "b" \\', "x\ny\u2028z", "\uff5e", "\U0001f600", "__unknown", "n" * 5000]
+ODD_TEXTS = [
+    *(None, "", " ", "m", " M", "varón", "__unknown", "n" * 5000),
+    *('a "b" \\', "x\ny\u2028z", "\uff5e", "\U0001f600"),
+]
 ODD_INTEGERS = [None, 0, -1, -11, 999, 2**31 - 1, -(2**31)]
 ODD_DOUBLES = [None, 0.0, -0.0, -2.5, 1.005, math.nan, math.inf, -math.inf]
 ODD_CELLS = [
     *("", " ", " 63 ", "+63", "-0", "007", "63.0", "63.", ".5", "1.5e0", "1e999", "1e", "+", "1_0", "6 3", "\t63"),
-    *("NaN", "Infinity", "1.5f", "0x1F", "\u0666\u0663", "2147483647", "2147483648", "-2147483648", "9223372036854775808"),
-    *('"63"', '" 63"', '""', '"a,b"', '"say ""hi"""', 'a"b', '"a"b', '"open', ' "63"', '"' + 'long, ""note"" ' * 2000 + '"'),
+    *("NaN", "Infinity", "1.5f", "0x1F", "\u0666\u0663"),
+    *("2147483647", "2147483648", "-2147483648", "9223372036854775808"),
+    *('"63"', '" 63"', '""', '"a,b"', '"say ""hi"""', 'a"b', '"a"b', '"open', ' "63"'),
+    '"' + 'long, ""note"" ' * 2000 + '"',
 ]
 ODD_JSON_VALUES = [
     *("null", '"63"', '" 63"', '""', "63.0", "63e0", "-7", "true", "[63]", '{"age":1}', "2147483647", "2147483648"),
@@ -79,7 +84,7 @@ def _record(draw):
     }
     for name in FIELDS[:-1]:
         if draw.random() < 0.04:
-            record[name] = draw.choice(ODD_TEXTS if name in CATEGORIES else ODD_DOUBLES if name == "oldpeak" else ODD_INTEGERS)
+            record[name] = draw.choice({"string": ODD_TEXTS, "double": ODD_DOUBLES, "int": ODD_INTEGERS}[KINDS[name]])
     return record if draw.random() < 0.98 else dict.fromkeys(FIELDS)
 
 
@@ -150,10 +155,11 @@ def _documents(draw):
     records = [_record(draw) for _ in range(500)]
     documents = []
     for _ in range(2400):
+        time = _time(draw, days=[-30, -9, -8, -1, 0, 1])
         score = {
             "prediction_label": draw.choice(["riesgo", "sin_riesgo"] * 10 + [None, "", "RIESGO"]),
             "probability": draw.choice([draw.random()] * 12 + [draw.randint(0, 10) / 10] * 8 + [-1.0, *ODD_DOUBLES]),
-            "scored_at": draw.choice([_time(draw, days=[-30, -9, -8, -1, 0, 1])] * 12 + [BEFORE_CLOCK_CHANGE] * 7 + [None]),
+            "scored_at": draw.choice([time] * 12 + [BEFORE_CLOCK_CHANGE] * 7 + [None]),
         }
         documents += [(PATIENT if draw.random() < 1 / 3 else draw.choice(records)) | score] * draw.choice([1, 1, 1, 2])
     ids = draw.sample(range(-1000, 100_000), len(documents))
@@ -182,7 +188,8 @@ def _texts(draw):
     texts = []
     for number in range(240):
         mood = draw.choice([*moods, "positivo"])
-        words = draw.choices(moods[mood] + common + [f"w{draw.randint(0, 900)}"], k=draw.choice([1, 5, 20] * 9 + [4000]))
+        vocabulary = moods[mood] + common + [f"w{draw.randint(0, 900)}"]
+        words = draw.choices(vocabulary, k=draw.choice([1, 5, 20] * 9 + [4000]))
         body = "".join(word + draw.choice([" ", " ", "  ", "\t", "\n", "\x0b", "\x0c", "\r\n"]) for word in words)
         texts.append(
             {

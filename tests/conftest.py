@@ -4,7 +4,7 @@ import pytest
 
 from cardiolake.session import build_session, session_settings
 from tests.awkward import write_awkward_tables
-from tests.support import write_tables
+from tests.support import DATA_FOLDERS, MANY_PARTITIONS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,9 +29,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep small shuffles divided, as they are on large data, so that work across blocks is exercised."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, MANY_PARTITIONS):
         yield
 
 
@@ -62,9 +60,8 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
-def any_dir(request):
-    """Each of the data folders in turn; the awkward one with its shuffles kept divided."""
-    if request.param == "awkward_dir":
-        request.getfixturevalue("many_partitions")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=DATA_FOLDERS)
+def any_dir(request, spark):
+    """Each of the data folders in turn."""
+    with session_settings(spark, DATA_FOLDERS[request.param]):
+        yield request.getfixturevalue(request.param)

@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 
 from cardiolake.schema import FIELDS, TABLE_SCHEMAS
 
+# Keeps small shuffles divided, as they are on large data, so that work across blocks is exercised.
+MANY_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+# The fixtures that give a data folder, with the settings that each is tested under.
+DATA_FOLDERS = {"sample_dir": {}, "awkward_dir": MANY_PARTITIONS, "empty_dir": {}}
+
 ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),

@@ -56,7 +56,8 @@ def test_from_files_through_a_model_to_explained_alerts(run, spark, delivery, re
     (metrics,) = run("train", csv=delivery, model=model, metrics=tmp_path / "metrics")
     assert json_lines(tmp_path / "metrics")[0]["auc_roc"] == metrics["auc_roc"] > 0.7
 
-    run("publish", csv=delivery, topic=topic, rejects=rejects)
+    quarantined = run("publish", csv=delivery, topic=topic, rejects=rejects)
+    assert quarantined == [{"failed_field": "age", "reason": "invalid", "count": 1}]
     (reject,) = spark.read.parquet(str(rejects)).collect()
     assert (reject.line_no, reject.line_text) == (2, "not,a,record")
     assert reject.file_path.endswith("/ward.csv")
@@ -69,6 +70,14 @@ def test_from_files_through_a_model_to_explained_alerts(run, spark, delivery, re
     assert spark.read.parquet(str(tmp_path / "rescored")).select("changed").distinct().collect() == [(False,)]
 
 
+def test_training_on_inferred_types_takes_fractional_ages(run, records, tmp_path):
+    lines = (",".join(str(row[name] + 0.5 if name == "age" else row[name]) for name in FIELDS) for row in records)
+    (tmp_path / "study.csv").write_text("\n".join([HEADER, *lines]), encoding="utf-8")
+    locations = {name: tmp_path / name for name in ("model", "metrics")}
+    (metrics,) = run("train", "--infer-types", csv=tmp_path / "study.csv", classifier="logistic", **locations)
+    assert metrics["usable_rows"] == sum(row["heart_disease"] in (0, 1) for row in records)
+
+
 def test_reports_on_a_processed_delivery(run, home, store, records, tmp_path):
     diseased_women = [row for row in records if row["heart_disease"] == 1 and row["sex"] == "F"]
     assert run("patients", store=store, risk="alto", sex="f", limit=9999)[0]["total"] == len(diseased_women)

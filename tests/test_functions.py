@@ -35,7 +35,7 @@ def test_cells_are_split_like_the_csv_module_does(spark):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_only_plain_numbers_parse(spark, ansi):
     integers = {" +63 ": 63, "007": 7, "-2147483648": -(2**31)}
-    integers |= dict.fromkeys(["63.0", "2147483648", "1_0", "\t63", "63\n", "٦", "", None])
+    integers |= dict.fromkeys(["63.0", "2147483648", "1_0", "\t63", "63\n", "\u0666", "", None])
     decimals = {".5": 0.5, "2.": 2.0, " -1.5E1 ": -15.0} | dict.fromkeys(["1e999", "NaN", "1.5f", ".", "0x1p3"])
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, "string", integers, lambda text: parse_number(text, "int")) == [*integers.values()]
@@ -70,7 +70,7 @@ def test_times_ignore_the_zone_of_the_session(spark):
 
 
 def test_json_line_is_one_line_that_parses_back(spark):
-    texts = [*ODD_TEXTS, "\x85 \r"]
+    texts = [*ODD_TEXTS, "\x85\u2029\r"]
     lines = evaluate(spark, "string", texts, lambda text: json_line(F.struct(text)))
     assert [len(line.splitlines()) for line in lines] == [1] * len(texts)
     assert [json.loads(line) for line in lines] == [{"value": text} for text in texts]

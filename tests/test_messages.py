@@ -6,7 +6,7 @@ import random
 
 from cardiolake.messages.codec import decode_messages, encode_records
 from cardiolake.messages.validation import find_unseen_categories, sort_messages
-from cardiolake.risk.encoding import COMMON_VALUES
+from cardiolake.operators.categories import COMMON_VALUES
 from cardiolake.schema import CATEGORIES, FIELDS, KINDS, MESSAGE_KEY, NUMERIC_FIELDS
 from cardiolake.sources.tables import read_table
 from tests.awkward import GOOD_JSON, ODD_JSON_VALUES, ODD_PAYLOADS

@@ -1,17 +1,34 @@
 """Every query that SQL can state equals that statement on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cardiolake.catalog import all_queries
 from cardiolake.plain_sql import has_plain_sql, plain_sql
-from tests.support import assert_same_rows, rows_of, sql_table
+from cardiolake.session import session_settings
+from tests.support import DATA_FOLDERS, assert_same_rows, rows_of, sql_table
 
 QUERIES = {name: query for name, query in all_queries().items() if has_plain_sql(name)}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_sql(spark, any_dir, name):
-    result = QUERIES[name](spark, any_dir)
-    expected = sql_table(any_dir, plain_sql(name))
+def compare(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    expected = sql_table(data_dir, plain_sql(name))
     assert result.columns == expected.column_names
     assert_same_rows(rows_of(result), expected.to_pylist())
+
+
+@pytest.fixture(scope="module", params=DATA_FOLDERS)
+def comparisons(request, spark):
+    """The selected comparisons on one data folder. They run side by side, as a small query leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+    with session_settings(spark, DATA_FOLDERS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, spark, data_dir, name) for name in names}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()

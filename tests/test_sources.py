@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardiolake.operators.reshape import small_table
 from cardiolake.schema import KINDS
@@ -108,13 +109,15 @@ def test_keyed_table_ignores_a_commit_that_did_not_finish(spark, tmp_path):
         table.upsert(pairs(spark), "../elsewhere")
 
 
-def test_folder_topic_gives_later_messages_higher_offsets(spark, tmp_path):
+def test_folder_topic_continues_each_partition_without_gaps(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
-    for payload in (b"earlier", b"later"):
-        topic.publish(small_table(spark, "payload binary", [[payload]] * 20))
-    messages = topic.read(spark).orderBy("topic_offset").collect()
-    assert len({(message.topic_partition, message.topic_offset) for message in messages}) == 40
-    assert [message.payload for message in messages] == [b"earlier"] * 20 + [b"later"] * 20
+    for payload, count, tasks in (("earlier", 5, 2), ("later", 3, 3)):
+        topic.publish(spark.range(count, numPartitions=tasks).select(F.lit(payload).cast("binary").alias("payload")))
+    assert sorted(topic.read(spark).select("topic_partition", "topic_offset", "payload").collect()) == [
+        *((0, 0, b"earlier"), (0, 1, b"earlier"), (0, 2, b"later")),
+        *((1, 0, b"earlier"), (1, 1, b"earlier"), (1, 2, b"earlier"), (1, 3, b"later")),
+        (2, 0, b"later"),
+    ]
 
 
 def test_topic_addresses():
