@@ -47,7 +47,10 @@ class KeyedTable:
         return any(commit.tag == tag for commit in self._commits)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``among``, whose columns are part of the key."""
+        """The current rows, or those that may match a row of ``among``, whose columns are part of the key.
+
+        Only hashes are compared, which keeps the join narrow and now and then lets another row through.
+        """
         live = self._live_commits()
         if not live:
             return small_table(self.spark, self._schema, [])
@@ -57,9 +60,8 @@ class KeyedTable:
             (reader.parquet(self._folder(commit)).withColumn("_version", F.lit(commit.version)) for commit in live),
         )
         if among is not None:
-            # As a struct, a key with nulls in it is equal to itself.
-            wanted = F.struct(*among.columns).alias("_wanted")
-            rows = rows.select("*", wanted).join(among.select(wanted), "_wanted", "left_semi")
+            digest = F.xxhash64(*among.columns).alias("_digest")
+            rows = rows.select("*", digest).join(among.select(digest).distinct(), "_digest", "left_semi")
         if len(live) > 1:
             rows = self._newest(rows)
         return rows.where(~F.col(_REMOVED)).select(*self._columns)

@@ -9,7 +9,6 @@ from cardiolake.reports.listings import with_client_keys
 from cardiolake.reports.responses import client_document
 from cardiolake.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, FIELDS, SCORE_COLUMNS
 from cardiolake.sources.keyed_table import KeyedTable
-from cardiolake.sources.scratch import checkpoint
 from cardiolake.sources.tables import replace_table, replacing
 
 LATEST_SCHEMA = f"{DOCUMENT_SCHEMA}, first_scored_at timestamp_ntz, times_scored bigint"
@@ -50,12 +49,9 @@ def merge_increment(table: KeyedTable, documents: DataFrame, name: str) -> None:
     Increments may come in any order: an older document is counted but never replaces a newer one. An increment
     whose ``name`` was merged before is skipped.
     """
-    if table.has(name):
-        return
-    history = {"first_scored_at": F.col("scored_at"), "times_scored": F.lit(1)}
-    incoming = checkpoint(_latest_per_record(documents.withColumns(history)))
-    known = table.read(among=incoming.select(*FIELDS))
-    table.upsert(_latest_per_record(incoming.unionByName(known)), name)
+    incoming = documents.withColumns({"first_scored_at": F.col("scored_at"), "times_scored": F.lit(1)})
+    known = table.read(among=documents.select(*FIELDS))
+    table.upsert(_latest_per_record(known.union(incoming.select(*known.columns))), name)
 
 
 def _latest_per_record(rows: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def _sightings(batch: DataFrame) -> DataFrame:
 def _spans_of_changed_sessions(sighted: DataFrame, table: KeyedTable) -> DataFrame:
     """The batch's spans and the ``stored`` sessions that they touch, each with its new ``session_start``."""
     fresh = sighted.groupBy("device_id", "slot").agg(*_merged_span()).drop("slot")
-    stored = table.read(among=sighted.select("device_id").distinct()).drop("distinct_payloads")
+    stored = table.read(among=sighted.select("device_id")).drop("distinct_payloads")
     spans = fresh.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
 
     in_time = Window.partitionBy("device_id").orderBy("first_sent_at", "stored")
