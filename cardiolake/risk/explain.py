@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardiolake.operators.layout import with_column_once
 from cardiolake.operators.reshape import small_table
 from cardiolake.risk.encoding import vector_slots
-from cardiolake.risk.model import alike_together, is_high_risk, with_probability
+from cardiolake.risk.model import classify_encoded, encode_for_scoring, is_high_risk
 from cardiolake.schema import FEATURES
 
 # The standard forest has at most 76,650 nodes. At this bound the table of credits takes 44 MB.
@@ -36,7 +36,7 @@ def explain_high_risk(store: DataFrame, model_path: str, reasons: int = 3) -> Da
     """
     spark = store.sparkSession
     model = PipelineModel.load(model_path)
-    encoder, forest = PipelineModel(model.stages[:-1]), model.stages[-1]
+    forest = model.stages[-1]
     base, first_leaves, leaf_credits = _leaf_credits(spark, model, model_path)
     shared = spark.sparkContext.broadcast(leaf_credits)
 
@@ -45,8 +45,8 @@ def explain_high_risk(store: DataFrame, model_path: str, reasons: int = 3) -> Da
         reached = np.stack(leaves.to_numpy()).astype(np.int64) + first_leaves
         return pd.Series(list(sum(shared.value[in_tree] for in_tree in reached.T)))
 
-    encoded = encoder.transform(alike_together(store.select("prediction_id", *FEATURES)))
-    scored = with_column_once(with_probability(encoded, forest, "chance"), "probability", F.col("chance"))
+    encoded = encode_for_scoring(store.select("prediction_id", *FEATURES), model)
+    scored = with_column_once(classify_encoded(encoded, model, "chance"), "probability", F.col("chance"))
     alerts = forest.transform(scored.where(is_high_risk("probability")), {forest.leafCol: "leaves"})
     credited = alerts.withColumn("credits", sum_credits(vector_to_array("leaves", "float32")))
     candidates = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cardiolake.functions.labels import is_diseased, risk_label
 from cardiolake.messages.codec import decode_messages
-from cardiolake.risk.model import alike_together, is_high_risk, with_probability
+from cardiolake.risk.model import is_high_risk, with_probability
 from cardiolake.schema import OUTCOME, PARTITION_BITS
 
 
@@ -21,7 +21,7 @@ def score_messages(messages: DataFrame, model: PipelineModel | None) -> DataFram
         scored = records.withColumn("probability", F.col(OUTCOME).cast("double"))
         scorer, high = "fallback", is_diseased()
     else:
-        scored = with_probability(alike_together(records), model)
+        scored = with_probability(records, model)
         scorer, high = "model", is_high_risk("probability")
     return scored.withColumns(
         {
@@ -36,7 +36,7 @@ def rescore(store: DataFrame, model: PipelineModel) -> DataFrame:
     """Every document with its old and new label and probability, and whether the label ``changed``."""
     old = store.withColumnsRenamed({"prediction_label": "old_label", "probability": "old_probability"})
     return (
-        with_probability(alike_together(old), model, "new_probability")
+        with_probability(old, model, "new_probability")
         .withColumn("new_label", risk_label(is_high_risk("new_probability")))
         .withColumn("changed", ~F.col("old_label").eqNullSafe(F.col("new_label")))
     )

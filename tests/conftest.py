@@ -65,3 +65,9 @@ def any_dir(request, spark):
     """Each of the data folders in turn."""
     with session_settings(spark, DATA_FOLDERS[request.param]):
         yield request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def filled_dir(request):
+    """Each of the data folders that have records to train on."""
+    return request.getfixturevalue(request.param)

@@ -194,12 +194,12 @@ def test_the_recovery_drill_really_stops(spark, tiny_dir, tmp_path):
     assert service.store().count() == len(table_rows(tiny_dir, "record_messages"))
 
 
-def test_the_model_scores_every_message(spark, sample_dir):
+def test_the_model_scores_every_message(spark, filled_dir):
     def without_scores(rows):
         return [{name: row[name] for name in row if name not in ("probability", "prediction_label")} for row in rows]
 
-    stored = rows_of(stream_score_with_model(spark, sample_dir))
-    decoded = sql_rows(sample_dir, plain_sql("stream_score_without_model"))
+    stored = rows_of(stream_score_with_model(spark, filled_dir))
+    decoded = sql_rows(filled_dir, plain_sql("stream_score_without_model"))
     assert_same_rows(without_scores(stored), without_scores(decoded))
     by_features = {}
     for row in stored:
@@ -209,9 +209,9 @@ def test_the_model_scores_every_message(spark, sample_dir):
     assert exact_auc((row["heart_disease"], row["probability"]) for row in stored) >= 0.85
 
 
-def test_only_messages_after_the_rollout_are_scored_by_the_model(spark, sample_dir):
-    stored = stream_model_rollout(spark, sample_dir).collect()
-    messages = table_rows(sample_dir, "record_messages")
+def test_only_messages_after_the_rollout_are_scored_by_the_model(spark, filled_dir):
+    stored = stream_model_rollout(spark, filled_dir).collect()
+    messages = table_rows(filled_dir, "record_messages")
     days = {tuple(map(row.get, MESSAGE_KEY)): row["received_at"].date() for row in messages}
     first_day = min(days.values())
     assert sorted(row[:2] for row in stored) == sorted(days)
