@@ -12,9 +12,10 @@ from cardiolake.cli.command import CSV, METRICS, OUTPUT, SAVED_MODEL, STORE, TAR
 from cardiolake.intake.lines import open_delivery
 from cardiolake.intake.records import training_records
 from cardiolake.risk import scoring
+from cardiolake.risk.classifiers import logistic_regression, random_forest
 from cardiolake.risk.evaluation import choose_forest, train_and_evaluate
 from cardiolake.risk.explain import explain_high_risk
-from cardiolake.risk.model import logistic_regression, random_forest, trainable
+from cardiolake.risk.training import trainable
 from cardiolake.schema import FIELDS, LINE_KEY, STUDY_KEY
 from cardiolake.sources.csv_files import read_csv_lines, read_inferred_csv
 from cardiolake.sources.models import save_model

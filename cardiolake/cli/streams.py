@@ -29,6 +29,7 @@ _RUN = (
     location("--progress", "the folder in which the stream keeps its progress"),
     setting("--interval", "keep running and look for input this often, such as '10 seconds'; default: stop when done"),
     setting("--batch-limit", "the most that a micro-batch takes: messages from Kafka, files from a folder", type=int),
+    setting("--state-partitions", "the parts of a large state; default: spark.sql.shuffle.partitions", type=int),
 )
 
 
@@ -92,7 +93,7 @@ def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _run(args: Namespace) -> StreamRun:
-    return StreamRun(args.progress, args.interval)
+    return StreamRun(args.progress, args.interval, args.state_partitions)
 
 
 COMMANDS = (score, archive, drop_resends, watch_topic, watch_store, classify_texts, show)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardiolake.functions.labels import is_alert
 from cardiolake.plans.service import Deployment
-from cardiolake.risk.model import fit_study_forest
+from cardiolake.risk.training import fit_study_forest
 from cardiolake.schema import HIGH_RISK, LOW_RISK, MESSAGE_KEY, OUTCOME
 from cardiolake.sources.models import save_model
 from cardiolake.sources.scratch import scratch_path

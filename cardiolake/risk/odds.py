@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cardiolake.operators.layout import collect_bounded
 from cardiolake.operators.reshape import small_table
+from cardiolake.risk.classifiers import LABEL, RIDGE_PENALTY, logistic_regression
 from cardiolake.risk.encoding import VECTOR, vector_slots
-from cardiolake.risk.model import RIDGE_PENALTY, TrainingSet, logistic_regression
+from cardiolake.risk.training import TrainingSet
 from cardiolake.schema import OUTCOME
 
 ODDS_SCHEMA = "term string, spread double, odds_ratio double"
@@ -52,12 +53,12 @@ def _newton_step(examples: DataFrame, rows: int, weights: np.ndarray) -> np.ndar
         for batch in batches:
             design = np.column_stack([np.stack(batch["terms"].to_numpy()), np.ones(len(batch))])
             chances = (1 + np.tanh(design @ weights / 2)) / 2
-            sums[0] += design.T @ (chances - batch["label"].to_numpy())
+            sums[0] += design.T @ (chances - batch[LABEL].to_numpy())
             sums[1:] += (design.T * chances * (1 - chances)) @ design
         yield pd.DataFrame({"place": np.arange(sums.size), "amount": sums.ravel()})
 
     totals = (
-        examples.select(vector_to_array(VECTOR).alias("terms"), "label")
+        examples.select(vector_to_array(VECTOR).alias("terms"), LABEL)
         .mapInPandas(sum_derivatives, "place bigint, amount double")
         .groupBy("place")
         .agg(F.sum("amount") / rows)

@@ -9,12 +9,13 @@ from cardiolake.functions.draws import split_name
 from cardiolake.intake.lines import open_delivery
 from cardiolake.intake.records import training_records
 from cardiolake.operators.layout import spread
+from cardiolake.risk.classifiers import random_forest
 from cardiolake.risk.encoding import VECTOR, fit_encoder, index_categories
 from cardiolake.risk.evaluation import choose_forest, compare_with_alternatives, out_of_fold_scores, train_and_evaluate
 from cardiolake.risk.explain import explain_high_risk, field_importances
-from cardiolake.risk.model import TrainingSet, fit_study_forest, random_forest, trainable
 from cardiolake.risk.odds import odds_ratios
 from cardiolake.risk.scoring import rescore
+from cardiolake.risk.training import TrainingSet, fit_study_forest, trainable
 from cardiolake.schema import LINE_KEY, OUTCOME, STUDY_KEY
 from cardiolake.sources.models import save_model
 from cardiolake.sources.scratch import checkpoint, scratch_path

@@ -1,11 +1,9 @@
 """Parquet folders and tables read as streams, in micro-batches of bounded size."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardiolake.operators.layout import leaves_cores_idle
 from cardiolake.schema import DOCUMENT_SCHEMA, TABLE_SCHEMAS, column_names
 from cardiolake.sources import files
 from cardiolake.sources.scratch import scratch_path
@@ -29,21 +27,13 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
 
 
 def stream_documents(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A prediction store as a stream, also one that the scoring stream has yet to fill."""
-    if not files.exists(spark, path):
-        files.make_folder(spark, path)
+    """A prediction store as a stream. Its batch folders are declared, so it may still be empty at the start."""
     return stream_parquet(spark, path, f"{DOCUMENT_SCHEMA}, batch_id bigint", files_per_batch).drop("batch_id")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()) -> DataFrame:
-    """A table of a data folder as a stream, read where it lies.
-
-    Ahead of costly work per row, name a key to ``spread_by``: a table of too few splits is then shared by all cores.
-    """
-    rows = stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
-    if spread_by and leaves_cores_idle(read_table(spark, data_dir, name)):
-        return rows.repartition(spark.sparkContext.defaultParallelism, *spread_by)
-    return rows
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder as a stream, read where it lies."""
+    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def stream_table_in_slices(spark: SparkSession, data_dir: str, name: str, slices: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardiolake.schema import MESSAGE_SCHEMA, TABLE_SCHEMAS
-from cardiolake.streaming.runs import LARGE_STATE, StreamRun
+from cardiolake.streaming.runs import StreamRun
 from cardiolake.text.classifier import classify
 
 SENDING_KEY = ("device_id", "sent_at", "payload_sha256")
@@ -23,16 +23,33 @@ def start_archive(messages: DataFrame, path: str, run: StreamRun) -> StreamingQu
     return run.append(messages.withColumn("received_day", F.col("received_at").cast("date")), path, ["received_day"])
 
 
+def archive_inventory(archived: DataFrame) -> DataFrame:
+    """What an archive holds per day and partition, to check against the topic before retention empties that."""
+    return archived.groupBy("received_day", "topic_partition").agg(
+        F.count("*").alias("messages"),
+        F.min("topic_offset").alias("first_offset"),
+        F.max("topic_offset").alias("last_offset"),
+        F.count_if(F.col("payload").isNull()).alias("null_payloads"),
+        F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("payload_bytes"),
+    )
+
+
 def start_resend_filter(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append one message of each sending: those with the same device, sending time and payload are retries."""
     fingerprinted = messages.withColumn("payload_sha256", F.sha2("payload", 256))
-    return run.append(first_of_each(fingerprinted, SENDING_KEY), path, state=LARGE_STATE)
+    return run.append(first_of_each(fingerprinted, SENDING_KEY), path, large_state=True)
 
 
 def start_text_classification(texts: DataFrame, model_path: str, path: str, run: StreamRun) -> StreamingQuery:
     """Classify each text once with the saved model, and append it to a table."""
     classified = classify(first_of_each(texts, ["text_id"]), PipelineModel.load(model_path))
-    return run.append(classified, path, state=LARGE_STATE)
+    return run.append(classified, path, large_state=True)
+
+
+def daily_sentiments(classified: DataFrame) -> DataFrame:
+    """The classified texts per day of posting and predicted class. Texts without a time form a null day."""
+    posted_day = F.col("posted_at").cast("date").alias("posted_day")
+    return classified.groupBy(posted_day, "predicted").agg(F.count("*").alias("texts"))
 
 
 def first_of_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,19 +1,20 @@
 """Streams over a data folder. Each works through a whole table, in the shared scratch folder, and shows its output."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardiolake.operators.layout import leaves_cores_idle
 from cardiolake.operators.reshape import small_table
-from cardiolake.risk.model import fit_study_forest
+from cardiolake.risk.training import fit_study_forest
 from cardiolake.schema import FIELDS, MESSAGE_KEY
 from cardiolake.sources.keyed_table import KeyedTable
 from cardiolake.sources.models import save_model
 from cardiolake.sources.scratch import scratch_path
 from cardiolake.sources.streams import stream_table, stream_table_in_slices
-from cardiolake.sources.tables import read_table
+from cardiolake.sources.tables import read_parquet, read_table
 from cardiolake.streaming import archive, live_tables, sessions
 from cardiolake.streaming.runs import StreamRun, wait_for
 from cardiolake.streaming.scoring import read_store, start_scoring
@@ -37,104 +38,101 @@ def stream_score_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic's backlog in bounded slices, and count the archive by day and partition."""
-    path, run = _new_stream(spark, "archive")
+    folder = scratch_path(spark, "archive")
     backlog = stream_table_in_slices(spark, data_dir, "record_messages", BACKLOG_SLICES)
-    wait_for(archive.start_archive(backlog, path, run))
-    return (
-        spark.read.schema(archive.ARCHIVE_SCHEMA)
-        .parquet(path)
-        .groupBy("received_day", "topic_partition")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("topic_offset").alias("first_offset"),
-            F.max("topic_offset").alias("last_offset"),
-            F.count_if(F.col("payload").isNull()).alias("null_payloads"),
-            F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("payload_bytes"),
-        )
-    )
+    wait_for(archive.start_archive(backlog, f"{folder}/output", StreamRun(f"{folder}/progress")))
+    return archive.archive_inventory(read_parquet(spark, f"{folder}/output", archive.ARCHIVE_SCHEMA))
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the copies that senders' retries create, so that one examination raises one alert."""
-    path, run = _new_stream(spark, "sendings")
-    wait_for(archive.start_resend_filter(stream_table(spark, data_dir, "record_messages"), path, run))
-    return spark.read.schema(archive.SENDINGS_SCHEMA).parquet(path).select(*archive.SENDING_KEY, *MESSAGE_KEY)
+    messages, path, run = _new_stream(spark, data_dir, "record_messages")
+    wait_for(archive.start_resend_filter(messages, path, run))
+    return read_parquet(spark, path, archive.SENDINGS_SCHEMA).select(*archive.SENDING_KEY, *MESSAGE_KEY)
 
 
 def stream_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the statistics by sex and label current as predictions arrive."""
-    documents = stream_table(spark, data_dir, "stored_predictions")
-    return _maintain(documents, live_tables.running_stats_table, live_tables.start_running_stats)
+    stream = _new_stream(spark, data_dir, "stored_predictions")
+    return _maintain(stream, live_tables.running_stats_table, live_tables.start_running_stats)
 
 
 def stream_sliding_alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the share of alerts over the past hour, moving on every five minutes."""
-    documents = stream_table(spark, data_dir, "stored_predictions")
-    return _maintain(documents, live_tables.alert_rate_table, live_tables.start_alert_rate)
+    stream = _new_stream(spark, data_dir, "stored_predictions")
+    return _maintain(stream, live_tables.alert_rate_table, live_tables.start_alert_rate)
 
 
 def stream_active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the table of the 100 newest alerts current as predictions arrive."""
-    documents = stream_table(spark, data_dir, "stored_predictions")
-    return _maintain(documents, live_tables.active_alerts_table, live_tables.start_active_alerts)
+    stream = _new_stream(spark, data_dir, "stored_predictions")
+    return _maintain(stream, live_tables.active_alerts_table, live_tables.start_active_alerts)
 
 
 def stream_alert_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count messages and alerts per five minutes of examination time, setting late messages aside."""
-    path, run = _new_stream(spark, "alert-windows")
+    messages, path, run = _new_stream(spark, data_dir, "record_messages", spread_by=MESSAGE_KEY)
     table = live_tables.alert_windows_table(spark, f"{path}/windows")
-    messages = stream_table(spark, data_dir, "record_messages", spread_by=MESSAGE_KEY)
     wait_for(*live_tables.start_alert_windows(messages, table, f"{path}/late", run))
     return table.read()
 
 
 def stream_device_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per device, with its last message and its counts."""
-    messages = stream_table(spark, data_dir, "record_messages", spread_by=MESSAGE_KEY)
-    return _maintain(messages, live_tables.device_status_table, live_tables.start_device_status)
+    stream = _new_stream(spark, data_dir, "record_messages", spread_by=MESSAGE_KEY)
+    return _maintain(stream, live_tables.device_status_table, live_tables.start_device_status)
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each device's messages into sending runs, to see when senders start, stop or loop."""
-    messages = stream_table(spark, data_dir, "record_messages")
-    return _maintain(messages, sessions.sessions_table, sessions.start_sessions)
+    stream = _new_stream(spark, data_dir, "record_messages")
+    return _maintain(stream, sessions.sessions_table, sessions.start_sessions)
 
 
 def stream_sentiment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a text model, classify and store the texts as they arrive, and count the sentiments by day."""
-    texts = distinct_texts(read_table(spark, data_dir, "sentiment_texts"))
-    model = fit_classifier(texts, stop_list(read_table(spark, data_dir, "stop_words")))
+    training_texts = distinct_texts(read_table(spark, data_dir, "sentiment_texts"))
+    model = fit_classifier(training_texts, stop_list(read_table(spark, data_dir, "stop_words")))
     if model is None:
-        return small_table(spark, "posted_day date, predicted string, texts bigint", [])
+        return archive.daily_sentiments(small_table(spark, archive.CLASSIFIED_SCHEMA, []))
     model_path = scratch_path(spark, "sentiment-model")
     save_model(model, model_path)
-    path, run = _new_stream(spark, "classified-texts")
-    wait_for(archive.start_text_classification(stream_table(spark, data_dir, "sentiment_texts"), model_path, path, run))
-    return (
-        spark.read.schema(archive.CLASSIFIED_SCHEMA)
-        .parquet(path)
-        .groupBy(F.col("posted_at").cast("date").alias("posted_day"), "predicted")
-        .agg(F.count("*").alias("texts"))
-    )
+    texts, path, run = _new_stream(spark, data_dir, "sentiment_texts")
+    wait_for(archive.start_text_classification(texts, model_path, path, run))
+    return archive.daily_sentiments(read_parquet(spark, path, archive.CLASSIFIED_SCHEMA))
 
 
-def _new_stream(spark: SparkSession, purpose: str) -> tuple[str, StreamRun]:
-    folder = scratch_path(spark, purpose)
-    return f"{folder}/output", StreamRun(f"{folder}/progress")
+class _Stream(NamedTuple):
+    rows: DataFrame
+    output_path: str
+    run: StreamRun
+
+
+def _new_stream(spark: SparkSession, data_dir: str, table: str, spread_by: Sequence[str] = ()) -> _Stream:
+    """A table as a stream, with new places for its output and progress.
+
+    A table of fewer splits than cores gets one state partition per core. Ahead of costly work per row, name a key
+    to ``spread_by``, and its rows are shared among the cores too.
+    """
+    rows, state_partitions = stream_table(spark, data_dir, table), None
+    if leaves_cores_idle(read_table(spark, data_dir, table)):
+        state_partitions = spark.sparkContext.defaultParallelism
+        rows = rows.repartition(state_partitions, *spread_by) if spread_by else rows
+    folder = scratch_path(spark, "stream")
+    return _Stream(rows, f"{folder}/output", StreamRun(f"{folder}/progress", state_partitions=state_partitions))
 
 
 def _score_topic(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
-    path, run = _new_stream(spark, "scoring")
-    wait_for(start_scoring(stream_table(spark, data_dir, "record_messages"), model_path, path, run))
+    messages, path, run = _new_stream(spark, data_dir, "record_messages")
+    wait_for(start_scoring(messages, model_path, path, run))
     return read_store(spark, path).select(*MESSAGE_KEY, "readable", *FIELDS, "probability", "prediction_label")
 
 
 def _maintain(
-    rows: DataFrame,
+    stream: _Stream,
     open_table: Callable[[SparkSession, str], KeyedTable],
     start: Callable[[DataFrame, KeyedTable, StreamRun], StreamingQuery],
 ) -> DataFrame:
-    path, run = _new_stream(rows.sparkSession, "live-table")
-    table = open_table(rows.sparkSession, path)
-    wait_for(start(rows, table, run))
+    table = open_table(stream.rows.sparkSession, stream.output_path)
+    wait_for(start(stream.rows, table, stream.run))
     return table.read()

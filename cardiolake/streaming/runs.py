@@ -14,7 +14,7 @@ from cardiolake.sources.keyed_table import KeyedTable
 
 MAX_SMALL_STATE_PARTITIONS = 64
 # State with an entry per message or device is kept on the executors' disks, and only its changes are uploaded.
-LARGE_STATE = {
+ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -22,6 +22,7 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 # A stream copies the session's settings as it starts, so two must not start at once.
 _STARTING = threading.Lock()
 
@@ -32,24 +33,28 @@ class StreamRun:
 
     Without an ``interval`` it works through the backlog and stops. With one, such as ``"10 seconds"``, it keeps
     running and looks for new input that often.
+
+    A large state is divided into ``state_partitions``, by default the session's number of shuffle partitions.
+    The number is fixed at the first start.
     """
 
     progress_path: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def branch(self, name: str) -> "StreamRun":
         """The run of one of several streams that make up a job."""
         return replace(self, progress_path=f"{self.progress_path}/{name}")
 
     def append(
-        self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), state: Settings | None = None
+        self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), large_state: bool = False
     ) -> StreamingQuery:
         """Append to a Parquet table. Its log of finished files hides whatever a failed micro-batch left behind."""
         writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-        return self._start(rows, writer, path, state)
+        return self._start(rows, writer, path, self._state_settings(rows.sparkSession, large_state))
 
-    def upsert(self, aggregates: DataFrame, table: KeyedTable, state: Settings | None = None) -> StreamingQuery:
-        """Write the groups that each micro-batch changed to a keyed table. By default their state is small."""
+    def upsert(self, aggregates: DataFrame, table: KeyedTable, large_state: bool = False) -> StreamingQuery:
+        """Write the groups that each micro-batch changed to a keyed table."""
 
         def store(changed: DataFrame, batch_id: int) -> None:
             if table.has(batch_tag(batch_id)):
@@ -59,7 +64,7 @@ class StreamRun:
                 table.upsert(changed, batch_tag(batch_id))
 
         writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
-        return self._start(aggregates, writer, table.path, state or _small_state(aggregates.sparkSession))
+        return self._start(aggregates, writer, table.path, self._state_settings(aggregates.sparkSession, large_state))
 
     def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], None], path: str) -> StreamingQuery:
         """Hand each non-empty micro-batch to ``store``, which writes under ``path`` and may get a batch twice.
@@ -71,9 +76,15 @@ class StreamRun:
             if not batch.isEmpty():
                 store(batch, batch_id)
 
-        return self._start(rows, rows.writeStream.foreachBatch(store_unless_empty), path, state=None)
+        return self._start(rows, rows.writeStream.foreachBatch(store_unless_empty), path, settings={})
+
+    def _state_settings(self, spark: SparkSession, large_state: bool) -> Settings:
+        """Every state partition writes files in every micro-batch, so a small state gets few of them."""
+        few = min(math.ceil(spark.sparkContext.defaultParallelism / 2), MAX_SMALL_STATE_PARTITIONS)
+        partitions = self.state_partitions if large_state else few
+        return ({_PARTITIONS: str(partitions)} if partitions else {}) | (ROCKSDB_STATE if large_state else {})
 
-    def _start(self, rows: DataFrame, writer: DataStreamWriter, path: str, state: Settings | None) -> StreamingQuery:
+    def _start(self, rows: DataFrame, writer: DataStreamWriter, path: str, settings: Settings) -> StreamingQuery:
         spark = rows.sparkSession
         if not files.exists(spark, f"{self.progress_path}/metadata") and not files.is_unused(spark, path):
             raise ValueError(
@@ -81,7 +92,7 @@ class StreamRun:
                 "and new micro-batches would be mistaken for the old ones"
             )
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _STARTING, session_settings(spark, state or {}):
+        with _STARTING, session_settings(spark, settings):
             return writer.option("checkpointLocation", self.progress_path).trigger(**trigger).start()
 
 
@@ -99,9 +110,3 @@ def wait_for(*streams: StreamingQuery) -> None:
     finally:
         for stream in running:
             stream.stop()
-
-
-def _small_state(spark: SparkSession) -> Settings:
-    """Few partitions for state that is summed up before its shuffle, since each writes files in every micro-batch."""
-    partitions = min(math.ceil(spark.sparkContext.defaultParallelism / 2), MAX_SMALL_STATE_PARTITIONS)
-    return {"spark.sql.shuffle.partitions": str(partitions)}
