@@ -18,6 +18,7 @@ from cardiolake.streaming.runs import StreamRun, batch_tag
 
 SESSION_GAP = "5 minutes"
 SESSION_KEY = ("device_id", "first_sent_at")
+LONG_RUNNERS = 100
 
 _SPAN_SCHEMA = "device_id bigint, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz, messages bigint"
 _SIGHTING_SCHEMA = f"{_SPAN_SCHEMA}, slot bigint, digest binary"
@@ -55,9 +56,10 @@ def start_sessions(messages: DataFrame, table: KeyedTable, run: StreamRun) -> St
 
 def _sightings(batch: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2("payload", 256))
-    return batch.groupBy("device_id", _slot("sent_at").alias("slot"), digest.alias("digest")).agg(
+    sightings = batch.groupBy("device_id", _slot("sent_at").alias("slot"), digest.alias("digest")).agg(
         F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"), F.count("*").alias("messages")
     )
+    return sightings.sortWithinPartitions("device_id")
 
 
 def _spans_of_changed_sessions(sighted: DataFrame, table: KeyedTable) -> DataFrame:
@@ -79,7 +81,7 @@ def _spans_of_changed_sessions(sighted: DataFrame, table: KeyedTable) -> DataFra
 
 
 def _summarize(spans: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Merge the spans into sessions and count their payloads. Files of sightings older than all spans are skipped.
+    """Merge the spans into sessions and count their payloads.
 
     A payload counts where its device had not sent it before, or last sent it in an earlier session. So sightings
     are tallied by that earlier slot before they meet the sessions, and even a flooded slot joins as a few rows.
@@ -87,7 +89,7 @@ def _summarize(spans: DataFrame, sightings: DataFrame) -> DataFrame:
     sessions = spans.groupBy("device_id", "session_start").agg(*_merged_span()).drop("session_start")
     first_slot = _slot("first_sent_at")
     tallies = (
-        sightings.where(F.col("slot") >= spans.agg(F.min(first_slot)).first()[0])
+        sightings.where(_may_belong_to(spans))
         .withColumn("earlier_slot", F.lag("slot").over(Window.partitionBy("digest", "device_id").orderBy("slot")))
         .groupBy("device_id", "slot", "earlier_slot")
         .agg(F.count("digest").alias("payloads"))
@@ -101,6 +103,19 @@ def _summarize(spans: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
+def _may_belong_to(spans: DataFrame) -> Column:
+    """A condition that all sightings of the spans meet, and by which Parquet skips most older ones.
+
+    A device that is never silent reaches back much further than the others. So the ``LONG_RUNNERS`` devices with
+    the earliest spans are named, and the last of them bounds the rest.
+    """
+    slot = F.col("slot")
+    starts = spans.groupBy("device_id").agg(F.min(_slot("first_sent_at")).alias("slot"))
+    earliest = starts.orderBy(slot).head(LONG_RUNNERS)
+    named = F.col("device_id").isin([start.device_id for start in earliest])
+    return (slot >= earliest[-1].slot) | (named & (slot >= earliest[0].slot))
+
+
 def _slot(time: str) -> Column:
     """The number of a time's slot. Spark prunes Parquet files by numbers, but not by times without a zone."""
     return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01') div INTERVAL {SESSION_GAP}")

@@ -1,6 +1,7 @@
 """Streams end the same whatever the order of arrival, the cut into micro-batches and the crashes in between."""
 
 import hashlib
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -36,7 +37,10 @@ class Feed:
 
     def deliver(self, rows):
         number = len(list((self.home / "input").iterdir()))
-        pq.write_table(arrow_table(self.table, rows), self.home / "input" / f"{number}.parquet")
+        path = self.home / "input" / f"{number}.parquet"
+        pq.write_table(arrow_table(self.table, rows), path)
+        # Files are read in the order of their times, which must therefore differ.
+        os.utime(path, (path.stat().st_atime, path.stat().st_mtime + number))
 
     def stream(self):
         return stream_parquet(self.spark, str(self.home / "input"), TABLE_SCHEMAS[self.table], files_per_batch=1)
@@ -114,6 +118,24 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path):
     assert table.read().collect() == [(1, start, start + timedelta(minutes=11), 4, 2)]
 
 
+def test_a_long_session_keeps_its_early_payloads_beside_short_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sessions, "LONG_RUNNERS", 2)
+    start = datetime(2025, 3, 7, 9)
+    minutes = {1: range(0, 60, 4), 2: range(30, 60, 4), 3: [0, 44, 48, 52], 4: [47, 51]}
+    feed = Feed(spark, tmp_path, "record_messages")
+    for in_batch in (range(50), range(50, 60)):
+        feed.deliver(
+            {"device_id": device, "sent_at": start + timedelta(minutes=minute), "payload": bytes([minute % 52])}
+            for device in minutes
+            for minute in minutes[device]
+            if minute in in_batch
+        )
+    table = sessions.sessions_table(spark, feed.output)
+    wait_for(sessions.start_sessions(feed.stream(), table, feed.run))
+    found = sorted(table.read().select("device_id", "messages", "distinct_payloads").collect())
+    assert found == [(1, 15, 13), (2, 8, 8), (3, 1, 1), (3, 3, 3), (4, 2, 2)]
+
+
 def test_archive_holds_every_message_once_and_unchanged(spark, awkward_dir, tmp_path):
     feed = Feed(spark, tmp_path, "record_messages")
     feed.replay_roughly(awkward_dir, lambda rows: wait_for(archive.start_archive(rows, feed.output, feed.run)))
