@@ -4,30 +4,50 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiolake.functions.times import in_microseconds, period_start
+from cardiolake.operators.layout import place_in_task
 from cardiolake.operators.ordered import with_previous_in_blocks
 from cardiolake.operators.sketches import estimate_quantiles, in_lanes
+from cardiolake.schema import MESSAGE_KEY
+from cardiolake.sources.scratch import checkpoint
 
 OFFSET_BLOCK_BITS = 20
 DELAY_PERCENTS = (50, 95, 99)
 FLOOD_SHARE = 0.001
 
 
-def offset_gaps(messages: DataFrame, block_bits: int = OFFSET_BLOCK_BITS) -> DataFrame:
+def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between the messages of each partition.
 
-    Offsets are unique in a partition, so no window holds more than ``2 ** block_bits`` messages.
+    Only runs of consecutive offsets are shuffled and compared. Offsets are unique in a partition, so however
+    scattered the messages are stored, no window holds more than ``2 ** OFFSET_BLOCK_BITS`` runs.
     """
-    block = F.shiftright("topic_offset", block_bits)
-    places = messages.select("topic_partition", "topic_offset", "received_at")
-    pairs = with_previous_in_blocks(places, ["topic_partition"], ["topic_offset"], ["received_at"], block)
-    first_missing = F.col("previous.topic_offset") + 1
-    return pairs.where(first_missing < F.col("topic_offset")).select(
+    runs = checkpoint(_consecutive_runs(messages))
+    block = F.shiftright("last_offset", OFFSET_BLOCK_BITS)
+    pairs = with_previous_in_blocks(runs, ["topic_partition"], ["last_offset"], ["last_received_at"], block)
+    first_missing = F.col("previous.last_offset") + 1
+    return pairs.where(first_missing < F.col("first_offset")).select(
         "topic_partition",
         first_missing.alias("first_missing"),
-        (F.col("topic_offset") - 1).alias("last_missing"),
-        (F.col("topic_offset") - first_missing).alias("missing_messages"),
-        F.col("previous.received_at").alias("received_before"),
-        F.col("received_at").alias("received_after"),
+        (F.col("first_offset") - 1).alias("last_missing"),
+        (F.col("first_offset") - first_missing).alias("missing_messages"),
+        F.col("previous.last_received_at").alias("received_before"),
+        F.col("first_received_at").alias("received_after"),
+    )
+
+
+def _consecutive_runs(messages: DataFrame) -> DataFrame:
+    """The ends of each task's unbroken runs of offsets. Along a run, offset and place in the task rise together."""
+    in_order = messages.select(*MESSAGE_KEY, "received_at").sortWithinPartitions(*MESSAGE_KEY)
+    run = {"task": F.spark_partition_id(), "run": F.col("topic_offset") - place_in_task()}
+    return (
+        in_order.withColumns(run)
+        .groupBy("topic_partition", *run)
+        .agg(
+            F.min("topic_offset").alias("first_offset"),
+            F.max("topic_offset").alias("last_offset"),
+            F.min_by("received_at", "topic_offset").alias("first_received_at"),
+            F.max_by("received_at", "topic_offset").alias("last_received_at"),
+        )
     )
 
 

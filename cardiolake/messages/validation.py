@@ -7,7 +7,7 @@ from cardiolake.messages.codec import decode_messages
 from cardiolake.operators.categories import category_values, commonest_values
 from cardiolake.operators.layout import with_column_once
 from cardiolake.operators.reshape import small_table
-from cardiolake.schema import CATEGORIES, FIELDS, NUMERIC_FIELDS
+from cardiolake.schema import CATEGORIES, FIELDS
 from cardiolake.sources import files
 from cardiolake.sources.scratch import checkpoint
 from cardiolake.sources.tables import replacing
@@ -107,11 +107,19 @@ def find_unseen_categories(messages: DataFrame, study: DataFrame) -> DataFrame:
 
 
 def _payload_shapes(messages: DataFrame) -> DataFrame:
-    """The ``count`` of readable messages per device and shape: ``keys``, ``nulls`` and ``mistyped_fields``."""
-    readable = decode_messages(messages, NUMERIC_FIELDS).where("readable")
-    keyed = with_column_once(readable, "sent", F.from_json(F.col("payload").cast("string"), "map<string, string>"))
+    """The ``count`` of readable messages per device and shape: ``keys``, ``nulls`` and ``mistyped_fields``.
+
+    A complete record with just twelve colons has no room for another key, and need not be parsed for its keys.
+    """
+    text = F.col("payload").cast("string")
+    colons = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(":")))
+    unusual = F.greatest(colons != len(FIELDS), *(F.col(name).isNull() for name in FIELDS))
+    readable = decode_messages(messages).where("readable")
+    keyed = with_column_once(readable, "sent", F.from_json(F.when(unusual, text), "map<string, string>"))
     shape = {"keys": F.map_keys("sent"), "nulls": F.transform(F.map_values("sent"), lambda value: value.isNull())}
-    return keyed.withColumns(shape).groupBy("device_id", *shape, "mistyped_fields").count()
+    usual = {"keys": F.lit(list(FIELDS)), "nulls": F.array_repeat(F.lit(False), len(FIELDS))}
+    counts = keyed.withColumns(shape).groupBy("device_id", *shape, "mistyped_fields").count()
+    return counts.withColumns({name: F.coalesce(name, value) for name, value in usual.items()})
 
 
 def _last_entries() -> Column:

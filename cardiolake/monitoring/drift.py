@@ -26,28 +26,14 @@ def weekly_drift(store: DataFrame, study: DataFrame) -> DataFrame:
     bins = {name: _numeric_bin(F.col(name), cuts.get(name, [])) for name in NUMERIC_FEATURES}
     bins |= {name: F.col(name) for name in CATEGORIES}
 
-    baseline = checkpoint(
-        melt(study, [], bins, "feature", "bin")
-        .groupBy("feature", "bin")
-        .count()
-        .select("feature", "bin", (F.col("count") / study.agg(F.count("*")).scalar()).alias("expected"))
-    )
+    baseline = checkpoint(_study_shares(study, bins))
+    observed = checkpoint(_weekly_counts(store, bins, baseline))
+    totals = observed.groupBy("week_start", "feature").agg(F.sum("in_bin").alias("documents"))
     per_feature = baseline.groupBy("feature").agg(
         F.sum(_psi_term(F.lit(0), F.col("expected"))).alias("psi_if_empty"),
         F.max(F.when(F.col("bin").isNull(), F.col("expected"))).alias("expected_other"),
     )
 
-    timed = store.where(F.col("scored_at").isNotNull()).withColumn("week_start", week_start(F.col("scored_at")))
-    observed = checkpoint(
-        melt(timed, ["week_start"], bins, "feature", "bin")
-        .groupBy("week_start", "feature", "bin")
-        .count()
-        .join(baseline, ["feature", "bin"], "left")
-        .groupBy("week_start", "feature", F.when(F.col("expected").isNotNull(), F.col("bin")).alias("bin"), "expected")
-        .agg(F.sum("count").alias("in_bin"))
-    )
-    totals = observed.groupBy("week_start", "feature").agg(F.sum("in_bin").alias("documents"))
-
     expected = F.coalesce("expected", "expected_other")
     correction = _psi_term(F.col("in_bin") / F.col("documents"), expected) - _psi_term(F.lit(0), expected)
     psi = F.coalesce(F.max("psi_if_empty"), F.lit(0.0)) + F.sum(correction)
@@ -68,6 +54,25 @@ def study_cuts(study: DataFrame) -> dict[str, list[float]]:
     return dict(collect_bounded(cuts, len(NUMERIC_FEATURES), "numeric features"))
 
 
+def _study_shares(study: DataFrame, bins: dict[str, Column]) -> DataFrame:
+    """The share of the study that is ``expected`` in each feature's bins. The bin for other values is null."""
+    counts = melt(study, [], bins, "feature", "bin").groupBy("feature", "bin").count()
+    return counts.select("feature", "bin", (F.col("count") / study.agg(F.count("*")).scalar()).alias("expected"))
+
+
+def _weekly_counts(store: DataFrame, bins: dict[str, Column], baseline: DataFrame) -> DataFrame:
+    """The documents ``in_bin`` per week, feature and bin. A bin that the study lacks counts as the null bin."""
+    timed = store.where(F.col("scored_at").isNotNull()).withColumn("week_start", week_start(F.col("scored_at")))
+    return (
+        melt(timed, ["week_start"], bins, "feature", "bin")
+        .groupBy("week_start", "feature", "bin")
+        .count()
+        .join(baseline, ["feature", "bin"], "left")
+        .groupBy("week_start", "feature", F.when(F.col("expected").isNotNull(), F.col("bin")).alias("bin"), "expected")
+        .agg(F.sum("count").alias("in_bin"))
+    )
+
+
 def _numeric_bin(value: Column, cuts: list[float]) -> Column:
     """The name of a value's bin: the number of cuts below it."""
     name = F.when(finite(value).isNull(), None)

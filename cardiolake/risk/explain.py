@@ -1,5 +1,7 @@
 """What the risk models rely on, overall and for a single alert."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
@@ -12,6 +14,7 @@ from cardiolake.operators.reshape import small_table
 from cardiolake.risk.encoding import vector_slots
 from cardiolake.risk.model import classify_encoded, encode_for_scoring, is_high_risk
 from cardiolake.schema import FEATURES
+from cardiolake.sources import files
 
 # The standard forest has at most 76,650 nodes. At this bound the table of credits takes 44 MB.
 MAX_FOREST_NODES = 1_000_000
@@ -37,7 +40,7 @@ def explain_high_risk(store: DataFrame, model_path: str, reasons: int = 3) -> Da
     spark = store.sparkSession
     model = PipelineModel.load(model_path)
     forest = model.stages[-1]
-    base, first_leaves, leaf_credits = _leaf_credits(spark, model, model_path)
+    base, first_leaves, leaf_credits = _credit_leaves(_saved_nodes(spark, model, model_path), model)
     shared = spark.sparkContext.broadcast(leaf_credits)
 
     @F.pandas_udf("array<double>")
@@ -66,29 +69,42 @@ def explain_high_risk(store: DataFrame, model_path: str, reasons: int = 3) -> Da
     )
 
 
-def _leaf_credits(spark: SparkSession, model: PipelineModel, model_path: str) -> tuple[float, np.ndarray, np.ndarray]:
-    """The forest's base chance, the row of each tree's first leaf, and the credits per field of every leaf.
+class _LeafCredits(NamedTuple):
+    """The forest's base chance, the row of each tree's first leaf, and one row of credits per field for each leaf."""
+
+    base: float
+    first_leaves: np.ndarray
+    credits: np.ndarray
+
 
-    PySpark does not expose the nodes of a tree, but a saved forest holds them as a table, numbered depth first.
-    That is also the order in which Spark numbers the leaves.
+def _saved_nodes(spark: SparkSession, model: PipelineModel, model_path: str) -> pd.DataFrame:
+    """All nodes of a forest, tree by tree and depth first, which is also the order in which Spark numbers leaves.
+
+    PySpark does not expose the nodes of a tree, but a saved forest holds them as a table.
     """
     forest = model.stages[-1]
     if forest.totalNumNodes > MAX_FOREST_NODES:
         raise ValueError(f"a forest of more than {MAX_FOREST_NODES} nodes is too large to explain")
-    saved = spark.read.parquet(f"{model_path}/stages/*_{forest.uid}/data").select("treeID", "nodeData.*")
+    (folder,) = files.matching(spark, f"{model_path}/stages/*_{forest.uid}/data")
+    saved = spark.read.parquet(folder).select("treeID", "nodeData.*")
     healthy, diseased = F.col("impurityStats")[0], F.col("impurityStats")[1]
     chance = (diseased / (healthy + diseased)).alias("chance")
-    nodes = saved.select("treeID", "id", "leftChild", "rightChild", "split.featureIndex", chance).toArrow()
-    in_order = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
-    tree, number, left, right, slot, chance = map(np.asarray, in_order.columns)
+    nodes = saved.select("treeID", "id", "leftChild", "rightChild", "split.featureIndex", chance)
+    return nodes.toArrow().to_pandas().sort_values(["treeID", "id"])
+
 
+def _credit_leaves(nodes: pd.DataFrame, model: PipelineModel) -> _LeafCredits:
+    """Walk all trees level by level: a child has its parent's credits, plus the change in chance between the two."""
+    tree, number, left, right, slot, chance = (nodes[name].to_numpy() for name in nodes.columns)
     field_of_slot = np.array([FEATURES.index(field) for field, _ in vector_slots(model)])
     roots, is_leaf = np.flatnonzero(number == 0), left < 0
-    credits = np.zeros((len(tree), len(FEATURES)))
-    level = roots
-    while (level := level[~is_leaf[level]]).size:
-        parents = np.tile(level, 2)
-        level = roots[tree[parents]] + np.concatenate([left[level], right[level]])
-        credits[level] = credits[parents]
-        credits[level, field_of_slot[slot[parents]]] += chance[level] - chance[parents]
-    return float(chance[roots].mean()), np.searchsorted(np.flatnonzero(is_leaf), roots), credits[is_leaf] / len(roots)
+    credits = np.zeros((len(nodes), len(FEATURES)))
+    splitting = roots[~is_leaf[roots]]
+    while splitting.size:
+        parents = np.tile(splitting, 2)
+        children = roots[tree[parents]] + np.concatenate([left[splitting], right[splitting]])
+        credits[children] = credits[parents]
+        credits[children, field_of_slot[slot[parents]]] += chance[children] - chance[parents]
+        splitting = children[~is_leaf[children]]
+    first_leaves = np.searchsorted(np.flatnonzero(is_leaf), roots)
+    return _LeafCredits(float(chance[roots].mean()), first_leaves, credits[is_leaf] / len(roots))

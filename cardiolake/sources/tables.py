@@ -38,13 +38,8 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write the rows in place of any earlier table at the path, and return the written table.
-
-    With ``partition_by`` the rows are rebalanced first: a small partition becomes one file, and a hot one is
-    shared among many tasks.
-    """
-    laid_out = rows.hint("rebalance", partition_by) if partition_by else rows
-    replacing(laid_out, path).parquet(path, partitionBy=partition_by)
+    """Write the rows in place of any earlier table at the path, and return the written table."""
+    replacing(rows, path).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -17,12 +17,14 @@ LATEST_SCHEMA = f"{DOCUMENT_SCHEMA}, first_scored_at timestamp_ntz, times_scored
 def compact_store(store: DataFrame, path: str) -> DataFrame:
     """Write the store by ``scored_day`` with one row for documents that differ only in their id, and return it.
 
-    The row keeps the lowest id and the number of ``copies``. Copies are merged before the shuffle.
+    The row keeps the lowest id and the number of ``copies``. Copies are merged before the shuffle. Tasks then write
+    equal ranges of days and ids, so a quiet day becomes one file and a busy one is shared among many tasks.
     """
     merged = store.groupBy(*FIELDS, *SCORE_COLUMNS).agg(
         F.min("prediction_id").alias("prediction_id"), F.count("*").alias("copies")
     )
-    return replace_table(merged.select(*DOCUMENT_COLUMNS, scored_day(), "copies"), path, partition_by="scored_day")
+    by_day = merged.select(*DOCUMENT_COLUMNS, scored_day(), "copies").repartitionByRange("scored_day", "prediction_id")
+    return replace_table(by_day, path, partition_by="scored_day")
 
 
 def latest_predictions_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -1,10 +1,12 @@
-"""Decoding and sorting messages, against Python's JSON parser."""
+"""Decoding messages, against Python's JSON parser, and sorting and auditing them."""
 
 import json
 import math
 import random
+from itertools import pairwise
 
 from cardiolake.messages.codec import decode_messages, encode_records
+from cardiolake.messages.traffic import OFFSET_BLOCK_BITS, offset_gaps
 from cardiolake.messages.validation import find_unseen_categories, sort_messages
 from cardiolake.operators.categories import COMMON_VALUES
 from cardiolake.schema import CATEGORIES, FIELDS, KINDS, MESSAGE_KEY, NUMERIC_FIELDS
@@ -81,3 +83,15 @@ def test_a_value_that_is_rare_in_the_study_is_not_unseen(spark):
     payloads = ({"payload": json.dumps({"resting_ecg": note}).encode()} for note in [*known, "new"])
     unseen = find_unseen_categories(frame(spark, "record_messages", payloads), study)
     assert unseen.select("field_name", "category", "messages").collect() == [("resting_ecg", "new", 1)]
+
+
+def test_gaps_are_found_however_the_messages_are_scattered(spark, many_partitions):
+    draw = random.Random(9)
+    first = 2**OFFSET_BLOCK_BITS - 200
+    offsets = [offset for offset in range(first, first + 400) if draw.random() < 0.8]
+    messages = [{"topic_partition": partition, "topic_offset": offset} for partition in (0, 1) for offset in offsets]
+    draw.shuffle(messages)
+    gaps = offset_gaps(frame(spark, "record_messages", messages).coalesce(2))
+    missing = [(before + 1, after - 1) for before, after in pairwise(offsets) if after > before + 1]
+    found = sorted(gaps.select("topic_partition", "first_missing", "last_missing").collect())
+    assert found == [(partition, *gap) for partition in (0, 1) for gap in missing]

@@ -9,7 +9,11 @@ from cardiolake.intake.lines import open_delivery
 from cardiolake.intake.records import accepted_records, rejected_lines
 from cardiolake.messages.codec import decode_messages
 from cardiolake.messages.validation import judge_messages
-from cardiolake.risk.scoring import score_messages
+from cardiolake.risk.classifiers import random_forest
+from cardiolake.risk.model import with_probability
+from cardiolake.risk.scoring import rescore, score_messages
+from cardiolake.risk.training import TrainingSet, trainable
+from cardiolake.schema import STUDY_KEY
 from cardiolake.sources.tables import read_table
 from tests.support import physical_plan
 
@@ -65,6 +69,15 @@ def test_a_filter_on_decoded_fields_does_not_repeat_the_parse(spark, tiny_dir):
     assert physical_plan(filtered).count("from_json") == physical_plan(decoded).count("from_json")
 
 
+def test_labels_do_not_repeat_the_forest(spark, tiny_dir):
+    study = read_table(spark, tiny_dir, "study_records")
+    model = TrainingSet.of(trainable(study), STUDY_KEY).fit(random_forest(2, 1))
+    scored = score_messages(read_table(spark, tiny_dir, "record_messages"), model)
+    rescored = rescore(read_table(spark, tiny_dir, "stored_predictions"), model)
+    calls = [physical_plan(result).count("UDF(") for result in (with_probability(study, model), scored, rescored)]
+    assert calls[0] == calls[1] == calls[2] > 0
+
+
 def test_parsing_stays_in_compiled_jvm_code(spark, tiny_dir, without_adaptive_execution):
     messages = read_table(spark, tiny_dir, "record_messages")
     delivery = open_delivery(read_table(spark, tiny_dir, "intake_lines"))
