@@ -30,3 +30,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and go on from that copy."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: readers can skip columns, and the optimizer learns the true size."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
