@@ -10,6 +10,8 @@ import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import cache, lru_cache
+from heapq import nlargest
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow.compute as pc
@@ -34,6 +36,7 @@ _FINDINGS = """array<struct<license: string, verdict: string, start: long, end:
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 _WINNERS = 6
+_NEAR_WORDS = 6
 _NEGATION_REACH = 2
 
 
@@ -108,7 +111,7 @@ class _Scanner:
         """The notices of a block, with ranges in words. Each is blanked out before the block is ranked again."""
         block, notices = list(words), []
         while not self.cues.isdisjoint(block):
-            compared = (self._compare(block, template, saved) for saved, template in self._rank(block))
+            compared = (self._compare(block, *winner) for winner in self._rank(block))
             fitting = [found for found in compared if found.similarity >= self.min_similarity]
             if not fitting:
                 break
@@ -118,13 +121,19 @@ class _Scanner:
         return sorted(notices, key=lambda found: found.start)
 
     def _rank(self, block: list[str]) -> list[tuple[int, int]]:
-        """The bytes saved and the number of the templates that save most, in all and for their own length."""
-        data = _spelled(block)
-        alone = len(self.alone.compress(data))
-        saved = [alone - len(compressor.compress(data)) for compressor in self.compressors]
-        by_bytes = sorted(range(len(saved)), key=lambda each: -saved[each])
-        by_share = sorted(range(len(saved)), key=lambda each: -saved[each] / len(self.wordings[each]))
-        return [(saved[each], each) for each in sorted({*by_bytes[:_WINNERS], *by_share[:_WINNERS]})]
+        """The number and saved bytes of the templates that save most on the block, or on the words next to its cues.
+
+        In a whole block, the few bytes that a one-line template saves would drown in the noise of entropy coding.
+        """
+        cues = (at for at, word in enumerate(block) if word in self.cues)
+        near = {at + step for at in cues for step in range(-_NEAR_WORDS, _NEAR_WORDS + 1)}
+        winners = {}
+        for words in (block, [word for at, word in enumerate(block) if at in near]):
+            data = _spelled(words)
+            alone = len(self.alone.compress(data))
+            saved = (alone - len(compressor.compress(data)) for compressor in self.compressors)
+            winners.update(nlargest(_WINNERS, enumerate(saved), key=itemgetter(1)))
+        return sorted(winners.items())
 
     def _compare(self, block: list[str], template: int, saved: int) -> _Finding:
         wording = self.wordings[template]
