@@ -71,7 +71,7 @@ def describe_documents(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the array ``statistics`` of every row, saved so that fitting and scoring read the texts once.
 
     The statistics of a null or empty text are all 0, and it is scored like any other. Null and repeated ids are
-    handed on, and other columns are ignored.
+    handed on, other columns are ignored, long texts are read whole, and an empty table gives no rows.
     """
     counts = F.col("counts")
     values = [counts["n_words"], *(F.coalesce(ratio(counts, name), F.lit(0.0)) for name in RATIOS)]
@@ -134,7 +134,7 @@ def _calibrate(scored: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     step = F.round(F.least(F.greatest("score", F.lit(-1.0)), F.lit(2.0)) / CALIBRATION_STEP)
     pooled = scored.groupBy(step.alias("step")).agg(F.avg("label").alias("label"), F.count("*").alias("rows"))
     points = pooled.withColumn("features", array_to_vector(F.array(F.col("step") * CALIBRATION_STEP)))
-    curve = IsotonicRegression(weightCol="rows").fit(points.coalesce(1))
+    curve = IsotonicRegression(weightCol="rows").fit(points.repartition(1))
     return curve.boundaries.toArray(), np.clip(curve.predictions.toArray(), 0, 1)
 
 

@@ -1,7 +1,9 @@
 """Running vectorised Python inside Spark tasks, on pieces small enough to bound a worker's memory."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +19,9 @@ from cardiolake.llm.texts import Texts
 PIECE_BYTES = 2**18
 PIECE_ROWS = 256
 
+_STRETCH = 128
+_STRETCH_SCHEMA = "name string, start long, values binary"
+
 NamedVectors = Iterable[tuple[str, np.ndarray]]
 
 
@@ -54,26 +59,34 @@ def per_text(compute: Callable[[Texts], pa.Array | list], text: Column, result:
 def sum_vectors(rows: DataFrame, vectors_of: Callable[[pa.RecordBatch], NamedVectors]) -> dict[str, np.ndarray]:
     """Add up, name by name, the arrays that ``vectors_of`` makes of batches of rows; the sums come back flat.
 
-    Each partition sends one array for each name, and only the totals are collected. The names must be few.
+    Each partition sends its own sums in short stretches, which many tasks add up. Only the totals are collected, so
+    the names must be few.
     """
     share_library()
-    schema = "name string, vector binary"
 
-    def sent(batch: pa.RecordBatch) -> NamedVectors:
-        return ((name.as_py(), np.frombuffer(vector.as_py())) for name, vector in zip(*batch.columns))
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, total in _added(pair for batch in batches for pair in vectors_of(batch)).items():
+            starts = range(0, len(total), _STRETCH)
+            yield _stretches({(name, start): total[start : start + _STRETCH] for start in starts})
+
+    def sum_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = (row for batch in batches for row in batch.to_pylist())
+        if sums := _added(((row["name"], row["start"]), np.frombuffer(row["values"])) for row in sent):
+            yield _stretches(sums)
+
+    partial = rows.mapInArrow(sum_partition, _STRETCH_SCHEMA)
+    totals = sorted(partial.repartition("name", "start").mapInArrow(sum_stretches, _STRETCH_SCHEMA).collect())
+    return {name: np.frombuffer(b"".join(row["values"] for row in own)) for name, own in groupby(totals, itemgetter(0))}
 
-    partial = rows.mapInArrow(_adder(vectors_of), schema)
-    totals = partial.repartition("name").mapInArrow(_adder(sent), schema)
-    return {name: np.frombuffer(vector) for name, vector in totals.collect()}
 
+def _added(vectors: Iterable[tuple[Hashable, np.ndarray]]) -> dict:
+    sums = {}
+    for key, vector in vectors:
+        sums[key] = sums.get(key, 0) + vector.astype(np.float64).ravel()
+    return sums
 
-def _adder(vectors_of: Callable[[pa.RecordBatch], NamedVectors]) -> Callable:
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for name, vector in vectors_of(batch):
-                sums[name] = sums.get(name, 0) + vector.astype(np.float64)
-        for name, total in sums.items():
-            yield pa.record_batch({"name": [name], "vector": [total.tobytes()]})
 
-    return add
+def _stretches(sums: dict[tuple[str, int], np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(
+        [{"name": name, "start": start, "values": values.tobytes()} for (name, start), values in sums.items()]
+    )
