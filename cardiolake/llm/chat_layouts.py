@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from cardiolake.llm.tasks import per_text
 from cardiolake.llm.texts import Texts
 
-ROLE_NAMES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
+# Other datasets' names for the two main roles.
+ROLE_ALIASES = (("human", "user"), ("prompter", "user"), ("gpt", "assistant"), ("bot", "assistant"))
 
 _CONVERTED = "fingerprint string, layout string, turns array<struct<turn: long, role: string, text: string>>"
 _CACHED_SHAPES = 10_000
@@ -41,11 +42,12 @@ class Turns:
 
 @dataclass(frozen=True)
 class Layout:
-    """A mapping to canonical turns for the records that have all the ``required`` paths."""
+    """A mapping to canonical turns for the records that have all the ``required`` paths, and its names for roles."""
 
     name: str
     required: tuple[str, ...]
     turns: tuple[Turns, ...]
+    role_aliases: tuple[tuple[str, str], ...] = ROLE_ALIASES
 
 
 def _exchange(name: str, request: tuple[str, ...], answer: str) -> Layout:
@@ -55,6 +57,7 @@ def _exchange(name: str, request: tuple[str, ...], answer: str) -> Layout:
 _SYSTEM = Turns(("system", "system_prompt"), "system")
 
 COMMON_LAYOUTS = (
+    Layout("numbered_turn", ("turn", "role", "text"), (Turns(("text",), number_at="turn"),), role_aliases=()),
     Layout("messages", ("messages[].role",), (_SYSTEM, Turns(("content", "content[].text"), each="messages[]"))),
     Layout("speakers", ("conversations[].from",), (_SYSTEM, Turns(("value",), role_at="from", each="conversations[]"))),
     _exchange("instruction_output", ("instruction", "input"), "output"),
@@ -62,7 +65,6 @@ COMMON_LAYOUTS = (
     _exchange("prompt_completion", ("prompt",), "completion"),
     _exchange("prompt_response", ("prompt",), "response"),
     _exchange("question_answer", ("question",), "answer"),
-    Layout("numbered_turn", ("turn", "role", "text"), (Turns(("text",), number_at="turn"),)),
 )
 
 
@@ -76,8 +78,8 @@ def convert_records(records: DataFrame, layouts: Sequence[Layout] = COMMON_LAYOU
 
     The first of the ``layouts`` that fits is taken, and further fields or columns are ignored. A record that no layout
     fits has a null layout and no turns; grouping those by fingerprint shows which layouts are missing. A null or
-    unreadable record has no fingerprint either. A null role or text is empty, the ``ROLE_NAMES`` become ``user`` and
-    ``assistant``, and a turn number that is no 64-bit integer is null. Null and repeated ids are handed on.
+    unreadable record has no fingerprint either. A null role or text is empty, a text of any length stays whole, and
+    a turn number that is no 64-bit integer is null. Null and repeated ids are handed on.
     """
     chosen: dict[str, Layout | None] = {}
 
@@ -134,12 +136,12 @@ def _text(start: Any, paths: Sequence[str]) -> str:
 
 
 def _turns(record: Any, layout: Layout) -> list[tuple[int | None, str, str]]:
-    turns = []
+    turns, aliases = [], dict(layout.role_aliases)
     for source in layout.turns:
         for item in _values(record, source.each):
             text, role = _text(item, source.text), source.role or _text(item, [source.role_at])
             numbers = _values(item, source.number_at) if source.number_at else [len(turns)]
             number = next((each for each in numbers if type(each) is int and -(2**63) <= each < 2**63), None)
             if text or not source.role:
-                turns.append((number, ROLE_NAMES.get(role, role), text))
+                turns.append((number, aliases.get(role, role), text))
     return turns
