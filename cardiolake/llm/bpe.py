@@ -53,7 +53,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``token_ends`` (the byte offset after each token in the text) of every row.
 
     There are no special tokens: their spelling in a text is ordinary text. A null or empty text has no tokens. Null
-    and repeated ids are handed on, other columns are ignored, and a text of any length is encoded whole.
+    and repeated ids are handed on, other columns are ignored, and a text of any length is encoded whole. An empty
+    table gives no rows.
     """
     share_library()
     codec = docs.sparkSession.sparkContext.broadcast(_Codec(vocabulary.ranks))

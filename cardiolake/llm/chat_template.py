@@ -83,7 +83,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     A loss span is the range of code points of one text of the trained role, without its markers. A conversation is
     one row, unless it is longer than ``part_turns``: then tasks share it, and its rows in the order of ``part`` make
     the whole text. Turns are ordered by ``turn``, nulls last, and ties by role and text. Repeated rows are repeated
-    turns, a null role or text is empty, and rows with a null id are one conversation. Other columns are ignored.
+    turns, a null role or text is empty, and rows with a null id are one conversation. Other columns are ignored,
+    long texts stay whole, and an empty table gives no rows.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     stretch = F.coalesce(F.expr(f"turn div {part_turns}"), F.lit(2**63 - 1)).alias("stretch")

@@ -52,7 +52,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     (``item_id``, ``text``), and ``item_ids`` the ids of those windows' items, as sorted strings. Words are runs of
     ASCII letters, ASCII digits and anything beyond ASCII, with A to Z in lower case. A null or empty text has no words,
     on either side, and long texts are read whole. An item with a null id hits words but is not listed, and repeated
-    items count once. Null and repeated document ids are handed on, and other columns are ignored.
+    items count once. Null and repeated document ids are handed on, and other columns are ignored. No documents give
+    no rows, and an empty benchmark no hits.
     """
     probed, occurrences, windows = _search(docs, benchmark, overlap)
     words = occurrences.select("key", F.explode(F.expr("sequence(start, start + size - 1)")).alias("word"))

@@ -88,7 +88,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     A text is ambiguous if its language leads the runner-up by less than ``min_lead``. Ties go to the first language
     in alphabetical order. A null text, a text without a letter and any text under a model without languages is
-    ``und``, ambiguous and scored 0. Null and repeated ids are handed on, and other columns are ignored.
+    ``und``, ambiguous and scored 0. Null and repeated ids are handed on, other columns are ignored, long texts are
+    read whole, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     found = per_text(

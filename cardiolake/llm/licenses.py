@@ -52,7 +52,8 @@ def scan_licenses(
     their differences. Its verdict is ``exact``, ``reworded``, or ``altered`` if a version, a name or a negation
     differs; an altered notice needs a reader and confirms nothing. Each template must hold one of the ``cue_words``.
     A null or empty text has no findings, and a text of any length is searched whole. Of templates that fit equally
-    well the first wins. Null and repeated ids are handed on, and other columns are ignored.
+    well the first wins. Null and repeated ids are handed on, other columns are ignored, and an empty table gives no
+    rows.
     """
     settings = tuple(templates), tuple(word.lower() for word in cue_words), min_similarity
     _scanner(*settings)

@@ -48,8 +48,8 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     Texts are linked if they are equal or their weighted shingles reach the threshold, and a class is a connected
     component. Exactly one document of a class is ``kept``: that with the least id, null ids last, and of equal ids
     that with the least digest. Rows equal in id and text are one document, of ``n_rows`` rows. Null and empty texts
-    are copies of each other, and any other text without a word is linked only to its exact copies. Texts are read
-    whole, and other columns are ignored.
+    are copies of each other, and any other text without a word is linked only to its exact copies. Long texts are
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _classes(docs, matching).select("key.doc_id", F.col("root.doc_id").alias("class_id"), "kept", "n_rows")
 

@@ -112,7 +112,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, min_post
     """For every row: ``doc_id``, its text ``counts``, ``base_failed``, ``kept``, ``posterior`` and ``objections``.
 
     ``objections`` names the rules that voted bad. A null or empty text has no words and fails the base test. Null and
-    repeated ids are handed on, and each row counts once in the fit. Other columns are ignored. The texts are read once.
+    repeated ids are handed on, and each row counts once in the fit. Other columns are ignored, every text is read
+    once and whole, and an empty table gives no rows.
     """
     counted = checkpoint(docs.select("doc_id", text_counts().alias("counts")))
     model, counts = fit_label_model(counted, rules), F.col("counts")

@@ -49,7 +49,7 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     Spans are equal if their words are, whatever white space parts them. The first occurrence is that in the document
     with the least id, null ids last and equal ids by a hash of the text, and there the leftmost. Rows equal in id and
     text are one document and get the same result. A null text stays null, and a text without repeats stays exactly
-    as it is. Texts are read whole, and other columns are ignored.
+    as it is. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     cut = _cut(docs.select("doc_id", "text"), size)
     removed = F.coalesce(F.length("row.text") - F.length("text"), F.lit(0)).cast("long")

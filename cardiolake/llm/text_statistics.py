@@ -26,7 +26,7 @@ COUNTS = {
     "n_letters": "letters",
     "n_capitals": "capital letters",
     "n_digits": "numerals",
-    "n_doubled_marks": "ASCII punctuation marks that repeat the character before them",
+    "n_doubled_marks": "ASCII punctuation marks and control characters that repeat the character before them",
     "n_plain_words": "words of letters with at most one other character",
     "n_short_words": "plain words of at most SHORT_WORD_CHARS letters, which are mostly function words",
     "n_long_words": "words of more than LONG_WORD_CHARS code points",

@@ -66,8 +66,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability of being toxic, for every row. Nothing is shuffled.
 
-    A null or empty text has no terms and gets the score of the bias alone. Null and repeated ids are handed on, and
-    other columns are ignored.
+    A null or empty text has no terms and gets the score of the bias alone. Null and repeated ids are handed on,
+    other columns are ignored, long texts are read whole, and an empty table gives no rows.
     """
 
     def score(texts: Texts) -> pa.Array:
