@@ -1,24 +1,20 @@
 """The feature vector: six numbers, then one block per category with a slot for each known value and one for others."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiolake.operators.categories import COMMON_VALUES, category_values, commonest_values
+from cardiolake.operators.categories import category_values
 from cardiolake.operators.layout import collect_bounded
 from cardiolake.operators.ordered import running_totals
 from cardiolake.operators.reshape import small_table
 from cardiolake.schema import CATEGORIES, NUMERIC_FEATURES
 
-logger = logging.getLogger(__name__)
-
 VECTOR = "features"
-# Every known value is a slot of the vector, so the vocabulary is part of the model and travels with it.
-MAX_VALUES = 20_000
+MAX_VALUES = 100_000
 
 
 def index_categories(records: DataFrame) -> DataFrame:
@@ -41,27 +37,23 @@ def index_categories(records: DataFrame) -> DataFrame:
     )
 
 
-def fit_encoder(records: DataFrame, pool_rare: bool = False) -> PipelineModel:
+def fit_encoder(records: DataFrame, max_values: int = MAX_VALUES) -> PipelineModel:
     """The stages that add ``VECTOR`` to any record, its slots in the order of ``index_categories``.
 
-    A null number becomes NaN. With ``pool_rare``, a category of more than ``COMMON_VALUES`` values has slots only
-    for the commonest, and the others share the slot for unknown values.
+    Every value of the records gets a slot, and a null number becomes NaN. The records are read once. The vocabulary
+    is part of the model and is sent to every task, so more than ``max_values`` values in all are an error.
     """
-    sizes = category_values(records).dropna().distinct().groupBy("field_name").count()
-    widest = max((size["count"] for size in collect_bounded(sizes, len(CATEGORIES), "categories")), default=0)
-    if pool_rare and widest > COMMON_VALUES:
-        logger.warning("A category has %d values; all but the %d commonest count as unknown", widest, COMMON_VALUES)
-        common = commonest_values(records)
-        records = records.withColumns({name: F.when(F.col(name).isin(common[name]), F.col(name)) for name in common})
-    elif widest > MAX_VALUES:
-        raise ValueError(f"a category with {widest} values is too varied for a slot each; pool the rare ones")
+    counts = category_values(records).dropna().groupBy("field_name", "category").count()
+    found = collect_bounded(counts, max_values, "category values; raise max_values if the model may be that large")
+    found.sort(key=lambda value: (-value["count"], value.category))
 
     # One-hot slots are named after their values, and Spark refuses an empty name; hence names like 'sex=M'.
     named = {f"{name}_slot": f"concat('{name}=', {name})" for name in CATEGORIES}
+    labels = [[f"{name}={value.category}" for value in found if value.field_name == name] for name in CATEGORIES]
     indexed, blocks = ([f"{name}_{step}" for name in CATEGORIES] for step in ("index", "block"))
     stages = [
         _adding(named),
-        StringIndexer(inputCols=list(named), outputCols=indexed, stringOrderType="frequencyDesc", handleInvalid="keep"),
+        _indexer(labels).setInputCols(list(named)).setOutputCols(indexed).setHandleInvalid("keep"),
         OneHotEncoder(inputCols=indexed, outputCols=blocks, dropLast=False),
         _assembler([*NUMERIC_FEATURES, *blocks]),
     ]
@@ -86,6 +78,16 @@ def vector_slots(model: PipelineModel) -> list[tuple[str, str | None]]:
     return [(name, name) for name in NUMERIC_FEATURES] + [(field, n) for field, known in blocks for n in (*known, None)]
 
 
+def _indexer(labels: list[list[str]]) -> StringIndexerModel:
+    """``from_arrays_of_labels`` would pad the shorter lists with nulls, each of which becomes a slot."""
+    gateway = SparkSession.active().sparkContext._gateway
+    text = gateway.jvm.java.lang.String
+    arrays = gateway.new_array(text, len(labels), 0)
+    for place, known in enumerate(labels):
+        arrays[place] = StringIndexerModel._new_java_array(known, text)
+    return StringIndexerModel._create_from_java_class("org.apache.spark.ml.feature.StringIndexerModel", arrays)
+
+
 def _adding(expressions: dict[str, str]) -> SQLTransformer:
     columns = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
     return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")

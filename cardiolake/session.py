@@ -46,8 +46,8 @@ def session_settings(spark: SparkSession, settings: Settings) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], R]]) -> list[R]:
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], R]], at_once: int = CONCURRENT_JOBS) -> list[R]:
     """Run independent Spark jobs side by side, so that one's pauses leave no executor idle; results in order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -20,15 +20,15 @@ MAX_CLASSES = 1000
 WEIGHTS_SCHEMA = "sentiment string, bucket int, label_index int, log_prior double, idf double, log_weight double"
 
 
-def fit_classifier(texts: DataFrame, stop_words: Sequence[str]) -> PipelineModel | None:
-    """Fit on the labelled ones of distinct texts; ``None`` if there are none.
+def fit_classifier(texts: DataFrame, stop_words: Sequence[str], max_classes: int = MAX_CLASSES) -> PipelineModel | None:
+    """Fit on the labelled ones of distinct texts; ``None`` if there are none. More than ``max_classes`` are an error.
 
     Classes are numbered by falling number of texts, then in code point order, and the lower number wins a tie
     between posteriors. The model refuses to index a sentiment that it has not seen.
     """
     preparation = term_stages(stop_words)
     examples = checkpoint(PipelineModel(preparation).transform(labelled(texts)).select("sentiment", "term_counts"))
-    sizes = collect_bounded(examples.groupBy("sentiment").count(), MAX_CLASSES, "different sentiments")
+    sizes = collect_bounded(examples.groupBy("sentiment").count(), max_classes, "different sentiments")
     if not sizes:
         return None
     classes = [name for name, _ in sorted(sizes, key=lambda size: (-size["count"], size.sentiment))]

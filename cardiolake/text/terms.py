@@ -15,9 +15,9 @@ BUCKETS = 2048
 MAX_STOP_WORDS = 100_000
 
 
-def stop_list(words: DataFrame) -> list[str]:
-    """The different lower-cased words of a stop word table."""
-    return sorted({row.word.lower() for row in collect_bounded(words.select("word"), MAX_STOP_WORDS, "stop words")})
+def stop_list(words: DataFrame, max_words: int = MAX_STOP_WORDS) -> list[str]:
+    """The different lower-cased words of a stop word table. Every task gets them, so over ``max_words`` is an error."""
+    return sorted({row.word.lower() for row in collect_bounded(words.select("word"), max_words, "stop words")})
 
 
 def distinct_texts(texts: DataFrame) -> DataFrame:
