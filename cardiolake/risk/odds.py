@@ -3,22 +3,21 @@
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import StandardScaler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiolake.operators.layout import collect_bounded
 from cardiolake.operators.reshape import small_table
 from cardiolake.risk.classifiers import LABEL, RIDGE_PENALTY, logistic_regression
 from cardiolake.risk.encoding import VECTOR, vector_slots
 from cardiolake.risk.training import TrainingSet
 from cardiolake.schema import OUTCOME
+from cardiolake.sources.scratch import checkpoint
 
 ODDS_SCHEMA = "term string, spread double, odds_ratio double"
-# A Newton step sums a matrix of terms by terms in every task.
-MAX_NEWTON_TERMS = 500
+# The weights are right to about this slope divided by the penalty.
+FLAT_SLOPE = 1e-11
 
 
 def odds_ratios(records: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,33 +36,52 @@ def odds_ratios(records: DataFrame, key: Sequence[str]) -> DataFrame:
     examples = scaler.transform(named.drop(VECTOR))
 
     fitted = logistic_regression(tolerance=1e-9).fit(examples)
-    weights = np.append(fitted.coefficients.toArray(), fitted.intercept)
-    if len(terms) <= MAX_NEWTON_TERMS:
-        weights = _newton_step(examples, training.rows, weights)
+    weights = _newton_step(examples, training.rows, np.append(fitted.coefficients.toArray(), fitted.intercept))
     spreads = [*scaler.std.toArray(), None]
     return small_table(spark, ODDS_SCHEMA, zip([*terms.values(), "intercept"], spreads, np.exp(weights), strict=True))
 
 
 def _newton_step(examples: DataFrame, rows: int, weights: np.ndarray) -> np.ndarray:
-    """Better weights, the intercept last. Spark's solver stops with about five digits right; this doubles them."""
-    size = len(weights)
+    """Better weights, the intercept last. Spark's solver stops with about five digits right; this doubles them.
 
-    def sum_derivatives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((size + 1, size))
+    The step is found by conjugate gradients, which only ever multiply the Hessian by a vector. So a task holds its
+    rows' non-zero terms and one number per term, however many terms there are.
+    """
+    vector = F.unwrap_udt(VECTOR)
+    places = F.coalesce(vector["indices"], F.transform(vector["values"], lambda _, place: place))
+    sparse = checkpoint(examples.select(places.alias("places"), vector["values"].alias("values"), LABEL))
+    penalty = np.append(np.full(len(weights) - 1, RIDGE_PENALTY), 0)
+
+    residual = _loss_derivative(sparse, weights) / rows + penalty * weights
+    step, direction = np.zeros_like(weights), residual
+    for _ in range(2 * len(weights)):
+        slope = residual @ residual
+        if slope <= FLAT_SLOPE**2:
+            break
+        curved = _loss_derivative(sparse, weights, direction) / rows + penalty * direction
+        length = slope / (direction @ curved)
+        step, residual = step + length * direction, residual - length * curved
+        direction = residual + (residual @ residual) / slope * direction
+    return weights - step
+
+
+def _loss_derivative(sparse: DataFrame, weights: np.ndarray, direction: np.ndarray | None = None) -> np.ndarray:
+    """The gradient of the summed logistic loss at the weights or, given a direction, its Hessian times that."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(weights))
         for batch in batches:
-            design = np.column_stack([np.stack(batch["terms"].to_numpy()), np.ones(len(batch))])
-            chances = (1 + np.tanh(design @ weights / 2)) / 2
-            sums[0] += design.T @ (chances - batch[LABEL].to_numpy())
-            sums[1:] += (design.T * chances * (1 - chances)) @ design
-        yield pd.DataFrame({"place": np.arange(sums.size), "amount": sums.ravel()})
-
-    totals = (
-        examples.select(vector_to_array(VECTOR).alias("terms"), LABEL)
-        .mapInPandas(sum_derivatives, "place bigint, amount double")
-        .groupBy("place")
-        .agg(F.sum("amount") / rows)
-    )
-    means = np.array([mean for _, mean in sorted(collect_bounded(totals, (size + 1) * size, "derivatives"))])
-    gradient, hessian = means[:size], means[size:].reshape(size, size)
-    penalty = np.diag([RIDGE_PENALTY] * (size - 1) + [0.0])
-    return weights - np.linalg.solve(hessian + penalty, gradient + penalty @ weights)
+            row = batch["places"].value_parent_indices().to_numpy()
+            places, values = (batch[name].flatten().to_numpy() for name in ("places", "values"))
+            margins = np.bincount(row, values * weights[places], len(batch)) + weights[-1]
+            chances = (1 + np.tanh(margins / 2)) / 2
+            if direction is None:
+                factors = chances - batch[LABEL].to_numpy()
+            else:
+                along = np.bincount(row, values * direction[places], len(batch)) + direction[-1]
+                factors = chances * (1 - chances) * along
+            sums += np.append(np.bincount(places, values * factors[row], len(weights) - 1), factors.sum())
+        yield pa.record_batch({"place": np.arange(len(sums)), "amount": sums})
+
+    totals = sparse.mapInArrow(partial_sums, "place bigint, amount double").groupBy("place").sum("amount")
+    return np.array([total for _, total in sorted(totals.collect())])
