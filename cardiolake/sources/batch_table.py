@@ -8,24 +8,17 @@ from cardiolake.sources.tables import read_parquet
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Store a micro-batch once. Replayed after a crash, it replaces its first attempt only if that did not finish.
+    """Store a micro-batch once. It is written under a name that readers skip, and then shown by one rename.
 
-    So finished files never change, and another stream can follow the table.
+    So a reader sees a batch whole or not at all, its files never change, and another stream can follow the table.
     """
-    folder = _folder(path, batch_id)
-    if not files.exists(rows.sparkSession, f"{folder}/{files.SUCCESS_MARKER}"):
-        rows.write.mode("overwrite").options(**files.MARK_SUCCESS).parquet(folder)
-
-
-def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """The rows of one stored micro-batch."""
-    return read_parquet(spark, _folder(path, batch_id), schema)
+    spark, folder = rows.sparkSession, f"{path}/batch_id={batch_id}"
+    if not files.exists(spark, folder):
+        draft = files.draft_path(path)
+        rows.write.parquet(draft)
+        files.publish(spark, draft, folder)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Everything stored so far; no rows before the first micro-batch."""
     return read_parquet(spark, path, schema) if files.exists(spark, path) else small_table(spark, schema, [])
-
-
-def _folder(path: str, batch_id: int) -> str:
-    return f"{path}/batch_id={batch_id}"

@@ -1,4 +1,8 @@
-"""Questions about paths, on any file system that Spark can reach."""
+"""Paths and small files, on any file system that Spark can reach."""
+
+import uuid
+from bisect import bisect_left
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -53,6 +57,47 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that match a glob pattern, sorted; none if the folder is missing."""
+    return [path.rpartition("/")[2] for path in matching(spark, f"{folder}/{pattern}")]
+
+
+def count_numbered(spark: SparkSession, folder: str) -> int:
+    """How many files named 1, 2, 3 and so on a folder has. A binary search spares listing them."""
+    beyond = 1
+    while exists(spark, f"{folder}/{beyond}"):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda number: not exists(spark, f"{folder}/{number}"))
+
+
+def draft_path(folder: str) -> str:
+    """A new path in a folder, with a name that Spark's readers skip."""
+    return f"{folder}/_draft-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft its real name, which must be free. This is one step wherever renaming is atomic."""
+    file_system, located = _locate(spark, path)
+    if file_system.exists(located) or not file_system.rename(_locate(spark, draft)[1], located):
+        raise OSError(f"{draft} could not be published as {path}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    draft = draft_path(path.rpartition("/")[0])
+    file_system, located = _locate(spark, draft)
+    with closing(file_system.create(located)) as stream:
+        stream.write(text.encode())
+    publish(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     file_system, located = _locate(spark, path)
     return file_system.makeQualified(located).toString()
