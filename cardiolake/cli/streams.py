@@ -24,6 +24,7 @@ KEYED_TABLES = {
     "latest": latest_predictions_table,
 }
 
+_KIND = setting("kind", "which table lies in the folder", choices=KEYED_TABLES)
 _TABLES = location("--tables", "the folder in which each table has a folder of its name")
 _RUN = (
     location("--progress", "the folder in which the stream keeps its progress"),
@@ -82,12 +83,19 @@ def classify_texts(spark: SparkSession, args: Namespace) -> None:
     wait_for(start_text_classification(texts, args.model, args.table, _run(args)))
 
 
-@command(setting("kind", "which table lies in the folder", choices=KEYED_TABLES), TABLE, OUTPUT)
+@command(_KIND, TABLE, OUTPUT)
 def show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show the current rows of a table that watch-topic, watch-store or merge-latest keeps."""
     return KEYED_TABLES[args.kind](spark, args.table).read()
 
 
+@command(_KIND, TABLE)
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of such a table that are no longer read, for retention to expire."""
+    for folder in KEYED_TABLES[args.kind](spark, args.table).superseded():
+        print(folder)
+
+
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(args.topic, args.batch_limit).stream(spark)
 
@@ -96,4 +104,4 @@ def _run(args: Namespace) -> StreamRun:
     return StreamRun(args.progress, args.interval, args.state_partitions)
 
 
-COMMANDS = (score, archive, drop_resends, watch_topic, watch_store, classify_texts, show)
+COMMANDS = (score, archive, drop_resends, watch_topic, watch_store, classify_texts, show, superseded)

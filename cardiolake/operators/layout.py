@@ -22,6 +22,19 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
     return scan
 
 
+def id_ranges(rows: DataFrame, column: str, count: int) -> dict[tuple[int, int], DataFrame]:
+    """All rows in up to ``count`` equally wide ranges of an integer column, by each range's first and last value.
+
+    Parquet's statistics spare the scan of one range the files of the others.
+    """
+    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
+    if lowest is None:
+        return {}
+    width = (highest - lowest) // count + 1
+    ranges = ((first, min(first + width - 1, highest)) for first in range(lowest, highest + 1, width))
+    return {ends: rows.where(F.col(column).between(*ends)) for ends in ranges}
+
+
 def place_in_task() -> Column:
     """The number of rows that have passed this point of the same task before."""
     return F.monotonically_increasing_id() % _ROWS_PER_TASK

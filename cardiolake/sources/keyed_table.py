@@ -1,105 +1,129 @@
 """Upserts on plain Parquet folders."""
 
+import json
 import re
-from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
+import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardiolake.operators.layout import broadcast_if_small
 from cardiolake.operators.reshape import small_table
 from cardiolake.schema import column_names
 from cardiolake.sources import files
 
-_REMOVED = "_removed"
-_TAG = r"[\w.-]+"
-
+MAX_BROADCAST_DIGESTS = 2_000_000
 
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-    tag: str
+_REMOVED = "_removed"
 
 
 class KeyedTable:
     """A table with one row per key, changed by one writer in tagged commits.
 
-    A commit is a folder that holds the changed rows, so its cost follows the change and not the table. Reading
-    takes each key's newest row. Every ``snapshot_every`` commits the whole table is written instead, which bounds
-    the number of folders to read. A commit counts only once its write has finished, and a tag is committed only
-    once: work that is repeated after a crash changes nothing. A reader sees the table as it was when opened.
+    Rows are divided into ``buckets`` by a hash of ``bucket_by`` (by default the key). The number is fixed at the first
+    commit, and by default is the session's number of shuffle partitions. A commit adds a part to each bucket that it
+    changes, and rewrites only the buckets that have reached ``max_parts``. Reading takes each key's newest row.
+
+    A commit counts once its entry in the log, which names the current parts, is written. A tag is committed only
+    once, so work that is repeated after a crash changes nothing. A reader sees the table as it was when opened.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str, snapshot_every: int = 16):
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
-        self._schema = schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: str,
+        bucket_by: Sequence[str] | None = None,
+        buckets: int | None = None,
+        max_parts: int = 16,
+    ):
+        self.spark, self.path, self.key = spark, path, list(key)
         self._columns = column_names(schema)
-        self._snapshot_every = snapshot_every
-        finished = (marker.split("/")[-2] for marker in files.matching(spark, f"{path}/*/{files.SUCCESS_MARKER}"))
-        names = (re.fullmatch(rf"(\d+)-(snapshot|changes)-({_TAG})", folder) for folder in finished)
-        self._commits = sorted(_Commit(int(name[1]), name[2], name[3]) for name in names if name)
+        self._stored_schema = f"{schema}, {_REMOVED} boolean, _version bigint"
+        self._bucket_by, self._max_parts = list(bucket_by or key), max_parts
+        self._version = files.count_numbered(spark, f"{path}/log")
+        latest = self._log_entry(self._version) if self._version else {}
+        self._buckets = latest.get("buckets") or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._parts: dict[str, list[str]] = latest.get("parts", {})
 
     def has(self, tag: str) -> bool:
         """Whether a commit with this tag has finished."""
-        return any(commit.tag == tag for commit in self._commits)
+        if not re.fullmatch(r"[\w-][\w.-]*", tag):
+            raise ValueError(f"a tag consists of letters, digits, '_', '.' and '-', unlike {tag!r}")
+        attempts = map(int, files.names_in(self.spark, f"{self.path}/tags/{tag}"))
+        return any(version <= self._version and self._log_entry(version)["tag"] == tag for version in attempts)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that may match a row of ``among``, whose columns are part of the key.
+        """The current rows, or those that may match a row of ``among``: saved rows with some columns of the key.
 
-        Only hashes are compared, which keeps the join narrow and now and then lets another row through.
+        If those columns decide the bucket, only their buckets are read. Rows are matched by a hash, which keeps the
+        join narrow and now and then lets another row through.
         """
-        live = self._live_commits()
-        if not live:
-            return small_table(self.spark, self._schema, [])
-        reader = self.spark.read.schema(f"{self._schema}, {_REMOVED} boolean")
-        rows = reduce(
-            DataFrame.union,
-            (reader.parquet(self._folder(commit)).withColumn("_version", F.lit(commit.version)) for commit in live),
-        )
-        if among is not None:
+        buckets = self._parts
+        if among is not None and buckets and set(self._bucket_by) <= set(among.columns):
+            buckets = [bucket for (bucket,) in among.select(self._bucket()).distinct().collect() if bucket in buckets]
+        rows = self._versions(buckets)
+        if among is not None and buckets:
             digest = F.xxhash64(*among.columns).alias("_digest")
-            rows = rows.select("*", digest).join(among.select(digest).distinct(), "_digest", "left_semi")
-        if len(live) > 1:
+            wanted = broadcast_if_small(among.select(digest).distinct(), MAX_BROADCAST_DIGESTS)
+            rows = rows.select("*", digest).join(wanted, "_digest", "left_semi")
+        if any(len(self._parts[bucket]) > 1 for bucket in buckets):
             rows = self._newest(rows)
         return rows.where(~F.col(_REMOVED)).select(*self._columns)
 
     def upsert(self, rows: DataFrame, tag: str, removed: str | None = None) -> None:
         """Insert or update one row per key. Where the boolean column ``removed`` is true, delete the key."""
-        changes = rows.select(*self._columns, (F.col(removed) if removed else F.lit(False)).alias(_REMOVED))
-        if len(self._live_commits()) < self._snapshot_every:
-            self._commit(changes, "changes", tag)
-        else:
-            before = self.read().withColumns({_REMOVED: F.lit(False), "_version": F.lit(0)})
-            merged = self._newest(before.unionByName(changes.withColumn("_version", F.lit(1))))
-            self.replace(merged.where(~F.col(_REMOVED)), tag)
+        changes = self._stamped(rows, F.col(removed) if removed else F.lit(False))
+        full = [bucket for bucket, parts in self._parts.items() if len(parts) >= self._max_parts]
+        if full:
+            merged = self._newest(self._versions(full).union(changes))
+            changes = merged.where(~(F.col(_REMOVED) & self._bucket().isin(full)))
+        self._commit(changes, tag, rewritten=full)
 
     def replace(self, rows: DataFrame, tag: str) -> None:
         """Make these rows the whole table."""
-        self._commit(rows.select(*self._columns, F.lit(False).alias(_REMOVED)), "snapshot", tag)
+        self._commit(self._stamped(rows, F.lit(False)), tag, rewritten=self._parts)
 
     def superseded(self) -> list[str]:
-        """Folders that are no longer read. Retention may expire them once their work can no longer be repeated."""
-        return [self._folder(commit) for commit in self._commits[: -len(self._live_commits())]]
+        """Folders of rows that are no longer read. Retention may expire them once no writer or older reader runs."""
+        current = {part for parts in self._parts.values() for part in parts}
+        written = files.names_in(self.spark, f"{self.path}/rows")
+        return [f"{self.path}/rows/{part}" for part in written if part not in current]
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
-        if not re.fullmatch(_TAG, tag):
-            raise ValueError(f"a tag consists of letters, digits, '_', '.' and '-', unlike {tag!r}")
+    def _commit(self, rows: DataFrame, tag: str, rewritten: Iterable[str]) -> None:
         if self.has(tag):
             return
-        commit = _Commit(self._commits[-1].version + 1 if self._commits else 0, kind, tag)
-        rows.write.mode("overwrite").options(**files.MARK_SUCCESS).parquet(self._folder(commit))
-        self._commits.append(commit)
+        version = self._version + 1
+        part = f"{version}-{uuid.uuid4().hex[:8]}"
+        by_bucket = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        by_bucket.write.partitionBy("bucket").parquet(f"{self.path}/rows/{part}")
+        parts = {bucket: self._parts[bucket] for bucket in self._parts.keys() - set(rewritten)}
+        for name in files.names_in(self.spark, f"{self.path}/rows/{part}", "bucket=*"):
+            bucket = name.removeprefix("bucket=")
+            parts[bucket] = [*parts.get(bucket, []), part]
+        files.make_folder(self.spark, f"{self.path}/tags/{tag}/{version}")
+        entry = {"tag": tag, "buckets": self._buckets, "parts": parts}
+        files.write_text(self.spark, f"{self.path}/log/{version}", json.dumps(entry))
+        self._version, self._parts = version, parts
+
+    def _log_entry(self, version: int) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.path}/log/{version}"))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._buckets)).cast("string")
+
+    def _stamped(self, rows: DataFrame, removed: Column) -> DataFrame:
+        version = F.lit(self._version + 1).cast("bigint")
+        return rows.select(*self._columns, removed.alias(_REMOVED), version.alias("_version"))
+
+    def _versions(self, buckets: Iterable[str]) -> DataFrame:
+        folders = [f"{self.path}/rows/{part}/bucket={bucket}" for bucket in buckets for part in self._parts[bucket]]
+        if not folders:
+            return small_table(self.spark, self._stored_schema, [])
+        return self.spark.read.schema(self._stored_schema).parquet(*folders)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1)
-
-    def _live_commits(self) -> list[_Commit]:
-        snapshots = (place for place, commit in enumerate(self._commits) if commit.kind == "snapshot")
-        return self._commits[max(snapshots, default=0) :]
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/{commit.version:08d}-{commit.kind}-{commit.tag}"
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from cardiolake.functions.labels import scored_day
 from cardiolake.functions.strict_json import json_line
+from cardiolake.operators.layout import id_ranges
 from cardiolake.reports.listings import with_client_keys
 from cardiolake.reports.responses import client_document
 from cardiolake.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, FIELDS, SCORE_COLUMNS
 from cardiolake.sources.keyed_table import KeyedTable
+from cardiolake.sources.scratch import checkpoint
 from cardiolake.sources.tables import replace_table, replacing
 
 LATEST_SCHEMA = f"{DOCUMENT_SCHEMA}, first_scored_at timestamp_ntz, times_scored bigint"
@@ -33,27 +35,22 @@ def latest_predictions_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def arrival_increments(store: DataFrame, count: int) -> dict[str, DataFrame]:
-    """The whole store as up to ``count`` named increments, in the order in which it handed out their ids.
-
-    Each is a range of ids, so Parquet's statistics spare its scan the files of the others.
-    """
-    lowest, highest = store.agg(F.min("prediction_id"), F.max("prediction_id")).first()
-    if lowest is None:
-        return {}
-    width = (highest - lowest) // count + 1
-    ranges = ((first, min(first + width - 1, highest)) for first in range(lowest, highest + 1, width))
-    return {f"{first}_to_{last}": store.where(F.col("prediction_id").between(first, last)) for first, last in ranges}
+    """The whole store as up to ``count`` named increments, in the order in which it handed out their ids."""
+    return {f"{first}_to_{last}": rows for (first, last), rows in id_ranges(store, "prediction_id", count).items()}
 
 
 def merge_increment(table: KeyedTable, documents: DataFrame, name: str) -> None:
     """Insert the new records of an increment and update the known ones.
 
     Increments may come in any order: an older document is counted but never replaces a newer one. An increment
-    whose ``name`` was merged before is skipped.
+    whose ``name`` was merged before is skipped. The documents are read once, and of the table only their buckets.
     """
-    incoming = documents.withColumns({"first_scored_at": F.col("scored_at"), "times_scored": F.lit(1)})
-    known = table.read(among=documents.select(*FIELDS))
-    table.upsert(_latest_per_record(known.union(incoming.select(*known.columns))), name)
+    if table.has(name):
+        return
+    counted = documents.withColumns({"first_scored_at": F.col("scored_at"), "times_scored": F.lit(1)})
+    incoming = checkpoint(_latest_per_record(counted))
+    known = table.read(among=incoming.select(*FIELDS))
+    table.upsert(_latest_per_record(known.unionByName(incoming)), name)
 
 
 def _latest_per_record(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -62,7 +63,7 @@ def first_of_each(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = pa.Table.from_batches([batch.select(key)]).append_column("_row", pa.array(range(len(batch))))
+            keys = pa.Table.from_batches([batch.select(key)]).append_column("_row", pa.array(np.arange(len(batch))))
             firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 

@@ -27,7 +27,7 @@ _WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz"
 def running_stats_table(spark: SparkSession, path: str) -> KeyedTable:
     """Documents and mean probability by sex and label."""
     schema = "sex string, prediction_label string, documents bigint, with_probability bigint, mean_probability double"
-    return KeyedTable(spark, path, ["sex", "prediction_label"], schema)
+    return KeyedTable(spark, path, ["sex", "prediction_label"], schema, buckets=1)
 
 
 def start_running_stats(documents: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
@@ -43,7 +43,7 @@ def start_running_stats(documents: DataFrame, table: KeyedTable, run: StreamRun)
 def alert_rate_table(spark: SparkSession, path: str) -> KeyedTable:
     """The share of alerts in windows of an hour that start every five minutes."""
     schema = f"{_WINDOW_SCHEMA}, documents bigint, alerts bigint, alert_rate double"
-    return KeyedTable(spark, path, ["window_start"], schema)
+    return KeyedTable(spark, path, ["window_start"], schema, buckets=1)
 
 
 def start_alert_rate(documents: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
@@ -54,7 +54,7 @@ def start_alert_rate(documents: DataFrame, table: KeyedTable, run: StreamRun) ->
 
 def alert_windows_table(spark: SparkSession, path: str) -> KeyedTable:
     """Messages and alerts per five minutes of sending time. An alert is a record whose outcome is disease."""
-    return KeyedTable(spark, path, ["window_start"], f"{_WINDOW_SCHEMA}, messages bigint, alerts bigint")
+    return KeyedTable(spark, path, ["window_start"], f"{_WINDOW_SCHEMA}, messages bigint, alerts bigint", buckets=1)
 
 
 def start_alert_windows(
@@ -108,7 +108,7 @@ def start_device_status(messages: DataFrame, table: KeyedTable, run: StreamRun)
 def active_alerts_table(spark: SparkSession, path: str) -> KeyedTable:
     """The newest alerts, as many as a risk summary may ask for."""
     schema = f"prediction_id bigint, alert_rank int, {RECORD_SCHEMA}, probability double, scored_at timestamp_ntz"
-    return KeyedTable(spark, path, ["prediction_id"], schema)
+    return KeyedTable(spark, path, ["prediction_id"], schema, buckets=1)
 
 
 def start_active_alerts(

@@ -11,109 +11,131 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardiolake.functions.times import duration
-from cardiolake.sources.batch_table import append_batch, read_batch, read_batches
+from cardiolake.operators.layout import broadcast_if_small
 from cardiolake.sources.keyed_table import KeyedTable
 from cardiolake.sources.scratch import checkpoint
 from cardiolake.streaming.runs import StreamRun, batch_tag
 
 SESSION_GAP = "5 minutes"
 SESSION_KEY = ("device_id", "first_sent_at")
-LONG_RUNNERS = 100
+MAX_BROADCAST_SLOTS = 1_000_000
 
-_SPAN_SCHEMA = "device_id bigint, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz, messages bigint"
-_SIGHTING_SCHEMA = f"{_SPAN_SCHEMA}, slot bigint, digest binary"
+_SESSION_SCHEMA = (
+    "device_id bigint, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz, messages bigint, "
+    "distinct_payloads bigint"
+)
+_SIGHTING_SCHEMA = "device_id bigint, digest binary, slot bigint, batch_id bigint"
+_PAYLOAD = ["device_id", "digest"]
+_SESSION = ["device_id", "first_slot"]
 
 
 def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per session, open ones too. A session ends when a device is silent for more than ``SESSION_GAP``."""
-    return KeyedTable(spark, path, SESSION_KEY, f"{_SPAN_SCHEMA}, distinct_payloads bigint")
+    return KeyedTable(spark, path, SESSION_KEY, _SESSION_SCHEMA, bucket_by=["device_id"])
 
 
 def start_sessions(messages: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
-    """Keep a ``sessions_table`` current. A micro-batch rewrites only the sessions that it starts, extends or joins.
-
-    Beside the table, ``sightings`` records which payloads each device sent in each slot, so that the distinct
-    payloads of joined sessions can be counted exactly.
-    """
-    sightings_path = f"{table.path}/sightings"
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_tag(batch_id)):
-            return
-        append_batch(_sightings(batch), sightings_path, batch_id)
-        sighted = read_batch(table.spark, sightings_path, _SIGHTING_SCHEMA, batch_id)
-        spans = checkpoint(_spans_of_changed_sessions(sighted, table))
-        sessions = _summarize(spans, read_batches(table.spark, sightings_path, _SIGHTING_SCHEMA))
-        absorbed = spans.where(F.col("stored") & (F.col("first_sent_at") != F.col("session_start")))
-        changes = sessions.withColumn("gone", F.lit(False)).unionByName(
-            absorbed.select(*SESSION_KEY, F.lit(True).alias("gone")), allowMissingColumns=True
-        )
-        table.upsert(changes, batch_tag(batch_id), removed="gone")
-
+    """Keep a ``sessions_table`` current."""
     timed = messages.dropna(subset=["device_id", "sent_at"]).select("device_id", "sent_at", "payload")
-    return run.for_each_batch(timed, store, table.path)
+    return run.for_each_batch(timed, lambda batch, batch_id: merge_batch(table, batch, batch_id), table.path)
+
 
+def merge_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
+    """Rewrite the sessions that a batch of messages starts, extends or joins. A repeated batch changes nothing.
 
-def _sightings(batch: DataFrame) -> DataFrame:
+    Beside the table, ``sightings`` has one slot for each payload of each session. A session's count grows by the
+    batch's payloads that have no sighting in it, so what is shuffled follows the batch and not the session's past.
+    Only when stored sessions join are their payloads counted anew.
+    """
+    tag = batch_tag(batch_id)
+    if table.has(tag):
+        return
+    path = f"{table.path}/sightings"
+    sightings = KeyedTable(table.spark, path, [*_PAYLOAD, "slot"], _SIGHTING_SCHEMA, bucket_by=_PAYLOAD)
+    # After a crash between the two commits, the batch's own sightings are there already.
+    earlier = F.col("batch_id") < batch_id
+
+    sent = checkpoint(_payloads_by_slot(batch))
+    spans = checkpoint(_spans_of_changed_sessions(sent, table))
+    new = checkpoint(_new_payloads(sent, spans, sightings.read(among=sent.select(*_PAYLOAD)).where(earlier)))
+    sightings.upsert(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), tag)
+
+    counted, joined = new.select(*_SESSION), spans.where(F.col("stored") & (F.col("stored_parts") > 1))
+    if not joined.isEmpty():
+        history = sightings.read(among=joined.select("device_id")).where(earlier)
+        counted = counted.union(_payloads_of(joined, history).select(*_SESSION))
+    table.upsert(_changes(spans, counted), tag, removed="gone")
+
+
+def _payloads_by_slot(batch: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2("payload", 256))
-    sightings = batch.groupBy("device_id", _slot("sent_at").alias("slot"), digest.alias("digest")).agg(
+    return batch.groupBy("device_id", _slot("sent_at").alias("slot"), digest.alias("digest")).agg(
         F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"), F.count("*").alias("messages")
     )
-    return sightings.sortWithinPartitions("device_id")
 
 
-def _spans_of_changed_sessions(sighted: DataFrame, table: KeyedTable) -> DataFrame:
-    """The batch's spans and the ``stored`` sessions that they touch, each with its new ``session_start``."""
-    fresh = sighted.groupBy("device_id", "slot").agg(*_merged_span()).drop("slot")
-    stored = table.read(among=sighted.select("device_id")).drop("distinct_payloads")
-    spans = fresh.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
+def _spans_of_changed_sessions(sent: DataFrame, table: KeyedTable) -> DataFrame:
+    """The batch's spans and the ``stored`` sessions that they touch.
+
+    Each has the ``first_slot`` and ``last_slot`` of its new session, and the number of ``stored_parts`` in that.
+    """
+    fresh = sent.groupBy("device_id", "slot").agg(*_merged_span()).drop("slot").withColumn("stored", F.lit(False))
+    stored = table.read(among=sent.select("device_id")).withColumn("stored", F.lit(True))
 
     in_time = Window.partitionBy("device_id").orderBy("first_sent_at", "stored")
     silence = F.col("first_sent_at") - F.max("last_sent_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(silence <= duration(SESSION_GAP), None).otherwise(F.col("first_sent_at"))
+    session = Window.partitionBy("device_id", "session_start")
     return (
-        spans.withColumn("opens", opens)
+        fresh.unionByName(stored, allowMissingColumns=True)
+        .withColumn("opens", opens)
         .withColumn("session_start", F.max("opens").over(in_time))
-        .withColumn("untouched", F.bool_and("stored").over(Window.partitionBy("device_id", "session_start")))
+        .withColumns(
+            {
+                "first_slot": _slot("session_start"),
+                "last_slot": F.max(_slot("last_sent_at")).over(session),
+                "stored_parts": F.count_if("stored").over(session),
+                "untouched": F.bool_and("stored").over(session),
+            }
+        )
         .where(~F.col("untouched"))
         .drop("opens", "untouched")
     )
 
 
-def _summarize(spans: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Merge the spans into sessions and count their payloads.
+def _in_sessions(payloads: DataFrame, spans: DataFrame) -> DataFrame:
+    """The payloads whose slot one of the spans covers, each with the first and last slot of that span's session."""
+    slot = F.explode(F.sequence(_slot("first_sent_at"), _slot("last_sent_at"))).alias("slot")
+    slots = broadcast_if_small(spans.select(*_SESSION, "last_slot", slot), MAX_BROADCAST_SLOTS)
+    return payloads.join(slots, ["device_id", "slot"])
 
-    A payload counts where its device had not sent it before, or last sent it in an earlier session. So sightings
-    are tallied by that earlier slot before they meet the sessions, and even a flooded slot joins as a few rows.
-    """
-    sessions = spans.groupBy("device_id", "session_start").agg(*_merged_span()).drop("session_start")
-    first_slot = _slot("first_sent_at")
-    tallies = (
-        sightings.where(_may_belong_to(spans))
-        .withColumn("earlier_slot", F.lag("slot").over(Window.partitionBy("digest", "device_id").orderBy("slot")))
-        .groupBy("device_id", "slot", "earlier_slot")
-        .agg(F.count("digest").alias("payloads"))
-    )
-    new_payloads = F.when(F.col("earlier_slot") >= first_slot, 0).otherwise(F.col("payloads"))
-    return (
-        sessions.withColumn("slot", F.explode(F.sequence(first_slot, _slot("last_sent_at"))))
-        .join(tallies, ["device_id", "slot"])
-        .groupBy(*sessions.columns)
-        .agg(F.sum(new_payloads).alias("distinct_payloads"))
-    )
 
+def _new_payloads(sent: DataFrame, spans: DataFrame, sighted: DataFrame) -> DataFrame:
+    """One row for each session and payload of the batch that the session did not have before."""
+    placed = _in_sessions(sent.where(F.col("digest").isNotNull()), spans.where(~F.col("stored")))
+    once = placed.groupBy(*_PAYLOAD, "first_slot", "last_slot").agg(F.min("slot").alias("slot"))
+    old = sighted.select(*(F.col(name).alias(f"old_{name}") for name in (*_PAYLOAD, "slot")))
+    same_payload = [F.col(name) == F.col(f"old_{name}") for name in _PAYLOAD]
+    return once.join(old, [*same_payload, F.expr("old_slot BETWEEN first_slot AND last_slot")], "left_anti")
 
-def _may_belong_to(spans: DataFrame) -> Column:
-    """A condition that all sightings of the spans meet, and by which Parquet skips most older ones.
 
-    A device that is never silent reaches back much further than the others. So the ``LONG_RUNNERS`` devices with
-    the earliest spans are named, and the last of them bounds the rest.
-    """
-    slot = F.col("slot")
-    starts = spans.groupBy("device_id").agg(F.min(_slot("first_sent_at")).alias("slot"))
-    earliest = starts.orderBy(slot).head(LONG_RUNNERS)
-    named = F.col("device_id").isin([start.device_id for start in earliest])
-    return (slot >= earliest[-1].slot) | (named & (slot >= earliest[0].slot))
+def _payloads_of(spans: DataFrame, sighted: DataFrame) -> DataFrame:
+    """One row for each new session and payload of the stored spans. Parquet skips the sightings that are older."""
+    recent = sighted.where(F.col("slot") >= spans.agg(F.min("first_slot")).first()[0])
+    return _in_sessions(recent, spans).select(*_SESSION, "digest").distinct()
+
+
+def _changes(spans: DataFrame, counted: DataFrame) -> DataFrame:
+    """The new sessions, with one more payload for each ``counted`` row, and the stored ones that are ``gone``."""
+    carried = F.coalesce(F.when(F.col("stored_parts") == 1, F.col("distinct_payloads")), F.lit(0))
+    amounts = spans.withColumn("distinct_payloads", carried).unionByName(
+        counted.withColumn("distinct_payloads", F.lit(1)), allowMissingColumns=True
+    )
+    sessions = amounts.groupBy(*_SESSION).agg(*_merged_span(), F.sum("distinct_payloads").alias("distinct_payloads"))
+    absorbed = spans.where(F.col("stored") & (F.col("first_sent_at") != F.col("session_start")))
+    return sessions.withColumn("gone", F.lit(False)).unionByName(
+        absorbed.select(*SESSION_KEY, F.lit(True).alias("gone")), allowMissingColumns=True
+    )
 
 
 def _slot(time: str) -> Column:
