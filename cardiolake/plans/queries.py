@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cardiolake.functions.labels import is_alert
 from cardiolake.plans.service import Deployment
 from cardiolake.risk.training import fit_study_forest
-from cardiolake.schema import HIGH_RISK, LOW_RISK, MESSAGE_KEY, OUTCOME
+from cardiolake.schema import HIGH_RISK, LOW_RISK, MESSAGE_KEY, MESSAGE_SCHEMA, OUTCOME
 from cardiolake.sources.models import save_model
 from cardiolake.sources.scratch import scratch_path
-from cardiolake.sources.streams import stream_table_in_slices
+from cardiolake.sources.streams import stream_backlog, stream_in_phases
 from cardiolake.sources.tables import read_table
 
 
@@ -28,7 +28,7 @@ def intake_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the scoring stream in the second of three batches and restart it; count what each partition stored."""
     service = Deployment(spark, scratch_path(spark, "service"))
-    service.recovery_drill(stream_table_in_slices(spark, data_dir, "record_messages", slices=3), stop_in_batch=1)
+    service.recovery_drill(stream_backlog(spark, data_dir, slices=3), stop_in_batch=1)
     return (
         service.store()
         .groupBy("topic_partition")
@@ -47,11 +47,10 @@ def stream_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     service = Deployment(spark, scratch_path(spark, "service"))
     messages = read_table(spark, data_dir, "record_messages")
     day = F.col("received_at").cast("date")
-    on_first_day = day == F.lit(messages.agg(F.min(day)).first()[0])
+    later = day > F.lit(messages.agg(F.min(day)).first()[0])
+    phases = stream_in_phases(messages, later.cast("int"), MESSAGE_SCHEMA)
 
-    service.topic.replay(messages.where(on_first_day))
-    service.score_backlog()
+    service.score_backlog(next(phases))
     save_model(fit_study_forest(read_table(spark, data_dir, "study_records")), service.model_path)
-    service.topic.replay(messages.where(~on_first_day))
-    service.score_backlog()
+    service.score_backlog(next(phases))
     return service.store().select(*MESSAGE_KEY, OUTCOME, "scorer", "probability", "prediction_label")

@@ -1,12 +1,15 @@
 """Parquet folders and tables read as streams, in micro-batches of bounded size."""
 
+import itertools
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardiolake.schema import DOCUMENT_SCHEMA, TABLE_SCHEMAS, column_names
+from cardiolake.schema import DOCUMENT_SCHEMA, MESSAGE_KEY, TABLE_SCHEMAS, column_names
 from cardiolake.sources import files
-from cardiolake.sources.scratch import scratch_path
+from cardiolake.sources.scratch import checkpoint, scratch_path
 from cardiolake.sources.tables import read_table, table_path
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
@@ -36,17 +39,36 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def stream_table_in_slices(spark: SparkSession, data_dir: str, name: str, slices: int) -> DataFrame:
-    """A table as a stream of at least ``slices`` micro-batches, if it has that many rows.
+def stream_backlog(spark: SparkSession, data_dir: str, slices: int) -> DataFrame:
+    """A data folder's messages as a stream of at least ``slices`` micro-batches, if there are that many.
 
-    A micro-batch takes whole files. A table of enough files is read where it lies; one of fewer is first written
-    to the shared folder in more pieces.
+    A micro-batch takes whole files, oldest first. A table of enough files is read where it lies. One of fewer is
+    first cut into ranges of arrival, which are written to the shared folder one after another.
     """
-    path = table_path(data_dir, name)
-    table = read_table(spark, data_dir, name)
-    file_count = len(table.inputFiles())
-    if file_count < slices:
+    name = "record_messages"
+    path, table = table_path(data_dir, name), read_table(spark, data_dir, name)
+    files_per_slice = len(table.inputFiles()) // slices
+    if not files_per_slice:
         path = scratch_path(spark, name)
-        file_count = slices * max(math.ceil(table.rdd.getNumPartitions() / slices), 1)
-        table.repartition(file_count).write.parquet(path)
-    return stream_parquet(spark, path, TABLE_SCHEMAS[name], min(file_count // slices, MAX_FILES_PER_SLICE))
+        files_per_slice = max(math.ceil(table.rdd.getNumPartitions() / slices), 1)
+        ranges = table.repartitionByRange(slices * files_per_slice, "received_at", *MESSAGE_KEY)
+        sliced = checkpoint(ranges.withColumn("slice", F.floor(F.spark_partition_id() / files_per_slice)))
+        for number in range(slices):
+            rows = sliced.where(F.col("slice") == number).drop("slice")
+            rows.repartition(files_per_slice).write.mode("append").parquet(path)
+    return stream_parquet(spark, path, TABLE_SCHEMAS[name], min(files_per_slice, MAX_FILES_PER_SLICE))
+
+
+def stream_in_phases(rows: DataFrame, phase: Column, schema: str) -> Iterator[DataFrame]:
+    """The same stream again and again, each time after the rows of the next phase, counted from 0, have arrived.
+
+    The rows are written once, divided by phase, and a phase arrives by the renaming of its folder.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "phases")
+    waiting = files.draft_path(path)
+    rows.withColumn("phase", phase).write.partitionBy("phase").parquet(waiting)
+    for number in itertools.count():
+        if files.exists(spark, f"{waiting}/phase={number}"):
+            files.publish(spark, f"{waiting}/phase={number}", f"{path}/phase={number}")
+        yield stream_parquet(spark, path, f"{schema}, phase int").drop("phase")

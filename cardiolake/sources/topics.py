@@ -14,6 +14,7 @@ from cardiolake.sources.streams import stream_parquet
 from cardiolake.sources.tables import read_parquet
 
 KAFKA_SCHEME = "kafka://"
+DEFAULT_KAFKA_BATCH_MESSAGES = 100_000_000
 
 _KAFKA_CREATE_TIME = 0
 
@@ -40,11 +41,7 @@ class FolderTopic:
                 .withColumn("topic_offset", F.col("topic_offset") + F.coalesce(F.col("last_offset") + 1, F.lit(0)))
                 .drop("last_offset")
             )
-        self.replay(placed)
-
-    def replay(self, messages: DataFrame) -> None:
-        """Append messages that have their partition and offset already, such as those of an archive."""
-        messages.write.mode("append").parquet(self.path)
+        placed.write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession, schema: str = MESSAGE_SCHEMA) -> DataFrame:
         """The messages published so far."""
@@ -70,7 +67,7 @@ class KafkaTopic:
     def reader_options(self) -> dict[str, str]:
         """A first run starts at the earliest message; later runs go on from their saved progress."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
-        return options | ({"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {})
+        return options | {"maxOffsetsPerTrigger": str(self.batch_limit or DEFAULT_KAFKA_BATCH_MESSAGES)}
 
     def publish(self, messages: DataFrame) -> None:
         """Send each row's ``payload``."""

@@ -13,7 +13,7 @@ from cardiolake.schema import FIELDS, MESSAGE_KEY
 from cardiolake.sources.keyed_table import KeyedTable
 from cardiolake.sources.models import save_model
 from cardiolake.sources.scratch import scratch_path
-from cardiolake.sources.streams import stream_table, stream_table_in_slices
+from cardiolake.sources.streams import stream_backlog, stream_table
 from cardiolake.sources.tables import read_parquet, read_table
 from cardiolake.streaming import archive, live_tables, sessions
 from cardiolake.streaming.runs import StreamRun, wait_for
@@ -39,7 +39,7 @@ def stream_score_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_archive_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic's backlog in bounded slices, and count the archive by day and partition."""
     folder = scratch_path(spark, "archive")
-    backlog = stream_table_in_slices(spark, data_dir, "record_messages", BACKLOG_SLICES)
+    backlog = stream_backlog(spark, data_dir, BACKLOG_SLICES)
     wait_for(archive.start_archive(backlog, f"{folder}/output", StreamRun(f"{folder}/progress")))
     return archive.archive_inventory(read_parquet(spark, f"{folder}/output", archive.ARCHIVE_SCHEMA))
 
