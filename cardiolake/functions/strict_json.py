@@ -42,6 +42,11 @@ def mark_strings(text: Column) -> Column:
     return F.replace(text, F.lit('"'), F.lit('"' + STRING_MARK))
 
 
+def quote_numbers(text: Column) -> Column:
+    """JSON text in which every number has become a string with the number's own spelling."""
+    return F.regexp_replace(text, r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)', '$1"$2"')
+
+
 def json_line(record: Column) -> Column:
     """A struct as one JSON object on one line, keeping the keys of null values."""
     text = F.to_json(record, {"ignoreNullFields": "false"})

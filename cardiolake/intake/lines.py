@@ -42,18 +42,12 @@ def open_delivery(
     def filled(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("line_text") != "").withColumn("stretch", F.shiftright("line_no", stretch_bits))
 
-    stretches = checkpoint(
-        filled(lines)
-        .groupBy("file_id", "stretch")
-        .agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-        .withColumn("first", F.min("first").over(Window.partitionBy("file_id")))
-        .select(
-            "file_id",
-            "stretch",
-            F.col("first.line_no").alias("header_no"),
-            split_cells(F.col("first.line_text")).alias("header"),
-        )
-    )
+    # Only line numbers are compared, so no text is sorted to find the headers.
+    starts = filled(lines).groupBy("file_id", "stretch").agg(F.min("line_no").alias("line_no"))
+    starts = checkpoint(starts.withColumn("line_no", F.min("line_no").over(Window.partitionBy("file_id"))))
+    first_lines = lines.join(broadcast_if_small(starts, max_broadcast), list(LINE_KEY))
+    header = split_cells(F.col("line_text")).alias("header")
+    stretches = checkpoint(first_lines.select("file_id", "stretch", F.col("line_no").alias("header_no"), header))
     layouts = stretches.select(
         "file_id",
         "stretch",

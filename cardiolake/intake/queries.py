@@ -1,11 +1,16 @@
 """Intake jobs over a data folder. What they write goes to the shared scratch folder."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardiolake.intake.audits import audit_files, infer_column_types
 from cardiolake.intake.lines import Delivery, open_delivery
-from cardiolake.intake.records import publish_delivery, quarantine_lines
+from cardiolake.intake.publishing import COUNTS, publish_delivery
+from cardiolake.intake.records import quarantine_lines
 from cardiolake.messages.codec import decode_messages
+from cardiolake.operators.layout import id_ranges
 from cardiolake.schema import FIELDS, LINE_KEY
 from cardiolake.sources.scratch import scratch_path
 from cardiolake.sources.tables import read_table
@@ -16,11 +21,23 @@ def publish_intake_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every accepted CSV line as a JSON message, and show the records as the topic holds them."""
     folder = scratch_path(spark, "publish")
     topic = FolderTopic(f"{folder}/topic")
-    publish_delivery(_delivery(spark, data_dir), topic, f"{folder}/rejects")
+    publish_delivery(read_table(spark, data_dir, "intake_lines"), topic, f"{folder}/rejects")
     published = topic.read(spark, "file_id bigint, line_no bigint, payload binary")
     return decode_messages(published).select(*LINE_KEY, *FIELDS)
 
 
+def publish_delivery_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the files to one topic in two runs, and count each file's and each run's published and rejected lines."""
+    folder, lines = scratch_path(spark, "publish"), read_table(spark, data_dir, "intake_lines")
+    receipts = []
+    for run_no, delivered in enumerate(id_ranges(lines, "file_id", 2).values() or [lines], start=1):
+        receipt = publish_delivery(delivered, FolderTopic(f"{folder}/topic"), f"{folder}/rejects")
+        reported = receipt.totals.first()
+        totals = (F.lit(reported[name]).cast("bigint").alias(f"run_{name}") for name in COUNTS)
+        receipts.append(receipt.files.select("file_id", F.lit(run_no).alias("run_no"), *COUNTS, *totals))
+    return reduce(DataFrame.union, receipts)
+
+
 def intake_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the CSV lines that cannot become records, with what their senders have to fix."""
     return quarantine_lines(_delivery(spark, data_dir), scratch_path(spark, "rejects"))

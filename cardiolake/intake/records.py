@@ -1,18 +1,13 @@
 """Typed records from CSV lines, and the lines that cannot become one."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiolake.functions.labels import has_outcome
 from cardiolake.functions.numbers import parse_number
 from cardiolake.intake.lines import Delivery
-from cardiolake.messages.codec import encode_records
 from cardiolake.operators.layout import with_column_once
 from cardiolake.schema import CATEGORIES, FIELDS, LINE_KEY, NUMERIC_FIELDS, RECORD, Field
-from cardiolake.session import concurrently
-from cardiolake.sources.topics import Topic
 
 
 def typed_lines(delivery: Delivery) -> DataFrame:
@@ -38,17 +33,20 @@ def training_records(delivery: Delivery) -> DataFrame:
     return accepted_records(Delivery(delivery.headers, complete)).where(has_outcome())
 
 
+def reject_columns(lines: DataFrame) -> list[Column | str]:
+    """Why a row of ``typed_lines`` failed: its first failing cell, which is ``missing``, ``blank`` or ``invalid``."""
+    failed = F.col("failed_field")
+    place = F.coalesce(*(F.when(failed == name, F.col("column_of")[name]) for name in NUMERIC_FIELDS))
+    raw_cell = F.get("cells", place)
+    reason = F.when(raw_cell.isNull(), "missing").when(F.trim(raw_cell) == "", "blank").otherwise("invalid")
+    origin = ["file_path"] if "file_path" in lines.columns else []
+    return [failed, reason.alias("reason"), raw_cell.alias("raw_cell"), "line_text", *origin]
+
+
 def rejected_lines(delivery: Delivery) -> DataFrame:
-    """Every other data line, with its first failing cell and the reason: ``missing``, ``blank`` or ``invalid``."""
-    raw_cell = F.coalesce(*(F.when(F.col("failed_field") == name, _cell(name)) for name in NUMERIC_FIELDS))
-    reason = F.when(F.col("raw_cell").isNull(), "missing").when(F.trim("raw_cell") == "", "blank").otherwise("invalid")
-    origin = ["file_path"] if "file_path" in delivery.data.columns else []
-    return (
-        typed_lines(delivery)
-        .where(F.col("failed_field").isNotNull())
-        .withColumn("raw_cell", raw_cell)
-        .select(*LINE_KEY, "failed_field", reason.alias("reason"), "raw_cell", "line_text", *origin)
-    )
+    """Every data line that is not accepted, with its ``reject_columns``."""
+    failed = typed_lines(delivery).where(F.col("failed_field").isNotNull())
+    return failed.select(*LINE_KEY, *reject_columns(delivery.data))
 
 
 def quarantine_lines(delivery: Delivery, path: str) -> DataFrame:
@@ -58,14 +56,6 @@ def quarantine_lines(delivery: Delivery, path: str) -> DataFrame:
     return rejects.sparkSession.read.schema(rejects.schema).parquet(path)
 
 
-def publish_delivery(delivery: Delivery, topic: Topic, rejects_path: str) -> DataFrame:
-    """Publish each accepted line as a JSON message. Rejected lines go to the quarantine table, which is returned."""
-    messages = encode_records(accepted_records(delivery))
-    outputs = [partial(topic.publish, messages), partial(quarantine_lines, delivery, rejects_path)]
-    _, quarantine = concurrently(messages.sparkSession, outputs)
-    return quarantine
-
-
 def _cell(name: str) -> Column:
     return F.get("cells", F.col("column_of")[name])
 

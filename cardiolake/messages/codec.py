@@ -1,6 +1,8 @@
 """Records to JSON payloads and back."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +14,9 @@ from cardiolake.operators.layout import with_column_once
 from cardiolake.schema import CATEGORIES, FIELDS, KINDS
 
 
-def encode_records(records: DataFrame) -> DataFrame:
-    """Replace the twelve fields by ``payload``, a UTF-8 JSON object with all twelve keys."""
-    payload = F.to_json(F.struct(*FIELDS), {"ignoreNullFields": "false"}).cast("binary")
-    return records.withColumn("payload", payload).drop(*FIELDS)
+def record_payload() -> Column:
+    """A row's twelve fields as a UTF-8 JSON object with all twelve keys."""
+    return F.to_json(F.struct(*FIELDS), {"ignoreNullFields": "false"}).cast("binary")
 
 
 def decode_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -26,19 +27,25 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = FIELDS) -> Data
     null, without harm to the other fields. A category that is no JSON string reads as its JSON text.
 
     Nearly all payloads fit the declared types and are parsed once. Only the others are parsed again, with their
-    numbers as text, to tell a mistyped value from broken JSON.
+    numbers as text: to tell a mistyped value from broken JSON, or to keep the spelling of a number sent as a category.
     """
     numbers = [name for name in fields if name not in CATEGORIES]
     typed, as_sent, readable = F.col("_typed"), F.col("_as_sent"), F.col("readable")
-    parsed = with_column_once(messages, "_typed", _parse_typed(F.col("payload").cast("string"), fields))
+    text = F.col("payload").cast("string")
+    parsed = with_column_once(messages, "_typed", _parse_typed(text, fields))
     parsed = with_column_once(parsed, "_as_sent", _parse_as_sent(typed[FAULT], numbers))
+    categories = [name for name in fields if name in CATEGORIES]
+    if categories:
+        parsed = with_column_once(parsed, "_spelled", _parse_spelled(text, typed, categories))
     judged = parsed.withColumn("readable", typed.isNotNull() & as_sent[FAULT].isNull()).withColumns(
         {f"_mistyped_{name}": readable & _is_mistyped(name, typed, as_sent) for name in numbers}
     )
 
     mistyped = {name: F.col(f"_mistyped_{name}") for name in numbers}
     listed = F.array_compact(F.array(*(F.when(flag, name) for name, flag in mistyped.items())))
-    values = (F.when(readable & ~mistyped.get(name, F.lit(False)), typed[name]).alias(name) for name in fields)
+    decoded = {name: F.when(readable & ~flag, typed[name]) for name, flag in mistyped.items()}
+    decoded |= {name: F.when(readable, _category(name, typed, F.col("_spelled"))) for name in categories}
+    values = (decoded[name].alias(name) for name in fields)
     return judged.select(*messages.columns, readable, listed.cast("array<string>").alias("mistyped_fields"), *values)
 
 
@@ -51,6 +58,21 @@ def _parse_as_sent(text: Column, numbers: Sequence[str]) -> Column:
     return strict_json.parse_object(strict_json.mark_strings(text), {STRING_MARK + name: "string" for name in numbers})
 
 
+def _may_be_number(category: Column) -> Column:
+    """Spark prints a number anew, beginning with a digit, a minus sign or, for an infinity, a quote."""
+    return category.between('"', ":")
+
+
+def _parse_spelled(text: Column, typed: Column, categories: Sequence[str]) -> Column:
+    needed = reduce(or_, (_may_be_number(typed[name]) for name in categories))
+    quoted = F.when(needed, strict_json.quote_numbers(text))
+    return strict_json.parse_object(quoted, dict.fromkeys(categories, "string"))
+
+
+def _category(name: str, typed: Column, spelled: Column) -> Column:
+    return F.when(_may_be_number(typed[name]), spelled[name]).otherwise(typed[name])
+
+
 def _is_mistyped(name: str, typed: Column, as_sent: Column) -> Column:
     """Whether a numeric field was sent as a string or as something else that its type does not take. Never null."""
     text = as_sent[STRING_MARK + name]

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from cardiolake.intake.lines import open_delivery
-from cardiolake.intake.records import publish_delivery
+from cardiolake.intake.publishing import publish_delivery
 from cardiolake.reports.statistics import store_statistics
 from cardiolake.sources.tables import table_path
 from cardiolake.sources.topics import FolderTopic
@@ -57,7 +56,7 @@ class Deployment:
 
     def process_delivery(self, lines: DataFrame) -> DataFrame:
         """Publish delivered CSV lines, score them into the store, and report the statistics of the whole store."""
-        publish_delivery(open_delivery(lines), self.topic, f"{self.home}/rejects")
+        publish_delivery(lines, self.topic, f"{self.home}/rejects")
         self.score_backlog()
         return store_statistics(self.store())
 
