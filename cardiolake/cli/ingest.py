@@ -4,22 +4,25 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardiolake.cli.command import CSV, STORE, TABLE, TARGET, TOPIC, command, location, setting
-from cardiolake.intake.lines import open_delivery
-from cardiolake.intake.records import publish_delivery
+from cardiolake.cli.command import CSV, SAVED_MODEL, STORE, TABLE, TARGET, TOPIC, command, location, setting
+from cardiolake.intake.publishing import publish_delivery
 from cardiolake.messages import validation
 from cardiolake.plans.service import Deployment
+from cardiolake.risk.model import load_model_or_none
 from cardiolake.sources.csv_files import read_csv_lines
 from cardiolake.sources.tables import read_documents
 from cardiolake.sources.topics import FolderTopic, open_topic
 from cardiolake.store.maintenance import compact_store, export_documents, latest_predictions_table, merge_increment
+from cardiolake.store.repair import damage_report, repair_store
+from cardiolake.streaming.scoring import read_store
+
+_MESSAGES = location("--messages", "a folder topic or an archive")
 
 
 @command(CSV, TOPIC, location("--rejects", "the quarantine table for rejected lines"))
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Publish the records of delivered CSV files as JSON messages, and count the lines in quarantine."""
-    quarantine = publish_delivery(open_delivery(read_csv_lines(spark, args.csv)), open_topic(args.topic), args.rejects)
-    return quarantine.groupBy("failed_field", "reason").count()
+    """Publish the records of delivered CSV files as JSON messages, and count the published and rejected lines."""
+    return publish_delivery(read_csv_lines(spark, args.csv), open_topic(args.topic), args.rejects).totals
 
 
 @command(CSV, location("--home", "the folder with the service's topic, rejects, model, store and progress"))
@@ -28,7 +31,7 @@ def process(spark: SparkSession, args: Namespace) -> DataFrame:
     return Deployment(spark, args.home).process_delivery(read_csv_lines(spark, args.csv))
 
 
-@command(location("--messages", "a folder topic or an archive"), TARGET)
+@command(_MESSAGES, TARGET)
 def sort_messages(spark: SparkSession, args: Namespace) -> None:
     """Sort messages into a table of complete records and a quarantine."""
     validation.sort_messages(FolderTopic(args.messages).read(spark), args.target)
@@ -56,4 +59,11 @@ def merge_latest(spark: SparkSession, args: Namespace) -> None:
     merge_increment(latest_predictions_table(spark, args.table), read_documents(spark, args.increment), args.name)
 
 
-COMMANDS = (publish, process, sort_messages, compact, export, merge_latest)
+@command(_MESSAGES, STORE, SAVED_MODEL, location("--repaired", "a new folder for the repaired store"))
+def repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the store again with exactly one document for each message, and count what was wrong."""
+    messages, store = FolderTopic(args.messages).read(spark), read_store(spark, args.store)
+    return damage_report(repair_store(messages, store, args.repaired, load_model_or_none(spark, args.model)).findings)
+
+
+COMMANDS = (publish, process, sort_messages, compact, export, merge_latest, repair)
