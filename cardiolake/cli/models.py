@@ -15,12 +15,13 @@ from cardiolake.risk import scoring
 from cardiolake.risk.classifiers import logistic_regression, random_forest
 from cardiolake.risk.evaluation import choose_forest, train_and_evaluate
 from cardiolake.risk.explain import explain_high_risk
+from cardiolake.risk.retraining import TEST_DAYS, challenge_model
 from cardiolake.risk.training import trainable
-from cardiolake.schema import FIELDS, LINE_KEY, STUDY_KEY
+from cardiolake.schema import FIELDS, LINE_KEY, STUDY_KEY, TABLE_SCHEMAS
 from cardiolake.sources.csv_files import read_csv_lines, read_inferred_csv
 from cardiolake.sources.models import save_model
 from cardiolake.sources.scratch import checkpoint
-from cardiolake.sources.tables import read_documents, replace_json, replace_table
+from cardiolake.sources.tables import read_documents, read_parquet, replace_json, replace_table
 from cardiolake.text.classifier import accuracy_report, fit_classifier, holdout_predictions
 from cardiolake.text.terms import distinct_texts, stop_list
 
@@ -45,6 +46,19 @@ def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     return choose_forest(*_labelled_records(spark, args), args.model)
 
 
+@command(
+    location("--study", "Parquet files of labelled records"),
+    STORE,
+    location("--model", "the folder of the serving model, which a better one replaces", replaced=True),
+    METRICS,
+    setting("--test-days", f"the store's last days, to test on; default: {TEST_DAYS}", type=int, default=TEST_DAYS),
+)
+def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Retrain with the outcomes in the store, and replace the model only if the new one is better."""
+    study = read_parquet(spark, args.study, TABLE_SCHEMAS["study_records"])
+    return challenge_model(study, read_documents(spark, args.store), args.model, args.metrics, args.test_days)
+
+
 @command(STORE, SAVED_MODEL, TARGET)
 def rescore(spark: SparkSession, args: Namespace) -> None:
     """Score the whole store again with a saved model, into a new table."""
@@ -87,4 +101,4 @@ def _corpus(spark: SparkSession, args: Namespace) -> tuple[DataFrame, list[str]]
     return texts, StopWordsRemover.loadDefaultStopWords("spanish")
 
 
-COMMANDS = (train, tune, rescore, explain, train_text, evaluate_text)
+COMMANDS = (train, tune, retrain, rescore, explain, train_text, evaluate_text)

@@ -14,6 +14,7 @@ from cardiolake.risk.encoding import VECTOR, fit_encoder, index_categories
 from cardiolake.risk.evaluation import choose_forest, compare_with_alternatives, out_of_fold_scores, train_and_evaluate
 from cardiolake.risk.explain import explain_high_risk, field_importances
 from cardiolake.risk.odds import odds_ratios
+from cardiolake.risk.retraining import challenge_model
 from cardiolake.risk.scoring import rescore
 from cardiolake.risk.training import TrainingSet, fit_study_forest, trainable
 from cardiolake.schema import LINE_KEY, OUTCOME, STUDY_KEY
@@ -89,6 +90,13 @@ def explain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_high_risk(store, _save_new_forest(spark, data_dir))
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain with the outcomes in the store, and replace the model only if the new one is better on newer records."""
+    study, model_path = _study(spark, data_dir), _save_new_forest(spark, data_dir)
+    compared = challenge_model(study, stored_documents(spark, data_dir), model_path, scratch_path(spark, "metrics"))
+    return compared.fillna({"training_rows": trainable(study).count()})
+
+
 def _study(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "study_records")
 
