@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardiolake.catalog import all_queries
 from cardiolake.cli.command import METRICS, OUTPUT, STORE, TARGET, Option, command, location, setting
-from cardiolake.dashboard.cohorts import select_cohort
+from cardiolake.dashboard.cohorts import Filters, select_cohort
 from cardiolake.dashboard.refresh import refresh_datasets
 from cardiolake.monitoring.quality import publish_quality
 from cardiolake.reports import responses
@@ -17,6 +17,16 @@ from cardiolake.sources.tables import read_documents
 
 _SEX = setting("--sex", "M or F, in either case")
 _RISK = setting("--risk", "alto for high risk, bajo for low risk")
+_FILTERS = (
+    _SEX,
+    setting("--min-age", "the lowest age", type=int),
+    setting("--max-age", "the highest age", type=int),
+    setting("--chest-pain", "one or more chest pain types", nargs="+"),
+)
+
+
+def _filters(args: Namespace) -> Filters:
+    return Filters(args.sex, args.min_age, args.max_age, args.chest_pain)
 
 
 def _limit(endpoint: Endpoint) -> Option:
@@ -49,22 +59,16 @@ def risk_summary(spark: SparkSession, args: Namespace) -> None:
     print(responses.risk_summary_response(summarize_risk(read_documents(spark, args.store), args.limit)).first().body)
 
 
-@command(
-    STORE,
-    _SEX,
-    setting("--ages", "the lowest and the highest age", type=int, nargs=2),
-    setting("--chest-pain", "one or more chest pain types", nargs="+"),
-    OUTPUT,
-)
+@command(STORE, *_FILTERS, OUTPUT)
 def cohort(spark: SparkSession, args: Namespace) -> DataFrame:
     """Extract the documents that pass the dashboard's filters."""
-    return select_cohort(read_documents(spark, args.store), args.sex, args.ages, args.chest_pain)
+    return select_cohort(read_documents(spark, args.store), _filters(args))
 
 
-@command(STORE, TARGET)
+@command(STORE, *_FILTERS, TARGET)
 def dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Replace the dashboard's four datasets."""
-    refresh_datasets(read_documents(spark, args.store), args.target)
+    """Replace the dashboard's four datasets, for the documents that pass its filters."""
+    refresh_datasets(read_documents(spark, args.store), args.target, _filters(args))
 
 
 @command(STORE, METRICS)

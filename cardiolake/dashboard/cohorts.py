@@ -1,6 +1,7 @@
 """Risk by category, and by the cohorts that the dashboard's filters select. Text is compared exactly."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,19 +15,26 @@ COHORT = ("sex", "age_band", "chest_pain_type")
 SUBTOTAL_FLAGS = ("all_sexes", "all_ages", "all_pain_types")
 
 
-def select_cohort(
-    store: DataFrame,
-    sex: str | None = None,
-    ages: tuple[int, int] | None = None,
-    chest_pain_types: Sequence[str] | None = None,
-) -> DataFrame:
-    """The documents that pass every given filter. ``sex`` is upper-cased, and ``ages`` includes both ends."""
-    if sex:
-        store = store.where(F.col("sex") == sex.upper())
-    if ages:
-        store = store.where(F.col("age").between(*ages))
-    if chest_pain_types:
-        store = store.where(F.col("chest_pain_type").isin(*chest_pain_types))
+@dataclass(frozen=True)
+class Filters:
+    """The dashboard's filters; one left out filters nothing. ``sex`` is upper-cased, and both ages are included."""
+
+    sex: str | None = None
+    min_age: int | None = None
+    max_age: int | None = None
+    chest_pain_types: Sequence[str] | None = None
+
+
+def select_cohort(store: DataFrame, filters: Filters) -> DataFrame:
+    """The documents that pass every given filter. A null passes none."""
+    if filters.sex:
+        store = store.where(F.col("sex") == filters.sex.upper())
+    if filters.min_age is not None:
+        store = store.where(F.col("age") >= filters.min_age)
+    if filters.max_age is not None:
+        store = store.where(F.col("age") <= filters.max_age)
+    if filters.chest_pain_types:
+        store = store.where(F.col("chest_pain_type").isin(*filters.chest_pain_types))
     return store
 
 

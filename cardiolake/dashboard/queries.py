@@ -1,20 +1,41 @@
 """Dashboard datasets over a data folder. What they write goes to the shared scratch folder."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardiolake.dashboard.cohorts import category_breakdown, cohort_alerts, cohort_cube, select_cohort
+from cardiolake.dashboard.cohorts import Filters, category_breakdown, cohort_alerts, cohort_cube, select_cohort
 from cardiolake.dashboard.measures import correlations, measure_ranges, measures_by_label, scatter_grids, scatter_points
 from cardiolake.dashboard.refresh import chart_points, refresh_datasets
 from cardiolake.dashboard.timeline import daily_alert_rate, label_timeline
+from cardiolake.session import concurrently
 from cardiolake.sources.scratch import scratch_path
 from cardiolake.sources.tables import stored_documents
 
+VIEWS = {
+    1: Filters(sex="f"),
+    2: Filters(min_age=50, max_age=69),
+    3: Filters(sex="m", min_age=60, chest_pain_types=("ASY", "TA")),
+}
+
 
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dashboard's four datasets from one state of the store, and show them in long form."""
     return chart_points(refresh_datasets(stored_documents(spark, data_dir), scratch_path(spark, "dashboard")))
 
 
+def dashboard_filter_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the four datasets for women, for ages 50 to 69, and for older men with silent or typical angina."""
+    store, folder = stored_documents(spark, data_dir), scratch_path(spark, "dashboard")
+
+    def refresh(view_no: int) -> DataFrame:
+        datasets = refresh_datasets(store, f"{folder}/view{view_no}", VIEWS[view_no])
+        return chart_points(datasets).select(F.lit(view_no).alias("view_no"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, (partial(refresh, view_no) for view_no in VIEWS)))
+
+
 def alerts_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count predictions by hour and label for the alert timeline."""
     return label_timeline(stored_documents(spark, data_dir)).withColumnRenamed("period_start", "hour_start")
@@ -57,7 +78,7 @@ def risk_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the women of 50 to 69 whose chest pain type is asymptomatic or typical angina."""
-    return select_cohort(stored_documents(spark, data_dir), sex="f", ages=(50, 69), chest_pain_types=["ASY", "TA"])
+    return select_cohort(stored_documents(spark, data_dir), Filters("f", 50, 69, ["ASY", "TA"]))
 
 
 def cohort_risk_cube(spark: SparkSession, data_dir: str) -> DataFrame:

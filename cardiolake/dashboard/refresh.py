@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardiolake.dashboard.cohorts import Filters, select_cohort
 from cardiolake.dashboard.measures import RISK, SCATTER_CELLS, correlations
 from cardiolake.dashboard.timeline import label_timeline
 from cardiolake.functions.labels import has_risk_label, is_alert, newest_first
@@ -16,18 +17,19 @@ from cardiolake.session import concurrently
 from cardiolake.sources.tables import replace_table
 
 
-def refresh_datasets(store: DataFrame, path: str) -> dict[str, DataFrame]:
+def refresh_datasets(store: DataFrame, path: str, filters: Filters = Filters()) -> dict[str, DataFrame]:
     """Replace the tables ``distribution``, ``timeline``, ``correlation`` and ``alerts`` under a path.
 
-    Spark lists a table's files once, when its DataFrame is made, and the store only grows by new files. So all
-    four datasets show the same state even while scoring goes on, and each reads only the columns it needs.
+    They cover the documents that pass the filters. Spark lists a table's files once, when its DataFrame is made, and
+    the store only grows by new files. So all datasets of one ``store`` show the same state even while scoring goes on,
+    and each reads only the columns it needs.
     """
-    labelled = store.where(has_risk_label())
+    labelled = select_cohort(store, filters).where(has_risk_label())
     datasets = {
         "distribution": label_distribution(labelled),
         "timeline": label_timeline(labelled, "1 day"),
         "correlation": correlations(labelled, [(name, RISK) for name in SCATTER_CELLS]),
-        "alerts": top_ranked(store.where(is_alert()), newest_first(), RISK_SUMMARY.default_limit, "alert_rank"),
+        "alerts": top_ranked(labelled.where(is_alert()), newest_first(), RISK_SUMMARY.default_limit, "alert_rank"),
     }
     writes = (partial(replace_table, rows, f"{path}/{name}") for name, rows in datasets.items())
     return dict(zip(datasets, concurrently(store.sparkSession, writes), strict=True))
