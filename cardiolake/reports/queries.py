@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardiolake.reports import request_log
 from cardiolake.reports.listings import patient_listing, prediction_listing, summarize_risk
-from cardiolake.reports.request_log import answer_listings, answer_statistics, answer_summaries, audit_arguments
 from cardiolake.reports.responses import default_responses
 from cardiolake.reports.statistics import label_distribution, store_statistics
 from cardiolake.sources.tables import read_table, stored_documents
@@ -46,19 +46,28 @@ def report_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out which documents every logged listing request was shown."""
-    return answer_listings(read_table(spark, data_dir, "report_requests"), stored_documents(spark, data_dir))
+    return request_log.answer_listings(_requests(spark, data_dir), stored_documents(spark, data_dir))
 
 
 def answer_summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the risk summary that every logged summary request was shown."""
-    return answer_summaries(read_table(spark, data_dir, "report_requests"), stored_documents(spark, data_dir))
+    return request_log.answer_summaries(_requests(spark, data_dir), stored_documents(spark, data_dir))
 
 
 def answer_stats_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the totals that every logged statistics request was shown."""
-    return answer_statistics(read_table(spark, data_dir, "report_requests"), stored_documents(spark, data_dir))
+    """Work out the totals and the split by sex that every logged statistics request was shown."""
+    return request_log.answer_statistics(_requests(spark, data_dir), stored_documents(spark, data_dir))
 
 
 def request_argument_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per day and report, the calls whose arguments were refused, capped or silently ignored."""
-    return audit_arguments(read_table(spark, data_dir, "report_requests"))
+    return request_log.audit_arguments(_requests(spark, data_dir))
+
+
+def alert_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every alert whether and how soon a logged request showed it, exposing those that nobody saw."""
+    return request_log.trace_alerts(_requests(spark, data_dir), stored_documents(spark, data_dir))
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "report_requests")

@@ -1,43 +1,31 @@
 """What each logged call to the reporting service asked for, and what it saw in the store as it stood at that time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardiolake.functions.labels import finite_probability, has_risk_label, is_alert
+from cardiolake.functions.labels import has_risk_label, is_alert
+from cardiolake.functions.times import in_microseconds
 from cardiolake.operators.as_of import newest_as_of
 from cardiolake.operators.ordered import running_totals
 from cardiolake.reports.arguments import PATIENTS, PREDICTIONS, RISK_ARGUMENTS, RISK_SUMMARY, STATS_PATH, Endpoint
 from cardiolake.reports.listings import clinical_means
-from cardiolake.reports.statistics import reported_mean
-from cardiolake.schema import LOW_RISK, MEASURES
+from cardiolake.reports.statistics import probability_sums, reported_mean
+from cardiolake.schema import HIGH_RISK, LOW_RISK, MEASURES
+from cardiolake.sources.scratch import checkpoint
 
 LISTINGS = (PATIENTS, PREDICTIONS)
 
 # No filter can ask for empty text, so it is free to mean "not filtered".
 _ANY = ""
+_SEX_AND_LABEL = ("sex", "prediction_label")
+_TURNS_AT_ONCE = 100_000
 
 
 def answer_listings(requests: DataFrame, store: DataFrame) -> DataFrame:
-    """Per listing request: its limit and the ids on its page. All are null for a limit that is refused.
-
-    A document can show up under at most four combinations of filters, and is entered once under each.
-    """
-    labels = (F.when(F.col("risk_arg") == argument, label) for argument, label in RISK_ARGUMENTS.items())
-    asked = _calls_to(requests, *LISTINGS).select(
-        *_request_moment(),
-        "endpoint",
-        "page_limit",
-        F.coalesce(*labels, F.lit(_ANY)).alias("label_filter"),
-        F.coalesce(F.upper("sex_arg"), F.lit(_ANY)).alias("sex_filter"),
-    )
-    entries = (
-        _timed(store)
-        .withColumn("label_filter", F.explode(_filters_passed(F.col("prediction_label"), has_risk_label())))
-        .withColumn("sex_filter", F.explode(_filters_passed(F.col("sex"), F.col("sex") != _ANY)))
-        .select("label_filter", "sex_filter", *_document_moment(), F.col("prediction_id").alias("item"))
-    )
-    max_limit = max(listing.max_limit for listing in LISTINGS)
-    return newest_as_of(asked.distinct(), entries, ["label_filter", "sex_filter"], max_limit).select(
+    """Per listing request: its limit and the ids on its page. All are null for a limit that is refused."""
+    return _pages(requests, store, LISTINGS, F.col("prediction_id")).select(
         F.col("id").alias("request_id"),
         "endpoint",
         "page_limit",
@@ -46,6 +34,31 @@ def answer_listings(requests: DataFrame, store: DataFrame) -> DataFrame:
     )
 
 
+def trace_alerts(requests: DataFrame, store: DataFrame) -> DataFrame:
+    """Per alert with a time: on how many pages it was shown, by which request first, and how long that took.
+
+    Requests for the same stretch of the store lie in the same task, so most showings are counted before the shuffle.
+    """
+    pages = _pages(requests, store, (*LISTINGS, RISK_SUMMARY), F.when(is_alert(), F.col("prediction_id")))
+    showings = (
+        pages.select("at", "id", F.explode(F.array_compact("page")).alias("prediction_id"))
+        .groupBy("prediction_id")
+        .agg(F.count("*").alias("times_shown"), F.min(F.struct("at", "id")).alias("first"))
+    )
+    return (
+        _timed(store)
+        .where(is_alert())
+        .join(showings, "prediction_id", "left")
+        .select(
+            "prediction_id",
+            "scored_at",
+            F.coalesce("times_shown", F.lit(0)).alias("times_shown"),
+            F.col("first.id").alias("first_request_id"),
+            in_microseconds(F.col("first.at") - F.col("scored_at")).alias("wait_us"),
+        )
+    )
+
+
 def answer_summaries(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Per summary request with a valid limit: its active alerts, their clinical means and the last scoring time.
 
@@ -77,26 +90,32 @@ def answer_summaries(requests: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def answer_statistics(requests: DataFrame, store: DataFrame) -> DataFrame:
-    """Per statistics request: the documents stored by then, those under each label, and their mean probability.
+    """Per statistics request: the documents stored by then, in all, by label and by sex, and their mean probability.
 
-    The store is reduced to one row per scoring time. The requests are sorted in among those and read the running
-    totals.
+    The store is reduced to one row per scoring time, sex and label. The requests are sorted in among those and read
+    the running totals.
     """
     amounts = {
         "total_patients": F.count("*"),
         "high_risk": F.count_if(is_alert()),
         "low_risk": F.count_if(F.col("prediction_label") == LOW_RISK),
-        "probability_sum": F.sum(finite_probability()),
-        "with_probability": F.count(finite_probability()),
+        **probability_sums(),
     }
-    batches = _timed(store).groupBy(F.col("scored_at").alias("at")).agg(*(a.alias(name) for name, a in amounts.items()))
-    asked = requests.where(F.col("endpoint") == STATS_PATH).select(*_request_moment()).distinct()
-    timeline = batches.unionByName(asked, allowMissingColumns=True)
-    totals = running_totals(timeline, [], ["at", F.asc_nulls_first("id")], list(amounts))
-    return totals.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("request_id"),
-        *(F.col(f"{name}_through").alias(name) for name in ("total_patients", "high_risk", "low_risk")),
-        reported_mean(F.col("probability_sum_through"), F.col("with_probability_through")),
+    by_time = _timed(store).groupBy(F.col("scored_at").alias("at"), *_SEX_AND_LABEL)
+    batches = by_time.agg(*(amount.alias(name) for name, amount in amounts.items()))
+    asked = requests.where(F.col("endpoint") == STATS_PATH).select(*_request_moment(), F.lit(1).alias("asked"))
+    timeline = batches.unionByName(asked.distinct(), allowMissingColumns=True)
+    totals = running_totals(timeline, [], ["at", F.asc_nulls_first("id")], [*amounts, "asked"])
+    totals = checkpoint(totals.withColumnRenamed("asked_through", "turn"))
+    return (
+        totals.where(F.col("id").isNotNull())
+        .join(_splits_by_turn(totals), "turn", "left")
+        .select(
+            F.col("id").alias("request_id"),
+            *(F.col(f"{name}_through").alias(name) for name in ("total_patients", "high_risk", "low_risk")),
+            reported_mean(lambda name: F.col(f"{name}_through")),
+            F.coalesce("by_sex", F.array()).alias("by_sex"),
+        )
     )
 
 
@@ -120,6 +139,48 @@ def audit_arguments(requests: DataFrame) -> DataFrame:
     )
 
 
+def _pages(requests: DataFrame, store: DataFrame, endpoints: Sequence[Endpoint], item: Column) -> DataFrame:
+    """Each distinct call to the endpoints with its ``page``, which holds the ``item`` of each document shown.
+
+    A document can show up under at most four combinations of filters, and is entered once under each.
+    """
+    summary = F.col("endpoint") == RISK_SUMMARY.path
+    labels = (F.when(F.col("risk_arg") == argument, label) for argument, label in RISK_ARGUMENTS.items())
+    asked = _calls_to(requests, *endpoints).select(
+        *_request_moment(),
+        "endpoint",
+        "page_limit",
+        F.coalesce(F.when(summary, HIGH_RISK), *labels, F.lit(_ANY)).alias("label_filter"),
+        F.coalesce(F.when(~summary, F.upper("sex_arg")), F.lit(_ANY)).alias("sex_filter"),
+    )
+    entries = (
+        _timed(store)
+        .withColumn("label_filter", F.explode(_filters_passed(F.col("prediction_label"), has_risk_label())))
+        .withColumn("sex_filter", F.explode(_filters_passed(F.col("sex"), F.col("sex") != _ANY)))
+        .select("label_filter", "sex_filter", *_document_moment(), item.alias("item"))
+    )
+    max_limit = max(endpoint.max_limit for endpoint in endpoints)
+    return newest_as_of(asked.distinct(), entries, ["label_filter", "sex_filter"], max_limit)
+
+
+def _splits_by_turn(totals: DataFrame) -> DataFrame:
+    """``by_sex`` for each request's ``turn``. Documents count from the turn after the requests that precede them."""
+    named = totals.where((F.col("sex") != "") & (F.col("prediction_label") != "") & F.expr("turn < asked_total"))
+    arrivals = named.select(*_SEX_AND_LABEL, (F.col("turn") + 1).alias("turn"), "total_patients", "asked_total")
+    # Turns are listed in two steps, so that no array holds them all.
+    later_turns = (
+        arrivals.groupBy(*_SEX_AND_LABEL, "asked_total")
+        .agg(F.min("turn").alias("first"))
+        .withColumn("first", F.expr(f"explode(sequence(first, asked_total, {_TURNS_AT_ONCE}L))"))
+        .repartition(*_SEX_AND_LABEL, "first")
+        .withColumn("turn", F.expr(f"explode(sequence(first, least(first + {_TURNS_AT_ONCE - 1}, asked_total)))"))
+    )
+    every_turn = arrivals.unionByName(later_turns, allowMissingColumns=True).groupBy(*_SEX_AND_LABEL, "turn")
+    counts = running_totals(every_turn.agg(F.sum("total_patients").alias("new")), _SEX_AND_LABEL, ["turn"], ["new"])
+    entry = F.struct(*_SEX_AND_LABEL, F.col("new_through").alias("documents"))
+    return counts.groupBy("turn").agg(F.sort_array(F.collect_list(entry)).alias("by_sex"))
+
+
 def _calls_to(requests: DataFrame, *endpoints: Endpoint) -> DataFrame:
     """The requests to the given endpoints, with the ``page_limit`` that applies to each."""
     path = F.col("endpoint")

@@ -41,18 +41,25 @@ def predictions_response(listing: DataFrame) -> DataFrame:
 
 def stats_response(statistics: DataFrame) -> DataFrame:
     """The body for ``store_statistics``, whose lists become objects keyed by label and by sex."""
+    entries = F.col("by_sex")
 
-    def labels_of(sex: Column) -> Column:
-        entries = F.filter("by_sex", lambda entry: entry["sex"] == sex)
-        return F.map_from_arrays(entries["prediction_label"], entries["documents"])
+    def labels_between(start: Column, end: Column) -> Column:
+        own = F.slice(entries, start + 1, end - start + 1)
+        return F.map_from_arrays(own["prediction_label"], own["documents"])
 
-    sexes = F.array_distinct("by_sex.sex")
+    def edges(step: int) -> Column:
+        """The list is sorted, so a sex begins and ends where the neighbour has another."""
+        return F.array_compact(
+            F.transform(entries, lambda each, at: F.when(~each["sex"].eqNullSafe(F.get(entries, at + step)["sex"]), at))
+        )
+
+    sexes = F.transform(edges(-1), lambda start: F.get(entries, start)["sex"])
     return statistics.select(
         _body(
             total_pacientes=F.col("total_patients"),
             distribucion_riesgo=F.map_from_entries("risk_distribution"),
             probabilidad_promedio=F.col("mean_probability"),
-            distribucion_por_sexo=F.map_from_arrays(sexes, F.transform(sexes, labels_of)),
+            distribucion_por_sexo=F.map_from_arrays(sexes, F.zip_with(edges(-1), edges(1), labels_between)),
         )
     )
 

@@ -11,6 +11,7 @@ WITH by_label AS (
 )
 SELECT count(*) AS total_patients,
     (SELECT coalesce(list(by_label ORDER BY prediction_label), []) FROM by_label) AS risk_distribution,
-    coalesce(round(avg(probability) FILTER (isfinite(probability)), 4), 0) AS mean_probability,
+    coalesce(round((avg(probability) FILTER (isfinite(probability)))::DECIMAL(30, 12), 4), 0)::DOUBLE
+        AS mean_probability,
     (SELECT coalesce(list(sex_counts ORDER BY sex, prediction_label), []) FROM sex_counts) AS by_sex
 FROM stored_predictions

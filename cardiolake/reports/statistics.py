@@ -1,10 +1,11 @@
 """Global statistics of the store."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiolake.functions.labels import finite_probability
-from cardiolake.functions.numbers import ratio_or_zero
 
 PROBABILITY_DIGITS = 4
 
@@ -16,11 +17,7 @@ def store_statistics(store: DataFrame) -> DataFrame:
     empty sex or label.
     """
     label, sex = F.col("prediction_label"), F.col("sex")
-    amounts = {
-        "documents": F.count("*"),
-        "probability_sum": F.sum(finite_probability()),
-        "with_probability": F.count(finite_probability()),
-    }
+    amounts = {"documents": F.count("*"), **probability_sums()}
     by_sex = F.when((sex != "") & (label != ""), F.struct(sex, label, "documents"))
     labels = (
         store.groupBy(sex, label)
@@ -32,14 +29,26 @@ def store_statistics(store: DataFrame) -> DataFrame:
     return labels.agg(
         F.coalesce(F.sum("documents"), F.lit(0)).alias("total_patients"),
         F.sort_array(distribution).alias("risk_distribution"),
-        reported_mean(F.sum("probability_sum"), F.sum("with_probability")),
+        reported_mean(F.sum),
         F.sort_array(F.flatten(F.collect_list("by_sex"))).alias("by_sex"),
     )
 
 
-def reported_mean(probability_sum: Column, with_probability: Column) -> Column:
-    """``mean_probability`` as the statistics show it: short, and 0 if no document has a probability."""
-    return F.round(ratio_or_zero(probability_sum, with_probability), PROBABILITY_DIGITS).alias("mean_probability")
+def probability_sums() -> dict[str, Column]:
+    """Aggregates that can be added up further. Decimals keep a mean that ends in a half from slipping below it."""
+    exact = finite_probability().try_cast("decimal(20, 15)")
+    return {
+        "with_probability": F.count(finite_probability()),
+        "exact_sum": F.coalesce(F.sum(exact), F.lit(0)),
+        "oversized_sum": F.coalesce(F.sum(F.when(exact.isNull(), finite_probability())), F.lit(0.0)),
+    }
+
+
+def reported_mean(total_of: Callable[[str], Column]) -> Column:
+    """``mean_probability`` from the totals of the ``probability_sums``: short, and 0 if no document has one."""
+    count, exact, oversized = map(total_of, probability_sums())
+    mean, rough_mean = (F.round(F.try_divide(total, count), PROBABILITY_DIGITS) for total in (exact, exact + oversized))
+    return F.coalesce(F.when(oversized == 0, mean.cast("double")), rough_mean, F.lit(0.0)).alias("mean_probability")
 
 
 def label_distribution(store: DataFrame) -> DataFrame:
