@@ -3,16 +3,21 @@
 import io
 import json
 import math
+import uuid
 from bisect import bisect_left, bisect_right
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cardiolake.schema import FIELDS, TABLE_SCHEMAS
+from cardiolake.sources import files
 
 # Keeps small shuffles divided, as they are on large data, so that work across blocks is exercised.
 MANY_PARTITIONS = {
@@ -102,16 +107,16 @@ def exact_auc(outcomes_and_scores):
     return wins / (len(healthy) * len(diseased))
 
 
-def fit_logistic(design, outcomes, penalty=0.0):
+def fit_logistic(design, outcomes, penalty=0.0, steps=200):
     """The intercept and weights with the least mean logistic loss plus half the penalty times the squared weights."""
     design = np.column_stack([np.ones(len(design)), design])
     ridge = np.diag([0.0] + [penalty] * (design.shape[1] - 1))
     weights = np.zeros(design.shape[1])
-    for _ in range(200):
+    for _ in range(steps):
         chances = (1 + np.tanh(design @ weights / 2)) / 2
         gradient = design.T @ (chances - outcomes) / len(design) + ridge @ weights
         hessian = (design.T * chances * (1 - chances)) @ design / len(design) + ridge
-        weights -= np.linalg.solve(hessian, gradient) / 2
+        weights -= np.linalg.pinv(hessian, hermitian=True) @ gradient / 2
     return weights.tolist()
 
 
@@ -151,6 +156,33 @@ def largest_task_share(result):
     return np.bincount(tasks).max() / len(tasks)
 
 
+@contextmanager
+def crash_before_publishing(spared=0):
+    """End a block at the last moment of a write, when all is written but nothing shown; after ``spared`` others."""
+    publish, calls = files.publish, count()
+
+    def publish_or_crash(*arguments):
+        if next(calls) == spared:
+            raise InterruptedError
+        publish(*arguments)
+
+    with patch.object(files, "publish", publish_or_crash), pytest.raises(InterruptedError):
+        yield
+
+
+def records_moved(spark, work):
+    """The rows that the stages of ``work()`` read from files, and those that they write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    work()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row.values() if not isinstance(value, (float, list, dict))]
     return exact, [f"{value + 0.0:.6e}" for value in row.values() if isinstance(value, float)]

@@ -56,8 +56,7 @@ def test_from_files_through_a_model_to_explained_alerts(run, spark, delivery, re
     (metrics,) = run("train", csv=delivery, model=model, metrics=tmp_path / "metrics")
     assert json_lines(tmp_path / "metrics")[0]["auc_roc"] == metrics["auc_roc"] > 0.7
 
-    quarantined = run("publish", csv=delivery, topic=topic, rejects=rejects)
-    assert quarantined == [{"failed_field": "age", "reason": "invalid", "count": 1}]
+    assert run("publish", csv=delivery, topic=topic, rejects=rejects) == [{"published": len(records), "rejected": 1}]
     (reject,) = spark.read.parquet(str(rejects)).collect()
     assert (reject.line_no, reject.line_text) == (2, "not,a,record")
     assert reject.file_path.endswith("/ward.csv")
@@ -83,7 +82,7 @@ def test_reports_on_a_processed_delivery(run, home, store, records, tmp_path):
     assert run("patients", store=store, risk="alto", sex="f", limit=9999)[0]["total"] == len(diseased_women)
     assert len(run("predictions", store=store, limit=3)[0]["predicciones"]) == 3
     assert run("risk-summary", store=store)[0]["alertas_activas"] == 20
-    assert len(run("cohort", "--ages", "50", "59", store=store)) == sum(50 <= row["age"] <= 59 for row in records)
+    assert len(run("cohort", min_age=50, max_age=59, store=store)) == sum(50 <= row["age"] <= 59 for row in records)
     assert run("quality", store=store, metrics=tmp_path / "metrics")[0]["accuracy"] == 1
     assert sum(row["documents"] for row in run("job", "risk_distribution", data=home)) == len(records)
 
@@ -94,10 +93,19 @@ def test_tables_derived_from_the_store(run, spark, store, records, tmp_path):
     assert sum(row.copies for row in spark.read.parquet(str(tmp_path / "compact")).collect()) == len(records)
     assert len(json_lines(tmp_path / "export")) == len(records)
     assert len(list((tmp_path / "dashboard").iterdir())) == 4
+    run("dashboard", store=store, target=tmp_path / "dashboard", sex="f", min_age=60)
+    shown = spark.read.parquet(str(tmp_path / "dashboard/distribution")).collect()
+    assert sum(row.documents for row in shown) == sum(row["sex"] == "F" and row["age"] >= 60 for row in records)
 
     run("merge-latest", increment=store, name="first", table=tmp_path / "latest")
     run("show", "latest", table=tmp_path / "latest", output=tmp_path / "shown")
     assert sum(row.times_scored for row in spark.read.parquet(str(tmp_path / "shown")).collect()) == len(records)
+    assert run("superseded", "latest", table=tmp_path / "latest") == []
+
+
+def test_a_sound_store_needs_no_repair(run, topic, store, records, tmp_path):
+    (report,) = run("repair", messages=topic, store=store, model=tmp_path / "model", repaired=tmp_path / "repaired")
+    assert (report["messages"], report["lost"], report["doubled"]) == (len(records), 0, 0)
 
 
 def test_streams_follow_the_store_and_each_other(run, spark, topic, store, records, tmp_path):

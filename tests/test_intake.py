@@ -1,7 +1,8 @@
 """From delivered lines to records and rejects."""
 
 from cardiolake.intake.lines import open_delivery
-from cardiolake.intake.records import accepted_records, publish_delivery, training_records
+from cardiolake.intake.publishing import publish_delivery
+from cardiolake.intake.records import accepted_records, training_records
 from cardiolake.plain_sql import plain_sql
 from cardiolake.sources.tables import read_table
 from cardiolake.sources.topics import FolderTopic
@@ -41,8 +42,9 @@ def test_one_large_file_is_shared_among_tasks(spark, many_partitions):
 
 def test_messages_have_all_keys_and_rejects_keep_their_text(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
-    delivery = delivery_of(spark, ["", "Age,Ward,Sex", "70,north", "seventy,north,F"])
-    publish_delivery(delivery, topic, str(tmp_path / "rejects"))
+    texts = ["", "Age,Ward,Sex", "70,north", "seventy,north,F"]
+    lines = frame(spark, "intake_lines", ({"file_id": 0, "line_no": n, "line_text": t} for n, t in enumerate(texts, 1)))
+    assert publish_delivery(lines, topic, str(tmp_path / "rejects")).totals.collect() == [(1, 1)]
 
     defaults = {name: type(value)() for name, value in PATIENT.items()} | {"heart_disease": -1}
     published = [strict_loads(message.payload) for message in topic.read(spark).collect()]

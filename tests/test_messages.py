@@ -5,7 +5,7 @@ import math
 import random
 from itertools import pairwise
 
-from cardiolake.messages.codec import decode_messages, encode_records
+from cardiolake.messages.codec import decode_messages, record_payload
 from cardiolake.messages.traffic import OFFSET_BLOCK_BITS, offset_gaps
 from cardiolake.messages.validation import find_unseen_categories, sort_messages
 from cardiolake.operators.categories import COMMON_VALUES
@@ -60,7 +60,7 @@ def test_decoding_agrees_with_a_strict_parser(spark):
 
 def test_records_survive_encoding_and_decoding(spark, awkward_dir):
     records = read_table(spark, awkward_dir, "study_records").where("oldpeak IS NULL OR abs(oldpeak) < 1e308")
-    decoded = decode_messages(encode_records(records)).select(*records.columns)
+    decoded = decode_messages(records.select("record_id", record_payload().alias("payload"))).select(*records.columns)
     assert_same_rows(rows_of(decoded), rows_of(records))
 
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from cardiolake.dashboard.cohorts import select_cohort
+from cardiolake.dashboard.cohorts import Filters, select_cohort
 from cardiolake.plain_sql import plain_sql
 from cardiolake.reports.arguments import PATIENTS, PREDICTIONS, RISK_SUMMARY
 from cardiolake.reports.listings import patient_listing, prediction_listing
@@ -55,10 +55,16 @@ def test_listings_apply_their_arguments(store, arguments, ids):
 
 @pytest.mark.parametrize(
     ("filters", "ids"),
-    [({}, [1, 2, 3, 4]), ({"sex": "f"}, [2, 4]), ({"ages": (50, 69)}, [1, 2]), ({"chest_pain_types": ["ASY"]}, [1, 3])],
+    [
+        ({}, [1, 2, 3, 4]),
+        ({"sex": "f"}, [2, 4]),
+        ({"min_age": 50, "max_age": 69}, [1, 2]),
+        ({"max_age": 0}, []),
+        ({"chest_pain_types": ["ASY"]}, [1, 3]),
+    ],
 )
 def test_a_cohort_filter_that_is_left_out_filters_nothing(store, filters, ids):
-    assert [row.prediction_id for row in select_cohort(store, **filters).collect()] == ids
+    assert [row.prediction_id for row in select_cohort(store, Filters(**filters)).collect()] == ids
 
 
 def test_bodies_hold_the_reports_in_the_wire_format(spark, any_dir):

@@ -17,7 +17,7 @@ from cardiolake.sources.scratch import shared_folder
 from cardiolake.sources.tables import replace_json, replace_table
 from cardiolake.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns, open_topic
 from tests.awkward import GOOD_LINE, HEADER
-from tests.support import PATIENT, rows_of
+from tests.support import PATIENT, crash_before_publishing, rows_of
 
 PAIR_SCHEMA = "name string, amount int"
 
@@ -67,20 +67,21 @@ def test_paths_overlap_only_along_whole_names(spark):
     assert not files.overlap(spark, "/data/store", "/data/store-by-day")
 
 
-def test_a_replayed_batch_replaces_only_an_unfinished_attempt(spark, tmp_path):
-    path = tmp_path / "table"
-    assert read_batches(spark, str(path), PAIR_SCHEMA).isEmpty()
+def test_a_replayed_batch_counts_only_after_an_unfinished_attempt(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert read_batches(spark, path, PAIR_SCHEMA).isEmpty()
+    append_batch(pairs(spark, ("first attempt", 0)), path, 0)
+    with crash_before_publishing():
+        append_batch(pairs(spark, ("first attempt", 1)), path, 1)
+    assert read_batches(spark, path, PAIR_SCHEMA).count() == 1
     for batch_id in (0, 1):
-        append_batch(pairs(spark, ("first attempt", batch_id)), str(path), batch_id)
-    (path / "batch_id=1" / files.SUCCESS_MARKER).unlink()
-    for batch_id in (0, 1):
-        append_batch(pairs(spark, ("replay", batch_id)), str(path), batch_id)
-    assert sorted(read_batches(spark, str(path), PAIR_SCHEMA).collect()) == [("first attempt", 0), ("replay", 1)]
+        append_batch(pairs(spark, ("replay", batch_id)), path, batch_id)
+    assert sorted(read_batches(spark, path, PAIR_SCHEMA).collect()) == [("first attempt", 0), ("replay", 1)]
 
 
-def test_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
+def test_keyed_table_follows_a_dictionary_across_compactions(spark, tmp_path):
     def reopen():
-        return KeyedTable(spark, str(tmp_path), ["name"], PAIR_SCHEMA, snapshot_every=2)
+        return KeyedTable(spark, str(tmp_path), ["name"], PAIR_SCHEMA, buckets=1, max_parts=2)
 
     expected = {}
     for number, changes in enumerate([{"a": 1, None: 2}, {"a": None, "b": 3}, {None: 4, "b": None}, {"a": 5}]):
@@ -95,14 +96,27 @@ def test_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
     table.upsert(pairs(spark, ("a", 99)), "step0")
     assert dict(table.read().collect()) == expected
     assert table.read(among=pairs(spark, (None, 0)).select("name")).collect() == [(None, 4)]
-    assert [folder.rpartition("-")[2] for folder in table.superseded()] == ["step0", "step1"]
+    assert table.superseded() == sorted(f"{folder}" for folder in tmp_path.glob("rows/[12]-*"))
+
+
+def test_keyed_table_compacts_only_the_buckets_that_change(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["name"], PAIR_SCHEMA, buckets=4, max_parts=2)
+    table.upsert(pairs(spark, *((f"name {number}", 0) for number in range(40))), "all")
+    for amount in (1, 2):
+        table.upsert(pairs(spark, ("name 0", amount)), f"change{amount}")
+    assert [len(list(tmp_path.glob(f"rows/{version}-*/bucket=*"))) for version in (1, 2, 3)] == [4, 1, 1]
+    assert len(table.superseded()) == 1
+    reopened = KeyedTable(spark, str(tmp_path), ["name"], PAIR_SCHEMA)
+    assert sorted(row.amount for row in reopened.read().collect()) == [0] * 39 + [2]
+    assert reopened.read(among=pairs(spark, ("name 0", 0)).select("name")).collect() == [("name 0", 2)]
 
 
 def test_keyed_table_ignores_a_commit_that_did_not_finish(spark, tmp_path):
-    KeyedTable(spark, str(tmp_path), ["name"], PAIR_SCHEMA).upsert(pairs(spark, ("half written", 1)), "only")
-    next(tmp_path.glob(f"*/{files.SUCCESS_MARKER}")).unlink()
+    with crash_before_publishing():
+        KeyedTable(spark, str(tmp_path), ["name"], PAIR_SCHEMA).upsert(pairs(spark, ("half written", 1)), "only")
     table = KeyedTable(spark, str(tmp_path), ["name"], PAIR_SCHEMA)
     assert table.read().isEmpty()
+    table.upsert(pairs(spark), "another")
     table.upsert(pairs(spark, ("whole", 2)), "only")
     assert table.read().collect() == [("whole", 2)]
     with pytest.raises(ValueError, match="a tag consists of"):
@@ -126,6 +140,7 @@ def test_topic_addresses():
     topic = open_topic("kafka://one:9092,two:9092/records", 500)
     assert topic == KafkaTopic("one:9092,two:9092", "records", 500)
     assert topic.reader_options().items() >= {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500"}.items()
+    assert int(open_topic("kafka://one:9092/records").reader_options()["maxOffsetsPerTrigger"]) > 0
     assert topic.writer_options()["kafka.acks"] == "all"
     with pytest.raises(ValueError, match="a Kafka address looks like"):
         open_topic("kafka://one:9092")

@@ -3,8 +3,10 @@
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from cardiolake.dashboard.refresh import chart_points, refresh_datasets
+from cardiolake.operators.reshape import small_table
 from cardiolake.plain_sql import plain_sql
 from cardiolake.sources.tables import read_documents, stored_documents
 from cardiolake.store.maintenance import (
@@ -15,15 +17,18 @@ from cardiolake.store.maintenance import (
     merge_increment,
 )
 from cardiolake.store.queries import export_predictions_json
+from cardiolake.store.repair import repair_store
 from tests.support import (
     arrow_table,
     as_client_document,
     assert_same_rows,
     frame,
     json_lines,
+    records_moved,
     rows_of,
     sql_rows,
     strict_loads,
+    write_tables,
 )
 
 
@@ -59,6 +64,36 @@ def test_increments_may_come_late_and_twice(spark, awkward_dir, tmp_path):
     assert_same_rows(rows_of(merged), sql_rows(awkward_dir, plain_sql("upsert_latest_predictions")))
 
 
+def test_a_small_increment_is_read_once_and_reads_only_its_bucket(spark, tmp_path):
+    table = latest_predictions_table(spark, str(tmp_path / "latest"))
+    history = ({"prediction_id": number, "age": number} for number in range(4000))
+    merge_increment(table, frame(spark, "stored_predictions", history), "all")
+    copies = [{"prediction_id": number, "age": 7} for number in range(4000, 5000)]
+    increment = stored_documents(spark, write_tables(tmp_path, stored_predictions=copies))
+
+    first, again = (records_moved(spark, lambda: merge_increment(table, increment, "small")) for _ in range(2))
+    assert first[0] == pytest.approx(len(copies) + 4000 / 8, rel=0.1)
+    assert first[1] < 20
+    assert again == (0, 0)
+    assert table.read().where("times_scored > 1").select("age", "times_scored").collect() == [(7, 1001)]
+
+
+def test_a_repair_matches_by_place_and_a_second_one_changes_nothing(spark, tmp_path):
+    def at(second):
+        return datetime(2025, 3, 7, 9, 0, second)
+
+    sent = {"topic_partition": 0, "received_at": at(0), "payload": b'{"age": 63, "heart_disease": 1}'}
+    messages = frame(spark, "record_messages", (sent | {"topic_offset": offset} for offset in (1, 2, 3)))
+    stored = [(1, 40, at(2)), (2, 41, at(9)), (2, 42, at(5)), (2, 43, None), (8, 44, at(0)), (8, 44, at(0))]
+    schema = "topic_partition bigint, topic_offset bigint, age int, scored_at timestamp_ntz"
+    first = repair_store(messages, small_table(spark, schema, ((0, *row) for row in stored)), str(tmp_path / "first"))
+    assert sorted(first.findings.collect()) == [(0, 1, 1, 2_000_000), (0, 2, 3, 5_000_000), (0, 3, 0, None)]
+    assert [row[1:3] for row in sorted(first.store.collect())] == [(1, 40), (2, 42), (3, 63), (8, 44), (8, 44)]
+
+    second = repair_store(messages, first.store, str(tmp_path / "second"))
+    assert sorted(second.store.collect()) == sorted(first.store.collect())
+
+
 def test_increments_cover_every_id_once(spark):
     ids = [-(2**63), -1, 0, 2**63 - 1]
     increments = arrival_increments(frame(spark, "stored_predictions", ({"prediction_id": n} for n in ids)), 3)

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,8 +15,9 @@ from cardiolake.plain_sql import plain_sql
 from cardiolake.plans.queries import stream_model_rollout
 from cardiolake.plans.service import Deployment
 from cardiolake.schema import FEATURES, MESSAGE_KEY, TABLE_SCHEMAS
+from cardiolake.sources.batch_table import append_batch
 from cardiolake.sources.models import save_model
-from cardiolake.sources.streams import stream_parquet, stream_table_in_slices
+from cardiolake.sources.streams import stream_backlog, stream_documents, stream_parquet
 from cardiolake.sources.tables import read_table
 from cardiolake.streaming import archive, live_tables, sessions
 from cardiolake.streaming.queries import stream_drop_resends, stream_score_with_model
@@ -23,7 +25,17 @@ from cardiolake.streaming.runs import StreamRun, wait_for
 from cardiolake.streaming.scoring import read_store, start_scoring
 from cardiolake.text.classifier import fit_classifier
 from cardiolake.text.terms import distinct_texts, stop_list
-from tests.support import arrow_table, assert_same_rows, exact_auc, rows_of, sql_rows, table_rows
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    crash_before_publishing,
+    exact_auc,
+    frame,
+    records_moved,
+    rows_of,
+    sql_rows,
+    table_rows,
+)
 
 
 class Feed:
@@ -118,8 +130,7 @@ def test_a_late_message_joins_two_sessions(spark, tmp_path):
     assert table.read().collect() == [(1, start, start + timedelta(minutes=11), 4, 2)]
 
 
-def test_a_long_session_keeps_its_early_payloads_beside_short_ones(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sessions, "LONG_RUNNERS", 2)
+def test_a_long_session_keeps_its_early_payloads_beside_short_ones(spark, tmp_path):
     start = datetime(2025, 3, 7, 9)
     minutes = {1: range(0, 60, 4), 2: range(30, 60, 4), 3: [0, 44, 48, 52], 4: [47, 51]}
     feed = Feed(spark, tmp_path, "record_messages")
@@ -136,6 +147,55 @@ def test_a_long_session_keeps_its_early_payloads_beside_short_ones(spark, tmp_pa
     assert found == [(1, 15, 13), (2, 8, 8), (3, 1, 1), (3, 3, 3), (4, 2, 2)]
 
 
+def test_a_device_that_is_never_silent_costs_the_same_in_every_batch(spark, tmp_path):
+    def batch(number):
+        # Half of the payloads are new, and half come round again in every batch.
+        seconds = range(200 * number, 200 * (number + 1))
+        sent = ((start + timedelta(seconds=second), second if second % 2 else second % 200) for second in seconds)
+        rows = ({"device_id": 1, "sent_at": time, "payload": b"%d" % payload} for time, payload in sent)
+        return frame(spark, "record_messages", rows).coalesce(1)
+
+    start, table = datetime(2025, 3, 7), sessions.sessions_table(spark, str(tmp_path))
+    shuffled = [records_moved(spark, partial(sessions.merge_batch, table, batch(n), n))[1] for n in range(10)]
+    assert max(shuffled[2:]) < 1.1 * shuffled[2]
+    assert table.read().collect() == [(1, start, start + timedelta(seconds=1999), 2000, 1100)]
+
+    with crash_before_publishing(spared=1):
+        sessions.merge_batch(table, batch(10), 10)
+    sessions.merge_batch(table, batch(10), 10)
+    assert table.read().select("messages", "distinct_payloads").collect() == [(2200, 1200)]
+
+
+def test_a_stream_that_follows_the_store_counts_an_interrupted_batch_once(spark, tmp_path):
+    store, table = str(tmp_path / "store"), live_tables.running_stats_table(spark, str(tmp_path / "stats"))
+    documents = frame(spark, "stored_predictions", ({"prediction_id": number} for number in range(10)))
+
+    def counted():
+        wait_for(live_tables.start_running_stats(stream_documents(spark, store), table, StreamRun(f"{tmp_path}/run")))
+        return sum(row.documents for row in table.read().collect())
+
+    with crash_before_publishing():
+        append_batch(documents, store, 0)
+    assert counted() == 0
+    append_batch(documents, store, 0)
+    assert counted() == 10
+
+
+@pytest.mark.parametrize("file_count", [1, 6])
+def test_a_backlog_comes_in_order_and_is_copied_only_if_its_files_are_too_few(spark, tmp_path, file_count):
+    feed, size, slices = Feed(spark, tmp_path, "record_messages"), 60 // file_count, []
+    for first in range(0, 60, size):
+        minutes = reversed(range(first, first + size))
+        feed.deliver({"topic_offset": n, "received_at": datetime(2025, 3, 7, 9, n)} for n in minutes)
+    (tmp_path / "input").rename(tmp_path / "record_messages.parquet")
+
+    backlog = stream_backlog(spark, str(tmp_path), 3).select("topic_offset", F.input_file_name())
+    wait_for(feed.run.for_each_batch(backlog, lambda batch, _: slices.append(sorted(batch.collect())), feed.output))
+    assert len(slices) == 3
+    assert [offset for rows in slices for offset, _ in rows] == list(range(60))
+    assert {str(tmp_path) in file for rows in slices for _, file in rows} == {file_count == 6}
+
+
 def test_archive_holds_every_message_once_and_unchanged(spark, awkward_dir, tmp_path):
     feed = Feed(spark, tmp_path, "record_messages")
     feed.replay_roughly(awkward_dir, lambda rows: wait_for(archive.start_archive(rows, feed.output, feed.run)))
@@ -212,7 +272,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
 
 def test_the_recovery_drill_really_stops(spark, tiny_dir, tmp_path):
     service = Deployment(spark, str(tmp_path))
-    assert service.recovery_drill(stream_table_in_slices(spark, tiny_dir, "record_messages", 3), stop_in_batch=0)
+    assert service.recovery_drill(stream_backlog(spark, tiny_dir, 3), stop_in_batch=0)
     assert service.store().count() == len(table_rows(tiny_dir, "record_messages"))
 
 
