@@ -87,8 +87,9 @@ def test_components_of_long_chains_and_stars(spark):
     assert sorted(found.collect()) == [pair for pair in enumerate(least_connected(400, links)) if pair[0] != pair[1]]
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(block_texts=6)])
-def test_classes_are_those_of_all_pairs_however_small_the_blocks(spark, many_partitions, matching):
+@pytest.mark.parametrize(("matching", "broadcast"), [(Matching(), 1_000), (Matching(block_texts=6), -1)])
+def test_classes_are_those_of_all_pairs_under_any_plan(spark, many_partitions, monkeypatch, matching, broadcast):
+    monkeypatch.setattr("cardiolake.llm.documents.MAX_BROADCAST_KEYS", broadcast)
     draw, texts = random.Random(10), [prose(number) for number in range(6)]
     for _ in range(150):
         texts.append(edited(draw.choice([texts[0], *texts[-8:], *texts]), draw.choice([0, 1, 1, 2, 3]), draw))

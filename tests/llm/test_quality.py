@@ -95,7 +95,7 @@ def test_rules_on_odd_rows(spark):
     assert ids_of(judged) == ids_of(ODD_ROWS)
     assert ids_of(row for row in judged if row.kept) == [5, 6, 6, 7, 7, None]
     assert in_order(kept.collect()) == in_order(docs.collect()[4:10])
-    assert "Exchange" not in physical_plan(kept)
+    assert "Exchange" not in physical_plan(kept) and physical_plan(kept).count("evaluate(") == 1
     assert judge_quality(docs.limit(0)).isEmpty() and drop_poor_documents(docs.limit(0)).isEmpty()
 
 
