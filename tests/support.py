@@ -112,11 +112,11 @@ def fit_logistic(design, outcomes, penalty=0.0, steps=200):
     design = np.column_stack([np.ones(len(design)), design])
     ridge = np.diag([0.0] + [penalty] * (design.shape[1] - 1))
     weights = np.zeros(design.shape[1])
-    for _ in range(steps):
+    for step in range(steps):
         chances = (1 + np.tanh(design @ weights / 2)) / 2
         gradient = design.T @ (chances - outcomes) / len(design) + ridge @ weights
         hessian = (design.T * chances * (1 - chances)) @ design / len(design) + ridge
-        weights -= np.linalg.pinv(hessian, hermitian=True) @ gradient / 2
+        weights -= np.linalg.pinv(hessian, hermitian=True) @ gradient / (2 if step < steps / 2 else 1)
     return weights.tolist()
 
 
