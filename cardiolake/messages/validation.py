@@ -55,7 +55,8 @@ def audit_fields(messages: DataFrame) -> DataFrame:
     """Per declared field and other top-level key: how many readable messages have it, and with what value."""
     # A null key stands for the message itself, so that the same aggregation counts the readable messages.
     entry = F.inline(F.array_append(_last_entries(), None)).alias("field_name", "is_null")
-    entries = _payload_shapes(messages).select("device_id", "mistyped_fields", "count", entry)
+    shapes = with_column_once(_payload_shapes(messages), "by_key", _entries_by_key())
+    entries = shapes.select("device_id", "mistyped_fields", "count", entry)
 
     def messages_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")))
@@ -122,10 +123,13 @@ def _payload_shapes(messages: DataFrame) -> DataFrame:
     return counts.withColumns({name: F.coalesce(name, value) for name, value in usual.items()})
 
 
+def _entries_by_key() -> Column:
+    """A shape's keys paired with whether they are null, sorted by key and then by place."""
+    entries = F.arrays_zip("keys", "nulls")
+    sortable = F.transform(entries, lambda entry, place: F.struct(entry["keys"], place, entry.alias("entry")))
+    return F.sort_array(sortable)["entry"]
+
+
 def _last_entries() -> Column:
-    """A shape's keys paired with whether they are null, keeping only the last of a repeated key."""
-    keys = F.col("keys")
-    return F.filter(
-        F.arrays_zip("keys", "nulls"),
-        lambda entry, place: ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["keys"]),
-    )
+    """The entries of ``by_key``, keeping only the last of a repeated key."""
+    return F.filter("by_key", lambda entry, place: ~entry["keys"].eqNullSafe(F.get("by_key", place + 1)["keys"]))

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardiolake.functions.labels import document_counts, finite_probability, is_alert, is_diseased, newest_first
-from cardiolake.functions.times import duration
+from cardiolake.functions.times import duration, period_start
 from cardiolake.messages.codec import decode_messages
 from cardiolake.operators.ranking import top_ranked
 from cardiolake.reports.arguments import RISK_SUMMARY
 from cardiolake.schema import FIELDS, OUTCOME, RECORD_SCHEMA
 from cardiolake.sources.keyed_table import KeyedTable
+from cardiolake.sources.scratch import checkpoint
 from cardiolake.streaming.runs import StreamRun, batch_tag
 
 WINDOW_STEP = "5 minutes"
@@ -47,9 +48,20 @@ def alert_rate_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_alert_rate(documents: DataFrame, table: KeyedTable, run: StreamRun) -> StreamingQuery:
-    """Keep an ``alert_rate_table`` current."""
-    counts = _per_window(documents, F.window("scored_at", RATE_WINDOW, WINDOW_STEP), *document_counts())
-    return run.upsert(counts.withColumn("alert_rate", F.col("alerts") / F.col("documents")), table)
+    """Keep an ``alert_rate_table`` current. The table is all the state: each batch's counts are added to it.
+
+    Documents are counted per five minutes first, so only those counts are repeated for the twelve windows.
+    """
+    sums = [F.sum(name).alias(name) for name in ("documents", "alerts")]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        steps = batch.groupBy(period_start("scored_at", WINDOW_STEP).alias("step")).agg(*document_counts())
+        added = checkpoint(_per_window(steps, F.window("step", RATE_WINDOW, WINDOW_STEP), *sums))
+        known = table.read(among=added.select("window_start")).drop("alert_rate")
+        counts = added.unionByName(known).groupBy("window_start", "window_end").agg(*sums)
+        table.upsert(counts.withColumn("alert_rate", F.col("alerts") / F.col("documents")), batch_tag(batch_id))
+
+    return run.for_each_batch(documents.select("scored_at", "prediction_label"), store, table.path)
 
 
 def alert_windows_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardiolake.operators.layout import collect_bounded
 from cardiolake.operators.ranking import top_ranked_per_group
 from cardiolake.operators.reshape import small_table
+from cardiolake.sources.scratch import checkpoint
 
 BUCKETS = 2048
 MAX_STOP_WORDS = 100_000
@@ -57,9 +58,16 @@ def bucket_counts(terms: DataFrame) -> DataFrame:
 def bucket_report(terms: DataFrame) -> DataFrame:
     """Per bucket, used or not: its texts and IDF, the number of tokens that collide in it and the commonest."""
     used, _ = _sparse_parts("term_counts")
-    uses = terms.select(F.explode(used).alias("bucket")).groupBy("bucket").agg(F.count("*").alias("texts"))
-    # Ahead of a plain explode, Spark would filter out the empty lists, and tokenise every text again to do so.
-    vocabulary = terms.select(F.explode_outer("kept_tokens").alias("token")).dropna().groupBy("token").count()
+    # A text lists its tokens, its buckets and one empty entry, so that one pass counts all three.
+    entry = "struct<token: string, bucket: int>"
+    entries = F.concat(
+        F.transform("kept_tokens", lambda token: F.struct(token, F.lit(None)).cast(entry)),
+        F.transform(F.array_append(used, None), lambda bucket: F.struct(F.lit(None), bucket).cast(entry)),
+    )
+    counts = checkpoint(terms.select(F.inline_outer(entries)).groupBy("token", "bucket").count())
+    uses = counts.where(F.col("bucket").isNotNull()).select("bucket", F.col("count").alias("texts"))
+    vocabulary = counts.where(F.col("token").isNotNull())
+    all_texts = counts.where("token IS NULL AND bucket IS NULL").agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
     hashed = _hashing().transform(vocabulary.withColumn("kept_tokens", F.array("token")))
     tokens = hashed.select(used[0].alias("bucket"), F.struct(-F.col("count"), "token").alias("ranked"))
     unused = small_table(terms.sparkSession, "bucket int, texts bigint", ((bucket, 0) for bucket in range(BUCKETS)))
@@ -73,7 +81,8 @@ def bucket_report(terms: DataFrame) -> DataFrame:
             F.min("ranked")["token"].alias("top_token"),
         )
     )
-    return buckets.select("bucket", "texts", _idf(terms, F.col("texts")).alias("idf"), "distinct_tokens", "top_token")
+    idf = _idf(all_texts, F.col("texts")).alias("idf")
+    return buckets.select("bucket", "texts", idf, "distinct_tokens", "top_token")
 
 
 def tfidf_vectors(terms: DataFrame) -> DataFrame:
@@ -107,7 +116,8 @@ def top_terms(terms: DataFrame, per_sentiment: int = 20) -> DataFrame:
         F.count_if(is_occurrence).alias("occurrences"), F.count_if(~is_occurrence).alias("texts")
     )
     texts_with_token = F.sum("texts").over(Window.partitionBy("token"))
-    weighted = counts.withColumn("weight", F.col("occurrences") * _idf(training, texts_with_token))
+    idf = _idf(training.agg(F.count("*")).scalar(), texts_with_token)
+    weighted = counts.withColumn("weight", F.col("occurrences") * idf)
     ranked = top_ranked_per_group(weighted, ["sentiment"], [F.desc("weight"), "token"], per_sentiment, "term_rank")
     return ranked.select("sentiment", "token", "term_rank", "occurrences", "weight")
 
@@ -121,5 +131,5 @@ def _sparse_parts(vector: str) -> tuple[Column, Column]:
     return parts["indices"], parts["values"]
 
 
-def _idf(corpus: DataFrame, texts_with_term: Column) -> Column:
-    return F.log((corpus.agg(F.count("*")).scalar() + 1) / (texts_with_term + 1))
+def _idf(all_texts: Column, texts_with_term: Column) -> Column:
+    return F.log((all_texts + 1) / (texts_with_term + 1))
