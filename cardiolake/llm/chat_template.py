@@ -41,11 +41,11 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """The text with no marker left in it."""
-        return F.regexp_replace(text, self._inside_marker(""), r"\\")
+        return F.regexp_replace(text, f"[{self._first_characters()}]{self._inside_marker()}", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         """The text as it was before ``escape``."""
-        return F.regexp_replace(text, self._inside_marker(r"\\"), "")
+        return F.regexp_replace(text, rf"([{self._first_characters()}]){self._inside_marker()}\\", "$1")
 
     def frame(self, role: Column) -> tuple[Column, Column]:
         """What stands before and after the text of a turn."""
@@ -58,8 +58,9 @@ class ChatTemplate:
         """The turns of a formatted text, as an array of ``role`` and ``text``."""
         before, between, after = map(re.escape, self.other_role)
         openings = "|".join(re.escape(opening) for _, opening, _ in self.markers)
-        closings = "|".join(re.escape(closing) for _, _, closing in self.markers)
-        pattern = F.lit(f"(?s)(?:({openings})|{before}(.*?){between})(.*?)(?:{closings}|{after})")
+        closings = "|".join([after, *(re.escape(closing) for _, _, closing in self.markers)])
+        unmarked = f"(?:[^{self._first_characters()}]++|(?!{closings}).)*+"
+        pattern = F.lit(f"(?s)(?:({openings})|{before}(.*?){between})({unmarked})(?:{closings})")
         names = enumerate(("opening", "role", "text"), 1)
         groups = (F.regexp_extract_all(formatted, pattern, group).alias(name) for group, name in names)
         roles = _mapping({opening: name for name, opening, _ in self.markers})
@@ -70,11 +71,14 @@ class ChatTemplate:
 
         return F.transform(F.arrays_zip(*groups), as_turn)
 
-    def _inside_marker(self, consumed: str) -> str:
+    def _first_characters(self) -> str:
+        """The inside of a character class. A pattern that starts with it passes over ordinary text quickly."""
+        return "".join(sorted({re.escape(control[0]) for control in self.controls()}))
+
+    def _inside_marker(self) -> str:
         """A pattern for the place after a marker's first character, with any backslashes before the rest of it."""
-        return "|".join(
-            rf"(?<={re.escape(control[0])}){consumed}(?=\\*+{re.escape(control[1:])})" for control in self.controls()
-        )
+        places = (rf"(?<={re.escape(control[0])})(?=\\*+{re.escape(control[1:])})" for control in self.controls())
+        return f"(?:{'|'.join(places)})"
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 500) -> DataFrame:

@@ -115,6 +115,12 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert digest_conversations(format_conversations(canonical_turns(table_as_records(turns.limit(0))))).isEmpty()
 
 
+def test_a_text_of_very_many_brackets_is_read_back(spark):
+    text = "[x<" * 50_000 + "</s>"
+    parts = format_conversations(small_table(spark, TURNS, [(1, 0, "assistant", text)]))
+    assert digest_conversations(parts).first()[:5] == digests(1, [("assistant", text)])
+
+
 def test_a_huge_conversation_is_formatted_in_bounded_parts(spark):
     rows = [(1, min(turn, 150), "user", "x") for turn in range(400)]
     parts = format_conversations(small_table(spark, TURNS, rows), part_turns=50).collect()
