@@ -1,7 +1,9 @@
 """Paths and small files, on any file system that Spark can reach."""
 
+import time
 import uuid
 from bisect import bisect_left
+from collections.abc import Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -82,6 +84,14 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise OSError(f"{draft} could not be published as {path}")
 
 
+def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give new files rising times, a second apart and ending now, so that a stream takes them in this order."""
+    now = int(time.time())
+    for age, path in enumerate(reversed(paths)):
+        file_system, located = _locate(spark, path)
+        file_system.setTimes(located, 1000 * (now - age), -1)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file, which appears whole or not at all."""
     draft = draft_path(path.rpartition("/")[0])

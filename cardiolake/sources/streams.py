@@ -5,11 +5,10 @@ import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardiolake.schema import DOCUMENT_SCHEMA, MESSAGE_KEY, TABLE_SCHEMAS, column_names
 from cardiolake.sources import files
-from cardiolake.sources.scratch import checkpoint, scratch_path
+from cardiolake.sources.scratch import scratch_path
 from cardiolake.sources.tables import read_table, table_path
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
@@ -43,7 +42,7 @@ def stream_backlog(spark: SparkSession, data_dir: str, slices: int) -> DataFrame
     """A data folder's messages as a stream of at least ``slices`` micro-batches, if there are that many.
 
     A micro-batch takes whole files, oldest first. A table of enough files is read where it lies. One of fewer is
-    first cut into ranges of arrival, which are written to the shared folder one after another.
+    first copied to the shared folder as files that follow each other in order of arrival.
     """
     name = "record_messages"
     path, table = table_path(data_dir, name), read_table(spark, data_dir, name)
@@ -51,11 +50,8 @@ def stream_backlog(spark: SparkSession, data_dir: str, slices: int) -> DataFrame
     if not files_per_slice:
         path = scratch_path(spark, name)
         files_per_slice = max(math.ceil(table.rdd.getNumPartitions() / slices), 1)
-        ranges = table.repartitionByRange(slices * files_per_slice, "received_at", *MESSAGE_KEY)
-        sliced = checkpoint(ranges.withColumn("slice", F.floor(F.spark_partition_id() / files_per_slice)))
-        for number in range(slices):
-            rows = sliced.where(F.col("slice") == number).drop("slice")
-            rows.repartition(files_per_slice).write.mode("append").parquet(path)
+        table.repartitionByRange(slices * files_per_slice, "received_at", *MESSAGE_KEY).write.parquet(path)
+        files.date_in_order(spark, files.matching(spark, f"{path}/part-*"))
     return stream_parquet(spark, path, TABLE_SCHEMAS[name], min(files_per_slice, MAX_FILES_PER_SLICE))
 
 
