@@ -4,11 +4,12 @@
 2. Texts with an equal band of their signatures share a bucket. Each bucket follows its best-connected member, and all
    buckets of one such leader make a *circle*. Every candidate pair thus meets in a circle, though no pair is listed
    and a text travels once per leader instead of once per band.
-3. A circle is cut into blocks of bounded size, and each block is verified together with the leader. This finishes
-   every small circle, and a huge circle of true near copies in linear time.
-4. In a circle of several blocks, texts that did not reach the leader may still be similar to a text of another block.
-   Those with too much mass on shingles that nobody else has cannot be. The rest meet every block of their circle.
-5. Tasks emit one link per text, to the first text of its group, and connected components join the groups.
+3. A circle is cut into blocks of bounded size, and each block is verified together with the leader. Tasks emit at
+   most one link per text, and connected components join the links into classes. This finishes every small circle,
+   and a huge family of true near copies in linear time.
+4. In a circle of several blocks, a text outside the circle's main class may still be similar to a text of another
+   block. Those with too much mass on shingles that nobody else has cannot be. The rest meet every block of their
+   circle, and their links join the classes further.
 """
 
 from dataclasses import dataclass
@@ -73,11 +74,8 @@ def _classes(docs: DataFrame, matching: Matching) -> DataFrame:
     texts = by_text.agg(F.min("key").alias("key"), F.count("*").alias("rows"), F.first("bands").alias("bands"))
     texts = checkpoint(texts)
 
-    seats = keyed.join(lookup(_circles(texts)), "key").dropDuplicates(["leader", "key"])
-    seats = checkpoint(seats.withColumn("seat", F.monotonically_increasing_id()))
-    roots = connected_components(_links(seats, matching))
-
-    grouped = texts.join(lookup(roots.toDF("key", "root")), "key", "left").where("root is not null or rows > 1")
+    seats = checkpoint(keyed.join(lookup(_circles(texts)), "key").dropDuplicates(["leader", "key"]))
+    grouped = texts.join(lookup(_roots(seats, matching)), "key", "left").where("root is not null or rows > 1")
     text_roots = lookup(grouped.select("digest", F.coalesce("root", "key").alias("root")))
     members = sketches.select("key", "key.digest").join(text_roots, "digest", "left")
     documents = members.groupBy("key", F.coalesce("root", "key").alias("root")).agg(F.count("*").alias("n_rows"))
@@ -108,18 +106,28 @@ def _circles(texts: DataFrame) -> DataFrame:
     return members.join(checkpoint(leaders).hint("shuffle_hash"), "band").select("leader", "key").distinct()
 
 
-def _links(seats: DataFrame, matching: Matching) -> DataFrame:
-    """Enough links to connect the similar texts of each circle, from rows of seat, leader, key and text."""
+def _roots(seats: DataFrame, matching: Matching) -> DataFrame:
+    """``key`` and ``root`` of the texts that are linked to a lesser one, from rows of leader, key and text."""
     large = lookup(seats.groupBy("leader").agg(_blocks(F.lit(True), matching).alias("blocks")).where("blocks > 1"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    leads = F.col("key") == F.col("leader")
+    blocks, leads = F.coalesce("blocks", F.lit(1)), F.col("key") == F.col("leader")
     own = F.when(leads, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_of(blocks)))
-    found = checkpoint(_verify(seats.join(large, "leader", "left").withColumn("tile", F.explode(own)), matching))
-    if not large.isEmpty():
-        others = found.where(~leads).select("seat", "settled")
-        crowded = checkpoint(seats.join(large, "leader", "left_semi").join(others, "seat"))
-        found = found.union(checkpoint(_verify(_tiles(_without_loners(crowded, matching), matching), matching)))
-    return found.select(F.col("key").alias("one"), F.col("first").alias("other"))
+    links = _verify(seats.join(large, "leader", "left").withColumn("tile", F.explode(own)), matching)
+    roots = connected_components(links).toDF("key", "root")
+    if large.isEmpty():
+        return roots
+    undecided = _in_divided_circles(seats.where(~leads).join(large, "leader", "left_semi"), roots)
+    links = _verify(_tiles(_without_loners(undecided, matching), matching), matching)
+    return roots if links.isEmpty() else connected_components(links.union(roots)).toDF("key", "root")
+
+
+def _in_divided_circles(seats: DataFrame, roots: DataFrame) -> DataFrame:
+    """The numbered seats of the circles with several classes. Those in a circle's largest class are ``settled``."""
+    classed = checkpoint(seats.join(lookup(roots), "key", "left").withColumn("seat", F.monotonically_increasing_id()))
+    root = F.coalesce("root", "key")
+    sizes = classed.groupBy("leader", root.alias("root")).count().groupBy("leader")
+    mains = sizes.agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("classes"))
+    divided = classed.join(lookup(mains.where("classes > 1")), "leader")
+    return divided.select("seat", "leader", "key", "text", (root == F.col("main")).alias("settled"))
 
 
 def _without_loners(seats: DataFrame, matching: Matching) -> DataFrame:
@@ -161,15 +169,12 @@ def _block_of(blocks: Column) -> Column:
 
 
 def _verify(tiles: DataFrame, matching: Matching) -> DataFrame:
-    """For each seat in a tile, the ``first`` key of its group there. A group with the leader is ``settled``."""
+    """Saved links from ``one`` text of a tile to the ``other``: the first that it is connected with there."""
 
-    def group(tile: pa.Table) -> pa.Table:
+    def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("key")
         firsts = Bags.of(Texts.of(tile["text"].combine_chunks()), matching.shingle_words).groups(matching.threshold)
-        settled = np.isin(firsts, firsts[tile["leads"].to_numpy()])
-        found = tile.select(["seat", "leader", "key"]).append_column("first", tile["key"].take(firsts))
-        return found.append_column("settled", pa.array(settled))
+        return pa.table({"one": tile["key"], "other": tile["key"].take(firsts)}).filter(firsts != np.arange(len(tile)))
 
-    seated = tiles.select("seat", "leader", "key", "tile", "text", (F.col("key") == F.col("leader")).alias("leads"))
-    result = seated.select("seat", "leader", "key", F.col("key").alias("first"), F.col("leads").alias("settled"))
-    return seated.groupBy("leader", "tile").applyInArrow(group, result.schema)
+    links = tiles.select(F.col("key").alias("one"), F.col("key").alias("other")).schema
+    return checkpoint(tiles.select("leader", "tile", "key", "text").groupBy("leader", "tile").applyInArrow(link, links))

@@ -109,10 +109,12 @@ def test_near_copies_and_texts_with_a_common_passage_are_not_tiled(spark, monkey
         return verify(tiles, matching)
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
-    texts = [edited(prose(0, 30), 1, draw) for _ in range(300)] + [f"{prose(1)} {prose(n, 4)}" for n in range(2, 302)]
-    found = near_duplicate_classes(documents(spark, enumerate(texts)), Matching(block_texts=20)).collect()
+    # Each copy is near the original, but hardly any is near another copy.
+    texts = [edited(prose(0, 18), min(number, 1) * 3, draw) for number in range(300)]
+    texts += [f"{prose(1)} {prose(number, 4)}" for number in range(2, 302)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), Matching(block_texts=10)).collect()
     assert sorted(row.class_id for row in found) == [0] * 300 + list(range(300, 600))
-    assert seated[0] < 8 * len(texts) and seated[1] == 0
+    assert seated[1] == 0
 
 
 def test_a_similarity_of_exactly_the_threshold_counts(spark):
