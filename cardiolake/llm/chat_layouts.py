@@ -106,7 +106,8 @@ def convert_records(records: DataFrame, layouts: Sequence[Layout] = COMMON_LAYOU
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = COMMON_LAYOUTS) -> DataFrame:
     """``conv_id``, ``turn``, ``role`` and ``text`` of every turn that ``convert_records`` finds."""
-    return convert_records(records, layouts).select("conv_id", F.inline("turns"))
+    # Ahead of a plain inline, Spark would filter out the empty lists, and convert every record again to do so.
+    return convert_records(records, layouts).select("conv_id", F.inline_outer("turns")).dropna(subset=["role"])
 
 
 def _paths(value: Any, path: str = "") -> Iterator[str]:

@@ -12,6 +12,7 @@ from cardiolake.llm.chat_layouts import Layout, Turns, canonical_turns, convert_
 from cardiolake.llm.chat_template import ChatTemplate, format_conversations
 from cardiolake.operators.reshape import small_table
 from tests.llm.corpora import LONG_TEXT, in_order
+from tests.support import physical_plan
 
 TURNS = "conv_id long, turn long, role string, text string"
 EXCHANGE = [(0, "user", "Hi"), (1, "assistant", "Hello")]
@@ -73,7 +74,8 @@ def test_a_new_layout_is_only_data(spark):
     each_post = Turns(("body",), role_at="by.kind", each="thread.posts[]")
     layout = Layout("ticket", ("thread.posts[].by.kind",), (each_post,))
     posts = [{"by": {"kind": "human"}, "body": "Hi"}, {"by": {"kind": "bot"}, "body": "Hello"}]
-    found = canonical_turns(records(spark, [{"thread": {"posts": posts}}]), [layout])
+    found = canonical_turns(records(spark, [{"thread": {"posts": posts}}, {"unknown": 1}]), [layout])
+    assert physical_plan(found).count("evaluate(") == 1
     assert [row[1:] for row in found.collect()] == EXCHANGE
 
 
