@@ -55,7 +55,10 @@ def scan_licenses(
     well the first wins. Null and repeated ids are handed on, other columns are ignored, and an empty table gives no
     rows.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("the least similarity must be above 0 and at most 1")
     settings = tuple(templates), tuple(word.lower() for word in cue_words), min_similarity
+    # Built here first, so that unusable templates fail at once and not in a task.
     _scanner(*settings)
     findings = per_text(lambda texts: _scanner(*settings).scan(texts), readable_text(), _FINDINGS)
     confirmed = F.filter("findings", lambda finding: finding["verdict"] != "altered")["license"]

@@ -56,6 +56,8 @@ def test_own_templates_need_a_cue_word(spark):
     assert row.licenses == ["House"]
     with pytest.raises(ValueError, match="cue word"):
         scanned(spark, [], templates=own)
+    with pytest.raises(ValueError, match="above 0"):
+        scanned(spark, [], min_similarity=0)
 
 
 def test_odd_rows_have_no_findings(spark):
