@@ -51,7 +51,7 @@ def topic(home):
     return home / "record_messages.parquet"
 
 
-def test_from_files_through_a_model_to_explained_alerts(run, spark, delivery, records, tmp_path):
+def test_from_files_through_a_model_to_explained_alerts(run, spark, tiny_dir, delivery, records, tmp_path):
     topic, model, store, rejects = (tmp_path / name for name in ("topic", "model", "store", "rejects"))
     (metrics,) = run("train", csv=delivery, model=model, metrics=tmp_path / "metrics")
     assert json_lines(tmp_path / "metrics")[0]["auc_roc"] == metrics["auc_roc"] > 0.7
@@ -68,6 +68,11 @@ def test_from_files_through_a_model_to_explained_alerts(run, spark, delivery, re
     run("rescore", store=store, model=model, target=tmp_path / "rescored")
     assert spark.read.parquet(str(tmp_path / "rescored")).select("changed").distinct().collect() == [(False,)]
 
+    study = f"{tiny_dir}/study_records.parquet"
+    compared = run("retrain", study=study, store=store, model=model, metrics=tmp_path / "metrics")
+    (serving,) = (row for row in compared if row["serving"])
+    assert json_lines(tmp_path / "metrics")[0]["auc_roc"] == round(serving["auc_roc"], 4)
+
 
 def test_training_on_inferred_types_takes_fractional_ages(run, records, tmp_path):
     lines = (",".join(str(row[name] + 0.5 if name == "age" else row[name]) for name in FIELDS) for row in records)
