@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cardiolake.llm import arrays
 from cardiolake.llm.components import connected_components
 from cardiolake.llm.documents import keyed_rows, keyed_texts, lookup, without_documents
+from cardiolake.llm.hot_keys import join_counted
 from cardiolake.llm.probminhash import TOLERANCE, Bags
 from cardiolake.llm.tasks import per_text
 from cardiolake.llm.texts import Texts
@@ -76,8 +77,8 @@ def _classes(docs: DataFrame, matching: Matching) -> DataFrame:
 
     seats = checkpoint(keyed.join(lookup(_circles(texts)), "key").dropDuplicates(["leader", "key"]))
     grouped = texts.join(lookup(_roots(seats, matching)), "key", "left").where("root is not null or rows > 1")
-    text_roots = lookup(grouped.select("digest", F.coalesce("root", "key").alias("root")))
-    members = sketches.select("key", "key.digest").join(text_roots, "digest", "left")
+    text_roots = grouped.select("digest", F.coalesce("root", "key").alias("root"), F.col("rows").alias("count"))
+    members = join_counted(sketches.select("key", "key.digest"), checkpoint(text_roots), ["digest"], outer=True)
     documents = members.groupBy("key", F.coalesce("root", "key").alias("root")).agg(F.count("*").alias("n_rows"))
     return checkpoint(documents.withColumn("kept", F.col("key") == F.col("root")))
 
@@ -101,9 +102,10 @@ def _circles(texts: DataFrame) -> DataFrame:
     entries = texts.select("key", F.explode("bands").alias("band"))
     shared = checkpoint(entries.groupBy("band").count().where(F.col("count") > 1))
     reach = F.sum("count").over(Window.partitionBy("key"))
-    members = checkpoint(entries.join(shared.hint("shuffle_hash"), "band").select("band", "key", reach.alias("reach")))
-    leaders = members.groupBy("band").agg(F.max(F.struct("reach", "key"))["key"].alias("leader"))
-    return members.join(checkpoint(leaders).hint("shuffle_hash"), "band").select("leader", "key").distinct()
+    members = checkpoint(join_counted(entries, shared, ["band"]).select("band", "key", reach.alias("reach")))
+    leader = F.max(F.struct("reach", "key"))["key"].alias("leader")
+    leaders = checkpoint(members.groupBy("band").agg(leader, F.count("*").alias("count")))
+    return join_counted(members, leaders, ["band"]).select("leader", "key").distinct()
 
 
 def _roots(seats: DataFrame, matching: Matching) -> DataFrame:
