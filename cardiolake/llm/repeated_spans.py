@@ -4,6 +4,10 @@ Every sentence begins one span and ends one: the shortest runs of consecutive se
 Spans are hashed and joined across the corpus with their first occurrences, and every sentence under a later occurrence
 is cut. Taking spans in both directions makes this exact: a sentence goes if and only if it lies in a long enough run
 of sentences that has occurred before. Only hashes and offsets are shuffled to find out which.
+
+Transcripts and other unpunctuated texts would be one sentence each, and match only as a whole. Such a run-on sentence
+is divided into clauses at words that its wording alone chooses (winnowing; Schleimer, Wilkerson and Aiken, 2003), so
+a passage is divided alike wherever it stands. The clauses then count as sentences.
 """
 
 from collections.abc import Callable
@@ -17,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cardiolake.llm import arrays
 from cardiolake.llm.documents import readable_text
+from cardiolake.llm.hot_keys import join_counted
 from cardiolake.llm.tasks import per_text
 from cardiolake.llm.texts import Texts, Words
 from cardiolake.sources.scratch import checkpoint
@@ -35,17 +40,28 @@ class SpanSize:
     """A run counts if it has ``sentences`` sentences and ``words`` words, or ``long_words`` words in fewer sentences.
 
     The first floor keeps stock phrases and chance repeats. The second catches a passage that is one long sentence.
+
+    A sentence of over ``run_on_words`` words is divided into clauses of at most ``clause_words``, except within a run
+    of one word. A passage of ``words + 3 * clause_words`` words inside such sentences is then found wherever it begins.
     """
 
     sentences: int = 3
     words: int = 30
     long_words: int = 40
+    run_on_words: int = 50
+    clause_words: int = 7
+
+    def __post_init__(self) -> None:
+        if min(self.sentences, self.words, self.long_words) < 1 or not 0 < self.clause_words <= self.run_on_words:
+            raise ValueError("all sizes must be positive, and a clause must fit in a run-on sentence")
 
 
 def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     """For every row: ``doc_id``, the remaining ``text``, ``n_removed_chars`` and ``cuts``, the byte ranges removed.
 
     A sentence ends at a line break, or with a word that ends in ``.``, ``!`` or ``?`` and perhaps one closing mark.
+    The clauses of a run-on sentence count as sentences, so only its repeated part goes.
+
     Spans are equal if their words are, whatever white space parts them. The first occurrence is that in the document
     with the least id, null ids last and equal ids by a hash of the text, and there the leftmost. Rows equal in id and
     text are one document and get the same result. A null text stays null, and a text without repeats stays exactly
@@ -76,10 +92,9 @@ def _cut(docs: DataFrame, size: SpanSize) -> DataFrame:
     spans = docs.select(*document, F.inline(per_text(lambda texts: _spans(texts, size), readable_text(), _SPANS)))
 
     place = F.struct("rank", "checksum", "start")
-    firsts = spans.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    # Saved, so that the join reads both sides straight from shuffles and adaptive execution can split a hot span.
-    repeated = checkpoint(firsts.where("occurrences > 1").drop("occurrences"))
-    later = spans.join(repeated.hint("shuffle_hash"), ["high", "low"]).where(place != F.col("first"))
+    firsts = spans.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    repeated = checkpoint(firsts.where(F.col("count") > 1))
+    later = join_counted(spans, repeated, ["high", "low"]).where(place != F.col("first"))
     ranges = F.sort_array(F.collect_set(F.struct("start", "end")))
     cuts = checkpoint(later.groupBy("rank", "checksum").agg(_merged(ranges).alias("cuts"))).hint("shuffle_hash")
 
@@ -117,7 +132,7 @@ def _without(text: Column, cuts: Column) -> Column:
 def _spans(texts: Texts, size: SpanSize) -> pa.Array:
     """Each text's spans: the digest, and the bytes from its first word up to the next sentence or the text's end."""
     words = texts.spaced_words()
-    firsts, stops = _span_words(words, _sentence_bounds(words), size)
+    firsts, stops = _span_words(words, _with_clauses(words, _sentence_bounds(words), size), size)
     spaced, _ = arrays.from_binary(words.phrases(np.zeros(1, np.int64), np.full(1, len(words))))
     offsets = arrays.bounds_of(words.ends - words.starts + 1)
     wordings = (spaced[start : stop - 1] for start, stop in zip(offsets[firsts].tolist(), offsets[stops].tolist()))
@@ -143,6 +158,18 @@ def _sentence_bounds(words: Words) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def _with_clauses(words: Words, bounds: np.ndarray, size: SpanSize) -> np.ndarray:
+    """The bounds, and in run-on sentences one more before the word with the least hash of any ``clause_words``."""
+    lengths = np.diff(bounds)
+    stretches = np.where(lengths > size.run_on_words, lengths - size.clause_words + 1, 0)
+    if not stretches.any():
+        return bounds
+    firsts = np.repeat(bounds[:-1], stretches) + arrays.places(arrays.bounds_of(stretches))
+    least = firsts + np.lib.stride_tricks.sliding_window_view(words.hashes, size.clause_words)[firsts].argmin(axis=1)
+    # Otherwise one word, repeated over and over, would make a span of each of its occurrences.
+    return np.union1d(bounds, least[words.hashes[least] != words.hashes[least - 1]])
+
+
 def _span_words(words: Words, bounds: np.ndarray, size: SpanSize) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each span and the word after its last, in order. Runs that leave their text are no spans."""
     edges = np.arange(len(bounds))

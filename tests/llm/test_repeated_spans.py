@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardiolake.llm.repeated_spans import SpanSize, remove_repeated_spans, trim_documents
@@ -45,6 +46,32 @@ def test_long_passages_go_and_stock_phrases_stay(spark):
     assert second.n_removed_chars == len(passage) + len(run_on) + 2
 
 
+def test_a_passage_inside_unpunctuated_text_is_cut_wherever_it_begins(spark):
+    def spoken(seed, count):
+        return " ".join(prose(seed, 12).lower().replace(".", "").split()[:count])
+
+    parts = {n: (spoken(f"a{n}", 1 + n % 23), spoken(n // 3, 51), spoken(f"z{n}", 1 + n % 17)) for n in range(300)}
+    found = remove_repeated_spans(documents(spark, [(n, " ".join(own)) for n, own in parts.items()])).collect()
+    assert len(found) == len(parts)
+    for row in found:
+        before, passage, after = parts[row.doc_id]
+        if row.doc_id % 3:
+            assert row.text.startswith(before) and row.text.endswith(after)
+            assert len(row.text[len(before) : -len(after)].split()) <= 51 - SpanSize().words
+        else:
+            assert row.text == f"{before} {passage} {after}"
+
+
+def test_a_run_of_one_word_is_not_divided(spark):
+    assert remaining(spark, [(1, "la " * 5_000)]) == [(1, "la " * 5_000)]
+
+
+@pytest.mark.parametrize("sizes", [{"sentences": 0}, {"clause_words": 0}, {"run_on_words": 6}])
+def test_impossible_sizes_are_refused(sizes):
+    with pytest.raises(ValueError):
+        SpanSize(**sizes)
+
+
 def test_odd_rows_without_repeats_stay_as_they_are(spark):
     assert remaining(spark, ODD_ROWS) == in_order(ODD_ROWS)
     assert remaining(spark, []) == []
