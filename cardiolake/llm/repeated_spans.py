@@ -31,7 +31,7 @@ CLOSING_MARKS = b"\"')]"
 
 # 96 bits of a digest leave a chance of 1 in 10,000 that any two of four trillion spans collide.
 _DIGEST = np.dtype([("high", "<i8"), ("low", "<i4"), ("unused", "<i4")])
-_SPANS = "array<struct<high: long, low: int, start: int, end: int>>"
+_SPANS = "array<struct<high: long, low: int, start: int, end: int, again: boolean>>"
 _LAST_ID = 2**63 - 1
 
 
@@ -89,12 +89,16 @@ def _cut(docs: DataFrame, size: SpanSize) -> DataFrame:
     """Each row as the struct ``row``, with its merged ``cuts`` and its remaining ``text``."""
     rank, checksum = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), F.hash(readable_text())
     document = [rank.alias("rank"), checksum.alias("checksum")]
-    spans = docs.select(*document, F.inline(per_text(lambda texts: _spans(texts, size), readable_text(), _SPANS)))
+    # A column selected beside a generator is computed for every generated row, so these are selected ahead of it.
+    hashed = docs.select(*document, per_text(lambda texts: _spans(texts, size), readable_text(), _SPANS).alias("spans"))
 
-    place = F.struct("rank", "checksum", "start")
-    firsts = spans.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    # Spark finds the least of numbers in a hash table, but would sort all spans to find the least of structs.
+    place = F.col("rank").cast("decimal(19, 0)") * 2**32 + F.col("checksum")
+    placed = hashed.select(place.alias("place"), "spans").select("place", F.inline_outer("spans")).dropna(subset="high")
+    firsts = placed.groupBy("high", "low").agg(F.min("place").alias("first"), F.count("*").alias("count"))
     repeated = checkpoint(firsts.where(F.col("count") > 1))
-    later = join_counted(spans, repeated, ["high", "low"]).where(place != F.col("first"))
+    spans = hashed.select("rank", "checksum", F.inline_outer("spans")).dropna(subset="high")
+    later = join_counted(spans, repeated, ["high", "low"]).where(F.col("again") | (place != F.col("first")))
     ranges = F.sort_array(F.collect_set(F.struct("start", "end")))
     cuts = checkpoint(later.groupBy("rank", "checksum").agg(_merged(ranges).alias("cuts"))).hint("shuffle_hash")
 
@@ -130,7 +134,7 @@ def _without(text: Column, cuts: Column) -> Column:
 
 
 def _spans(texts: Texts, size: SpanSize) -> pa.Array:
-    """Each text's spans: the digest, and the bytes from its first word up to the next sentence or the text's end."""
+    """Each text's spans: the digest, the bytes up to the next sentence, and whether the same text had it before."""
     words = texts.spaced_words()
     firsts, stops = _span_words(words, _with_clauses(words, _sentence_bounds(words), size), size)
     spaced, _ = arrays.from_binary(words.phrases(np.zeros(1, np.int64), np.full(1, len(words))))
@@ -141,8 +145,13 @@ def _spans(texts: Texts, size: SpanSize) -> pa.Array:
     owners = words.owners[firsts]
     origins = texts.bounds[owners]
     ends = np.minimum(np.append(words.starts, len(texts.data))[stops], texts.bounds[owners + 1])
+    numbers = arrays.number_values(digests["high"] + owners)
     spans = arrays.as_structs(
-        high=digests["high"].copy(), low=digests["low"].copy(), start=words.starts[firsts] - origins, end=ends - origins
+        high=digests["high"].copy(),
+        low=digests["low"].copy(),
+        start=words.starts[firsts] - origins,
+        end=ends - origins,
+        again=np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0,
     )
     return arrays.as_lists(spans, np.searchsorted(owners, np.arange(len(texts) + 1)))
 

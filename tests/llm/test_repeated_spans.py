@@ -84,6 +84,12 @@ def test_null_ids_come_last_and_one_of_equal_ids_comes_first(spark):
     assert sorted(text[3:] for _, text in found[:2]) == ["", other]
 
 
+def test_ids_are_ordered_exactly_over_their_whole_range(spark):
+    pairs = [(-(2**63), 1 - 2**63), (-1, 0), (2**63 - 3, 2**63 - 2)]
+    rows = [(doc_id, prose(low)) for low, high in pairs for doc_id in (high, low)]
+    assert remaining(spark, rows) == in_order(row for low, high in pairs for row in ((low, prose(low)), (high, "")))
+
+
 def test_trimming_keeps_the_columns_corrects_lengths_and_drops_emptied_rows(spark):
     docs = documents(spark, [*ODD_ROWS, (20, f" {LONG_TEXT}"), (21, f"Née.\n{LONG_TEXT}")])
     docs = docs.withColumn("n_chars", F.lit(-1))
