@@ -10,9 +10,11 @@ from cardiolake.dashboard.cohorts import Filters, select_cohort
 from cardiolake.dashboard.refresh import refresh_datasets
 from cardiolake.monitoring.quality import publish_quality
 from cardiolake.reports import responses
-from cardiolake.reports.arguments import PATIENTS, PREDICTIONS, RISK_SUMMARY, Endpoint
-from cardiolake.reports.listings import patient_listing, prediction_listing, summarize_risk
+from cardiolake.reports.arguments import PATIENTS, PREDICTIONS, RISK_ARGUMENTS, RISK_SUMMARY, Endpoint
+from cardiolake.reports.listings import is_listed, patient_listing, prediction_listing, summarize_risk
 from cardiolake.reports.statistics import store_statistics
+from cardiolake.schema import HIGH_RISK
+from cardiolake.sources.recent import read_newest_days
 from cardiolake.sources.tables import read_documents
 
 _SEX = setting("--sex", "M or F, in either case")
@@ -33,17 +35,22 @@ def _limit(endpoint: Endpoint) -> Option:
     return setting("--limit", f"default {endpoint.default_limit}, at most {endpoint.max_limit}", type=endpoint.limit)
 
 
+def _days_to_list(spark: SparkSession, args: Namespace, endpoint: Endpoint) -> DataFrame:
+    wanted = is_listed(RISK_ARGUMENTS.get(args.risk), args.sex)
+    return read_newest_days(spark, args.store, wanted, endpoint.limit(args.limit))
+
+
 @command(STORE, _RISK, _SEX, _limit(PATIENTS))
 def patients(spark: SparkSession, args: Namespace) -> None:
     """List the newest documents with all their clinical fields."""
-    listing = patient_listing(read_documents(spark, args.store), args.risk, args.sex, args.limit)
+    listing = patient_listing(_days_to_list(spark, args, PATIENTS), args.risk, args.sex, args.limit)
     print(responses.patients_response(listing).first().body)
 
 
 @command(STORE, _RISK, _SEX, _limit(PREDICTIONS))
 def predictions(spark: SparkSession, args: Namespace) -> None:
     """List the newest predictions."""
-    listing = prediction_listing(read_documents(spark, args.store), args.risk, args.sex, args.limit)
+    listing = prediction_listing(_days_to_list(spark, args, PREDICTIONS), args.risk, args.sex, args.limit)
     print(responses.predictions_response(listing).first().body)
 
 
@@ -56,7 +63,8 @@ def stats(spark: SparkSession, args: Namespace) -> None:
 @command(STORE, _limit(RISK_SUMMARY))
 def risk_summary(spark: SparkSession, args: Namespace) -> None:
     """Summarise the newest alerts for the medical team."""
-    print(responses.risk_summary_response(summarize_risk(read_documents(spark, args.store), args.limit)).first().body)
+    newest = read_newest_days(spark, args.store, is_listed(HIGH_RISK, None), RISK_SUMMARY.limit(args.limit))
+    print(responses.risk_summary_response(summarize_risk(newest, args.limit)).first().body)
 
 
 @command(STORE, *_FILTERS, OUTPUT)

@@ -59,10 +59,12 @@ def with_client_keys(documents: DataFrame) -> DataFrame:
     )
 
 
+def is_listed(label: str | None, sex: str | None) -> Column:
+    """Whether a document passes a listing's filters. A missing or empty filter passes all."""
+    has_label = F.col("prediction_label") == label if label else F.lit(True)
+    return has_label & (F.col("sex") == sex.upper()) if sex else has_label
+
+
 def _page(store: DataFrame, label: str | None, sex: str | None, limit: int) -> DataFrame:
-    if label:
-        store = store.where(F.col("prediction_label") == label)
-    if sex:
-        store = store.where(F.col("sex") == sex.upper())
-    page = top_ranked(store, newest_first(), limit, "list_rank")
+    page = top_ranked(store.where(is_listed(label, sex)), newest_first(), limit, "list_rank")
     return with_client_keys(page).withColumn("total", F.count("*").over(Window.partitionBy()).cast("int"))

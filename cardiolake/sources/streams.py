@@ -29,8 +29,9 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
 
 
 def stream_documents(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A prediction store as a stream. Its batch folders are declared, so it may still be empty at the start."""
-    return stream_parquet(spark, path, f"{DOCUMENT_SCHEMA}, batch_id bigint", files_per_batch).drop("batch_id")
+    """A prediction store as a stream. Its folders are declared, so it may still be empty at the start."""
+    folders = "scored_day date, batch_id bigint"
+    return stream_parquet(spark, path, f"{DOCUMENT_SCHEMA}, {folders}", files_per_batch).drop(*column_names(folders))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cardiolake.functions.labels import scored_day
 from cardiolake.functions.times import utc_now
 from cardiolake.operators.layout import spread
 from cardiolake.risk.model import load_model_or_none
@@ -29,12 +30,14 @@ def start_scoring(
     """Score every message and append it to the store once, stamped with the time of its micro-batch.
 
     The model is loaded at the start; if it cannot be, the stream warns and goes on without one. ``on_stored`` is
-    called with a batch's number after it is stored and before it is recorded as done.
+    called with a batch's number after it is stored and before it is recorded as done. Batches lie in a folder for
+    their ``scored_day``; a replayed batch has its first time again, and so finds its own earlier copy.
     """
     model = load_model_or_none(messages.sparkSession, model_path)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        append_batch(score_messages(spread(batch, *MESSAGE_KEY), model), store_path, batch_id)
+        (day,) = batch.select(scored_day()).first()
+        append_batch(score_messages(spread(batch, *MESSAGE_KEY), model), f"{store_path}/scored_day={day}", batch_id)
         logger.info("Stored micro-batch %d in %s", batch_id, store_path)
         if on_stored:
             on_stored(batch_id)

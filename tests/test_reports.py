@@ -5,11 +5,13 @@ from datetime import datetime
 import pytest
 
 from cardiolake.dashboard.cohorts import Filters, select_cohort
+from cardiolake.functions.labels import scored_day
 from cardiolake.plain_sql import plain_sql
 from cardiolake.reports.arguments import PATIENTS, PREDICTIONS, RISK_SUMMARY
-from cardiolake.reports.listings import patient_listing, prediction_listing
+from cardiolake.reports.listings import is_listed, patient_listing, prediction_listing
 from cardiolake.reports.queries import report_responses
 from cardiolake.schema import MEASURES
+from cardiolake.sources.recent import read_newest_days
 from tests.support import as_client_document, frame, sql_rows, strict_loads
 
 
@@ -25,6 +27,20 @@ def store(spark):
     return frame(spark, "stored_predictions", (dict(zip(columns, row, strict=True)) for row in rows))
 
 
+def test_a_page_reads_only_the_newest_days_and_equals_that_of_the_whole_store(spark, tmp_path):
+    times = [None, *(datetime(2025, 1, day, hour) for day in range(1, 11) for hour in (0, 23))]
+    rows = ({"prediction_id": number, "sex": "FM"[number % 2], "scored_at": time} for number, time in enumerate(times))
+    whole = frame(spark, "stored_predictions", rows).coalesce(1)
+    whole.select("*", scored_day()).write.partitionBy("scored_day").parquet(f"{tmp_path}/by-day")
+    for sex, limit, days_read in [(None, 2, 1), ("f", 2, 4), ("f", 11, 11), ("x", 1, 11)]:
+        newest = read_newest_days(spark, f"{tmp_path}/by-day", is_listed(None, sex), limit)
+        assert len(newest.inputFiles()) == days_read
+        assert patient_listing(newest, None, sex, limit).collect() == patient_listing(whole, None, sex, limit).collect()
+
+    whole.write.parquet(f"{tmp_path}/plain")
+    assert read_newest_days(spark, f"{tmp_path}/plain", is_listed(None, None), 1).count() == len(times)
+
+
 def test_limits_have_defaults_and_caps():
     assert [endpoint.limit(None) for endpoint in (PATIENTS, PREDICTIONS, RISK_SUMMARY)] == [100, 200, 20]
     assert [endpoint.limit("9" * 30) for endpoint in (PATIENTS, PREDICTIONS, RISK_SUMMARY)] == [500, 1000, 100]

@@ -175,9 +175,9 @@ def test_a_stream_that_follows_the_store_counts_an_interrupted_batch_once(spark,
         return sum(row.documents for row in table.read().collect())
 
     with crash_before_publishing():
-        append_batch(documents, store, 0)
+        append_batch(documents, f"{store}/scored_day=2025-03-07", 0)
     assert counted() == 0
-    append_batch(documents, store, 0)
+    append_batch(documents, f"{store}/scored_day=2025-03-07", 0)
     assert counted() == 10
 
 
@@ -234,7 +234,8 @@ def test_scoring_stores_each_message_once_with_the_time_of_its_batch(spark, awkw
     assert_same_rows(rows_of(store.select(*expected[0])), expected)
     assert store.select("prediction_id").distinct().count() == len(expected)
     stamps = spark.read.parquet(feed.output).select("batch_id", "scored_at").distinct().collect()
-    assert len(stamps) == len({stamp.scored_at for stamp in stamps}) == len(list(tmp_path.glob("output/*"))) == 3
+    assert len(stamps) == len({stamp.scored_at for stamp in stamps}) == len(list(tmp_path.glob("output/*/*"))) == 3
+    assert all((tmp_path / f"output/scored_day={time.date()}/batch_id={number}").is_dir() for number, time in stamps)
 
 
 def test_a_batch_whose_write_fails_is_not_recorded_as_done(spark, tmp_path):
