@@ -12,6 +12,7 @@ from cardiolake.operators.layout import spread
 from cardiolake.risk.model import load_model_or_none
 from cardiolake.risk.scoring import score_messages
 from cardiolake.schema import DOCUMENT_SCHEMA, MESSAGE_KEY
+from cardiolake.sources import files
 from cardiolake.sources.batch_table import append_batch, read_batches
 from cardiolake.streaming.runs import StreamRun
 
@@ -31,13 +32,15 @@ def start_scoring(
 
     The model is loaded at the start; if it cannot be, the stream warns and goes on without one. ``on_stored`` is
     called with a batch's number after it is stored and before it is recorded as done. Batches lie in a folder for
-    their ``scored_day``; a replayed batch has its first time again, and so finds its own earlier copy.
+    their ``scored_day``; a replayed batch has its first time again, and so finds its own earlier copy. A store that
+    was begun without such folders goes on without them, since Spark cannot read a mix of both layouts.
     """
     model = load_model_or_none(messages.sparkSession, model_path)
+    by_day = not files.matching(messages.sparkSession, f"{store_path}/batch_id=*")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        (day,) = batch.select(scored_day()).first()
-        append_batch(score_messages(spread(batch, *MESSAGE_KEY), model), f"{store_path}/scored_day={day}", batch_id)
+        folder = f"{store_path}/scored_day={batch.select(scored_day()).first()[0]}" if by_day else store_path
+        append_batch(score_messages(spread(batch, *MESSAGE_KEY), model), folder, batch_id)
         logger.info("Stored micro-batch %d in %s", batch_id, store_path)
         if on_stored:
             on_stored(batch_id)

@@ -238,6 +238,16 @@ def test_scoring_stores_each_message_once_with_the_time_of_its_batch(spark, awkw
     assert all((tmp_path / f"output/scored_day={time.date()}/batch_id={number}").is_dir() for number, time in stamps)
 
 
+def test_a_store_without_day_folders_goes_on_without_them(spark, tmp_path):
+    feed, no_model, flat = Feed(spark, tmp_path, "record_messages"), str(tmp_path / "model"), str(tmp_path / "flat")
+    feed.deliver([{"topic_partition": 0, "topic_offset": 7, "payload": b"{}"}])
+    wait_for(start_scoring(feed.stream(), no_model, feed.output, feed.run))
+    append_batch(read_store(spark, feed.output), flat, 0)
+    feed.deliver([{"topic_partition": 0, "topic_offset": 8, "payload": b"{}"}])
+    wait_for(start_scoring(feed.stream(), no_model, flat, feed.run))
+    assert sorted(read_store(spark, flat).select(*MESSAGE_KEY).collect()) == [(0, 7), (0, 8)]
+
+
 def test_a_batch_whose_write_fails_is_not_recorded_as_done(spark, tmp_path):
     feed, no_model = Feed(spark, tmp_path, "record_messages"), str(tmp_path / "model")
     feed.deliver([{"topic_partition": 0, "topic_offset": 7, "payload": b"{}"}])
