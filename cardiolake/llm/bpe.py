@@ -5,11 +5,9 @@ map into memory. ``unpack`` turns such a column into an array.
 """
 
 import base64
-import heapq
-import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -20,13 +18,11 @@ from pyspark.sql import functions as F
 
 from cardiolake.llm import arrays
 from cardiolake.llm.documents import readable_text
+from cardiolake.llm.pair_merging import MAX_TOKENS, CachedMerger
 from cardiolake.llm.pretokenizer import piece_bounds
 from cardiolake.llm.tasks import pieces, share_library
 from cardiolake.llm.texts import Texts
 
-MAX_TOKENS = 2**21
-CACHED_PIECES = 2**18
-
 _PACKED = np.dtype("<u4")
 
 
@@ -105,31 +101,6 @@ def unpack(packed: Column | str) -> Column:
     return F.arrow_udf(as_arrays, "array<int>")(packed)
 
 
-def merge_pairs(ranks: dict[bytes, int], piece: bytes) -> bytes:
-    """The packed ids of one piece: the neighbours that make the lowest rank merge first, the leftmost of equals.
-
-    Possible merges wait in a heap, so a piece of n bytes takes O(n log n) steps.
-    """
-    if piece in ranks:
-        return struct.pack("<I", ranks[piece])
-    size, rank_of = len(piece), ranks.get
-    end_from, start_before = list(range(1, size + 1)), list(range(-1, size))
-    merges = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapq.heapify(merges)
-    while merges:
-        _, start, end = heapq.heappop(merges)
-        middle = end_from[start]
-        if not start < middle < end or end_from[middle] != end:
-            continue
-        end_from[start], end_from[middle], start_before[end] = end, 0, start
-        if start > 0 and (rank := rank_of(piece[start_before[start] : end])) is not None:
-            heapq.heappush(merges, (rank, start_before[start], end))
-        if end < size and (rank := rank_of(piece[start : end_from[end]])) is not None:
-            heapq.heappush(merges, (rank, start, end_from[end]))
-    ids = [ranks[piece[start:end]] for start, end in enumerate(end_from) if end]
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 @dataclass(frozen=True)
 class _Codec:
     """A worker's copy of the ranks. Its cache of merged pieces lasts from one task to the next."""
@@ -137,8 +108,8 @@ class _Codec:
     ranks: dict[bytes, int]
 
     @cached_property
-    def merge(self):
-        return lru_cache(CACHED_PIECES)(partial(merge_pairs, self.ranks))
+    def merge(self) -> CachedMerger:
+        return CachedMerger(self.ranks)
 
     @cached_property
     def tokens(self) -> pa.Array:
@@ -152,13 +123,9 @@ class _Codec:
     def encode(self, texts: Texts) -> tuple[pa.Array, pa.Array]:
         cuts = piece_bounds(texts)
         found = arrays.as_binary(texts.data, cuts).dictionary_encode()
-        # Long pieces seldom recur, and would take away the bound on the cache's bytes.
-        merged = [
-            self.merge(piece) if len(piece) <= 64 else merge_pairs(self.ranks, piece)
-            for piece in found.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, by_piece = _unpacked(*arrays.from_binary(pa.array(merged, pa.large_binary()).take(found.indices)))
-        bounds = by_piece[np.searchsorted(cuts, texts.bounds)]
+        merged = self.merge(found.dictionary).take(found.indices)
+        ids = merged.values.to_numpy()
+        bounds = merged.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)].astype(np.int64)
         return _packed(ids, bounds), _token_ends(arrays.bounds_of(self.sizes.take(ids)), bounds)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, pa.Array]:
