@@ -2,12 +2,17 @@
 
 Every sentence begins one span and ends one: the shortest runs of consecutive sentences that are long enough to count.
 Spans are hashed and joined across the corpus with their first occurrences, and every sentence under a later occurrence
-is cut. Taking spans in both directions makes this exact: a sentence goes if and only if it lies in a long enough run
+is cut. Taking spans in both directions makes this exact: a sentence goes whenever it lies in a long enough run
 of sentences that has occurred before. Only hashes and offsets are shuffled to find out which.
 
 Transcripts and other unpunctuated texts would be one sentence each, and match only as a whole. Such a run-on sentence
 is divided into clauses at words that its wording alone chooses (winnowing; Schleimer, Wilkerson and Aiken, 2003), so
 a passage is divided alike wherever it stands. The clauses then count as sentences.
+
+A long passage may also begin or end inside a sentence, so every window of ``passage_words`` words counts as well. Few
+windows have to be listed for that. Equal windows have the same *anchor*, their shingle with the least hash, and
+consecutive windows that share one form a *stretch*. If an anchor occurs once, none of its windows repeats. If all its
+stretches are worded alike, each is one span. Only the stretches of the other anchors are compared window by window.
 """
 
 from collections.abc import Callable
@@ -22,8 +27,10 @@ from pyspark.sql import functions as F
 from cardiolake.llm import arrays
 from cardiolake.llm.documents import readable_text
 from cardiolake.llm.hot_keys import join_counted
+from cardiolake.llm.shingle_filter import ShingleFilter
 from cardiolake.llm.tasks import per_text
 from cardiolake.llm.texts import Texts, Words
+from cardiolake.session import session_settings
 from cardiolake.sources.scratch import checkpoint
 
 SENTENCE_MARKS = b".!?"
@@ -31,8 +38,10 @@ CLOSING_MARKS = b"\"')]"
 
 # 96 bits of a digest leave a chance of 1 in 10,000 that any two of four trillion spans collide.
 _DIGEST = np.dtype([("high", "<i8"), ("low", "<i4"), ("unused", "<i4")])
+_KEYS = "array<struct<shingle: long, wording: long>>"
 _SPANS = "array<struct<high: long, low: int, start: int, end: int, again: boolean>>"
 _LAST_ID = 2**63 - 1
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -43,6 +52,9 @@ class SpanSize:
 
     A sentence of over ``run_on_words`` words is divided into clauses of at most ``clause_words``, except within a run
     of one word. A passage of ``words + 3 * clause_words`` words inside such sentences is then found wherever it begins.
+
+    A passage of ``passage_words`` words or more counts from its first word to its last, however it is punctuated.
+    One word repeated over and over is a single occurrence of such a passage, not a repeat of itself.
     """
 
     sentences: int = 3
@@ -50,17 +62,47 @@ class SpanSize:
     long_words: int = 40
     run_on_words: int = 50
     clause_words: int = 7
+    passage_words: int = 51
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.words, self.long_words) < 1 or not 0 < self.clause_words <= self.run_on_words:
+        least = min(self.sentences, self.words, self.long_words, self.passage_words)
+        if least < 1 or not 0 < self.clause_words <= self.run_on_words:
             raise ValueError("all sizes must be positive, and a clause must fit in a run-on sentence")
 
 
+@dataclass(frozen=True)
+class _Windows:
+    """Window ``i`` stands for the words from ``firsts[i]`` up to ``stops[i]``. ``bounds`` groups them by stretch."""
+
+    firsts: np.ndarray
+    stops: np.ndarray
+    bounds: np.ndarray
+    anchors: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, width: int) -> "_Windows":
+        """All windows within a text. In a run of one word, the first stands for the whole run."""
+        firsts = np.flatnonzero(words.remaining >= width)
+        runs = np.cumsum((words.hashes != np.roll(words.hashes, 1)) | (words.places == 0))
+        fresh = np.flatnonzero((firsts == 0) | (runs[firsts - 1] != runs[firsts + width - 1]))
+        firsts, stops = firsts[fresh], firsts[np.append(fresh, len(firsts))[1:] - 1] + width
+        # Shorter shingles would repeat by chance, and longer ones would make more stretches.
+        shingles = words.shingles(width // 4 + 1).view(np.int64)
+        least = _least_ahead(shingles, width - width // 4)[firsts]
+        opening = np.flatnonzero(np.diff(least, prepend=-1))
+        return cls(firsts, stops, np.append(opening, len(firsts)), shingles[least[opening]])
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of each stretch and the word after its last."""
+        return self.firsts[self.bounds[:-1]], self.stops[self.bounds[1:] - 1]
+
+
 def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     """For every row: ``doc_id``, the remaining ``text``, ``n_removed_chars`` and ``cuts``, the byte ranges removed.
 
     A sentence ends at a line break, or with a word that ends in ``.``, ``!`` or ``?`` and perhaps one closing mark.
-    The clauses of a run-on sentence count as sentences, so only its repeated part goes.
+    The clauses of a run-on sentence count as sentences, so only its repeated part goes. A repeated passage of
+    ``size.passage_words`` words or more goes whole, even if it begins or ends inside a sentence.
 
     Spans are equal if their words are, whatever white space parts them. The first occurrence is that in the document
     with the least id, null ids last and equal ids by a hash of the text, and there the leftmost. Rows equal in id and
@@ -89,8 +131,21 @@ def _cut(docs: DataFrame, size: SpanSize) -> DataFrame:
     """Each row as the struct ``row``, with its merged ``cuts`` and its remaining ``text``."""
     rank, checksum = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), F.hash(readable_text())
     document = [rank.alias("rank"), checksum.alias("checksum")]
-    # A column selected beside a generator is computed for every generated row, so these are selected ahead of it.
-    hashed = docs.select(*document, per_text(lambda texts: _spans(texts, size), readable_text(), _SPANS).alias("spans"))
+    # Each step of the search is saved, so Spark can free its shuffle at once instead of at a later garbage collection.
+    with session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+        cuts = _find_cuts(docs, document, size)
+
+    rows = docs.select(*document, F.struct("*").alias("row"))
+    rows = rows.join(cuts.hint("shuffle_hash"), ["rank", "checksum"], "left")
+    remaining = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("cuts")))
+    return rows.select("row", remaining.alias("text"), F.coalesce("cuts", F.array()).alias("cuts"))
+
+
+def _find_cuts(docs: DataFrame, document: list[Column], size: SpanSize) -> DataFrame:
+    """Saved rows of ``rank``, ``checksum`` and merged ``cuts``, for the documents that repeat anything."""
+    recurring, varied = map(docs.sparkSession.sparkContext.broadcast, _repeated_keys(docs, size))
+    suspects = per_text(lambda texts: _spans(texts, size, recurring.value, varied.value), readable_text(), _SPANS)
+    hashed = checkpoint(docs.select(*document, suspects.alias("spans")))
 
     # Spark finds the least of numbers in a hash table, but would sort all spans to find the least of structs.
     place = F.col("rank").cast("decimal(19, 0)") * 2**32 + F.col("checksum")
@@ -99,12 +154,21 @@ def _cut(docs: DataFrame, size: SpanSize) -> DataFrame:
     repeated = checkpoint(firsts.where(F.col("count") > 1))
     spans = hashed.select("rank", "checksum", F.inline_outer("spans")).dropna(subset="high")
     later = join_counted(spans, repeated, ["high", "low"]).where(F.col("again") | (place != F.col("first")))
-    ranges = F.sort_array(F.collect_set(F.struct("start", "end")))
-    cuts = checkpoint(later.groupBy("rank", "checksum").agg(_merged(ranges).alias("cuts"))).hint("shuffle_hash")
+    ranges = F.collect_set(F.struct("start", "end"))
+    return checkpoint(later.groupBy("rank", "checksum").agg(_merged(ranges).alias("cuts")))
 
-    rows = docs.select(*document, F.struct("*").alias("row")).join(cuts, ["rank", "checksum"], "left")
-    remaining = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("cuts")))
-    return rows.select("row", remaining.alias("text"), F.coalesce("cuts", F.array()).alias("cuts"))
+
+def _repeated_keys(docs: DataFrame, size: SpanSize) -> tuple[ShingleFilter, ShingleFilter]:
+    """Filters of the keys that occur more than once, and of the anchors among them whose stretches differ.
+
+    A key that passes by chance only has more spans compared.
+    """
+    keyed = docs.select(per_text(lambda texts: _keys(texts, size), readable_text(), _KEYS).alias("keys"))
+    keys = keyed.select(F.inline_outer("keys")).dropna(subset="shingle")
+    varied = F.min("wording") != F.max("wording")
+    counted = keys.groupBy("shingle").agg(F.count("*").alias("count"), varied.alias("varied"))
+    repeated = checkpoint(counted.where(F.col("count") > 1).drop("count"))
+    return ShingleFilter.of(repeated), ShingleFilter.of(repeated.where("varied"))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -112,8 +176,11 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _merged(sorted_ranges: Column) -> Column:
-    """Join the ranges that touch or overlap. No span lies strictly inside another, so their ends are sorted too."""
+def _merged(unsorted: Column) -> Column:
+    """Join the ranges that touch or overlap. Starts and ends sorted apart cover the same bytes, with none nested."""
+
+    def ordered(ranges: Column) -> Column:
+        return F.arrays_zip(*(F.sort_array(ranges[edge]).alias(edge) for edge in ("start", "end")))
 
     def merge(ranges: Column) -> Column:
         opening = F.filter(ranges, lambda each, at: (at == 0) | (each["start"] > F.get(ranges, at - 1)["end"]))
@@ -121,7 +188,7 @@ def _merged(sorted_ranges: Column) -> Column:
         closing = F.filter(ranges, lambda each, at: (at == last) | (F.get(ranges, at + 1)["start"] > each["end"]))
         return F.zip_with(opening, closing, lambda first, final: first.withField("end", final["end"]))
 
-    return _once(sorted_ranges, merge)
+    return _once(_once(unsorted, ordered), merge)
 
 
 def _without(text: Column, cuts: Column) -> Column:
@@ -133,14 +200,37 @@ def _without(text: Column, cuts: Column) -> Column:
     return _once(F.make_valid_utf8(text).cast("binary"), between_cuts)
 
 
-def _spans(texts: Texts, size: SpanSize) -> pa.Array:
-    """Each text's spans: the digest, the bytes up to the next sentence, and whether the same text had it before."""
+def _keys(texts: Texts, size: SpanSize) -> pa.Array:
+    """Each text's keys: a hash of each sentence span, and each stretch's anchor with a hash of its ``wording``."""
     words = texts.spaced_words()
+    digest, windows = _digester(words), _Windows.of(words, size.passage_words)
     firsts, stops = _span_words(words, _with_clauses(words, _sentence_bounds(words), size), size)
-    spaced, _ = arrays.from_binary(words.phrases(np.zeros(1, np.int64), np.full(1, len(words))))
-    offsets = arrays.bounds_of(words.ends - words.starts + 1)
-    wordings = (spaced[start : stop - 1] for start, stop in zip(offsets[firsts].tolist(), offsets[stops].tolist()))
-    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, wordings)), _DIGEST)
+    stretches = windows.stretches()
+    owners = words.owners[np.append(firsts, stretches[0])]
+    order = np.argsort(owners, kind="stable")
+    keys = arrays.as_structs(
+        shingle=np.append(digest(firsts, stops)["high"], windows.anchors)[order],
+        wording=np.append(np.zeros_like(firsts), digest(*stretches)["high"])[order],
+    )
+    return arrays.as_lists(keys, np.searchsorted(owners[order], np.arange(len(texts) + 1)))
+
+
+def _spans(texts: Texts, size: SpanSize, recurring: ShingleFilter, varied: ShingleFilter) -> pa.Array:
+    """Each text's spans that may repeat: the digest, the bytes up to the next word, and whether it had them before."""
+    words = texts.spaced_words()
+    digest, windows = _digester(words), _Windows.of(words, size.passage_words)
+    sentences = np.stack(_span_words(words, _with_clauses(words, _sentence_bounds(words), size), size))
+    sentences = sentences[:, recurring.passes(digest(*sentences)["high"])]
+    shared, differing = recurring.passes(windows.anchors), varied.passes(windows.anchors)
+    firsts, stops = np.hstack((sentences, np.stack(windows.stretches())[:, shared & ~differing]))
+
+    singly = np.repeat(shared & differing, np.diff(windows.bounds))
+    compared = np.append(windows.firsts[singly] + size.passage_words, stops)
+    firsts, stops = np.append(windows.firsts[singly], firsts), np.append(windows.stops[singly], stops)
+    # Words that are both a window and a run of sentences must not count as a repeat of themselves.
+    _, order = np.unique(firsts * (len(words) + 1) + compared, return_index=True)
+    firsts, stops = firsts[order], stops[order]
+    digests = digest(firsts, compared[order])
 
     owners = words.owners[firsts]
     origins = texts.bounds[owners]
@@ -156,6 +246,28 @@ def _spans(texts: Texts, size: SpanSize) -> pa.Array:
     return arrays.as_lists(spans, np.searchsorted(owners, np.arange(len(texts) + 1)))
 
 
+def _digester(words: Words) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that digests runs of the words, given the first word of each and the word after its last."""
+    spaced, _ = arrays.from_binary(words.phrases(np.zeros(1, np.int64), np.full(1, len(words))))
+    offsets = arrays.bounds_of(words.ends - words.starts + 1)
+
+    def digest(firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        runs = (spaced[start : stop - 1] for start, stop in zip(offsets[firsts].tolist(), offsets[stops].tolist()))
+        return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, runs)), _DIGEST)
+
+    return digest
+
+
+def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` consecutive values, the place of the least, and of several the leftmost."""
+    places, covered = np.arange(len(values)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        places = np.where(values[step:] < values[:-step], places[step:], places[:-step])
+        values, covered = np.minimum(values[step:], values[:-step]), covered + step
+    return places
+
+
 def _sentence_bounds(words: Words) -> np.ndarray:
     """The bounds that group words into sentences."""
     data = np.frombuffer(words.data, np.uint8)

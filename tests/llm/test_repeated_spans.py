@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cardiolake.llm import shingle_filter
 from cardiolake.llm.repeated_spans import SpanSize, remove_repeated_spans, trim_documents
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, in_order, prose
 
@@ -13,6 +14,20 @@ def remaining(spark, rows, *size):
     return in_order(remove_repeated_spans(documents(spark, rows), *size).select("doc_id", "text").collect())
 
 
+def without_repeated_windows(rows, width=51):
+    """The rows, given in order and with single spaces, less every word of a window that occurred before."""
+    seen = set()
+    for doc_id, text in rows:
+        words, gone, previous = text.split(), set(), None
+        for first in range(len(words) - width + 1):
+            window = tuple(words[first : first + width])
+            if window != previous:
+                repeated, previous = window in seen, window
+            gone.update(range(first, first + width) if repeated else ())
+            seen.add(window)
+        yield doc_id, "".join(word + " " * (at < len(words) - 1) for at, word in enumerate(words) if at not in gone)
+
+
 def test_a_sentence_goes_exactly_if_a_long_enough_run_around_it_occurred_before(spark, many_partitions):
     draw, size = random.Random(6), SpanSize(sentences=3, words=7, long_words=10)
     stock = ["Né.", "Be so!", '"Go on now?"', "Do re mi fa so.", "One two three four five six.", "no mark here\n"]
@@ -51,22 +66,47 @@ def test_a_passage_inside_unpunctuated_text_is_cut_wherever_it_begins(spark):
         return " ".join(prose(seed, 12).lower().replace(".", "").split()[:count])
 
     parts = {n: (spoken(f"a{n}", 1 + n % 23), spoken(n // 3, 51), spoken(f"z{n}", 1 + n % 17)) for n in range(300)}
-    found = remove_repeated_spans(documents(spark, [(n, " ".join(own)) for n, own in parts.items()])).collect()
-    assert len(found) == len(parts)
-    for row in found:
-        before, passage, after = parts[row.doc_id]
-        if row.doc_id % 3:
-            assert row.text.startswith(before) and row.text.endswith(after)
-            assert len(row.text[len(before) : -len(after)].split()) <= 51 - SpanSize().words
-        else:
-            assert row.text == f"{before} {passage} {after}"
+    rows = [(n, " ".join(own)) for n, own in parts.items()]
+    expected = {n: f"{before} {after}" if n % 3 else rows[n][1] for n, (before, _, after) in parts.items()}
+    # In two texts a word beside the passage happens to repeat too, which makes it 52 words long.
+    searched = dict(without_repeated_windows(rows))
+    for n in (44, 113):
+        assert len(searched[n].split()) == len(expected[n].split()) - 1
+        expected[n] = searched[n]
+    assert remaining(spark, rows) == in_order(expected.items())
+
+
+@pytest.mark.parametrize("length", [51, 60, 200])
+def test_a_passage_pasted_into_the_middle_of_a_sentence_goes_whole(spark, length):
+    rows, expected = [], []
+    for n in range(60):
+        source, before, after = prose(n, 30), f"{prose(f'a{n}', 2)} As in", f"and so on. {prose(f'z{n}', 2)}"
+        passage = " ".join(source.split()[n : n + length])
+        rows += [(n, source), (100 + n, f"{before} {passage} {after}")]
+        expected += [(n, source), (100 + n, f"{before} {after}")]
+    assert remaining(spark, rows) == in_order(expected)
+
+
+@pytest.mark.parametrize(("width", "bits"), [(9, 2**20), (51, 2**20), (51, 64)])
+def test_a_word_goes_exactly_if_a_window_around_it_occurred_before(spark, monkeypatch, width, bits):
+    monkeypatch.setattr(shingle_filter, "MAX_BITS", bits)
+    draw, size = random.Random(7), SpanSize(words=10_000, long_words=10_000, passage_words=width)
+    stock = [*(prose(n, 20).split() for n in range(20)), ["la"] * 180, ["tra", "la"] * 90]
+
+    def excerpt():
+        first = draw.randrange(60)
+        return draw.choice(stock)[first : first + draw.choice([3, width - 1, width, width + 1, 2 * width])]
+
+    texts = [" ".join(word for _ in range(draw.randint(0, 4)) for word in excerpt()) for _ in range(150)]
+    rows = list(enumerate(texts + texts[:10]))
+    assert remaining(spark, rows[::-1], size) == in_order(without_repeated_windows(rows, width))
 
 
 def test_a_run_of_one_word_is_not_divided(spark):
     assert remaining(spark, [(1, "la " * 5_000)]) == [(1, "la " * 5_000)]
 
 
-@pytest.mark.parametrize("sizes", [{"sentences": 0}, {"clause_words": 0}, {"run_on_words": 6}])
+@pytest.mark.parametrize("sizes", [{"sentences": 0}, {"clause_words": 0}, {"run_on_words": 6}, {"passage_words": 0}])
 def test_impossible_sizes_are_refused(sizes):
     with pytest.raises(ValueError):
         SpanSize(**sizes)
