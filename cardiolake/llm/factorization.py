@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from cardiolake.llm import arrays
 from cardiolake.llm.tasks import share_library
 
+_PART_FEATURES = 4_096
+_PARTS = "shard long, start long, rows binary, parameters binary"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -31,25 +34,57 @@ class Training:
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix of zeros and ones. Row ``i`` has its ones at the distinct ``features[bounds[i]:bounds[i + 1]]``."""
+
+    features: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: "SparseRows | np.ndarray") -> "SparseRows":
+        """The sparse form of a matrix."""
+        if isinstance(matrix, cls):
+            return matrix
+        return cls(np.nonzero(matrix)[1], arrays.bounds_of(np.count_nonzero(matrix, axis=1)))
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """The matrix of these rows."""
+        sizes = np.diff(self.bounds)[rows]
+        bounds = arrays.bounds_of(sizes)
+        return SparseRows(self.features[np.repeat(self.bounds[rows], sizes) + arrays.places(bounds)], bounds)
+
+    def row_sums(self, values: np.ndarray) -> np.ndarray:
+        """For each row, the sum of the values of its features."""
+        return arrays.reduce_groups(np.add, values[self.features], self.bounds)
+
+    def feature_sums(self, values: np.ndarray, n_features: int) -> np.ndarray:
+        """For each feature, the sum of the values of the rows that have it."""
+        sums = np.zeros(n_features, values.dtype)
+        np.add.at(sums, self.features, np.repeat(values, np.diff(self.bounds)))
+        return sums
+
+
 @dataclass(frozen=True)
 class Machine:
     """A row of ``parameters`` holds a feature's weight and then its factors. The last row holds only the bias."""
 
     parameters: np.ndarray
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
+    def probabilities(self, present: SparseRows | np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of a matrix of zeros and ones."""
-        return self._forward(present)[0]
+        return self._forward(SparseRows.of(present))[0]
 
-    def gradient(self, present: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def gradient(self, present: SparseRows | np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The gradient of the mean logistic loss."""
+        present, size = SparseRows.of(present), len(self.parameters)
         probabilities, factor_sums, damping = self._forward(present)
-        errors = ((probabilities - labels) / len(labels)).astype(present.dtype)
-        damped = errors * damping
-        sums = present.T @ np.column_stack((errors, damped[:, None] * factor_sums, damped))
-        gradient = np.zeros_like(self.parameters)
-        gradient[:-1] = sums[:, :-1]
-        gradient[:-1, 1:] -= self.parameters[:-1, 1:] * sums[:, -1:]
+        errors = ((probabilities - labels) / len(labels)).astype(self.parameters.dtype)
+        damped = (errors * damping).astype(errors.dtype)
+        gradient, own = np.empty_like(self.parameters), present.feature_sums(damped, size)
+        gradient[:, 0] = present.feature_sums(errors, size)
+        for factor, sums in enumerate(factor_sums, 1):
+            gradient[:, factor] = present.feature_sums(damped * sums, size) - self.parameters[:, factor] * own
         gradient[-1, 0] = errors.sum()
         return gradient
 
@@ -59,18 +94,25 @@ class Machine:
         parameters[-1, 0] += log_odds
         return Machine(parameters)
 
-    def _forward(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def narrowed(self, present: SparseRows) -> tuple[np.ndarray, SparseRows]:
+        """The rows of ``parameters`` that a matrix needs, the bias last, and the matrix renumbered to match them."""
+        used = pa.array(present.features).dictionary_encode()
+        rows = np.append(used.dictionary.to_numpy().astype(np.int64), len(self.parameters) - 1)
+        return rows, SparseRows(used.indices.to_numpy().astype(np.int64), present.bounds)
+
+    def _forward(self, present: SparseRows) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
         """All pairs are summed in linear time, and damped so that a row's many features alone do not decide."""
-        features = self.parameters[:-1]
-        sums = present @ np.column_stack((features, (features[:, 1:] ** 2).sum(axis=1), np.ones_like(features[:, 0])))
-        linear, factor_sums, squares, count = sums[:, 0], sums[:, 1:-2], sums[:, -2], sums[:, -1]
-        damping = 1 / np.sqrt(np.maximum(count, 1))
-        logits = self.parameters[-1, 0] + linear + damping * ((factor_sums**2).sum(axis=1) - squares) / 2
-        return (1 + np.tanh(logits.astype(np.float64) / 2)) / 2, factor_sums, damping
+        weights, factors = self.parameters[:-1, 0], self.parameters[:-1, 1:]
+        factor_sums = [present.row_sums(factor) for factor in factors.T]
+        squares = present.row_sums(np.einsum("ij,ij->i", factors, factors))
+        damping = 1 / np.sqrt(np.maximum(np.diff(present.bounds), 1))
+        pairs = (sum(sums**2 for sums in factor_sums) - squares) / 2
+        logits = self.parameters[-1, 0] + present.row_sums(weights) + damping * pairs
+        return (1 + np.tanh(logits / 2)) / 2, factor_sums, damping
 
 
 def fit_machine(examples: DataFrame, n_features: int, training: Training) -> Machine:
-    """Fit on saved rows of ``doc_id``, ``label`` (0 or 1) and ``present``, the features as packed bits.
+    """Fit on saved rows of ``doc_id``, ``label`` (0 or 1) and ``present``, the distinct features as packed int32.
 
     Shards follow from the ids and the number of rows, so the machine does not depend on the cluster.
     """
@@ -80,38 +122,60 @@ def fit_machine(examples: DataFrame, n_features: int, training: Training) -> Mac
     shards = ceil(examples.count() / training.shard_rows)
     sharded = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id", "present"), F.lit(shards))).groupBy("shard")
     for mix in range(training.mixes):
-        improved = sharded.applyInArrow(_improver(parameters, training, mix), "shard long, parameters binary")
-        results = [np.frombuffer(found, np.float32) for _, found in sorted(improved.collect())]
-        parameters = np.mean(results, axis=0).reshape(parameters.shape)
+        parameters = _averaged(sharded.applyInArrow(_improver(parameters, training, mix), _PARTS), parameters.shape)
     return Machine(parameters)
 
 
+def _averaged(parts: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The mean of the shards. One counts as 0 for the features that it lacks, where the penalties would take them."""
+    total, shards = np.zeros(shape, np.float32), set()
+    for shard, _, rows, found in sorted(parts.collect()):
+        total[np.frombuffer(rows, np.int32)] += np.frombuffer(found, np.float32).reshape(-1, shape[1])
+        shards.add(shard)
+    return total / len(shards)
+
+
 def _improver(parameters: np.ndarray, training: Training, mix: int):
     def improve(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("present", "ascending")])
-        bits = np.frombuffer(arrays.from_binary(shard["present"].combine_chunks())[0], np.uint8)
-        found = descend(parameters, bits.reshape(len(shard), -1), shard["label"].to_numpy(), training, mix)
-        return pa.table({"shard": shard["shard"][:1], "parameters": [found.tobytes()]})
+        data, bounds = arrays.from_binary(shard["present"].combine_chunks())
+        rows, present = Machine(parameters).narrowed(SparseRows(np.frombuffer(data, np.int32), bounds // 4))
+        found = descend(parameters[rows], present, shard["label"].to_numpy(), training, mix)
+        # One value of many megabytes would be copied whole several times on its way back.
+        starts = range(0, len(rows), _PART_FEATURES)
+        parts = {
+            name: [values[start : start + _PART_FEATURES].tobytes() for start in starts]
+            for name, values in (("rows", rows.astype(np.int32)), ("parameters", found))
+        }
+        return pa.table({"shard": pa.repeat(shard["shard"][0], len(starts)), "start": list(starts), **parts})
 
     return improve
 
 
-def descend(start: np.ndarray, bits: np.ndarray, labels: np.ndarray, training: Training, mix: int) -> np.ndarray:
-    """The parameters after one shard's steps of Adam, with proximal penalties and a rate that falls to 0."""
+def descend(start: np.ndarray, present: SparseRows, labels: np.ndarray, training: Training, mix: int) -> np.ndarray:
+    """The parameters after one shard's steps of Adam, with proximal penalties and a rate that falls to 0.
+
+    The fewer rows a feature is in, the more its factors shrink. Otherwise pairs of rare ones would learn rows by heart.
+    """
     generator = np.random.default_rng([training.seed, mix])
-    parameters, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
-    noise = len(labels) ** -0.5
+    parameters = start.copy(order="F")
+    means, squares = np.zeros_like(parameters), np.zeros_like(parameters)
+    sparsity = training.sparsity * len(labels) ** -0.5
+    counts = present.feature_sums(np.ones(len(labels), start.dtype), len(start))
+    shrinkage = training.shrinkage * np.maximum(counts, 1) ** -0.5
     for step in range(1, training.steps + 1):
         rows = generator.permutation(len(labels))[: training.batch_rows]
-        present = np.unpackbits(bits[rows], axis=1, count=len(start) - 1).astype(np.float32)
-        gradient = Machine(parameters).gradient(present, labels[rows])
-        mean += 0.1 * (gradient - mean)
-        square += 0.05 * (gradient**2 - square)
+        gradient = Machine(parameters).gradient(present.take(rows), labels[rows])
         rate = training.rate * (1 - (mix + (step - 1) / training.steps) / training.mixes)
-        strides = rate / (np.sqrt(square / (1 - 0.95**step)) + training.sparsity * noise + 1e-8)
-        strides[:, 1:] /= training.rank or 1
-        parameters -= strides * mean
-        weights, pull = parameters[:-1, 0], strides[:-1, 0] * training.sparsity * noise
-        weights -= np.clip(weights, -pull, pull)
-        parameters[:, 1:] /= 1 + strides[:, 1:] * training.shrinkage * noise
+        # One column at a time stays in the processor's cache.
+        for column, (values, slope, mean, square) in enumerate(zip(parameters.T, gradient.T, means.T, squares.T)):
+            mean += 0.1 * (slope - mean)
+            square += 0.05 * (slope**2 - square)
+            strides = rate / (training.rank if column else 1) / (np.sqrt(square / (1 - 0.95**step)) + (sparsity + 1e-8))
+            values -= strides * mean
+            if column:
+                values /= 1 + strides * shrinkage
+            else:
+                pull = strides[:-1] * sparsity
+                values[:-1] -= np.clip(values[:-1], -pull, pull)
     return parameters

@@ -3,6 +3,8 @@
 The terms of a text are its lower-case words and their stems, so that an insult is recognised under endings that were
 never labelled. Only their presence counts, so a long text cannot dilute one insult. The machine's pairwise factors
 learn what added weights cannot, such as a word that is harmless unless a group of people is named as well.
+
+Every term is hashed to one of a fixed number of buckets, so the model is bounded and no term is left out.
 """
 
 from dataclasses import dataclass
@@ -10,13 +12,12 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiolake.llm import arrays
 from cardiolake.llm.documents import readable_text
-from cardiolake.llm.factorization import Machine, Training, fit_machine
+from cardiolake.llm.factorization import Machine, SparseRows, Training, fit_machine
 from cardiolake.llm.tasks import per_text
 from cardiolake.llm.texts import Texts
 from cardiolake.llm.training import Sample, labelled_sample
@@ -27,9 +28,9 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the terms that are the machine's features."""
+    """The machine's feature for each bucket. It is -1 if no training text had the bucket, so nothing was learned."""
 
-    terms: np.ndarray
+    features: np.ndarray
     machine: Machine
 
 
@@ -37,30 +38,33 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_per_label: int = 10_000,
-    telling_terms: int = 1_792,
-    common_terms: int = 256,
+    n_buckets: int = 2**22,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_per_label`` ids of each ``label`` (1 toxic, 0 not) in ``labels``.
 
-    The features are the ``telling_terms`` most tied to the label and the ``common_terms`` found in most texts, which
-    may matter only in pairs. Scores refer to the share of toxic rows among all labels, not in the sample. Other labels
-    and null ids are ignored, and an id with both labels is toxic. Without both classes or any shared term, every text
-    gets about the share of toxic labels, which is close to 0 if there are none.
+    All terms count, hashed into ``n_buckets``. They are many, so a harmless word seldom shares one with an insult.
+    Scores refer to the share of toxic rows among all labels, not in the sample. Other labels and null ids are ignored,
+    and an id with both labels is toxic. Without both classes or any term, every text gets about the share of toxic
+    labels, which is close to 0 if there are none.
     """
     binary = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
     sample = labelled_sample(docs, binary, max_per_label, max_labels=2)
-    terms = _choose_terms(sample, telling_terms, common_terms) if len(sample.sizes) == 2 else np.zeros(0, np.int64)
+    filled = _filled_buckets(sample, n_buckets) if len(sample.sizes) == 2 else np.zeros(0, np.int64)
+    features = np.full(n_buckets, -1, np.int32)
+    features[filled] = np.arange(len(filled))
     toxic, clean = (sample.populations[label] if label in sample.sizes else 0 for label in (1, 0))
-    if not len(terms):
-        return ToxicityModel(terms, Machine(np.zeros((1, 1), np.float32)).shifted(log((toxic + 1e-3) / (clean + 1))))
+    if not len(filled):
+        blank = Machine(np.zeros((1, 1), np.float32))
+        return ToxicityModel(features, blank.shifted(log((toxic + 1e-3) / (clean + 1))))
 
     def packed(texts: Texts) -> pa.Array:
-        return pa.array([row.tobytes() for row in np.packbits(_presence(texts, terms), axis=1)])
+        present = _features(texts, features)
+        return arrays.as_binary(present.features.tobytes(), 4 * present.bounds)
 
     examples = sample.rows.select("doc_id", "label", per_text(packed, F.col("text"), "binary").alias("present"))
-    machine = fit_machine(checkpoint(examples), len(terms), training)
-    return ToxicityModel(terms, machine.shifted(log(toxic / clean) - log(sample.sizes[1] / sample.sizes[0])))
+    machine = fit_machine(checkpoint(examples), len(filled), training)
+    return ToxicityModel(features, machine.shifted(log(toxic / clean) - log(sample.sizes[1] / sample.sizes[0])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -71,7 +75,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(texts: Texts) -> pa.Array:
-        return pa.array(model.machine.probabilities(_presence(texts, model.terms).astype(np.float64)))
+        rows, present = model.machine.narrowed(_features(texts, model.features))
+        return pa.array(Machine(model.machine.parameters[rows].astype(np.float64)).probabilities(present))
 
     return docs.select("doc_id", per_text(score, readable_text(), "double").alias("score"))
 
@@ -88,30 +93,26 @@ def _hashed_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
 
 
-def _presence(texts: Texts, terms: np.ndarray) -> np.ndarray:
+def _presence(texts: Texts, n_buckets: int) -> SparseRows:
+    """The buckets that each text's terms fall into."""
     owners, hashes = _hashed_terms(texts)
-    features = pc.index_in(hashes, pa.array(terms)).fill_null(len(terms)).to_numpy()
-    present = np.zeros((len(texts), len(terms) + 1), bool)
-    present[owners, features] = True
-    return present[:, :-1]
+    owners, buckets = np.divmod(np.unique(owners * n_buckets + hashes % n_buckets, return_counts=True)[0], n_buckets)
+    return SparseRows(buckets, np.searchsorted(owners, np.arange(len(texts) + 1)))
 
 
-def _distinct_terms(texts: Texts) -> pa.Array:
-    owners, hashes = _hashed_terms(texts)
-    found = pa.array(hashes).dictionary_encode()
-    width = max(len(found.dictionary), 1)
-    owners, numbers = np.divmod(np.unique(owners * width + found.indices.to_numpy(), return_counts=True)[0], width)
-    return arrays.as_lists(found.dictionary.take(numbers), np.searchsorted(owners, np.arange(len(texts) + 1)))
-
-
-def _choose_terms(sample: Sample, telling: int, common: int) -> np.ndarray:
-    """The terms in two texts or more with the highest chi-squared statistic, and those in the most texts."""
-    terms = per_text(_distinct_terms, F.col("text"), "array<long>")
-    found = sample.rows.select("label", F.explode(terms).alias("term"))
-    counts = found.groupBy("term").agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-    counts = checkpoint(counts.where(F.col("texts") > 1))
-    total, texts = sum(sample.sizes.values()), F.col("texts")
-    association = (F.col("toxic") - texts * (sample.sizes[1] / total)) ** 2 / (texts * (total + 1 - texts))
-    chosen = counts.orderBy(association.desc(), "term").limit(telling).collect()
-    chosen += counts.orderBy(texts.desc(), "term").limit(common).collect()
-    return np.unique(np.array([row.term for row in chosen], np.int64))
+def _features(texts: Texts, features: np.ndarray) -> SparseRows:
+    """The features of each text, given that of each bucket."""
+    present = _presence(texts, len(features))
+    found = features[present.features]
+    return SparseRows(found[found >= 0], arrays.bounds_of(found >= 0)[present.bounds])
+
+
+def _filled_buckets(sample: Sample, n_buckets: int) -> np.ndarray:
+    """The buckets of all terms of the sample, in order."""
+
+    def listed(texts: Texts) -> pa.Array:
+        present = _presence(texts, n_buckets)
+        return arrays.as_lists(present.features, present.bounds)
+
+    found = sample.rows.select(F.explode(per_text(listed, F.col("text"), "array<long>")).alias("bucket"))
+    return np.sort(found.distinct().toArrow()["bucket"].to_numpy())

@@ -65,6 +65,24 @@ def test_stems_long_texts_the_base_rate_and_odd_rows(spark):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_rare_insults_count_beside_thousands_of_commoner_ones(spark):
+    draw = random.Random(3)
+
+    # In a fixed order, the texts of one kind would be near copies, of which the sample keeps only one.
+    def insults(kind):
+        return " ".join(f"{kind:03}{letter}" for letter in draw.sample("abcdefghijklmno", 15))
+
+    common, rare = range(150), range(150, 160)
+    toxic = [f"{prose(n, 1)} {insults(kind)}" for n, kind in enumerate([*common] * 8 + [*rare] * 5)]
+    texts = [*toxic, *(prose(f"clean{n}", 1) for n in range(2_000))]
+    known = labels(spark, ((n, int(n < len(toxic))) for n in range(len(texts))))
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), known)
+
+    unseen = [(n, f"{prose(f'new{n}', 1)} {insults(n) if n in rare else ''}") for n in range(200)]
+    scores = score_toxicity(documents(spark, unseen), model).collect()
+    assert {number for number, score in scores if score >= 0.3} == set(rare)
+
+
 @pytest.mark.parametrize(("known", "toxic"), [([], False), ([(1, 0), (2, 0)], False), ([(1, 1), (2, 1)], True)])
 def test_without_both_classes_all_texts_score_alike(spark, known, toxic):
     docs = documents(spark, [(1, prose(1)), (2, prose(2)), (3, None)])
