@@ -4,16 +4,19 @@ The logit is a bias, plus a weight for each feature that is present, plus the in
 pair of them. Shards of examples improve the same parameters side by side, and their results are averaged.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardiolake.llm import arrays
 from cardiolake.llm.tasks import share_library
+from cardiolake.sources.scratch import checkpoint
 
 _PART_FEATURES = 4_096
 _PARTS = "shard long, start long, rows binary, parameters binary"
@@ -111,21 +114,33 @@ class Machine:
         return (1 + np.tanh(logits / 2)) / 2, factor_sums, damping
 
 
-def fit_machine(examples: DataFrame, n_features: int, training: Training) -> Machine:
-    """Fit on saved rows of ``doc_id``, ``label`` (0 or 1) and ``present``, the distinct features as packed int32.
+def fit_machine(examples: DataFrame, n_rows: int, n_features: int, training: Training) -> Machine:
+    """Fit on ``n_rows`` rows of ``doc_id``, ``label`` (0 or 1) and ``present``, the distinct features as packed int32.
 
-    Shards follow from the ids and the number of rows, so the machine does not depend on the cluster.
+    Shards follow from the ids and the number of rows, so the machine does not depend on the cluster. The rows are
+    read, shuffled and saved once, each shard as a partition, however many mixes there are.
     """
     share_library()
-    parameters = np.zeros((n_features + 1, 1 + training.rank), np.float32)
-    parameters[:-1, 1:] = np.random.default_rng(training.seed).normal(0, 0.05, (n_features, training.rank))
-    shards = ceil(examples.count() / training.shard_rows)
-    sharded = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id", "present"), F.lit(shards))).groupBy("shard")
+    shape, shards = (n_features + 1, 1 + training.rank), ceil(n_rows / training.shard_rows)
+    numbered = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id", "present"), F.lit(shards)))
+    sharded = checkpoint(numbered.repartitionById(shards, F.col("shard").cast("int")))
+    parameters = _initial(shape, training.seed)
     for mix in range(training.mixes):
-        parameters = _averaged(sharded.applyInArrow(_improver(parameters, training, mix), _PARTS), parameters.shape)
+        # A broadcast leaves a file on every executor, so the tasks of the first mix draw their start themselves.
+        shared = examples.sparkSession.sparkContext.broadcast(parameters) if mix else None
+        parameters = _averaged(sharded.mapInArrow(_improver(shared, shape, training, mix), _PARTS), shape)
+        if shared:
+            shared.destroy()
     return Machine(parameters)
 
 
+def _initial(shape: tuple[int, int], seed: int) -> np.ndarray:
+    """No weights, no bias and small random factors."""
+    parameters = np.zeros(shape, np.float32)
+    parameters[:-1, 1:] = np.random.default_rng(seed).normal(0, 0.05, parameters[:-1, 1:].shape)
+    return parameters
+
+
 def _averaged(parts: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     """The mean of the shards. One counts as 0 for the features that it lacks, where the penalties would take them."""
     total, shards = np.zeros(shape, np.float32), set()
@@ -135,19 +150,22 @@ def _averaged(parts: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     return total / len(shards)
 
 
-def _improver(parameters: np.ndarray, training: Training, mix: int):
-    def improve(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("present", "ascending")])
+def _improver(shared: Broadcast | None, shape: tuple[int, int], training: Training, mix: int):
+    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        shard = pa.Table.from_batches(batches).sort_by([("doc_id", "ascending"), ("present", "ascending")])
+        parameters = shared.value if shared else _initial(shape, training.seed)
         data, bounds = arrays.from_binary(shard["present"].combine_chunks())
         rows, present = Machine(parameters).narrowed(SparseRows(np.frombuffer(data, np.int32), bounds // 4))
         found = descend(parameters[rows], present, shard["label"].to_numpy(), training, mix)
         # One value of many megabytes would be copied whole several times on its way back.
-        starts = range(0, len(rows), _PART_FEATURES)
-        parts = {
-            name: [values[start : start + _PART_FEATURES].tobytes() for start in starts]
-            for name, values in (("rows", rows.astype(np.int32)), ("parameters", found))
-        }
-        return pa.table({"shard": pa.repeat(shard["shard"][0], len(starts)), "start": list(starts), **parts})
+        for start in range(0, len(rows), _PART_FEATURES):
+            part = {
+                name: [values[start : start + _PART_FEATURES].astype(kind).tobytes()]
+                for name, values, kind in (("rows", rows, np.int32), ("parameters", found, np.float32))
+            }
+            yield pa.record_batch({"shard": [shard["shard"][0]], "start": [start], **part})
 
     return improve
 

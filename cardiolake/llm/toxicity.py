@@ -21,16 +21,37 @@ from cardiolake.llm.factorization import Machine, SparseRows, Training, fit_mach
 from cardiolake.llm.tasks import per_text
 from cardiolake.llm.texts import Texts
 from cardiolake.llm.training import Sample, labelled_sample
-from cardiolake.sources.scratch import checkpoint
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 
 
+@dataclass(frozen=True)
+class BucketFeatures:
+    """The buckets that training texts filled, numbered in order. Every task gets this, so it has a bit per bucket."""
+
+    n_buckets: int
+    words: np.ndarray
+    filled_before: np.ndarray
+
+    @classmethod
+    def of(cls, filled: np.ndarray, n_buckets: int) -> "BucketFeatures":
+        """The numbering of these buckets."""
+        words = np.zeros(n_buckets // 64 + 1, np.uint64)
+        np.bitwise_or.at(words, filled >> 6, 1 << (filled & 63).astype(np.uint64))
+        counts = np.bitwise_count(words)
+        return cls(n_buckets, words, np.cumsum(counts, dtype=np.int32) - counts)
+
+    def numbers(self, buckets: np.ndarray) -> np.ndarray:
+        """The feature of each bucket. It is -1 if no training text had the bucket, so nothing was learned."""
+        words, bits = self.words[buckets >> 6], 1 << (buckets & 63).astype(np.uint64)
+        return np.where(words & bits, self.filled_before[buckets >> 6] + np.bitwise_count(words & (bits - 1)), -1)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine's feature for each bucket. It is -1 if no training text had the bucket, so nothing was learned."""
+    """A machine, and its feature for each bucket."""
 
-    features: np.ndarray
+    features: BucketFeatures
     machine: Machine
 
 
@@ -51,8 +72,7 @@ def fit_toxicity_model(
     binary = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int"))
     sample = labelled_sample(docs, binary, max_per_label, max_labels=2)
     filled = _filled_buckets(sample, n_buckets) if len(sample.sizes) == 2 else np.zeros(0, np.int64)
-    features = np.full(n_buckets, -1, np.int32)
-    features[filled] = np.arange(len(filled))
+    features = BucketFeatures.of(filled, n_buckets)
     toxic, clean = (sample.populations[label] if label in sample.sizes else 0 for label in (1, 0))
     if not len(filled):
         blank = Machine(np.zeros((1, 1), np.float32))
@@ -63,7 +83,7 @@ def fit_toxicity_model(
         return arrays.as_binary(present.features.tobytes(), 4 * present.bounds)
 
     examples = sample.rows.select("doc_id", "label", per_text(packed, F.col("text"), "binary").alias("present"))
-    machine = fit_machine(checkpoint(examples), len(filled), training)
+    machine = fit_machine(examples, sum(sample.sizes.values()), len(filled), training)
     return ToxicityModel(features, machine.shifted(log(toxic / clean) - log(sample.sizes[1] / sample.sizes[0])))
 
 
@@ -73,10 +93,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text has no terms and gets the score of the bias alone. Null and repeated ids are handed on,
     other columns are ignored, long texts are read whole, and an empty table gives no rows.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: Texts) -> pa.Array:
-        rows, present = model.machine.narrowed(_features(texts, model.features))
-        return pa.array(Machine(model.machine.parameters[rows].astype(np.float64)).probabilities(present))
+        machine = shared.value.machine
+        rows, present = machine.narrowed(_features(texts, shared.value.features))
+        return pa.array(Machine(machine.parameters[rows].astype(np.float64)).probabilities(present))
 
     return docs.select("doc_id", per_text(score, readable_text(), "double").alias("score"))
 
@@ -100,10 +122,10 @@ def _presence(texts: Texts, n_buckets: int) -> SparseRows:
     return SparseRows(buckets, np.searchsorted(owners, np.arange(len(texts) + 1)))
 
 
-def _features(texts: Texts, features: np.ndarray) -> SparseRows:
+def _features(texts: Texts, features: BucketFeatures) -> SparseRows:
     """The features of each text, given that of each bucket."""
-    present = _presence(texts, len(features))
-    found = features[present.features]
+    present = _presence(texts, features.n_buckets)
+    found = features.numbers(present.features)
     return SparseRows(found[found >= 0], arrays.bounds_of(found >= 0)[present.bounds])
 
 

@@ -1,5 +1,6 @@
 """Toxicity scores by held-out accuracy. The insults and groups here are made up for the tests."""
 
+import pickle
 import random
 
 import numpy as np
@@ -7,9 +8,9 @@ import pytest
 
 from cardiolake.llm.factorization import Machine, Training
 from cardiolake.llm.queries import toxicity_scores
-from cardiolake.llm.toxicity import fit_toxicity_model, score_toxicity
+from cardiolake.llm.toxicity import BucketFeatures, fit_toxicity_model, score_toxicity
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, ids_of, labels, prose
-from tests.support import exact_auc, table_rows
+from tests.support import exact_auc, records_moved, table_rows
 
 
 def test_the_machine_sums_all_pairs_and_its_gradient_is_the_slope():
@@ -83,6 +84,25 @@ def test_rare_insults_count_beside_thousands_of_commoner_ones(spark):
     assert {number for number, score in scores if score >= 0.3} == set(rare)
 
 
+def test_more_mixes_shuffle_no_more_rows_and_a_model_of_few_terms_is_small(spark):
+    docs = documents(spark, ((number, prose(number, 1)) for number in range(60)))
+    known, models = labels(spark, ((number, number % 2) for number in range(60))), []
+
+    def shuffled(mixes):
+        training = Training(mixes=mixes, steps=2, shard_rows=2)
+        return records_moved(spark, lambda: models.append(fit_toxicity_model(docs, known, training=training)))[1]
+
+    assert shuffled(3) == shuffled(1)
+    assert len(pickle.dumps(models[0])) < 2**21
+
+
+@pytest.mark.parametrize("filled", [[], [0, 1, 63, 64, 127, 299], range(300)])
+def test_filled_buckets_are_numbered_in_order(filled):
+    numbers = BucketFeatures.of(np.array(filled, np.int64), 300).numbers(np.arange(300))
+    assert numbers.dtype == np.int32
+    assert numbers.tolist() == [filled.index(bucket) if bucket in filled else -1 for bucket in range(300)]
+
+
 @pytest.mark.parametrize(("known", "toxic"), [([], False), ([(1, 0), (2, 0)], False), ([(1, 1), (2, 1)], True)])
 def test_without_both_classes_all_texts_score_alike(spark, known, toxic):
     docs = documents(spark, [(1, prose(1)), (2, prose(2)), (3, None)])
