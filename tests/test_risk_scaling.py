@@ -1,5 +1,6 @@
 """How the work of training and scoring is laid out as tables grow. The records are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardiolake.risk import evaluation, training
@@ -23,3 +24,9 @@ def largest_task(records):
 def test_a_task_gets_fewer_rows_if_there_are_many_category_values(spark):
     # A forest keeps four bytes for each row and category value.
     assert largest_task(study_of(spark, 10_000, notes=8_000)) * 8_000 * 4 < 130e6
+
+
+@pytest.mark.parametrize("rows", [300_000, 3_000_000, 20_000_000, 200_000_000])
+def test_a_task_stays_bounded_when_rare_values_grow_with_the_rows(rows):
+    slots = 35 + rows // 5_000
+    assert rows / training.training_tasks(rows, slots) * (2_100 + 4 * slots) < 130e6
