@@ -1,9 +1,12 @@
 """How the work of training and scoring is laid out as tables grow. The records are made up for the tests."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
 from cardiolake.risk import evaluation, training
+from cardiolake.risk.classifiers import random_forest
 from cardiolake.schema import STUDY_KEY
 from tests import support
 
@@ -30,3 +33,15 @@ def test_a_task_gets_fewer_rows_if_there_are_many_category_values(spark):
 def test_a_task_stays_bounded_when_rare_values_grow_with_the_rows(rows):
     slots = 35 + rows // 5_000
     assert rows / training.training_tasks(rows, slots) * (2_100 + 4 * slots) < 130e6
+
+
+def test_large_folds_take_turns_and_get_the_same_scores(spark, monkeypatch):
+    def run():
+        with patch.object(evaluation, "concurrently", wraps=evaluation.concurrently) as started:
+            scores = evaluation.out_of_fold_scores(study_of(spark, 900), STUDY_KEY, 2, random_forest(2, 2), 2)
+        return started.call_args.args[2], sorted(scores.collect())
+
+    at_once, scores = run()
+    monkeypatch.setattr(evaluation, "CACHED_ROWS_PER_CORE", 1)
+    assert at_once == 2
+    assert run() == (1, scores)
