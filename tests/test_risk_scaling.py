@@ -2,11 +2,15 @@
 
 from unittest.mock import patch
 
+import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cardiolake.risk import evaluation, training
 from cardiolake.risk.classifiers import random_forest
+from cardiolake.risk.encoding import VECTOR, fit_encoder, inline_encoding, with_filled_numbers
+from cardiolake.risk.model import encode_for_scoring
 from cardiolake.schema import STUDY_KEY
 from tests import support
 
@@ -45,3 +49,30 @@ def test_large_folds_take_turns_and_get_the_same_scores(spark, monkeypatch):
     monkeypatch.setattr(evaluation, "CACHED_ROWS_PER_CORE", 1)
     assert at_once == 2
     assert run() == (1, scores)
+
+
+def test_a_loaded_model_encodes_in_one_step_what_its_stages_would(spark, tmp_path):
+    known = [{"resting_ecg": value} for value in ("", " ", "ST", "st", "it's", "resting_ecg=ST", "é", None)]
+    odd = [{"resting_ecg": "new", "sex": "F"}, {"age": None, "oldpeak": float("nan")}, {"oldpeak": float("-inf")}]
+    rows = (support.PATIENT | {"record_id": n, "sex": None} | change for n, change in enumerate(known + odd))
+    records = support.frame(spark, "study_records", rows)
+    learned = training.TrainingSet.of(records.where(F.col("record_id") < len(known)), STUDY_KEY)
+    learned.fit(random_forest(1, 1)).save(str(tmp_path / "model"))
+
+    encoded = encode_for_scoring(records, PipelineModel.load(str(tmp_path / "model")))
+    found, expected = (
+        [row[VECTOR].toArray() for row in result.orderBy("record_id").collect()]
+        for result in (encoded, learned.encoder.transform(records))
+    )
+    np.testing.assert_array_equal(found, expected)
+    assert support.physical_plan(encoded).count("UDF(") == 1
+    assert "Sort [sex" in support.physical_plan(encoded.agg(F.count(VECTOR)), "simple")
+
+
+def test_wide_or_altered_encodings_keep_their_own_stages(spark):
+    assert inline_encoding(fit_encoder(study_of(spark, 100, notes=100))) is None
+    encoder = fit_encoder(study_of(spark, 10))
+    assert inline_encoding(encoder) is not None
+    assert inline_encoding(with_filled_numbers(encoder, [1.0] * 6)) is None
+    encoder.stages[2].setDropLast(True)
+    assert inline_encoding(encoder) is None
