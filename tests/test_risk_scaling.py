@@ -39,6 +39,10 @@ def test_a_task_stays_bounded_when_rare_values_grow_with_the_rows(rows):
     assert rows / training.training_tasks(rows, slots) * (2_100 + 4 * slots) < 130e6
 
 
+def test_a_large_study_of_few_category_values_gets_more_tasks(spark):
+    assert largest_task(study_of(spark, 2_000_000)) < 60_000
+
+
 def test_large_folds_take_turns_and_get_the_same_scores(spark, monkeypatch):
     def run():
         with patch.object(evaluation, "concurrently", wraps=evaluation.concurrently) as started:
