@@ -172,6 +172,16 @@ def crash_before_publishing(spared=0):
 
 def records_moved(spark, work):
     """The rows that the stages of ``work()`` read from files, and those that they write to shuffles."""
+    stages = _stages_of(spark, work)
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def most_bytes_read(spark, work):
+    """The most bytes that one stage of ``work()`` reads from files and the cache."""
+    return max(stage.inputBytes() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark, work):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     work()
@@ -179,8 +189,7 @@ def records_moved(spark, work):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
-    stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
-    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+    return [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
 
 
 def _sort_key(row):

@@ -39,6 +39,24 @@ def test_a_task_stays_bounded_when_rare_values_grow_with_the_rows(rows):
     assert rows / training.training_tasks(rows, slots) * (2_100 + 4 * slots) < 130e6
 
 
+def test_a_forest_reads_many_wide_rows_once_at_each_level_and_grows_the_same_trees(spark):
+    wide, forest = training.TrainingSet.of(study_of(spark, 5_000, notes=4_999), STUDY_KEY), random_forest()
+    assert wide.examples.rdd.getNumPartitions() == 1
+    models = []
+    once = support.most_bytes_read(spark, lambda: models.append(wide.fit(forest).stages[-1]))
+    twice = support.most_bytes_read(spark, lambda: models.append(forest.fit(wide.examples)))
+    assert 100e6 < once < 110e6 < 200e6 < twice
+    found, expected = models
+    assert found.totalNumNodes > 2 * found.getNumTrees
+    assert found.toDebugString == expected.toDebugString
+
+
+def test_few_or_narrow_rows_keep_their_cached_nodes(spark):
+    few = training.TrainingSet.of(study_of(spark, 400, notes=400), STUDY_KEY)
+    assert few.fit(random_forest(1, 1)).stages[-1].getCacheNodeIds()
+    assert training.can_cache_nodes(200_000_000, 35)
+
+
 def test_a_large_study_of_few_category_values_gets_more_tasks(spark):
     assert largest_task(study_of(spark, 2_000_000)) < 60_000
 
